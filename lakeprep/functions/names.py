@@ -1,6 +1,5 @@
 """Column names and place names."""
 
-import sys
 import unicodedata
 from functools import cache
 
@@ -9,6 +8,8 @@ from pyspark.sql import functions as F
 
 # The same characters that str.strip() removes.
 _OUTER_WHITE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+# The Unicode planes that have combining marks or characters with a decomposition.
+_ACCENTED_PLANES = (0, 1, 2, 14)
 
 
 def quote(name: str) -> str:
@@ -33,18 +34,22 @@ def normalized_name(name: Column) -> Column:
 
 def fold_name(name: Column) -> Column:
     """Reduce a name to a key that ignores case, accents, Unicode form and spacing."""
-    accented, plain = _base_letters()
-    unaccented = F.regexp_replace(F.translate(name, accented, plain), r"\p{M}+", "")
+    unaccented = F.translate(name, *_accent_translation())
     return F.trim(F.regexp_replace(F.upper(unaccented), " {2,}", " "))
 
 
 @cache
-def _base_letters() -> tuple[str, str]:
-    """Pair each precomposed character with what its canonical decomposition leaves unmarked."""
-    pairs = {}
-    for character in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
-        parts = unicodedata.normalize("NFD", character)
-        base = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
-        if len(base) == 1 and base != character:
-            pairs[character] = base
-    return "".join(pairs), "".join(pairs.values())
+def _accent_translation() -> tuple[str, str]:
+    """Derive from Unicode the arguments of a ``translate`` that decomposes and drops marks.
+
+    Spark has no function for canonical decomposition. Precomposed letters map to their base
+    letter; combining marks come last and map to nothing.
+    """
+    characters = [chr(plane << 16 | code) for plane in _ACCENTED_PLANES for code in range(2**16)]
+    marks = dict.fromkeys(c for c in characters if unicodedata.category(c).startswith("M"))
+    bases = {}
+    for character in filter(unicodedata.decomposition, characters):
+        base = [part for part in unicodedata.normalize("NFD", character) if part not in marks]
+        if len(base) == 1 and base != [character]:
+            bases[character] = base[0]
+    return "".join([*bases, *marks]), "".join(bases.values())

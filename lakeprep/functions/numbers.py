@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 # Spark's own casts also take 'NaN', 'Infinity', '1d' and hexadecimal, so the shape is checked.
-_DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
-_INTEGER_TEXT = r"\A *[+-]?\d++ *\z"
-_DECIMAL_TEXT = rf"\A *{_DECIMAL} *\z"
-_NUMBER_TEXT = rf"\A *{_DECIMAL}(?:[eE][+-]?\d++)? *\z"
+_INTEGER_TEXT = r"\A *[+-]?\d+ *\z"
+_DECIMAL_TEXT = r"\A *[+-]?\d+(?:\.\d*)? *\z"
+_BARE_FRACTION_TEXT = r"\A *[+-]?\.\d+ *\z"
+_NUMBER_TEXT = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
 def is_number(text: Column) -> Column:
@@ -30,9 +30,8 @@ def parse_double(text: Column) -> Column:
 
 def parse_whole_part(text: Column) -> Column:
     """Truncate a decimal without exponent to a 32-bit integer: ``'12.7'`` gives 12."""
-    whole = F.trim(F.substring_index(text, ".", 1))
-    value = F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast("int"))
-    return F.when(text.rlike(_DECIMAL_TEXT), value)
+    whole = F.substring_index(text, ".", 1).try_cast("int")
+    return F.when(text.rlike(_DECIMAL_TEXT), whole).when(text.rlike(_BARE_FRACTION_TEXT), 0)
 
 
 def convert(value: Column, source: DataType, target: DataType) -> Column:

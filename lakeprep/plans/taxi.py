@@ -10,6 +10,7 @@ from lakeprep.functions.labels import first_label
 from lakeprep.functions.numbers import finite
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.plans.promotion import promote_deliveries, promote_to_table
+from lakeprep.sinks.files import gather_partitions
 from lakeprep.sinks.tables import overwrite_table_partitions
 from lakeprep.sources.raw import SCHEMAS, raw_uri, read_raw
 
@@ -65,7 +66,8 @@ def load_trip_deliveries(lake: Lakehouse, uris: Sequence[str]) -> DataFrame:
 def reload_days(trips: DataFrame, lake: Lakehouse, days: Sequence[date]) -> None:
     """Replace some days of the daily table by their trips without repeats and reversals."""
     corrected = with_pickup_date(trips).where(finite(F.col("total_amount")) >= 0).distinct()
-    overwrite_table_partitions(corrected, lake.qualify(DAILY_TABLE), "pickup_date", days)
+    by_day = gather_partitions(corrected, ["pickup_date"])
+    overwrite_table_partitions(by_day, lake.qualify(DAILY_TABLE), "pickup_date", days)
 
 
 def taxi_bronze_to_gold(

@@ -71,11 +71,10 @@ def header_spellings(downloads: DataFrame) -> DataFrame:
 
 def column_types(downloads: DataFrame) -> DataFrame:
     """Infer the type of every column of the loadable downloads from all of its values."""
-    loadable = with_headers(downloads).withColumn(
-        "names", F.when(F.col("skip_reason").isNull(), F.col("names"))
-    )
-    cells = explode_records(loadable).select(
-        F.posexplode("names").alias("position", "column_name"), "fields", "skip_reason"
+    files = with_headers(downloads).withColumn("loadable", F.col("skip_reason").isNull())
+    names = F.when(F.col("loadable"), F.col("names"))
+    cells = explode_records(files).select(
+        F.posexplode(names).alias("position", "column_name"), "fields", "skip_reason"
     )
     field = F.when(F.col("skip_reason").isNull(), F.get("fields", "position"))
     values = cells.withColumn("text", unquote(field)).select(

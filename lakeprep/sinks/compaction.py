@@ -1,5 +1,8 @@
 """Consolidating the small files of a partitioned Parquet dataset."""
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,8 +37,7 @@ def compact_files(
     """
     rows = scan_parquet(spark, uri, schema)
     before = after = stage(_describe_files(rows, partition), "files_before")
-    targets = _target_file_counts(before, partition, target_bytes)
-    n_tasks = targets.agg(F.sum("_n_files")).first()[0]
+    targets, n_tasks = _assign_tasks(before, partition, target_bytes)
     if n_tasks:
         regrouped = _one_task_per_file(rows, _place_files(before, targets, partition), n_tasks)
         overwrite_partitions(regrouped, uri, [partition])
@@ -53,13 +55,16 @@ def _describe_files(rows: DataFrame, partition: str) -> DataFrame:
     )
 
 
-def _target_file_counts(files: DataFrame, partition: str, target_bytes: int) -> DataFrame:
-    """Return the partitions to rewrite, with their rows and the files they should have."""
+def _assign_tasks(files: DataFrame, partition: str, target_bytes: int) -> tuple[DataFrame, int]:
+    """Give each partition that needs rewriting one task per new file, and count the tasks."""
     wanted = F.greatest(F.round(F.sum("file_size") / target_bytes).cast("bigint"), F.lit(1))
     sized = files.groupBy(column(partition)).agg(
         wanted.alias("_n_files"), F.sum("n_rows").alias("_n_rows"), F.count("*").alias("_present")
     )
-    return sized.where(F.col("_present") != F.col("_n_files"))
+    targets = sized.where(F.col("_present") != F.col("_n_files")).toArrow()
+    *first_tasks, n_tasks = accumulate(targets["_n_files"].to_pylist(), initial=0)
+    targets = targets.append_column("_first_task", pa.array(first_tasks, pa.int64()))
+    return files.sparkSession.createDataFrame(targets), n_tasks
 
 
 def _place_files(files: DataFrame, targets: DataFrame, partition: str) -> DataFrame:
@@ -68,7 +73,7 @@ def _place_files(files: DataFrame, targets: DataFrame, partition: str) -> DataFr
     return join_null_safe(files, targets, [partition]).select(
         F.col("file_path").alias("_path"),
         (rows_so_far - F.col("n_rows")).alias("_first_row"),
-        F.hash(column(partition)).alias("_first_task"),
+        "_first_task",
         "_n_files",
         "_n_rows",
     )
@@ -80,8 +85,8 @@ def _one_task_per_file(rows: DataFrame, placed: DataFrame, n_tasks: int) -> Data
         {"_path": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     )
     run = F.floor((F.col("_first_row") + F.col("_row")) / F.col("_n_rows") * F.col("_n_files"))
-    task = F.pmod(F.col("_first_task") + run, F.lit(n_tasks)).cast("int")
-    regrouped = located.join(placed, "_path").select(*map(column, rows.columns), task.alias("_task"))
+    task = (F.col("_first_task") + run).cast("int").alias("_task")
+    regrouped = located.join(placed, "_path").select(*map(column, rows.columns), task)
     return regrouped.repartitionById(n_tasks, "_task").drop("_task")
 
 

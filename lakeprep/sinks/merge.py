@@ -4,9 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeprep.functions.names import column
+from lakeprep.operators.columns import select_columns
 from lakeprep.operators.groups import latest_per_key
+from lakeprep.operators.joins import join_null_safe
 from lakeprep.sinks.files import gather_partitions, overwrite_partitions
 from lakeprep.sinks.tables import overwrite_table_partitions
 from lakeprep.sources.files import scan_parquet_or_empty, scan_table
@@ -18,34 +21,46 @@ class Upsert:
 
     Deliveries may come in any order and any number of times, so a merge is safe to retry.
     ``partition`` names a non-null column with few values that follows from the key.
+
+    If a delivery has at most ``max_broadcast_rows``, its keys are broadcast and the stored rows it
+    does not concern are copied without a shuffle. A larger one is aggregated with them.
     """
 
     keys: Sequence[str]
     order_by: Sequence[str]
     partition: str
+    max_broadcast_rows: int = 2_000_000
 
     def into_table(self, delivery: DataFrame, name: str) -> list:
         """Merge into an existing catalog table and return the partitions that were rewritten."""
-        touched = partition_values(delivery, self.partition)
-        if touched:
-            merged = self._merge(scan_table(delivery.sparkSession, name), delivery, touched)
-            overwrite_table_partitions(merged, name, self.partition, touched)
-        return touched
+        sizes = partition_sizes(delivery, self.partition)
+        if sizes:
+            merged = self._merge(scan_table(delivery.sparkSession, name), delivery, sizes)
+            overwrite_table_partitions(merged, name, self.partition, sizes)
+        return list(sizes)
 
     def into_dataset(self, delivery: DataFrame, uri: str) -> list:
         """Merge into a dataset, creating it if need be, and return the rewritten partitions."""
-        touched = partition_values(delivery, self.partition)
-        if touched:
+        sizes = partition_sizes(delivery, self.partition)
+        if sizes:
             stored = scan_parquet_or_empty(delivery.sparkSession, uri, delivery.schema)
-            merged = gather_partitions(self._merge(stored, delivery, touched), [self.partition])
-            overwrite_partitions(merged, uri, [self.partition])
-        return touched
+            overwrite_partitions(self._merge(stored, delivery, sizes), uri, [self.partition])
+        return list(sizes)
+
+    def _merge(self, stored: DataFrame, delivery: DataFrame, sizes: dict) -> DataFrame:
+        stored = stored.where(column(self.partition).isin(*sizes))
+        if sum(sizes.values()) > self.max_broadcast_rows:
+            return self._winners(stored, delivery)
+        keys = F.broadcast(select_columns(delivery, *self.keys))
+        contested = join_null_safe(stored, keys, self.keys, "semi")
+        unconcerned = join_null_safe(stored, keys, self.keys, "anti")
+        return unconcerned.unionByName(self._winners(contested, delivery))
 
-    def _merge(self, stored: DataFrame, delivery: DataFrame, touched: list) -> DataFrame:
-        contested = stored.where(column(self.partition).isin(touched))
-        return latest_per_key(contested.unionByName(delivery), self.keys, self.order_by)
+    def _winners(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
+        latest = latest_per_key(stored.unionByName(delivery), self.keys, self.order_by)
+        return gather_partitions(latest, [self.partition])
 
 
-def partition_values(df: DataFrame, partition: str) -> list:
-    """Return the partitions that ``df`` has rows for, so that a scan can skip all others."""
-    return [value for (value,) in df.select(column(partition)).distinct().collect()]
+def partition_sizes(df: DataFrame, partition: str) -> dict:
+    """Count the rows that ``df`` has for each partition, so that a scan can skip all others."""
+    return dict(df.groupBy(column(partition)).count().collect())

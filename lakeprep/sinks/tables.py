@@ -7,12 +7,13 @@ therefore written to a folder of its own, and the name is pointed at it only onc
 
 import json
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import column, quote
-from lakeprep.operators.columns import find_field, select_columns
+from lakeprep.operators.columns import find_field
 from lakeprep.sinks.files import gather_partitions, overwrite_partitions, write_parquet
 from lakeprep.sources.files import scan_table
 from lakeprep.storage import join_uri, unique_name
@@ -51,7 +52,7 @@ def create_or_replace_table(df: DataFrame, name: str, partition_by: Sequence[str
         return
     namespace, _, table = name.rpartition(".")
     home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
-    location = join_uri(home, f"{table}.versions", unique_name("version"))
+    location = join_uri(unquote(home), f"{table}.versions", unique_name("version"))
     write_parquet(gather_partitions(df, partition_by), location, "errorifexists", partition_by)
     _point_table_at(df, name, location, partition_by)
 
@@ -80,12 +81,20 @@ def _point_table_at(df: DataFrame, name: str, location: str, partition_by: Seque
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
-    """Replace the rows of an existing table in place, keeping its schema.
+    """Replace the rows of an existing table, keeping its schema.
 
     Values go to columns by name. A missing table, or an input that lacks one of its columns, is
-    refused before anything is written.
+    refused before anything is written. A table that other code put into the built-in catalog keeps
+    its format and location, and so is overwritten in place, as ``INSERT OVERWRITE`` would.
     """
-    _in_table_order(df, name).write.insertInto(name, overwrite=True)
+    spark = df.sparkSession
+    rows = _as_rows_of(df, name)
+    if _in_plugin_catalog(spark, name):
+        rows.writeTo(name).overwrite(F.lit(True))
+    elif _LAYOUT_PROPERTY in _properties(spark, name):
+        create_or_replace_table(rows, name, _describe(spark, name).get("partition_columns", ()))
+    else:
+        rows.write.insertInto(name, overwrite=True)
 
 
 def overwrite_table_partitions(
@@ -96,14 +105,13 @@ def overwrite_table_partitions(
     A listed partition without rows becomes empty. The files of all others are not touched.
     """
     spark = df.sparkSession
-    rows = _in_table_order(df, name).where(column(partition).isin(*values))
+    rows = _as_rows_of(df, name).where(column(partition).isin(*values))
     written = Observation()
-    filled = F.collect_set(column(partition)).alias("filled")
+    observed = rows.observe(written, F.collect_set(column(partition)).alias("filled"))
     if _in_plugin_catalog(spark, name):
-        rows.observe(written, filled).writeTo(name).overwritePartitions()
+        observed.writeTo(name).overwritePartitions()
     else:
-        gathered = gather_partitions(rows, [partition]).observe(written, filled)
-        overwrite_partitions(gathered, table_location(spark, name), [partition])
+        overwrite_partitions(observed, table_location(spark, name), [partition])
         spark.catalog.recoverPartitions(name)
     for value in set(values) - set(written.get["filled"]):
         spark.sql(
@@ -116,8 +124,7 @@ def overwrite_table_partitions(
 
 def table_location(spark: SparkSession, name: str) -> str:
     """Return the folder that a table of the built-in catalog currently points at."""
-    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
-    return json.loads(described.first()[0])["location"]
+    return _describe(spark, name)["location"]
 
 
 def mark_published_by(spark: SparkSession, name: str, run_id: str) -> None:
@@ -133,20 +140,25 @@ def published_by(spark: SparkSession, name: str) -> str | None:
     return _properties(spark, name).get(_RUN_PROPERTY) or None
 
 
+def _describe(spark: SparkSession, name: str) -> dict:
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
+    return json.loads(described.first()[0])
+
+
 def _properties(spark: SparkSession, name: str) -> dict[str, str]:
     if not spark.catalog.tableExists(name):
         return {}
     return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect())
 
 
-def _in_table_order(df: DataFrame, name: str) -> DataFrame:
+def _as_rows_of(df: DataFrame, name: str) -> DataFrame:
     if not df.sparkSession.catalog.tableExists(name):
         raise ValueError(f"Table {name} does not exist")
-    names = scan_table(df.sparkSession, name).columns
-    missing = [wanted for wanted in names if find_field(df, wanted) is None]
+    schema = scan_table(df.sparkSession, name).schema
+    missing = [wanted for wanted in schema.names if find_field(df, wanted) is None]
     if missing:
         raise ValueError(f"The new rows lack the columns {missing} of table {name}")
-    return select_columns(df, *names)
+    return df.to(schema)
 
 
 def _in_plugin_catalog(spark: SparkSession, name: str) -> bool:

@@ -17,7 +17,7 @@ from lakeprep.functions.csv_text import (
 from lakeprep.functions.labels import first_label
 from lakeprep.functions.names import column, normalized_name
 from lakeprep.functions.numbers import convert
-from lakeprep.operators.columns import as_type
+from lakeprep.operators.columns import as_type, with_computed
 from lakeprep.sources.raw import read_raw
 from lakeprep.sources.responses import spread, succeeded
 
@@ -60,7 +60,7 @@ def explode_records(files: DataFrame) -> DataFrame:
     return (
         files.select("*", F.posexplode_outer(records).alias("record_index", "record"))
         .drop("body")
-        .withColumn("fields", split_fields(F.col("record")))
+        .transform(with_computed, {"fields": split_fields(F.col("record"))})
         .withColumn("skip_reason", F.coalesce("skip_reason", surplus))
     )
 

@@ -10,7 +10,7 @@ from lakeprep.functions.names import column
 from lakeprep.operators.columns import as_type
 from lakeprep.operators.joins import join_null_safe
 from lakeprep.sinks.files import gather_partitions, write_parquet
-from lakeprep.sinks.merge import partition_values
+from lakeprep.sinks.merge import partition_sizes
 from lakeprep.sources.files import scan_parquet, scan_parquet_or_empty
 from lakeprep.storage import join_uri
 
@@ -39,7 +39,7 @@ def append_unseen(
     if batch_id > 0:
         earlier = read_batches(spark, uri, rows.schema).where(F.col("batch") < batch_id)
         for name in partition_by:
-            earlier = earlier.where(column(name).isin(partition_values(rows, name)))
+            earlier = earlier.where(column(name).isin(*partition_sizes(rows, name)))
         rows = join_null_safe(rows, earlier.select(*keys), keys, "anti")
     folder = batch_uri(uri, batch_id)
     write_parquet(gather_partitions(rows, partition_by), folder, partition_by=partition_by)
