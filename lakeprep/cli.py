@@ -52,19 +52,19 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is not parameter.KEYWORD_ONLY or name == "lake":
             continue
-        kind = parameter.annotation
+        flag, reading = "--" + name.replace("_", "-"), _reading(parameter.annotation)
         default = date.today() if name == "run_date" else parameter.default
-        shown = default
-        if kind is bool:
-            reading = {"action": "store_true"}
-        elif typing.get_origin(kind) is Sequence:
-            reading = {"type": _reader(*typing.get_args(kind)), "nargs": "+"}
-            shown = " ".join(map(str, default))
+        if default is parameter.empty:
+            command.add_argument(flag, required=True, **reading)
         else:
-            reading = {"type": _reader(kind)}
-        flag = "--" + name.replace("_", "-")
-        command.add_argument(flag, default=default, help=f"default: {shown}", **reading)
+            shown = " ".join(map(str, default)) if "nargs" in reading else default
+            command.add_argument(flag, default=default, help=f"default: {shown}", **reading)
 
 
-def _reader(kind: type) -> typing.Callable[[str], object]:
-    return date.fromisoformat if kind is date else kind
+def _reading(kind: type) -> dict[str, object]:
+    """Return the ``add_argument`` settings that read a value of the annotated type."""
+    if kind is bool:
+        return {"action": "store_true"}
+    if typing.get_origin(kind) is Sequence:
+        return _reading(*typing.get_args(kind)) | {"nargs": "+"}
+    return {"type": date.fromisoformat if kind is date else kind}

@@ -25,7 +25,7 @@ def parse_integer(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """Read a finite number. A decimal comma is not repaired: ``'3,45'`` gives null."""
-    return finite(F.when(is_number(text), text.try_cast("double")))
+    return F.when(is_number(text), finite(text.try_cast("double")))
 
 
 def parse_whole_part(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """The jobs that can be run by name.
 
-A job takes a session and the folder of the raw tables, and returns a DataFrame. Its other
-parameters are keyword-only and have defaults. One that writes takes the ``lake`` to publish to.
+A job takes a session and its input folder, and returns a DataFrame. Its other parameters are
+keyword-only. One that publishes takes the ``lake`` to publish to.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,7 @@ from lakeprep.plans import (
     geocoding,
     installations,
     landed,
+    maintenance,
     municipalities,
     orders,
     sales,
@@ -26,6 +27,7 @@ from lakeprep.quality import geocoding as geocoding_audits
 from lakeprep.quality import installations as installation_audits
 from lakeprep.quality import profiles
 from lakeprep.quality import register as register_audits
+from lakeprep.quality import taxi as taxi_audits
 from lakeprep.reports import coverage, equipment, services
 from lakeprep.reports import sales as sales_reports
 from lakeprep.reports import taxi as taxi_reports
@@ -55,6 +57,11 @@ JOBS: tuple[Job, ...] = (
     taxi.taxi_reload_days,
     sales.sales_raw_load,
     sales.sales_clean_load,
+    # Maintenance
+    maintenance.merge_installation_delivery,
+    maintenance.load_taxi_deliveries,
+    maintenance.verify_taxi_gold,
+    maintenance.compact_dataset,
     # Streams
     installation_streams.stream_installations_to_gold,
     installation_streams.stream_current_orders,
@@ -67,12 +74,17 @@ JOBS: tuple[Job, ...] = (
     download_audits.infer_csv_column_types,
     register_audits.json_key_census,
     register_audits.municipality_register_faults,
+    register_audits.municipality_coordinate_repairs,
     geocoding_audits.load_reconciliation,
     geocoding_audits.unmatched_cities,
     geocoding_audits.city_name_suggestions,
     installation_audits.installations_quarantine,
     installation_audits.serial_overlaps,
     installation_audits.normalize_dates_iso_only,
+    installation_audits.installation_value_shapes,
+    installation_audits.installation_arrival_delays,
+    taxi_audits.taxi_reversal_matching,
+    taxi_audits.taxi_charge_reconciliation,
     profiles.profile_source_columns,
     profiles.preview_taxi_trips,
     profiles.sample_installations_by_department,

@@ -7,7 +7,7 @@ national total, and a department is forecast as its recent share of that.
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.dates import parse_date
@@ -36,7 +36,11 @@ def weekly_orders(installations: DataFrame, since: date, origin: date) -> DataFr
 
 
 def forecast_weeks(counts: DataFrame, n_weeks: int) -> DataFrame:
-    """Learn from the weeks before 0, and return ``actual`` and ``forecast`` for the next ones."""
+    """Learn from the weeks before 0, and put predictions next to the ``actual`` later counts.
+
+    ``expected`` is the mean, which adds up over departments. ``forecast`` is the median, the count
+    that is least wrong on average.
+    """
     week, n_orders = F.col("week"), F.col("n_orders")
     history = counts.where(week < 0)
     # One number per calendar week, however many orders and departments there are.
@@ -51,11 +55,17 @@ def forecast_weeks(counts: DataFrame, n_weeks: int) -> DataFrame:
             "departamento",
             "week",
             F.coalesce(n_orders, F.lit(0)).alias("actual"),
-            (share * F.col("national")).alias("forecast"),
+            (share * F.col("national")).alias("expected"),
         )
+        .withColumn("forecast", _poisson_median(F.col("expected")))
     )
 
 
+def _poisson_median(mean: Column) -> Column:
+    approximation = F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean))
+    return F.greatest(approximation, F.lit(0)).cast("double")
+
+
 def extrapolate(totals: dict[int, int], n_weeks: int) -> list[float]:
     """Continue weekly ``totals``, keyed by negative week numbers, from week 0 on.
 

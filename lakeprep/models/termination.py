@@ -41,7 +41,8 @@ class TerminationModel:
         scored = featured.withColumn("risk", _logit(F.lit(self.base_rate)))
         for feature, effects in self.effects.items():
             adjusted = F.col("risk") + F.coalesce("effect", F.lit(0.0))
-            scored = scored.join(effects, feature, "left").withColumn("risk", adjusted).drop("effect")
+            joined = scored.join(effects, feature, "left")
+            scored = joined.withColumn("risk", adjusted).drop("effect")
         return scored.withColumn("risk", 1 / (1 + F.exp(-F.col("risk"))))
 
 

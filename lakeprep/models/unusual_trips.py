@@ -1,6 +1,6 @@
 """Taxi trips that pass validation but whose distance, time and charges do not fit together.
 
-A trip is compared with its peers: the trips of a similar distance and the same tariff. What is
+A trip is compared with its peers: the trips of the same tariff and a similar distance. What is
 normal for them is learned as medians and quantile spreads, which outliers cannot drag along.
 """
 
@@ -17,7 +17,7 @@ from lakeprep.plans.taxi import DROPOFF, MONTH, PICKUP, trip_verdict
 from lakeprep.sources.raw import read_raw
 from lakeprep.storage import stage
 
-_PEERS = ("_distance_band", "ratecodeid")
+_PEERS = ("ratecodeid", "_distance_band")
 _QUANTILES = [0.025, 0.5, 0.975]
 _SIGMAS_TO_QUANTILE = 1.96
 _BINS_PER_LOG_UNIT = 50
@@ -27,9 +27,9 @@ _MIN_SPREAD = 0.15
 
 def _ratios() -> dict[str, Column]:
     miles, fare, total = F.col("trip_distance"), F.col("fare_amount"), F.col("total_amount")
-    tip = F.col("tip_amount")
+    tip, seconds = F.col("tip_amount"), seconds_between(F.col(PICKUP), F.col(DROPOFF))
     return {
-        "minutes_per_mile": F.try_divide(seconds_between(F.col(PICKUP), F.col(DROPOFF)), 60 * miles),
+        "minutes_per_mile": F.try_divide(seconds, 60 * miles),
         "fare_per_mile": F.try_divide(fare, miles),
         "tipped_fare_to_fare": F.try_divide(fare + tip, fare),
         "untipped_total_to_fare": F.try_divide(total - tip, fare),
@@ -44,7 +44,7 @@ def learn_normal_trips(trips: DataFrame) -> DataFrame:
     names = list(_ratios())
     bins = [F.round(F.col(f"_log_{name}") * _BINS_PER_LOG_UNIT) for name in names]
     histograms = (
-        _with_measures(trips)
+        _with_logarithms(_with_band(trips))
         .select(*_PEERS, F.posexplode(F.array(*bins)).alias("ratio", "bin"))
         .groupBy(*_PEERS, "ratio", "bin")
         .count()
@@ -67,31 +67,46 @@ def score_trips(trips: DataFrame, normal: DataFrame) -> DataFrame:
 
     The score is the distance from the peers' median in robust standard deviations.
     """
-    findings = [_finding(name, ratio) for name, ratio in _ratios().items()]
-    compared = with_narrowest(_with_measures(trips), normal, _PEERS, "normal")
-    scored = with_computed(compared, {"finding": F.greatest(*findings)})
-    return scored.select(*trips.columns, "finding.*")
+    ratios = _ratios()
+    scores = {f"_score_{name}": _score(name) for name in ratios}
+    findings = [
+        F.struct(
+            F.col(f"_score_{name}").alias("score"),
+            F.lit(name).alias("measure"),
+            ratio.alias("observed"),
+            F.exp(_quantiles(name)[1]).alias("typical"),
+        )
+        for name, ratio in ratios.items()
+    ]
+    compared = with_narrowest(_with_band(trips), normal, _PEERS, "normal")
+    return (
+        with_computed(_with_logarithms(compared), scores)
+        .withColumns({"score": F.greatest(*scores), "worst": F.greatest(*findings)})
+        .select(*trips.columns, "score", "worst.measure", "worst.observed", "worst.typical")
+    )
 
 
-def _finding(name: str, ratio: Column) -> Column:
-    low, median, high = (F.col("normal")[name][index] for index in range(len(_QUANTILES)))
+def _score(name: str) -> Column:
+    low, median, high = _quantiles(name)
     deviation = F.col(f"_log_{name}") - median
     spread = F.when(deviation > 0, high - median).otherwise(median - low) / _SIGMAS_TO_QUANTILE
-    return F.struct(
-        (F.abs(deviation) / F.greatest(spread, F.lit(_MIN_SPREAD))).alias("score"),
-        F.lit(name).alias("measure"),
-        ratio.alias("observed"),
-        F.exp(median).alias("typical"),
-    )
+    return F.abs(deviation) / F.greatest(spread, F.lit(_MIN_SPREAD))
 
 
-def _with_measures(trips: DataFrame) -> DataFrame:
-    """Append the distance band and each ratio's logarithm; zero or less counts as very small."""
-    logs = {
-        f"_log_{name}": F.log(F.when(ratio <= 0, 1e-3).otherwise(finite(ratio)))
-        for name, ratio in _ratios().items()
-    }
-    return trips.withColumns({"_distance_band": F.floor(2 * F.log2("trip_distance")), **logs})
+def _quantiles(name: str) -> list[Column]:
+    return [F.col("normal")[name][index] for index in range(len(_QUANTILES))]
+
+
+def _with_band(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("_distance_band", F.floor(2 * F.log2("trip_distance")))
+
+
+def _with_logarithms(trips: DataFrame) -> DataFrame:
+    """Append each finite ratio's logarithm; zero or less counts as very small."""
+    ratios = {f"_log_{name}": ratio for name, ratio in _ratios().items()}
+    positive = {name: F.when(F.col(name) <= 0, 1e-3).otherwise(F.col(name)) for name in ratios}
+    logarithms = {name: F.log(finite(ratio)) for name, ratio in positive.items()}
+    return trips.withColumns(ratios).withColumns(logarithms)
 
 
 def taxi_unusual_trips(

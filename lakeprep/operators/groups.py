@@ -18,7 +18,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     the result depends on neither row order nor repeats. Being an aggregate, it sends at most one
     row per key and task through the shuffle.
     """
-    latest = df.groupBy(*map(column, keys)).agg(F.max(row_version(df, keys, order_by)).alias("_row"))
+    greatest = F.max(row_version(df, keys, order_by))
+    latest = df.groupBy(*map(column, keys)).agg(greatest.alias("_row"))
     return select_columns(latest.select(*map(column, keys), "_row.*"), *df.columns)
 
 

@@ -1,6 +1,6 @@
 """Joins of large fact tables to their dimensions.
 
-No join in this package forces a broadcast. Spark broadcasts a side only after checking its size
+Neither join forces a broadcast. Spark broadcasts a side only after checking its size
 against ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution
 splits the partitions of hot keys.
 """
@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from lakeprep.functions.names import column
-from lakeprep.operators.columns import find_field
+from lakeprep.operators.columns import find_field, require_field
 
 
 def enrich_join(
@@ -31,7 +31,7 @@ def enrich_join(
     clashing = [name for name in columns if find_field(fact, name)]
     if clashing:
         raise ValueError(f"The facts already have the columns {clashing}")
-    pairs = list(zip(_as_list(fact_key), _as_list(dim_key), strict=True))
+    pairs = list(zip(_key_names(fact, fact_key), _key_names(dim, dim_key), strict=True))
     lookup = dim.select(
         *(column(theirs).alias(_other(ours)) for ours, theirs in pairs), *map(column, columns)
     )
@@ -52,5 +52,5 @@ def _other(key: str) -> str:
     return f"_other_{key}"
 
 
-def _as_list(key: str | Sequence[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
+def _key_names(df: DataFrame, key: str | Sequence[str]) -> list[str]:
+    return [require_field(df, name).name for name in ([key] if isinstance(key, str) else key)]

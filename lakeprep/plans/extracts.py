@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.defaults import RUN_DATE
 from lakeprep.lakehouse import Lakehouse
-from lakeprep.operators.cleaning import LOAD_DATE, stamp_load_date
+from lakeprep.operators.cleaning import LOAD_DATE
 from lakeprep.plans.orders import received_before
 from lakeprep.sinks.files import publish_files, summarize_manifest, write_parquet
 from lakeprep.sources.files import scan_parquet
@@ -27,9 +27,13 @@ def publish_with_manifest(df: DataFrame, lake: Lakehouse, zone: str, prefix: str
 
 
 def append_extract(installations: DataFrame, lake: Lakehouse, run_date: date) -> None:
-    """Add all that had landed before ``run_date``, stamped, to the history of extracts."""
-    extract = stamp_load_date(installations.where(received_before(run_date)), as_of=run_date)
-    publish_files(extract, lake.uri("bronze"), HISTORY_PREFIX, mode="append")
+    """Add all that had landed before ``run_date`` to the history of extracts.
+
+    The stamp is the name of the run's own partition, so earlier runs' files are never touched and
+    repeating a run does not double its rows.
+    """
+    extract = installations.where(received_before(run_date))
+    publish_files(extract, lake.uri("bronze"), f"{HISTORY_PREFIX}/{LOAD_DATE}={run_date}")
 
 
 def summarize_extracts(lake: Lakehouse) -> DataFrame:

@@ -10,7 +10,7 @@ from lakeprep.functions.names import fold_name
 from lakeprep.operators.columns import normalize_columns
 from lakeprep.operators.joins import enrich_join
 from lakeprep.plans.municipalities import with_coordinates
-from lakeprep.sources.raw import read_raw
+from lakeprep.sources.raw import read_installations_and_towns
 
 PLACE = ("departamento", "ciudad")
 REGISTER_PLACE = ("nom_dpto", "nom_mpio")
@@ -69,6 +69,6 @@ def match_towns_loosely(installations: DataFrame, register: DataFrame) -> DataFr
 
 def geocode_folded_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocode every installation despite differences in case, accents and spacing."""
-    installations = read_raw(spark, data_dir, "installations")
+    installations, register = read_installations_and_towns(spark, data_dir)
     places = installations.select("id_orden", "recibido_en", *PLACE)
-    return normalize_columns(match_towns_loosely(places, read_raw(spark, data_dir, "municipalities")))
+    return normalize_columns(match_towns_loosely(places, register))

@@ -20,7 +20,7 @@ from lakeprep.plans.geocoding import match_towns
 from lakeprep.plans.municipalities import prepare_municipalities
 from lakeprep.plans.promotion import promote_to_table
 from lakeprep.sinks.files import publish_files
-from lakeprep.sources.raw import read_raw
+from lakeprep.sources.raw import read_installations_and_towns
 
 BRONZE_PREFIX = "clientes_inst"
 GOLD_TABLE = "gold.clientes_inst"
@@ -88,13 +88,9 @@ def installations_to_gold(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Clean and geocode one department's installations, and publish them to bronze and gold."""
-    return load_installations(
-        read_raw(spark, data_dir, "installations"),
-        read_raw(spark, data_dir, "municipalities"),
-        lake or Lakehouse.scratch(spark),
-        department,
-        run_date,
-    )
+    lake = lake or Lakehouse.scratch(spark)
+    installations, register = read_installations_and_towns(spark, data_dir)
+    return load_installations(installations, register, lake, department, run_date)
 
 
 def geocode_all_departments(
@@ -102,12 +98,8 @@ def geocode_all_departments(
 ) -> DataFrame:
     """Publish the whole country's geocoded installations as one table, divided by department."""
     lake = lake or Lakehouse.scratch(spark)
-    rows = geocode_installations(
-        read_raw(spark, data_dir, "installations"),
-        read_raw(spark, data_dir, "municipalities"),
-        department=None,
-        run_date=run_date,
-    )
+    installations, register = read_installations_and_towns(spark, data_dir)
+    rows = geocode_installations(installations, register, department=None, run_date=run_date)
     table = lake.publish_table(rows, NATIONAL_TABLE, partition_by=["DEPARTAMENTO"])
     # Folder names store empty text as null, and a null department never gets through the join.
     return table.withColumn("DEPARTAMENTO", F.coalesce("DEPARTAMENTO", F.lit("")))

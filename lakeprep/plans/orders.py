@@ -9,7 +9,7 @@ from lakeprep.defaults import DEPARTMENT
 from lakeprep.functions.dates import parse_date
 from lakeprep.functions.labels import all_labels, first_label
 from lakeprep.lakehouse import Lakehouse
-from lakeprep.operators.columns import select_columns, with_computed
+from lakeprep.operators.columns import with_computed
 from lakeprep.operators.groups import latest_per_key, row_version
 from lakeprep.plans.installations import DATE_FORMATS
 from lakeprep.sinks.files import write_parquet
@@ -67,9 +67,9 @@ def bucket_orders(installations: DataFrame) -> DataFrame:
     return identified.withColumn(ORDERS_UPSERT.partition, bucket)
 
 
-def start_orders_table(installations: DataFrame, lake: Lakehouse) -> None:
+def start_orders_table(installations: DataFrame, lake: Lakehouse, name: str = "initial") -> None:
     """Create, or start again, the table of current orders from a full extract."""
-    _set_aside_unidentified(installations, lake, "initial")
+    _set_aside_unidentified(installations, lake, name)
     orders = bucket_orders(current_orders(installations))
     lake.publish_table(orders, ORDERS_TABLE, partition_by=[ORDERS_UPSERT.partition])
 
@@ -107,11 +107,10 @@ def order_changes(installations: DataFrame, department: str, since: date) -> Dat
     was_in, is_in = (state["departamento"].eqNullSafe(department) for state in (old, new))
     differing = all_labels({name: ~old[name].eqNullSafe(new[name]) for name in COMPARED_COLUMNS})
     kind = first_label({"added": ~was_in, "removed": ~is_in, "changed": differing != ""})
-    changes = states.where(was_in | is_in).withColumns(
-        {"change_kind": kind, "changed_columns": F.when(was_in & is_in, differing)}
-    )
-    return select_columns(changes, "id_orden", "change_kind", "changed_columns").dropna(
-        subset="change_kind"
+    return states.where((was_in | is_in) & kind.isNotNull()).select(
+        "id_orden",
+        kind.alias("change_kind"),
+        F.when(was_in & is_in, differing).alias("changed_columns"),
     )
 
 

@@ -29,7 +29,8 @@ def load_clean_sales(sales: DataFrame, lake: Lakehouse) -> DataFrame:
             "bad_date": parse_iso_day(F.col("order_date")).isNull(),
         }
     )
-    lake.publish_table(sales.withColumn("reason", reason).where(reason.isNotNull()), QUARANTINE_TABLE)
+    rejected = sales.where(reason.isNotNull()).withColumn("reason", reason)
+    lake.publish_table(rejected, QUARANTINE_TABLE)
     typed = sales.where(reason.isNull()).withColumns(
         {"quantity": F.col("quantity").cast("int"), "order_date": F.col("order_date").cast("date")}
     )

@@ -270,7 +270,8 @@ SELECT generate_subscripts(present, 1)::INTEGER AS position,
                'timestamp_ntz']) AS data_type,
        unnest(present) AS n_non_null, (SELECT count(*) FROM installations) AS n_rows
 FROM (SELECT [*COLUMNS(*)] AS present
-      FROM (SELECT count(COLUMNS(*)) FROM (SELECT {_CLEAN_COLUMNS}, recibido_en FROM installations)))
+      FROM (SELECT count(COLUMNS(*))
+            FROM (SELECT {_CLEAN_COLUMNS}, recibido_en FROM installations)))
 """
 
 LATEST_INSTALLATIONS_SQL = f"""

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from lakeprep.functions.labels import first_label
 from lakeprep.functions.numbers import finite
 from lakeprep.lakehouse import Lakehouse
-from lakeprep.plans.promotion import promote_deliveries, promote_to_table
+from lakeprep.plans.promotion import promote_to_table
 from lakeprep.sinks.files import gather_partitions
 from lakeprep.sinks.tables import overwrite_table_partitions
-from lakeprep.sources.raw import SCHEMAS, raw_uri, read_raw
+from lakeprep.sources.raw import raw_uri, read_raw
 
 GOLD_TABLE = "gold.yellowtrip"
 VALID_TABLE = "gold.yellowtrip_valid"
@@ -58,11 +58,6 @@ def load_valid_trips(trips: DataFrame, lake: Lakehouse, month: date) -> DataFram
     )
 
 
-def load_trip_deliveries(lake: Lakehouse, uris: Sequence[str]) -> DataFrame:
-    """Publish deliveries of trips with differing schemas as the gold table."""
-    return promote_deliveries(lake, uris, SCHEMAS["taxi_trips"], GOLD_TABLE)
-
-
 def reload_days(trips: DataFrame, lake: Lakehouse, days: Sequence[date]) -> None:
     """Replace some days of the daily table by their trips without repeats and reversals."""
     corrected = with_pickup_date(trips).where(finite(F.col("total_amount")) >= 0).distinct()
@@ -93,7 +88,7 @@ def taxi_reload_days(
     lake: Lakehouse | None = None,
     days: Sequence[date] = (date(2025, 1, 10), date(2025, 1, 11), date(2025, 1, 12)),
 ) -> DataFrame:
-    """Publish the trips by pickup day, replace some days with corrected rows, and count each day."""
+    """Publish the trips by pickup day, replace some days by corrected rows, and count each day."""
     lake = lake or Lakehouse.scratch(spark)
     trips = read_raw(spark, data_dir, "taxi_trips")
     lake.publish_table(with_pickup_date(trips), DAILY_TABLE, partition_by=["pickup_date"])

@@ -49,7 +49,7 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
         )
     )
     with_copies = with_group_leader(stage(findings, "download_findings"), "digest", "file_id")
-    return with_copies.select("file_id", "outcome", *records, F.col("leader").alias("first_copy_id"))
+    return with_copies.drop("digest", "group_size").withColumnRenamed("leader", "first_copy_id")
 
 
 def header_spellings(downloads: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.labels import first_label
 from lakeprep.operators.fuzzy import nearest_text
 from lakeprep.plans.geocoding import PLACE, REGISTER_PLACE, match_towns
-from lakeprep.sources.raw import read_raw
+from lakeprep.sources.raw import read_installations_and_towns
 
 
 def reconcile(installations: DataFrame, register: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def unmatched_places(installations: DataFrame, register: DataFrame) -> DataFrame
 
 
 def suggest_towns(installations: DataFrame, register: DataFrame, max_distance: int) -> DataFrame:
-    """Give each unmatched place the nearest town name of its department, ignoring case and padding."""
+    """Give each unmatched place its department's nearest town name, ignoring case and padding."""
 
     def comparable(department: str, town: str) -> list[Column]:
         return [F.upper(F.trim(department)).alias("area"), F.upper(F.trim(town)).alias("name")]
@@ -68,20 +68,16 @@ def suggest_towns(installations: DataFrame, register: DataFrame, max_distance: i
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account, per department, for the rows that geocoding drops or multiplies."""
-    return reconcile(*_read_inputs(spark, data_dir))
+    return reconcile(*read_installations_and_towns(spark, data_dir))
 
 
 def unmatched_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the place names whose installations vanish in the geocoding join."""
-    return unmatched_places(*_read_inputs(spark, data_dir))
+    return unmatched_places(*read_installations_and_towns(spark, data_dir))
 
 
 def city_name_suggestions(
     spark: SparkSession, data_dir: str, *, max_distance: int = 2
 ) -> DataFrame:
     """Propose the closest register name for each mistyped city, to recover dropped rows."""
-    return suggest_towns(*_read_inputs(spark, data_dir), max_distance)
-
-
-def _read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_raw(spark, data_dir, "installations"), read_raw(spark, data_dir, "municipalities")
+    return suggest_towns(*read_installations_and_towns(spark, data_dir), max_distance)

@@ -1,6 +1,9 @@
 """Audits of the values in the installations: dates, serials and places."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import string
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.dates import parse_date
@@ -81,6 +84,55 @@ def year_first_losses(installations: DataFrame) -> DataFrame:
     return converted.withColumn("n_lost", F.col("n_texts") - n_present).drop("n_texts")
 
 
+def value_shapes(installations: DataFrame) -> DataFrame:
+    """Group the date and serial texts by shape, counting those that cleaning cannot read.
+
+    In a shape, each digit is ``9`` and each run of letters is ``a``.
+    """
+    readings = {name: parse_date(F.col(name), DATE_FORMATS) for name in DATE_COLUMNS}
+    readings["serial"] = parse_whole_part(F.col("serial"))
+    cells = [
+        F.struct(F.lit(name), F.col(name).alias("text"), reading.isNull())
+        for name, reading in readings.items()
+    ]
+    shape = F.translate(F.regexp_replace("text", r"\p{L}+", "a"), string.digits, "9" * 10)
+    return (
+        installations.select(F.inline(F.array(*cells)).alias("column_name", "text", "unreadable"))
+        .dropna(subset="text")
+        .groupBy("column_name", shape.alias("shape"))
+        .agg(F.count("*").alias("n_values"), F.count_if("unreadable").alias("n_unreadable"))
+    )
+
+
+def arrival_delays(installations: DataFrame, since: date) -> DataFrame:
+    """Say, per month, within how many days 50, 95 and 99 percent of its events had landed.
+
+    A row's event is the later of its dates that lie between ``since`` and its landing, which leaves
+    out placeholders. The quantiles are exact, from one count per day of delay.
+    """
+    landed = F.col("recibido_en").cast("date")
+    dates = {f"_{name}": parse_date(F.col(name), DATE_FORMATS) for name in DATE_COLUMNS}
+    event = F.greatest(*(F.when(F.col(day).between(since, landed), F.col(day)) for day in dates))
+    month, n_rows = Window.partitionBy("month_start"), F.count("*")
+    histogram = (
+        with_computed(installations, dates)
+        .select(F.trunc(event, "month"), F.date_diff(landed, event))
+        .toDF("month_start", "days")
+        .dropna()
+        .groupBy("month_start", "days")
+        .agg(
+            F.sum(n_rows).over(month.orderBy("days")).alias("n_landed"),
+            F.sum(n_rows).over(month).alias("n_rows"),
+        )
+    )
+
+    def days_until(percent: int) -> Column:
+        reached = 100 * F.col("n_landed") >= percent * F.col("n_rows")
+        return F.min(F.when(reached, F.col("days"))).alias(f"p{percent}_days")
+
+    return histogram.groupBy("month_start", "n_rows").agg(*map(days_until, (50, 95, 99)))
+
+
 def installations_quarantine(
     spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
 ) -> DataFrame:
@@ -97,3 +149,15 @@ def normalize_dates_iso_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many dates each installation would lose if only year-first text were read."""
     installations = read_raw(spark, data_dir, "installations")
     return year_first_losses(installations.select("id_orden", "recibido_en", *DATE_COLUMNS))
+
+
+def installation_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ways in which dates and serials are written, to find those that cleaning misses."""
+    return value_shapes(read_raw(spark, data_dir, "installations"))
+
+
+def installation_arrival_delays(
+    spark: SparkSession, data_dir: str, *, since: date = date(2021, 1, 1)
+) -> DataFrame:
+    """Measure how late installations land, to know when a month's figures stop changing."""
+    return arrival_delays(read_raw(spark, data_dir, "installations"), since)

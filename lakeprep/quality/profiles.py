@@ -14,11 +14,9 @@ from lakeprep.sources.raw import read_raw
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the position, type and non-null count of every column that the loads read."""
-    profiles = [
-        profile_columns(read_raw(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in INPUTS
-    ]
-    return reduce(DataFrame.unionByName, profiles)
+    profiles = {name: profile_columns(read_raw(spark, data_dir, name)) for name in INPUTS}
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 def preview_taxi_trips(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:

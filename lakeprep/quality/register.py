@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeprep.plans.geocoding import PLACE, REGISTER_PLACE, with_place_counts
 from lakeprep.plans.municipalities import has_valid_coordinates, with_coordinates
 from lakeprep.sources.pages import parse_pages, read_pages
-from lakeprep.sources.raw import read_raw
+from lakeprep.sources.raw import read_installations_and_towns
 from lakeprep.storage import stage
 
 
@@ -36,7 +36,7 @@ def key_census(parsed_pages: DataFrame) -> DataFrame:
     )
 
 
-def register_faults(register: DataFrame, installations: DataFrame) -> DataFrame:
+def register_faults(installations: DataFrame, register: DataFrame) -> DataFrame:
     """Return the towns with no name, a repeated name or bad coordinates, and the rows each has."""
     namesakes = register.groupBy(*REGISTER_PLACE).agg(F.count("*").alias("n_namesakes"))
     faults = {
@@ -51,8 +51,24 @@ def register_faults(register: DataFrame, installations: DataFrame) -> DataFrame:
         .where(F.greatest(*faults))
         .select("cod_mpio", *REGISTER_PLACE, *faults)
     )
-    usage = installations.groupBy(*PLACE).agg(F.count("*").alias("n_installations"))
-    return with_place_counts(faulty, usage)
+    return with_place_counts(faulty, _usage(installations))
+
+
+def coordinate_repairs(installations: DataFrame, register: DataFrame) -> DataFrame:
+    """Return the towns whose coordinate texts are unusable but whose point is valid, with it."""
+    point = F.col("geo_municipio.coordinates")
+    repairs = (
+        with_coordinates(register)
+        .where(~has_valid_coordinates())
+        .withColumns({"latitud": F.get(point, 1), "longitud": F.get(point, 0)})
+        .where(has_valid_coordinates())
+        .select("cod_mpio", *REGISTER_PLACE, "latitud", "longitud")
+    )
+    return with_place_counts(repairs, _usage(installations))
+
+
+def _usage(installations: DataFrame) -> DataFrame:
+    return installations.groupBy(*PLACE).agg(F.count("*").alias("n_installations"))
 
 
 def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +78,9 @@ def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipality_register_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find register entries that would multiply installations or leave them without a position."""
-    return register_faults(
-        read_raw(spark, data_dir, "municipalities"), read_raw(spark, data_dir, "installations")
-    )
+    return register_faults(*read_installations_and_towns(spark, data_dir))
+
+
+def municipality_coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover unusable coordinates from the register's own points, and count the rows gained."""
+    return coordinate_repairs(*read_installations_and_towns(spark, data_dir))

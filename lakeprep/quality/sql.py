@@ -10,6 +10,7 @@ from lakeprep.functions.sql import (
     year_first_date_sql,
 )
 from lakeprep.plans.sql import SAME_PLACE, SERVICE_PERIODS_SQL
+from lakeprep.quality.taxi import CHARGES
 from lakeprep.sources.sql import CSV_FILES_SQL, JSON_OBJECTS_SQL, LOADABLE_FILES_SQL
 
 # Downloads
@@ -73,11 +74,19 @@ SELECT cod_mpio, nom_dpto, nom_mpio, nom_dpto IS NULL OR nom_mpio IS NULL AS no_
 FROM municipalities QUALIFY no_name OR repeated_name OR bad_coordinates
 """
 
+COORDINATE_REPAIRS_SQL = f"""
+SELECT cod_mpio, nom_dpto, nom_mpio, point[2] AS latitud, point[1] AS longitud, n_installations
+FROM ({REGISTER_FAULTS_SQL})
+JOIN (SELECT cod_mpio, geo_municipio.coordinates AS point FROM municipalities) USING (cod_mpio)
+WHERE bad_coordinates AND abs(point[2]) <= 90 AND abs(point[1]) <= 180
+"""
+
 # Geocoding
 
 RECONCILIATION_SQL = f"""
 SELECT departamento, count(*) AS n_read, count(*) - count(ciudad) AS n_no_city,
-       count(ciudad) FILTER (n_towns = 0) AS n_unmatched, count(*) FILTER (n_towns > 0) AS n_matched,
+       count(ciudad) FILTER (n_towns = 0) AS n_unmatched,
+       count(*) FILTER (n_towns > 0) AS n_matched,
        count(*) FILTER (n_towns > 1) AS n_multiplied, sum(n_towns)::BIGINT AS n_published
 FROM (SELECT *, (SELECT count(*) FROM municipalities WHERE {SAME_PLACE}) AS n_towns
       FROM installations)
@@ -155,6 +164,64 @@ FROM (SELECT id_orden, recibido_en, list_count([fecha_instalacion, fecha_termina
       FROM installations)
 """
 
+_TEXT_READINGS = {
+    "fecha_instalacion": date_sql,
+    "fecha_terminacion": date_sql,
+    "serial": whole_part_sql,
+}
+_TEXTS = " UNION ALL ".join(
+    f"SELECT '{name}', {name}, {read(name)} IS NULL FROM installations"
+    for name, read in _TEXT_READINGS.items()
+)
+
+VALUE_SHAPES_SQL = rf"""
+SELECT column_name, regexp_replace(regexp_replace(cell, '\d', '9', 'g'), '\pL+', 'a', 'g') AS shape,
+       count(*) AS n_values, count(*) FILTER (unreadable) AS n_unreadable
+FROM ({_TEXTS}) texts(column_name, cell, unreadable) WHERE cell IS NOT NULL GROUP BY ALL
+"""
+
+ARRIVAL_DELAYS_SQL = f"""
+SELECT month_start, len(delays) AS n_rows, delays[(50 * n_rows + 99) // 100] AS p50_days,
+       delays[(95 * n_rows + 99) // 100] AS p95_days, delays[(99 * n_rows + 99) // 100] AS p99_days
+FROM (SELECT date_trunc('month', happened)::DATE AS month_start,
+             list_sort(list((landed - happened)::INTEGER)) AS delays
+      FROM (SELECT landed,
+                   list_max([d FOR d IN dates IF d BETWEEN '2021-01-01' AND landed]) AS happened
+            FROM (SELECT recibido_en::DATE AS landed,
+                         [{date_sql("fecha_instalacion")}, {date_sql("fecha_terminacion")}] AS dates
+                  FROM installations))
+      WHERE happened IS NOT NULL GROUP BY ALL)
+"""
+
+# Taxi trips
+
+_NEGATED = ", ".join(f"-{name} AS {name}" for name in (*CHARGES, "total_amount"))
+_ITEMIZED = " + ".join(f"if(isfinite({name}), {name}, 0)" for name in CHARGES)
+
+MATCHED_REVERSALS_SQL = f"""
+WITH charged AS (SELECT * FROM taxi_trips WHERE isfinite(total_amount) AND total_amount > 0),
+reversed AS (
+    SELECT * REPLACE ({_NEGATED})
+    FROM taxi_trips WHERE isfinite(total_amount) AND total_amount < 0),
+kinds AS (
+    SELECT *, 'charged' AS kind FROM charged
+    UNION ALL SELECT *, 'cancelled' FROM (FROM reversed INTERSECT ALL FROM charged)
+    UNION ALL SELECT *, 'orphan' FROM (FROM reversed EXCEPT ALL FROM charged))
+SELECT tpep_pickup_datetime::DATE AS pickup_date, count(*) FILTER (kind = 'charged') AS n_charged,
+       count(*) FILTER (kind = 'cancelled') AS n_cancelled,
+       count(*) FILTER (kind = 'orphan') AS n_orphans,
+       sum(if(kind = 'cancelled', total_amount, 0)) AS cancelled_amount
+FROM kinds GROUP BY ALL
+"""
+
+CHARGE_GAPS_SQL = f"""
+SELECT vendorid, payment_type, count(*) AS n_trips,
+       count(*) FILTER (abs(gap) > 0.005) AS n_mismatched,
+       sum(if(gap > 0.005, gap, 0)) AS unitemized, sum(if(gap < -0.005, -gap, 0)) AS unbilled
+FROM (SELECT *, total_amount - ({_ITEMIZED}) AS gap FROM taxi_trips WHERE isfinite(total_amount))
+GROUP BY ALL
+"""
+
 # Profiles
 
 

@@ -13,7 +13,8 @@ from lakeprep.plans.municipalities import (
     prepare_municipalities,
     with_coordinates,
 )
-from lakeprep.sources.raw import read_raw
+from lakeprep.sources.raw import read_installations_and_towns
+from lakeprep.storage import stage
 
 
 def city_map(installations: DataFrame, register: DataFrame) -> DataFrame:
@@ -30,9 +31,9 @@ def city_map(installations: DataFrame, register: DataFrame) -> DataFrame:
 
 def top_products(installations: DataFrame, register: DataFrame, n: int) -> DataFrame:
     """Rank each town's ``n`` products with the most distinct orders, with their share of all."""
-    orders = fill_missing(installations.dropna(subset="id_orden"), {"producto": UNSPECIFIED_PRODUCT})
     counts = (
-        match_towns(orders, register, ["cod_mpio"])
+        match_towns(installations.dropna(subset="id_orden"), register, ["cod_mpio"])
+        .transform(fill_missing, {"producto": UNSPECIFIED_PRODUCT})
         .groupBy("cod_mpio", "producto")
         .agg(F.count_distinct("id_orden").alias("n_orders"))
     )
@@ -58,7 +59,8 @@ def catchment_areas(installations: DataFrame, register: DataFrame, radius_km: fl
     place_of = towns.join(places, list(REGISTER_PLACE), "left").select(
         F.col("cod_mpio").alias("neighbour"), "place"
     )
-    areas = neighbours_within(towns, "cod_mpio", radius_km).join(place_of, "neighbour")
+    neighbours = neighbours_within(towns, "cod_mpio", radius_km)
+    areas = stage(neighbours.join(place_of, "neighbour"), "areas")
     footprints = _count_footprints(match_towns(installations, places, ["place"]))
     reached = (
         footprints.withColumn("place", F.explode("footprint"))
@@ -73,14 +75,15 @@ def catchment_areas(installations: DataFrame, register: DataFrame, radius_km: fl
 
 
 def _count_footprints(placed: DataFrame) -> DataFrame:
-    ids = placed.unpivot("place", ["id_orden", "id_cliente"], "kind", "id").dropna(subset="id")
     return (
-        ids.groupBy("kind", "id")
+        placed.select("place", F.posexplode(F.array("id_orden", "id_cliente")).alias("kind", "id"))
+        .dropna(subset="id")
+        .groupBy("id", "kind")
         .agg(F.sort_array(F.collect_set("place")).alias("footprint"))
         .groupBy("footprint")
         .agg(
-            F.count_if(F.col("kind") == "id_orden").alias("n_orders"),
-            F.count_if(F.col("kind") == "id_cliente").alias("n_customers"),
+            F.count_if(F.col("kind") == 0).alias("n_orders"),
+            F.count_if(F.col("kind") == 1).alias("n_customers"),
         )
     )
 
@@ -88,7 +91,7 @@ def _count_footprints(placed: DataFrame) -> DataFrame:
 def depot_sites(
     installations: DataFrame, register: DataFrame, n_depots: int, iterations: int
 ) -> DataFrame:
-    """Cluster the located towns, each weighted by its distinct orders, around ``n_depots`` sites."""
+    """Cluster the located towns, weighted by their distinct orders, around ``n_depots`` sites."""
     demand = installations.groupBy(*PLACE).agg(F.count_distinct("id_orden").alias("weight"))
     points = with_place_counts(_located_towns(register), demand).where(F.col("weight") > 0)
     clusters = weighted_kmeans(points, "cod_mpio", n_depots, iterations)
@@ -102,27 +105,23 @@ def _located_towns(register: DataFrame) -> DataFrame:
 
 def installations_city_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the map layer of orders and customers per town, including towns without any."""
-    return city_map(*_read_inputs(spark, data_dir))
+    return city_map(*read_installations_and_towns(spark, data_dir))
 
 
 def top_products_per_city(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFrame:
     """Rank the most installed products in every town."""
-    return top_products(*_read_inputs(spark, data_dir), n)
+    return top_products(*read_installations_and_towns(spark, data_dir), n)
 
 
 def installations_within_radius(
     spark: SparkSession, data_dir: str, *, radius_km: float = 25.0
 ) -> DataFrame:
     """Count the orders and customers near every town, to judge it as a service base."""
-    return catchment_areas(*_read_inputs(spark, data_dir), radius_km)
+    return catchment_areas(*read_installations_and_towns(spark, data_dir), radius_km)
 
 
 def place_service_depots(
     spark: SparkSession, data_dir: str, *, n_depots: int = 12, iterations: int = 20
 ) -> DataFrame:
     """Place service depots among the geocoded installations by weighted k-means."""
-    return depot_sites(*_read_inputs(spark, data_dir), n_depots, iterations)
-
-
-def _read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_raw(spark, data_dir, "installations"), read_raw(spark, data_dir, "municipalities")
+    return depot_sites(*read_installations_and_towns(spark, data_dir), n_depots, iterations)

@@ -29,7 +29,7 @@ class Upsert:
     keys: Sequence[str]
     order_by: Sequence[str]
     partition: str
-    max_broadcast_rows: int = 2_000_000
+    max_broadcast_rows: int = 1_000_000
 
     def into_table(self, delivery: DataFrame, name: str) -> list:
         """Merge into an existing catalog table and return the partitions that were rewritten."""

@@ -5,6 +5,7 @@ A catalog plug-in replaces tables in one transaction. Spark's built-in catalog c
 therefore written to a folder of its own, and the name is pointed at it only once it is complete.
 """
 
+import hashlib
 import json
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
@@ -63,9 +64,10 @@ def _point_table_at(df: DataFrame, name: str, location: str, partition_by: Seque
     layout = f"({df.schema.toNullable().toDDL()}) USING parquet"
     if partition_by:
         layout += f" PARTITIONED BY ({', '.join(map(quote, partition_by))})"
-    args = {"name": name, "location": location, "layout": layout}
+    layout_id = hashlib.sha256(layout.encode()).hexdigest()
+    args = {"name": name, "location": location, "layout_id": layout_id}
     properties = _properties(spark, name)
-    if properties.get(_LAYOUT_PROPERTY) == layout and not partition_by:
+    if properties.get(_LAYOUT_PROPERTY) == layout_id and not partition_by:
         if properties.get(_RUN_PROPERTY):
             mark_published_by(spark, name, "")
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", args=args)
@@ -73,7 +75,7 @@ def _point_table_at(df: DataFrame, name: str, location: str, partition_by: Seque
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args=args)
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) {layout} LOCATION :location "
-        f"TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = :layout)",
+        f"TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = :layout_id)",
         args=args,
     )
     if partition_by:

@@ -42,3 +42,8 @@ def raw_uri(data_dir: str, table: str) -> str:
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a raw table with its stored schema."""
     return scan_parquet(spark, raw_uri(data_dir, table))
+
+
+def read_installations_and_towns(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the two tables that geocoding joins."""
+    return read_raw(spark, data_dir, "installations"), read_raw(spark, data_dir, "municipalities")

@@ -3,7 +3,8 @@
 # One row per download: its header as written, the normalized names, and the other records' fields.
 CSV_FILES_SQL = r"""
 SELECT file_id, fetched_at, http_status, body, lines[1] AS header, lines[2:] AS records,
-       [upper(replace(regexp_replace(h, '^\s+|\s+$', '', 'g'), ' ', '_')) FOR h IN lines[1]] AS names
+       [upper(replace(regexp_replace(h, '^\s+|\s+$', '', 'g'), ' ', '_')) FOR h IN lines[1]]
+           AS names
 FROM (
     SELECT *, [
         [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)

@@ -29,18 +29,18 @@ def read_batches(spark: SparkSession, uri: str, schema: StructType | str) -> Dat
 def append_unseen(
     rows: DataFrame, uri: str, batch_id: int, keys: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store and return the ``rows``, unique by ``keys``, whose key no earlier batch has stored.
+    """Store and return the distinct ``rows`` whose ``keys`` no earlier batch has stored.
 
     The dataset itself is the memory of what was seen. Unlike the state of ``dropDuplicates``, it
     can remember forever without living on the executors. ``partition_by`` columns must follow from
     the keys and never be null; only the partitions that the batch has rows for are searched.
     """
-    spark = rows.sparkSession
+    spark, unseen = rows.sparkSession, rows.distinct()
     if batch_id > 0:
         earlier = read_batches(spark, uri, rows.schema).where(F.col("batch") < batch_id)
         for name in partition_by:
             earlier = earlier.where(column(name).isin(*partition_sizes(rows, name)))
-        rows = join_null_safe(rows, earlier.select(*keys), keys, "anti")
+        unseen = join_null_safe(unseen, earlier.select(*keys), keys, "anti")
     folder = batch_uri(uri, batch_id)
-    write_parquet(gather_partitions(rows, partition_by), folder, partition_by=partition_by)
+    write_parquet(gather_partitions(unseen, partition_by), folder, partition_by=partition_by)
     return scan_parquet(spark, folder, rows.schema)

@@ -88,7 +88,7 @@ def stream_installations_to_gold(
     run_date: date = RUN_DATE,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Clean, geocode and stamp installations as they arrive, appending them to gold exactly once."""
+    """Clean, geocode and stamp installations as they arrive, adding each to gold exactly once."""
     return append_geocoded(
         stream_raw(spark, data_dir, "installations", batch_bytes),
         read_raw(spark, data_dir, "municipalities"),

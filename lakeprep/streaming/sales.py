@@ -22,7 +22,7 @@ def append_first_copies(sales: DataFrame, lake: Lakehouse) -> None:
     month = F.coalesce(month_number(parse_iso_day(F.col("order_date"))), F.lit(0))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.distinct().withColumn("order_month", month)
+        lines = batch.withColumn("order_month", month)
         uri = lake.uri("gold", LINES_PREFIX)
         append_unseen(lines, uri, batch_id, keys=batch.columns, partition_by=["order_month"])
 

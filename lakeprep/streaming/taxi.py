@@ -14,7 +14,7 @@ from lakeprep.streaming.runner import BATCH_BYTES, catch_up_by_batch, stream_raw
 TOTALS_PREFIX = "hourly_pickups_stream"
 
 # A running total only grows, so the version with more trips is the newer one.
-_TOTALS_UPSERT = Upsert(keys=["hour_start", "pulocationid"], order_by=["n_trips"], partition="month")
+_TOTALS_UPSERT = Upsert(["hour_start", "pulocationid"], order_by=["n_trips"], partition="month")
 
 
 def maintain_hourly_pickups(trips: DataFrame, lake: Lakehouse) -> DataFrame:

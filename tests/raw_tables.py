@@ -35,23 +35,26 @@ CITIES = [
     *("tulua", unicodedata.normalize("NFD", "TULUÁ"), "TULUÃ\x81", " SAN  JOSE ", "CALLI", "BUAG"),
     *("   ", "📡CALI", "NOWHERE"),
 ]
-PRODUCTS = ["FIBRA", "FIBRA", "fibra", "TV", "ÑU", "\U0001f4e1", "\uff21", "NO_ESPECIFICA", "", None]
+PRODUCTS = ["FIBRA", "FIBRA", "fibra", "TV", "ÑU", "📡", "\uff21", "NO_ESPECIFICA", "", None]
 SERIALS = [
-    *("12", " 12 ", "012", "12.7", "-12.7", "+5", "5.", ".5", "-.5", ".", "1e2", "NaN", "\t7", "\uff17"),
+    *("12", " 12 ", "012", "12.7", "-12.7", "+5", "5.", ".5", "-.5", ".", "1e2", "NaN"),
+    *("\t7", "\uff17"),
     *("2147483647.9", "2147483648", "-2147483648", "9" * 50, "0" * 50 + "3", "1,5", "", " ", None),
 ]
 DATES = [
     *("2021-03-05", "2021-3-5", " 2022-12-31 ", "2023-06-30 23:59:59", "2024-03-10T02:30:00"),
     *("5/3/2021", "03/06/2021 ", "29/2/2024", "2024-08-31", "2024-11-30", "2025-02-28", "2025-3-1"),
     *("1900-01-01", "9999-12-31", "1582-10-10", "0001-01-01", "0000-01-01", "29/2/2023", "5/3/21"),
-    *("2021-13-01", "2021-03-05 24:00:00", "2021-03-05 junk", "2021-03-05\n", "2021", "", None, None),
+    *("2021-13-01", "2021-03-05 24:00:00", "2021-03-05 junk", "2021-03-05\n"),
+    *("2021", "", None, None),
 ]
 COORDINATES = [
     *("3.40", "3.45", " 3.5 ", "3.6", "35e-1", "+3.", "-90", "90", "179.95", "-179.95", "181"),
     *("3,45", "NaN", "Infinity", "1e999", "3d", "", None),
 ]
-AMOUNTS = [12.5, 12.5, 7.25, 30.0, 0.0, -0.0, -12.5, 500.0, 500.5, math.nan, math.inf, -math.inf, None]
-NOTES = [None, None, "", "NA", 'a "b", c', "two\nlines", "two\r\nlines", "back\\slash\\", "📡" * 9000]
+NOT_FINITE = [math.nan, math.inf, -math.inf, None]
+AMOUNTS = [12.5, 12.5, 7.25, 30.0, 0.0, -0.0, -12.5, 500.0, 500.5, *NOT_FINITE]
+NOTES = [None, None, "", "NA", 'a "b", c', "two\nlines", "two\r\nlines", "a\\b\\", "📡" * 9000]
 ARRIVALS = [
     datetime(2021, 1, 1),
     datetime(2024, 3, 10, 2, 30),
@@ -120,11 +123,13 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
     odd_files = [None, "", "\ufeff", "\r\n\n", '""', " ", "Only,Header", "\ufeff\n\nSerial\n\n7"]
     odd_pages = [None, "", "[]", "[{}]", "null", '{"cod_mpio":"00001"}', "[1]", "[null]", "[[]]"]
     odd_pages += ['[{"cod_mpio":"00001"},', '[{"cod_mpio":"00001"}] x', '[{"cod_mpio":"00001"},2]']
+    files = [_csv_body(rng) for _ in range(50)] + odd_files
+    pages = [_json_body(rng) for _ in range(50)] + odd_pages
     return {
         "installations": with_repeats([_installation(rng) for _ in range(900)]),
         "municipalities": [_town(rng) | {"cod_mpio": f"{code:05}"} for code in range(60)],
-        "installation_files": responses("file_id", [_csv_body(rng) for _ in range(50)] + odd_files),
-        "municipality_pages": responses("page_id", [_json_body(rng) for _ in range(50)] + odd_pages),
+        "installation_files": responses("file_id", files),
+        "municipality_pages": responses("page_id", pages),
         "taxi_trips": with_repeats([_trip(rng) for _ in range(900)]),
         "sales_raw": with_repeats([_sale(rng) for _ in range(900)]),
     }

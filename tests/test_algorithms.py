@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,7 +101,8 @@ def test_the_nearest_text_is_never_missed(spark, max_distance):
     for area, text in probes:
         nearby = [(brute_force.edit_distance(text, e[1]), e[2]) for e in entries if e[0] == area]
         distance, code = min(nearby, default=(math.inf, None))
-        expected.append((area, text, *((code, distance) if distance <= max_distance else [None] * 2)))
+        nearest = (code, distance) if distance <= max_distance else (None, None)
+        expected.append((area, text, *nearest))
     found = nearest_text(
         frame(spark, "area int, text string", probes),
         frame(spark, "area int, text string, code int", entries),
@@ -118,8 +120,9 @@ def test_neighbours_are_found_across_the_poles_and_the_date_line(spark, radius_k
     points += [(rng.uniform(89.7, 90), rng.uniform(-180, 180)) for _ in range(30)]
     points += [(rng.uniform(-0.2, 0.2), side * rng.uniform(179.8, 180)) for side in [1, -1] * 15]
     rows = [(number, *point) for number, point in enumerate(points)]
+    df = frame(spark, "id int, latitude double, longitude double", rows)
     assert_rows(
-        neighbours_within(frame(spark, "id int, latitude double, longitude double", rows), "id", radius_km),
+        neighbours_within(df, "id", radius_km),
         [(a[0], b[0]) for a in rows for b in rows if brute_force.km(a[1:], b[1:]) <= radius_km],
     )
 
@@ -128,16 +131,16 @@ def test_neighbours_are_found_across_the_poles_and_the_date_line(spark, radius_k
 def test_weighted_kmeans(spark, n_points, iterations):
     rng = random.Random(4)
     twins = [("a", 1.0, 1.0, 9), ("b", 1.0, 1.0, 9)]
-    others = [(f"c{i}", rng.uniform(0, 9), rng.uniform(0, 9), rng.randint(1, 5)) for i in range(200)]
+    others = [(f"c{i}", 9 * rng.random(), 9 * rng.random(), rng.randint(1, 5)) for i in range(200)]
     points = (twins + others)[:n_points]
     df = frame(spark, "code string, latitude double, longitude double, weight bigint", points)
-    assert_rows(weighted_kmeans(df, "code", 5, iterations), brute_force.kmeans(points, 5, iterations))
+    expected = brute_force.kmeans(points, 5, iterations)
+    assert_rows(weighted_kmeans(df, "code", 5, iterations), expected)
 
 
 def test_components_of_a_chain_a_star_and_scattered_edges(spark, configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    staged = []
-    monkeypatch.setattr(components, "stage", lambda df, label: staged.append(label) or stage(df, label))
+    monkeypatch.setattr(components, "stage", stored_passes := mock.Mock(wraps=stage))
     rng = random.Random(5)
     edges = [(node, node + 1) for node in range(5000)]
     edges += [(-(2**63), 2**63 - leaf) for leaf in range(1, 2000)] + [(-5, -5)]
@@ -147,7 +150,7 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, configure, monk
     for node, component in labels.collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(brute_force.components(edges))
-    assert 1 < staged.count("graph_pieces") <= 15
+    assert 2 < stored_passes.call_count <= 15
 
 
 @pytest.mark.parametrize(("edges_per_block", "damping"), [(1000, 0.85), (20, 0.1)])

@@ -134,7 +134,11 @@ def test_a_profile_counts_nan_as_missing(spark):
     rows = [(math.nan, "", {"a": None}), (1.0, None, None), (None, "NA", None)]
     assert_rows(
         profile_columns(frame(spark, "x double, `a.b` string, n_rows struct<a:int>", rows)),
-        [(1, "x", "double", 1, 3), (2, "a.b", "string", 2, 3), (3, "n_rows", "struct<a:int>", 1, 3)],
+        [
+            (1, "x", "double", 1, 3),
+            (2, "a.b", "string", 2, 3),
+            (3, "n_rows", "struct<a:int>", 1, 3),
+        ],
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 from lakeprep.cli import build_parser, main
 from lakeprep.jobs import JOBS
 from tests.compare import assert_rows
+from tests.raw_tables import ARRIVALS, write_table
 
 
 def run(job, data_dir, lake, *options):
@@ -26,6 +27,31 @@ def test_a_report_is_published_as_a_table(awkward_dir, lake):
     assert_rows(ranks, [(1,), (2,)])
 
 
+def test_deliveries_are_merged_one_run_at_a_time(tmp_path, lake):
+    for name, city, day, flags in [("first", "CALI", 2, ["--initial"]), ("late", "BUGA", 1, [])]:
+        rows = [{"id_orden": key, "ciudad": city, "recibido_en": ARRIVALS[day]} for key in (0, day)]
+        folder = write_table(tmp_path / name, "installations", rows)
+        run("merge_installation_delivery", folder, lake, "--name", name, *flags)
+    orders = lake.read_table("gold.current_orders").select("id_orden", "ciudad")
+    assert_rows(orders, [(0, "CALI"), (1, "BUGA"), (2, "CALI")])
+
+
+def test_gold_is_verified_against_its_source(tmp_path, lake):
+    folder = write_table(tmp_path / "raw", "taxi_trips", [{"vendorid": 1}], part="early")
+    run("load_taxi_deliveries", folder, lake, "--deliveries", "taxi_trips.parquet")
+    write_table(tmp_path / "raw", "taxi_trips", [{"vendorid": 1}], part="late")
+    run("verify_taxi_gold", folder, lake)
+    differences = lake.read_table("reports.yellowtrip_differences")
+    assert_rows(differences.select("vendorid", "n_bronze", "n_gold"), [(1, 2, 1)])
+
+
+def test_a_dataset_is_compacted_in_place(spark, lake):
+    uri = lake.uri("bronze", "numbers")
+    spark.range(6, numPartitions=3).write.parquet(f"{uri}/year=2024")
+    run("compact_dataset", uri, lake, "--partition", "year")
+    assert_rows(lake.read_table("reports.compact_dataset"), [(2024, 6, 3, 1)])
+
+
 def test_options_are_typed_and_the_run_date_is_today():
     def parse(*words):
         return build_parser().parse_args([*words, "--input", "in", "--output", "out"])

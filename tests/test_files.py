@@ -22,8 +22,9 @@ def data_files(folder: Path) -> list[Path]:
 
 def test_the_manifest_describes_the_files_really_present(spark, tmp_path, caplog):
     publish_files(spark.range(50), str(tmp_path), "numbers")
+    rows = spark.range(9, numPartitions=3).where("id > 2")
     with caplog.at_level(logging.INFO, "lakeprep"):
-        manifest = publish_files(spark.range(9, numPartitions=3).where("id > 2"), str(tmp_path), "numbers")
+        manifest = publish_files(rows, str(tmp_path), "numbers")
     files = data_files(tmp_path / "numbers")
     assert_rows(
         manifest.drop("file_path"),
@@ -104,9 +105,9 @@ def test_an_upsert_depends_on_neither_order_nor_replays(spark, tmp_path, max_bro
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
-    root = checkpoint_root(spark)
+    root = checkpoint_root(spark).removeprefix("file:")
     assert scratch_uri(spark, "a") != scratch_uri(spark, "a")
-    assert all(root.removeprefix("file:") in file for file in stage(spark.range(3), "a").inputFiles())
+    assert all(root in file for file in stage(spark.range(3), "a").inputFiles())
 
 
 def test_a_cluster_must_name_a_shared_folder():

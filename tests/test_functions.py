@@ -4,7 +4,6 @@ import re
 import unicodedata
 from datetime import date, datetime
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -113,7 +112,7 @@ def csv_files(draw):
     quoting = draw(st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
     line_end = draw(st.sampled_from(["\n", "\r\n", "\r\n\n"]))
     csv.writer(text, quoting=quoting, lineterminator=line_end).writerows(records)
-    return draw(st.sampled_from(["", "BOM", "\n"])).replace("BOM", "\N{BOM}") + text.getvalue(), records
+    return draw(st.sampled_from(["", "\N{BOM}", "\n"])) + text.getvalue(), records
 
 
 @few_examples

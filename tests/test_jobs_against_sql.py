@@ -21,6 +21,7 @@ from lakeprep.quality import installations as installation_audits
 from lakeprep.quality import profiles
 from lakeprep.quality import register as register_audits
 from lakeprep.quality import sql as audit_sql
+from lakeprep.quality import taxi as taxi_audits
 from lakeprep.reports import coverage, services
 from lakeprep.reports import sales as sales_reports
 from lakeprep.reports import sql as report_sql
@@ -76,12 +77,17 @@ EXPECTED = {
     download_audits.infer_csv_column_types: audit_sql.COLUMN_TYPES_SQL,
     register_audits.json_key_census: audit_sql.KEY_CENSUS_SQL,
     register_audits.municipality_register_faults: audit_sql.REGISTER_FAULTS_SQL,
+    register_audits.municipality_coordinate_repairs: audit_sql.COORDINATE_REPAIRS_SQL,
     geocoding_audits.load_reconciliation: audit_sql.RECONCILIATION_SQL,
     geocoding_audits.unmatched_cities: audit_sql.UNMATCHED_PLACES_SQL,
     geocoding_audits.city_name_suggestions: audit_sql.TOWN_SUGGESTIONS_SQL,
     installation_audits.installations_quarantine: audit_sql.FAULTY_INSTALLATIONS_SQL,
     installation_audits.serial_overlaps: audit_sql.OVERLAPPING_SERIALS_SQL,
     installation_audits.normalize_dates_iso_only: audit_sql.YEAR_FIRST_LOSSES_SQL,
+    installation_audits.installation_value_shapes: audit_sql.VALUE_SHAPES_SQL,
+    installation_audits.installation_arrival_delays: audit_sql.ARRIVAL_DELAYS_SQL,
+    taxi_audits.taxi_reversal_matching: audit_sql.MATCHED_REVERSALS_SQL,
+    taxi_audits.taxi_charge_reconciliation: audit_sql.CHARGE_GAPS_SQL,
     profiles.profile_source_columns: audit_sql.SOURCE_PROFILES_SQL,
     # Reports
     services.monthly_active_installations: report_sql.MONTHLY_ACTIVITY_SQL,

@@ -122,7 +122,8 @@ def test_each_department_is_sampled_fairly_and_repeatably(spark, any_dir):
     assert multiset(sample) <= multiset(table)
     assert_rows(sample_installations_by_department(spark, any_dir), sample)
     for department in {row[2] for row in table}:
-        drawn, landed = (sorted(r[-1] for r in rows if r[2] == department) for rows in (sample, table))
+        drawn = sorted(row[-1] for row in sample if row[2] == department)
+        landed = sorted(row[-1] for row in table if row[2] == department)
         assert len(drawn) == min(100, len(landed))
         shares = [np.searchsorted(times, landed) / len(times) for times in (drawn, landed)]
         assert np.abs(shares[0] - shares[1]).max() <= 0.3

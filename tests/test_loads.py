@@ -65,7 +65,7 @@ def test_a_stopped_load_leaves_gold_and_is_simply_run_again(spark, awkward_dir,
 def test_the_whole_job_runs_on_plain_csv_and_json_files(spark, tmp_path, lake):
     town = {"cod_mpio": "1", "nom_dpto": "D", "nom_mpio": "C", "latitud": "3.5", "longitud": "x"}
     (tmp_path / "towns.json").write_text(json.dumps([town], indent=2))
-    (tmp_path / "export.csv").write_text("Departamento,Ciudad,Fecha Instalacion\nD,C,5/3/2021\nD,E,")
+    (tmp_path / "export.csv").write_text("Departamento,Ciudad,Fecha Instalacion\nD,C,5/3/2021\nD")
     gold = load_landed_files(
         files_as_responses(spark, str(tmp_path / "export.csv"), "file_id"),
         files_as_responses(spark, str(tmp_path / "towns.json"), "page_id"),
@@ -117,7 +117,7 @@ def test_the_raw_sales_load_keeps_all_rows_and_reports_misfits(spark, tmp_path,
 
 
 def test_clean_and_rejected_sales_add_up(spark, awkward_dir, lake):
-    n_clean = sales.sales_clean_load(spark, awkward_dir, lake=lake).agg(F.sum("n_copies")).first()[0]
+    [n_clean] = sales.sales_clean_load(spark, awkward_dir, lake=lake).agg(F.sum("n_copies")).first()
     reasons = dict(lake.read_table(sales.QUARANTINE_TABLE).groupBy("reason").count().collect())
     assert reasons.keys() == {"missing_value", "bad_quantity", "bad_price", "bad_date"}
     assert n_clean + sum(reasons.values()) == read_raw(spark, awkward_dir, "sales_raw").count()

@@ -39,10 +39,10 @@ def test_every_unlabelled_or_later_row_gets_a_known_product(spark, any_dir):
 
 
 def test_products_are_predicted_far_better_than_by_the_commonest_one(spark, data_dir):
-    [(commonest,)] = sql_rows(data_dir, f"SELECT mode(producto) FROM installations WHERE {LABELLED}")
+    [(usual,)] = sql_rows(data_dir, f"SELECT mode(producto) FROM installations WHERE {LABELLED}")
     rows = predict_missing_product(spark, data_dir).dropna(subset="producto").toPandas()
     accuracy = (rows.predicted_product == rows.producto).mean()
-    assert accuracy >= (rows.producto == commonest).mean() + 0.35
+    assert accuracy >= (rows.producto == usual).mean() + 0.35
 
 
 def test_every_newer_order_gets_a_probability(spark, any_dir):
@@ -158,12 +158,8 @@ def test_planted_oddities_are_flagged_and_explained(spark, tmp_path):
     odd = [trip(1, 10.0, minutes=1, fare=45.0), trip(2, 2.5, fare=64.0), trip(3, 2.0, tip=90.0)]
     odd += [trip(4, 2.0, extras=80.0)]
     flagged = taxi_unusual_trips(spark, write_table(tmp_path, "taxi_trips", usual + odd))
-    assert_rows(
-        flagged.select("vendorid", "measure"),
-        enumerate(
-            ["minutes_per_mile", "fare_per_mile", "tipped_fare_to_fare", "untipped_total_to_fare"], 1
-        ),
-    )
+    reasons = ["minutes_per_mile", "fare_per_mile", "tipped_fare_to_fare", "untipped_total_to_fare"]
+    assert_rows(flagged.select("vendorid", "measure"), enumerate(reasons, 1))
 
 
 def test_few_real_trips_are_unusual(spark, data_dir):

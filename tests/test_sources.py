@@ -84,7 +84,8 @@ def test_a_cut_off_json_file_is_an_error(spark, tmp_path):
 
 def test_files_with_different_headers_are_parsed_by_name(spark, tmp_path):
     uri = write_files(tmp_path, "id orden,Año\n1,x\n", "\N{BOM}AÑO,extra,ID_ORDEN\r\ny,,2")
-    parsed = parse_downloads(files_as_responses(spark, uri, "file_id"), "ID_ORDEN int, `AÑO` string")
+    downloads = files_as_responses(spark, uri, "file_id")
+    parsed = parse_downloads(downloads, "ID_ORDEN int, `AÑO` string")
     assert_rows(parsed.select("ID_ORDEN", "AÑO"), [(1, "x"), (2, "y")])
 
 

@@ -125,8 +125,8 @@ def test_only_the_listed_partitions_are_overwritten(spark, table):
     create_or_replace_table(frame(spark, "id int, day date", old), table, ["day"])
 
     def other_files():
-        others = scan_table(spark, table).where("id < 2")
-        return set(others.select("_metadata.file_path", "_metadata.file_modification_time").collect())
+        others = scan_table(spark, table).where("id < 2").select("_metadata.*")
+        return set(others.select("file_path", "file_modification_time").collect())
 
     before = other_files()
     new = frame(spark, "day date, id int", [(replaced, 20), (added, 40), (kept, 10)])
