@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeprep.operators.columns import select_columns
 from lakeprep.sinks.tables import create_or_replace_table, ensure_namespace
 from lakeprep.sources.files import scan_table
-from lakeprep.storage import join_uri, scratch_uri
+from lakeprep.storage import absolute_uri, join_uri, scratch_uri
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Lakehouse:
 
     def uri(self, zone: str, *prefix: str) -> str:
         """Return the location of a zone, or of a prefix in it."""
-        return join_uri(self.root, zone, *prefix)
+        return join_uri(absolute_uri(self.root), zone, *prefix)
 
     def qualify(self, name: str) -> str:
         """Return the catalog's name for a namespace or a ``namespace.table``."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import column
+from lakeprep.sources.rows import from_rows
 from lakeprep.storage import checkpoint
 
 EARTH_RADIUS_KM = 6371.0
@@ -71,9 +72,10 @@ def weighted_kmeans(points: DataFrame, key: str, k: int, iterations: int) -> Dat
         previous, centres = centres, [means.get(i, centre) for i, centre in enumerate(centres)]
         if centres == previous:
             break
-    return points.sparkSession.createDataFrame(
-        [(i + 1, *centre, *sizes.get(i, (0, 0))) for i, centre in enumerate(centres)],
+    return from_rows(
+        points.sparkSession,
         "cluster int, latitude double, longitude double, n_points bigint, total_weight bigint",
+        [(i + 1, *centre, *sizes.get(i, (0, 0))) for i, centre in enumerate(centres)],
     )
 
 

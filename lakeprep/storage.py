@@ -1,7 +1,9 @@
 """Locations on the storage that all executors share."""
 
+import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,11 @@ def join_uri(base: str, *parts: str) -> str:
     return "/".join([str(base).rstrip("/"), *(part.strip("/") for part in parts)])
 
 
+def absolute_uri(uri: str) -> str:
+    """Anchor a relative path at the working directory; a catalog would anchor it elsewhere."""
+    return str(uri) if urlparse(str(uri)).scheme else os.path.abspath(uri)
+
+
 def unique_name(label: str) -> str:
     """Return a name, usable for folders and in SQL, that no other run will pick."""
     return f"{label}_{uuid.uuid4().hex[:16]}"

@@ -1,27 +1,17 @@
-"""Building small DataFrames, and comparing results with rows or with DuckDB's answer."""
+"""Comparing results with rows, or with DuckDB's answer."""
 
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from lakeprep.sources.raw import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    """Build a small DataFrame through Arrow, which needs no Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with a view for each raw table that lies in ``data_dir``."""
     connection = duckdb.connect()

@@ -17,15 +17,16 @@ from lakeprep.operators.pagerank import pagerank
 from lakeprep.operators.quantiles import exact_medians
 from lakeprep.operators.sketches import frequent_values
 from lakeprep.operators.spatial import neighbours_within, weighted_kmeans
+from lakeprep.sources.rows import from_rows
 from lakeprep.storage import stage
 from tests import brute_force
-from tests.compare import assert_rows, frame
+from tests.compare import assert_rows
 
 
 def test_ties_for_the_latest_row_go_to_the_greatest_row(spark):
     rows = [(1, "z", "z", 1), (1, None, "z", 2), (1, "a", None, 2), (1, "a", "", 2)]
     rows += [(None, "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "", 1), (None, "📡", None, 1)]
-    df = frame(spark, "key int, a string, b string, version int", rows)
+    df = from_rows(spark, "key int, a string, b string, version int", rows)
     assert_rows(latest_per_key(df, ["key"], ["version"]), [(1, "a", "", 2), (None, "📡", None, 1)])
 
 
@@ -33,7 +34,7 @@ def test_every_row_learns_its_groups_leader_and_size(spark):
     rows = [("hot", member) for member in range(5, 3005)] + [("cold", 4000), (None, 1)]
     expected = {"hot": (5, 3000), "cold": (4000, 1), None: (None, None)}
     assert_rows(
-        with_group_leader(frame(spark, "team string, member int", rows), "team", "member"),
+        with_group_leader(from_rows(spark, "team string, member int", rows), "team", "member"),
         [(*row, *expected[row[0]]) for row in rows],
     )
 
@@ -52,14 +53,14 @@ def test_a_sample_is_uniform_and_does_not_depend_on_the_split(spark):
 
 def test_rows_are_compared_as_multisets(spark):
     shared = [(None, math.nan), ("a", 0.0)]
-    left = frame(spark, "text string, x double", [*shared, ("b", 1.0), ("b", 1.0), ("c", None)])
-    right = frame(spark, "text string, x double", [*shared, ("b", 1.0), ("C", None)])
+    left = from_rows(spark, "text string, x double", [*shared, ("b", 1.0), ("b", 1.0), ("c", None)])
+    right = from_rows(spark, "text string, x double", [*shared, ("b", 1.0), ("C", None)])
     assert_rows(diff_rows(left, right), [("b", 1.0, 2, 1), ("c", None, 1, 0), ("C", None, 0, 1)])
     assert_rows(diff_rows(left, left.select("x", "text")), [])
 
 
 def test_the_checksum_sees_a_value_that_moved_to_a_null_column(spark):
-    tables = [frame(spark, "a int, b int", [row]) for row in ((1, None), (None, 1))]
+    tables = [from_rows(spark, "a int, b int", [row]) for row in ((1, None), (None, 1))]
     assert len({df.agg(checksum(df.columns)).first()[0] for df in tables}) == 2
 
 
@@ -71,7 +72,7 @@ def test_exact_medians(spark, bin_width):
         for key in [None, *range(150)]
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    df = frame(spark, "key int, x double", [*rows, (-1, None)])
+    df = from_rows(spark, "key int, x double", [*rows, (-1, None)])
     assert_rows(
         exact_medians(df, ["key"], F.col("x"), bin_width),
         [(key, statistics.median(values)) for key, values in groups.items()],
@@ -104,8 +105,8 @@ def test_the_nearest_text_is_never_missed(spark, max_distance):
         nearest = (code, distance) if distance <= max_distance else (None, None)
         expected.append((area, text, *nearest))
     found = nearest_text(
-        frame(spark, "area int, text string", probes),
-        frame(spark, "area int, text string, code int", entries),
+        from_rows(spark, "area int, text string", probes),
+        from_rows(spark, "area int, text string, code int", entries),
         "text",
         ["area"],
         max_distance,
@@ -120,7 +121,7 @@ def test_neighbours_are_found_across_the_poles_and_the_date_line(spark, radius_k
     points += [(rng.uniform(89.7, 90), rng.uniform(-180, 180)) for _ in range(30)]
     points += [(rng.uniform(-0.2, 0.2), side * rng.uniform(179.8, 180)) for side in [1, -1] * 15]
     rows = [(number, *point) for number, point in enumerate(points)]
-    df = frame(spark, "id int, latitude double, longitude double", rows)
+    df = from_rows(spark, "id int, latitude double, longitude double", rows)
     assert_rows(
         neighbours_within(df, "id", radius_km),
         [(a[0], b[0]) for a in rows for b in rows if brute_force.km(a[1:], b[1:]) <= radius_km],
@@ -133,7 +134,7 @@ def test_weighted_kmeans(spark, n_points, iterations):
     twins = [("a", 1.0, 1.0, 9), ("b", 1.0, 1.0, 9)]
     others = [(f"c{i}", 9 * rng.random(), 9 * rng.random(), rng.randint(1, 5)) for i in range(200)]
     points = (twins + others)[:n_points]
-    df = frame(spark, "code string, latitude double, longitude double, weight bigint", points)
+    df = from_rows(spark, "code string, latitude double, longitude double, weight bigint", points)
     expected = brute_force.kmeans(points, 5, iterations)
     assert_rows(weighted_kmeans(df, "code", 5, iterations), expected)
 
@@ -145,7 +146,7 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, configure, monk
     edges = [(node, node + 1) for node in range(5000)]
     edges += [(-(2**63), 2**63 - leaf) for leaf in range(1, 2000)] + [(-5, -5)]
     edges += [(rng.randrange(10**4, 13_000), rng.randrange(10**4, 13_000)) for _ in range(1500)]
-    labels = components.connected_components(frame(spark, "src bigint, dst bigint", edges))
+    labels = components.connected_components(from_rows(spark, "src bigint, dst bigint", edges))
     members = defaultdict(list)
     for node, component in labels.collect():
         members[component].append(node)
@@ -159,7 +160,7 @@ def test_pagerank_with_dead_ends_and_cycles(spark, edges_per_block, damping):
     weights = Counter((rng.randrange(12), rng.randrange(15)) for _ in range(60))
     weights |= {(100, 101): 1, (101, 100): 1, (102, 100): 5}
     edges = [(*pair, weight) for pair, weight in weights.items()]
-    df = frame(spark, "src bigint, dst bigint, weight bigint", edges)
+    df = from_rows(spark, "src bigint, dst bigint, weight bigint", edges)
     assert_rows(
         pagerank(df, damping, tolerance=1e-10, edges_per_block=edges_per_block),
         brute_force.pagerank(edges, damping),

@@ -22,21 +22,22 @@ from lakeprep import (
     to_int_with_default,
 )
 from lakeprep.sources.raw import read_raw
-from tests.compare import assert_rows, frame
+from lakeprep.sources.rows import from_rows
+from tests.compare import assert_rows
 
 
 def test_column_names_are_normalized(spark):
-    df = frame(spark, "` Fecha  x ` int, `año` int, `No. x` int", [(1, 2, 3)])
+    df = from_rows(spark, "` Fecha  x ` int, `año` int, `No. x` int", [(1, 2, 3)])
     assert normalize_columns(df).columns == ["FECHA__X", "AÑO", "NO._X"]
 
 
 def test_colliding_column_names_are_refused(spark):
     with pytest.raises(ValueError, match="A_B"):
-        normalize_columns(frame(spark, "`a b` int, A_B int", []))
+        normalize_columns(from_rows(spark, "`a b` int, A_B int", []))
 
 
 def test_every_operator_takes_a_dotted_name_literally(spark):
-    df = frame(spark, "`No. x` string, `a.b` string", [("7", None), ("8", "y")])
+    df = from_rows(spark, "`No. x` string, `a.b` string", [("7", None), ("8", "y")])
     assert_rows(select_columns(df, "No. x"), [("7",), ("8",)])
     assert_rows(drop_columns(df, "No. x", "absent"), [(None,), ("y",)])
     assert_rows(filter_equals(df, "a.b", "y"), [("8", "y")])
@@ -47,20 +48,20 @@ def test_every_operator_takes_a_dotted_name_literally(spark):
 
 
 def test_filtering_is_exact(spark):
-    df = frame(spark, "city string", [("CALI",), ("Cali",), (" CALI",), (None,)])
+    df = from_rows(spark, "city string", [("CALI",), ("Cali",), (" CALI",), (None,)])
     assert_rows(filter_equals(df, "city", "CALI"), [("CALI",)])
     assert_rows(filter_equals(df, "city", None), [])
 
 
 def test_a_schema_binds_by_name_and_keeps_every_row(spark, either_ansi_mode):
-    df = frame(spark, "B string, a bigint, surplus int", [("2", 1, 0)] * 2 + [("x", 2**31, 0)])
+    df = from_rows(spark, "B string, a bigint, surplus int", [("2", 1, 0)] * 2 + [("x", 2**31, 0)])
     typed = apply_schema(df, "a int, b int, absent date")
     assert typed.dtypes == [("a", "int"), ("b", "int"), ("absent", "date")]
     assert_rows(typed, [(1, 2, None), (1, 2, None), (None, None, None)])
 
 
 def test_a_malformed_value_is_cast_to_null(spark, either_ansi_mode):
-    df = frame(spark, "Lat string, other string", [("3.45", "a"), ("3,45", "b")])
+    df = from_rows(spark, "Lat string, other string", [("3.45", "a"), ("3,45", "b")])
     converted = cast_columns(df, {"LAT": "double"})
     assert converted.columns == ["Lat", "other"]
     assert_rows(converted, [(3.45, "a"), (None, "b")])
@@ -68,17 +69,17 @@ def test_a_malformed_value_is_cast_to_null(spark, either_ansi_mode):
 
 def test_cleaning_an_absent_column_is_refused(spark):
     with pytest.raises(ValueError, match="'b' is missing"):
-        fill_missing(frame(spark, "a int", []), {"b": 0})
+        fill_missing(from_rows(spark, "a int", []), {"b": 0})
 
 
 def test_dates_come_from_text_dates_and_timestamps(spark):
     row = ("2021-3-5 23:00:00", date(2021, 3, 5), datetime(2021, 3, 5, 23))
-    df = frame(spark, "a string, b date, c timestamp_ntz", [row])
+    df = from_rows(spark, "a string, b date, c timestamp_ntz", [row])
     assert_rows(normalize_dates(df, df.columns), [(date(2021, 3, 5),) * 3])
 
 
 def test_empty_text_is_not_filled(spark):
-    df = frame(spark, "product string", [(None,), ("",)])
+    df = from_rows(spark, "product string", [(None,), ("",)])
     assert_rows(fill_missing(df, {"product": "NONE"}), [("NONE",), ("",)])
 
 
@@ -91,7 +92,7 @@ def test_empty_text_is_not_filled(spark):
     ],
 )
 def test_only_missing_values_get_the_default(spark, either_ansi_mode, kind, expected):
-    df = frame(spark, f"given {kind}, serial {kind}", [(given, given) for given, _ in expected])
+    df = from_rows(spark, f"given {kind}, serial {kind}", [(given, given) for given, _ in expected])
     assert_rows(to_int_with_default(df, "serial", default=-1), expected)
 
 
@@ -102,8 +103,9 @@ def test_the_load_date_is_today_unless_given(spark):
 
 
 def test_the_join_drops_unmatched_rows_and_multiplies_repeated_keys(spark):
-    fact = frame(spark, "city string", [("CALI",), ("Cali",), (None,), ("BUGA",)])
-    dim = frame(spark, "name string, lat int", [("CALI", 1), ("CALI", 2), (None, 3), ("BUGA", 4)])
+    fact = from_rows(spark, "city string", [("CALI",), ("Cali",), (None,), ("BUGA",)])
+    towns = [("CALI", 1), ("CALI", 2), (None, 3), ("BUGA", 4)]
+    dim = from_rows(spark, "name string, lat int", towns)
     joined = enrich_join(fact, dim, "city", "name", ["lat"])
     assert joined.columns == ["city", "lat"]
     assert_rows(joined, [("CALI", 1), ("CALI", 2), ("BUGA", 4)])
@@ -133,7 +135,7 @@ def test_unknown_columns_pass_through(spark, awkward_dir, table, clean):
 def test_a_profile_counts_nan_as_missing(spark):
     rows = [(math.nan, "", {"a": None}), (1.0, None, None), (None, "NA", None)]
     assert_rows(
-        profile_columns(frame(spark, "x double, `a.b` string, n_rows struct<a:int>", rows)),
+        profile_columns(from_rows(spark, "x double, `a.b` string, n_rows struct<a:int>", rows)),
         [
             (1, "x", "double", 1, 3),
             (2, "a.b", "string", 2, 3),

@@ -12,8 +12,9 @@ from lakeprep.sinks import compaction
 from lakeprep.sinks.compaction import CompactionError, compact_files
 from lakeprep.sinks.files import overwrite_partitions, summarize_manifest
 from lakeprep.sinks.merge import Upsert
+from lakeprep.sources.rows import from_rows
 from lakeprep.storage import checkpoint_root, scratch_uri, stage
-from tests.compare import assert_rows, frame
+from tests.compare import assert_rows
 
 
 def data_files(folder: Path) -> list[Path]:
@@ -94,12 +95,12 @@ def test_an_upsert_depends_on_neither_order_nor_replays(spark, tmp_path, max_bro
     upsert = Upsert(["key"], ["version"], "part", max_broadcast_rows)
     schema, uri = "key int, version int, value int, part int", str(tmp_path / "state")
     for delivery in (rows[80:], rows[:40], [], rows[40:80], rows[80:]):
-        upsert.into_dataset(frame(spark, schema, delivery), uri)
+        upsert.into_dataset(from_rows(spark, schema, delivery), uri)
     latest = {row[0]: row for row in sorted(rows, key=lambda row: row[1:])}
     assert_rows(scan_parquet(spark, uri), latest.values())
 
     untouched = data_files(tmp_path / "state" / "part=1")
-    assert upsert.into_dataset(frame(spark, schema, [(3, 9, None, 0)]), uri) == [0]
+    assert upsert.into_dataset(from_rows(spark, schema, [(3, 9, None, 0)]), uri) == [0]
     assert_rows(scan_parquet(spark, uri), (latest | {3: (3, 9, None, 0)}).values())
     assert data_files(tmp_path / "state" / "part=1") == untouched
 

@@ -19,7 +19,7 @@ from lakeprep.functions.dates import (
 from lakeprep.functions.json_text import object_array, parse_document
 from lakeprep.functions.names import fold_name, normalize_name, normalized_name
 from lakeprep.functions.numbers import parse_double, parse_integer, parse_whole_part
-from tests.compare import frame
+from lakeprep.sources.rows import from_rows
 
 MARCH_5 = date(2021, 3, 5)
 few_examples = settings(max_examples=12, deadline=None, derandomize=True, database=None)
@@ -27,7 +27,7 @@ few_examples = settings(max_examples=12, deadline=None, derandomize=True, databa
 
 def evaluate(spark, function, texts):
     """Return what a column function gives for each text."""
-    rows = frame(spark, "text string", [(text,) for text in texts]).repartition(1)
+    rows = from_rows(spark, "text string", [(text,) for text in texts]).repartition(1)
     return dict(rows.select("text", function(F.col("text"))).collect())
 
 
@@ -75,7 +75,7 @@ def test_whole_parts(spark, either_ansi_mode):
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
     skipped_hour = (datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 3, 30, 0, 500))
-    trip = frame(spark, "start timestamp_ntz, end timestamp_ntz", [skipped_hour])
+    trip = from_rows(spark, "start timestamp_ntz, end timestamp_ntz", [skipped_hour])
     result = trip.select(hour_start(trip.start), seconds_between(trip.start, trip.end)).first()
     assert tuple(result) == (datetime(2025, 3, 9, 2), 3600.0005)
 

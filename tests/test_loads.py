@@ -20,7 +20,8 @@ from lakeprep.quality.installations import ACCEPTED_TABLE, installations_quarant
 from lakeprep.sinks.tables import table_location
 from lakeprep.sources.raw import read_raw
 from lakeprep.sources.responses import files_as_responses
-from tests.compare import assert_matches_sql, assert_rows, frame
+from lakeprep.sources.rows import from_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.raw_tables import write_table
 
 
@@ -151,7 +152,7 @@ def test_a_late_page_does_not_undo_a_newer_one(spark):
     def town(time_column, name, day):
         texts = ", ".join(f"{attribute} string" for attribute in ("cod_mpio", *ATTRIBUTES))
         row = ("1", name, *[None] * (len(ATTRIBUTES) - 1), datetime(2025, 1, day))
-        return frame(spark, f"{texts}, {time_column} timestamp_ntz", [row])
+        return from_rows(spark, f"{texts}, {time_column} timestamp_ntz", [row])
 
     merged = merge_records(town("as_of", "NEW", 2), town("fetched_at", "OLD", 1))
     assert_rows(
@@ -162,7 +163,7 @@ def test_a_late_page_does_not_undo_a_newer_one(spark):
 
 def test_deliveries_with_drifted_schemas_load_into_one_table(spark, lake):
     old, new = lake.uri("bronze", "old"), lake.uri("bronze", "new")
-    frame(spark, "Fee float, riders string", [(1.5, "2")]).write.parquet(old)
-    frame(spark, "riders int, fee double, toll double", [(3, 2.5, 0.75)]).write.parquet(new)
+    from_rows(spark, "Fee float, riders string", [(1.5, "2")]).write.parquet(old)
+    from_rows(spark, "riders int, fee double, toll double", [(3, 2.5, 0.75)]).write.parquet(new)
     table = promote_deliveries(lake, [old, new], "riders bigint, fee double, toll double", "gold.t")
     assert_rows(table, [(2, 1.5, None), (3, 2.5, 0.75)])

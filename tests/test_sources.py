@@ -14,7 +14,8 @@ from lakeprep.sources.files import list_files
 from lakeprep.sources.pages import parse_pages
 from lakeprep.sources.raw import SCHEMAS
 from lakeprep.sources.responses import files_as_responses, spread
-from tests.compare import assert_rows, frame
+from lakeprep.sources.rows import from_rows
+from tests.compare import assert_rows
 
 TASK_FAILURE = (Py4JJavaError, PySparkException)
 
@@ -91,7 +92,7 @@ def test_files_with_different_headers_are_parsed_by_name(spark, tmp_path):
 
 def test_skipped_downloads_and_records_are_set_aside(spark, tmp_path, caplog, either_ansi_mode):
     responses = [(500, "a\n1"), (200, None), (200, "a,A\n1,2"), (200, "a,b\n1\n2,x,y"), (200, "a")]
-    downloads = frame(
+    downloads = from_rows(
         spark,
         SCHEMAS["installation_files"],
         [(number, None, *response) for number, response in enumerate(responses)],
@@ -113,7 +114,7 @@ def test_skipped_downloads_and_records_are_set_aside(spark, tmp_path, caplog, ei
 
 def test_a_skipped_page_keeps_one_row_with_the_reason(spark):
     responses = [(503, "[{}]"), (200, ""), (200, "[{}"), (200, "[]"), (200, '[{},{"a":"1"}]')]
-    pages = frame(
+    pages = from_rows(
         spark,
         SCHEMAS["municipality_pages"],
         [(number, None, *response) for number, response in enumerate(responses)],

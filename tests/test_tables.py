@@ -15,7 +15,8 @@ from lakeprep import (
     scan_table,
 )
 from lakeprep.sinks.tables import mark_published_by, overwrite_table_partitions, published_by
-from tests.compare import assert_rows, frame
+from lakeprep.sources.rows import from_rows
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -25,9 +26,9 @@ def table(lake):
 
 
 def test_replacing_a_table_replaces_schema_and_rows(spark, table):
-    create_or_replace_table(frame(spark, "a int, b string", [(1, "x")]), table)
+    create_or_replace_table(from_rows(spark, "a int, b string", [(1, "x")]), table)
     rows = [("y", None), ("y", None)]
-    create_or_replace_table(frame(spark, "`No. 'x'` string, a date", rows), table)
+    create_or_replace_table(from_rows(spark, "`No. 'x'` string, a date", rows), table)
     assert scan_table(spark, table).dtypes == [("No. 'x'", "string"), ("a", "date")]
     assert_rows(scan_table(spark, table), rows)
 
@@ -69,6 +70,11 @@ def test_a_location_may_have_spaces_accents_and_quotes(spark, lake, tmp_path):
     assert_rows(odd.read_table("gold.parts"), [(1, 1), (2, 0), (3, 1)])
 
 
+def test_a_relative_root_is_made_absolute(spark):
+    assert Lakehouse(spark, "lake").uri("warehouse") == str(Path.cwd() / "lake" / "warehouse")
+    assert Lakehouse(spark, "hdfs:///lake/").uri("bronze", "a") == "hdfs:///lake/bronze/a"
+
+
 def test_a_plugin_catalog_replaces_the_table_itself(spark, configure):
     configure("spark.sql.catalog.plugin", "org.example.TransactionalCatalog")
     df = mock.Mock(sparkSession=spark)
@@ -87,11 +93,11 @@ def test_replacing_a_table_clears_the_mark_of_its_run(spark, table):
 
 
 def test_overwriting_binds_by_name_and_keeps_the_schema(spark, table):
-    create_or_replace_table(frame(spark, "a bigint, b string", [(1, "x")]), table)
-    overwrite_table(frame(spark, "B string, surplus int, a int", [("y", 0, 2)]), table)
+    create_or_replace_table(from_rows(spark, "a bigint, b string", [(1, "x")]), table)
+    overwrite_table(from_rows(spark, "B string, surplus int, a int", [("y", 0, 2)]), table)
     assert scan_table(spark, table).dtypes == [("a", "bigint"), ("b", "string")]
     assert_rows(scan_table(spark, table), [(2, "y")])
-    overwrite_table(frame(spark, "a bigint, b string", []), table)
+    overwrite_table(from_rows(spark, "a bigint, b string", []), table)
     assert_rows(scan_table(spark, table), [])
 
 
@@ -105,15 +111,15 @@ def test_overwriting_keeps_the_format_of_a_table_made_elsewhere(spark, table):
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 def test_overwriting_leaves_no_earlier_partition(spark, table, configure, mode):
     configure("spark.sql.sources.partitionOverwriteMode", mode)
-    create_or_replace_table(frame(spark, "part int, a int", [(1, 1), (2, 2)]), table, ["part"])
-    overwrite_table(frame(spark, "part int, a int", [(2, 3)]), table)
+    create_or_replace_table(from_rows(spark, "part int, a int", [(1, 1), (2, 2)]), table, ["part"])
+    overwrite_table(from_rows(spark, "part int, a int", [(2, 3)]), table)
     assert_rows(scan_table(spark, table), [(3, 2)])
 
 
 def test_overwriting_refuses_a_missing_table_or_column(spark, table):
     with pytest.raises(ValueError, match="does not exist"):
         overwrite_table(spark.range(1), table)
-    create_or_replace_table(frame(spark, "id int, b string", [(1, "x")]), table)
+    create_or_replace_table(from_rows(spark, "id int, b string", [(1, "x")]), table)
     with pytest.raises(ValueError, match=r"lack the columns \['b'\]"):
         overwrite_table(spark.range(1), table)
     assert_rows(scan_table(spark, table), [(1, "x")])
@@ -122,14 +128,14 @@ def test_overwriting_refuses_a_missing_table_or_column(spark, table):
 def test_only_the_listed_partitions_are_overwritten(spark, table):
     kept, replaced, emptied, added, absent = (date(2025, 1, day) for day in range(1, 6))
     old = [(0, None), (1, kept), (2, replaced), (3, emptied)]
-    create_or_replace_table(frame(spark, "id int, day date", old), table, ["day"])
+    create_or_replace_table(from_rows(spark, "id int, day date", old), table, ["day"])
 
     def other_files():
         others = scan_table(spark, table).where("id < 2").select("_metadata.*")
         return set(others.select("file_path", "file_modification_time").collect())
 
     before = other_files()
-    new = frame(spark, "day date, id int", [(replaced, 20), (added, 40), (kept, 10)])
+    new = from_rows(spark, "day date, id int", [(replaced, 20), (added, 40), (kept, 10)])
     for _ in range(2):
         overwrite_table_partitions(new, table, "day", [replaced, emptied, added, absent])
         assert_rows(scan_table(spark, table), [(0, None), (1, kept), (20, replaced), (40, added)])
