@@ -6,6 +6,7 @@ import logging
 import typing
 from collections.abc import Sequence
 from datetime import date
+from types import UnionType
 
 from pyspark.sql import SparkSession
 
@@ -67,4 +68,6 @@ def _reading(kind: type) -> dict[str, object]:
         return {"action": "store_true"}
     if typing.get_origin(kind) is Sequence:
         return _reading(*typing.get_args(kind)) | {"nargs": "+"}
+    if isinstance(kind, UnionType):
+        return _reading(typing.get_args(kind)[0])
     return {"type": date.fromisoformat if kind is date else kind}

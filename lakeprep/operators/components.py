@@ -13,7 +13,7 @@ from lakeprep.storage import stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node``, a non-null 64-bit id, with one member of its ``component``.
 
-    Each pass contracts the graph: every task finds the connected pieces among its own edges, and
+    Each pass shrinks the graph: every task finds the connected pieces among its own edges, and
     the pieces that share a node become the next graph. Pieces are named after a pseudo-randomly
     chosen member, so even a long chain takes only logarithmically many passes. A node with very
     many edges is split between tasks, and each pass is stored on shared storage.

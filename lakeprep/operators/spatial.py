@@ -55,6 +55,8 @@ def weighted_kmeans(points: DataFrame, key: str, k: int, iterations: int) -> Dat
     ``n_points`` and ``total_weight`` of the last assignment. Only the centres leave the executors.
     """
     points = checkpoint(points.select(column(key), "latitude", "longitude", "weight"))
+    # Restating the partition count lets Spark skip each iteration's shuffle if there is only one.
+    points = points.coalesce(max(1, points.rdd.getNumPartitions()))
     heaviest = points.orderBy(F.desc("weight"), column(key)).take(k)
     centres = [(point.latitude, point.longitude) for point in heaviest]
     sizes = {}

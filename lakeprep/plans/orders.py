@@ -28,8 +28,8 @@ COMPARED_COLUMNS = (
     "observaciones",
 )
 
-_BUCKETS = 1024
-_ID_BITS_PER_RUN = 20
+_MIN_BUCKET_BITS = 20
+_LEADING_BITS = 6
 
 
 def received_before(day: date) -> Column:
@@ -59,12 +59,15 @@ def service_periods(installations: DataFrame) -> DataFrame:
 def bucket_orders(installations: DataFrame) -> DataFrame:
     """Keep the rows that have an order id, and add the partition in which each is stored.
 
-    Runs of about a million consecutive ids share a bucket. Ids grow over time, so a delivery
-    touches few buckets, and their number is bounded whatever the ids are.
+    A bucket is a range of ids, named after its first, so new orders touch only the last buckets.
+    A range holds a million ids, or a 64th of those with as many bits if that is more. Buckets thus
+    grow with the table, and there are never more than a few thousand.
     """
-    bucket = F.pmod(F.shiftright("id_orden", _ID_BITS_PER_RUN), F.lit(_BUCKETS)).cast("int")
-    identified = installations.where(F.col("id_orden").isNotNull())
-    return identified.withColumn(ORDERS_UPSERT.partition, bucket)
+    order = F.col("id_orden")
+    top_bit = F.coalesce(F.log2(order).cast("int"), F.lit(63))
+    low_bits = F.greatest(top_bit - _LEADING_BITS, F.lit(_MIN_BUCKET_BITS))
+    first_id = order.bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("bigint"), low_bits))
+    return installations.where(order.isNotNull()).withColumn(ORDERS_UPSERT.partition, first_id)
 
 
 def start_orders_table(installations: DataFrame, lake: Lakehouse, name: str = "initial") -> None:

@@ -116,7 +116,7 @@ def top_products_per_city(spark: SparkSession, data_dir: str, *, n: int = 3) ->
 def installations_within_radius(
     spark: SparkSession, data_dir: str, *, radius_km: float = 25.0
 ) -> DataFrame:
-    """Count the orders and customers near every town, to judge it as a service base."""
+    """Count the orders and customers near every town, to rate it as a service base."""
     return catchment_areas(*read_installations_and_towns(spark, data_dir), radius_km)
 
 

@@ -55,7 +55,7 @@ def create_or_replace_table(df: DataFrame, name: str, partition_by: Sequence[str
     home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
     location = join_uri(unquote(home), f"{table}.versions", unique_name("version"))
     write_parquet(gather_partitions(df, partition_by), location, "errorifexists", partition_by)
-    _point_table_at(df, name, location, partition_by)
+    _point_table_at(df, name.removeprefix("spark_catalog."), location, partition_by)
 
 
 def _point_table_at(df: DataFrame, name: str, location: str, partition_by: Sequence[str]) -> None:
@@ -65,21 +65,23 @@ def _point_table_at(df: DataFrame, name: str, location: str, partition_by: Seque
     if partition_by:
         layout += f" PARTITIONED BY ({', '.join(map(quote, partition_by))})"
     layout_id = hashlib.sha256(layout.encode()).hexdigest()
-    args = {"name": name, "location": location, "layout_id": layout_id}
+    draft = unique_name(f"{name}_draft")
+    args = {"name": name, "draft": draft, "location": location, "layout_id": layout_id}
     properties = _properties(spark, name)
     if properties.get(_LAYOUT_PROPERTY) == layout_id and not partition_by:
         if properties.get(_RUN_PROPERTY):
             mark_published_by(spark, name, "")
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", args=args)
         return
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args=args)
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) {layout} LOCATION :location "
+        f"CREATE TABLE IDENTIFIER(:draft) {layout} LOCATION :location "
         f"TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = :layout_id)",
         args=args,
     )
     if partition_by:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(draft)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args=args)
+    spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:name)", args=args)
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
@@ -113,7 +115,10 @@ def overwrite_table_partitions(
     if _in_plugin_catalog(spark, name):
         observed.writeTo(name).overwritePartitions()
     else:
-        overwrite_partitions(observed, table_location(spark, name), [partition])
+        table = _describe(spark, name)
+        if (table["provider"].lower(), table.get("partition_columns")) != ("parquet", [partition]):
+            raise ValueError(f"{name} is not a Parquet table partitioned by {partition}")
+        overwrite_partitions(observed, table["location"], [partition])
         spark.catalog.recoverPartitions(name)
     for value in set(values) - set(written.get["filled"]):
         spark.sql(

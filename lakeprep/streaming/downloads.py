@@ -9,7 +9,7 @@ from lakeprep.sinks.landing import land, loaded_rows
 from lakeprep.sources.downloads import parse_downloads
 from lakeprep.sources.responses import body_digest, spread, succeeded
 from lakeprep.streaming.batches import append_unseen, batch_uri, read_batches
-from lakeprep.streaming.runner import BATCH_BYTES, catch_up_by_batch, stream_raw
+from lakeprep.streaming.runner import catch_up_by_batch, stream_raw
 
 RECORDS_PREFIX = "installation_records_stream"
 DIGESTS_PREFIX = "download_digests"
@@ -43,7 +43,7 @@ def stream_csv_downloads(
     data_dir: str,
     *,
     lake: Lakehouse | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Load CSV downloads into bronze as they land, taking a file fetched twice only once."""
     lake = lake or Lakehouse.scratch(spark)

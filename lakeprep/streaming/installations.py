@@ -13,7 +13,7 @@ from lakeprep.plans.orders import ORDERS_UPSERT, bucket_orders
 from lakeprep.sinks.files import gather_partitions, overwrite_partitions
 from lakeprep.sources.files import scan_parquet, scan_parquet_or_empty
 from lakeprep.sources.raw import read_raw
-from lakeprep.streaming.runner import BATCH_BYTES, catch_up, catch_up_by_batch, stream_raw
+from lakeprep.streaming.runner import catch_up, catch_up_by_batch, stream_raw
 
 GEOCODED_PREFIX = "clientes_inst_stream"
 ORDERS_PREFIX = "current_orders_stream"
@@ -86,7 +86,7 @@ def stream_installations_to_gold(
     lake: Lakehouse | None = None,
     department: str = DEPARTMENT,
     run_date: date = RUN_DATE,
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Clean, geocode and stamp installations as they arrive, adding each to gold exactly once."""
     return append_geocoded(
@@ -103,7 +103,7 @@ def stream_current_orders(
     data_dir: str,
     *,
     lake: Lakehouse | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep each order's current state from a stream, and count the open orders per city."""
     lake = lake or Lakehouse.scratch(spark)

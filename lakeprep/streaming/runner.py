@@ -9,15 +9,20 @@ from lakeprep.lakehouse import Lakehouse
 from lakeprep.sources.files import require_input
 from lakeprep.sources.raw import SCHEMAS, raw_uri
 
-BATCH_BYTES = 256 * 2**30
-
 
 def stream_raw(
-    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream a raw table under its declared schema, in batches of about ``batch_bytes``."""
+    """Stream a raw table under its declared schema.
+
+    All new files form one batch, which is cheapest for a job that consults its stored output.
+    Batches of about ``batch_bytes`` instead save progress more often during a long backlog.
+    """
     require_input(spark, raw_uri(data_dir, table))
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark ignores a new file whose timestamp is a week older than the newest one's.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file source must be a folder or a pattern; as a pattern, the table may be a single file.
     return reader.parquet(raw_uri(data_dir, f"{{{table}}}"))
 

@@ -8,7 +8,7 @@ from lakeprep.lakehouse import Lakehouse
 from lakeprep.plans.sales import LINE_COLUMNS
 from lakeprep.sources.raw import SCHEMAS
 from lakeprep.streaming.batches import append_unseen, read_batches
-from lakeprep.streaming.runner import BATCH_BYTES, catch_up_by_batch, stream_raw
+from lakeprep.streaming.runner import catch_up_by_batch, stream_raw
 
 LINES_PREFIX = "sales_lines_stream"
 
@@ -34,7 +34,7 @@ def stream_sales_dedup(
     data_dir: str,
     *,
     lake: Lakehouse | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Append streamed sales lines to gold, dropping exact repeats across batches and restarts."""
     lake = lake or Lakehouse.scratch(spark)

@@ -9,7 +9,7 @@ from lakeprep.lakehouse import Lakehouse
 from lakeprep.plans.taxi import PICKUP
 from lakeprep.sinks.merge import Upsert
 from lakeprep.sources.files import scan_parquet_or_empty
-from lakeprep.streaming.runner import BATCH_BYTES, catch_up_by_batch, stream_raw
+from lakeprep.streaming.runner import catch_up_by_batch, stream_raw
 
 TOTALS_PREFIX = "hourly_pickups_stream"
 
@@ -46,7 +46,7 @@ def stream_taxi_hourly_pickups(
     data_dir: str,
     *,
     lake: Lakehouse | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Maintain hourly pickups and fares per zone while trips arrive, late ones included."""
     trips = stream_raw(spark, data_dir, "taxi_trips", batch_bytes)

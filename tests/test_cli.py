@@ -57,6 +57,7 @@ def test_options_are_typed_and_the_run_date_is_today():
         return build_parser().parse_args([*words, "--input", "in", "--output", "out"])
 
     assert parse("taxi_reload_days", "--days", "2025-01-02").days == [date(2025, 1, 2)]
+    assert parse("stream_sales_dedup", "--batch-bytes", "64").batch_bytes == 64
     assert parse("run_all_loads", "--force").force is True
     assert abs((parse("run_all_loads").run_date - date.today()).days) <= 1
 

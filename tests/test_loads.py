@@ -13,7 +13,12 @@ from lakeprep.plans import installations, sales, taxi
 from lakeprep.plans.all_loads import run_all_loads
 from lakeprep.plans.landed import landed_files_to_gold, load_landed_files
 from lakeprep.plans.municipalities import ATTRIBUTES, merge_records
-from lakeprep.plans.orders import merge_delivery, read_orders_table, start_orders_table
+from lakeprep.plans.orders import (
+    bucket_orders,
+    merge_delivery,
+    read_orders_table,
+    start_orders_table,
+)
 from lakeprep.plans.promotion import promote_deliveries
 from lakeprep.plans.sql import CURRENT_ORDERS_SQL, GEOCODED_DEPARTMENT_SQL, LOAD_REPORT_SQL
 from lakeprep.quality.installations import ACCEPTED_TABLE, installations_quarantine
@@ -148,6 +153,12 @@ def test_deliveries_merge_into_the_current_orders(spark, awkward_dir, lake):
     assert_rows(set_aside, rows.where("id_orden IS NULL").collect())
 
 
+def test_buckets_of_orders_widen_with_the_ids(spark):
+    first_ids = {0: 0, 2**20 - 1: 0, 2**20: 2**20, 2**40 + 2**34 - 1: 2**40, -1: -(2**57)}
+    orders = from_rows(spark, "id_orden bigint", [(key,) for key in [*first_ids, None]])
+    assert_rows(bucket_orders(orders), first_ids.items())
+
+
 def test_a_late_page_does_not_undo_a_newer_one(spark):
     def town(time_column, name, day):
         texts = ", ".join(f"{attribute} string" for attribute in ("cod_mpio", *ATTRIBUTES))

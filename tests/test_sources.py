@@ -64,6 +64,14 @@ def test_csv_columns_bind_to_a_declared_schema_by_name(spark, tmp_path):
     assert_rows(df, [(1, "NA"), (None, None)])
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_byte_order_mark_and_crlf_are_not_part_of_any_field(spark, tmp_path, multiline):
+    uri = write_files(tmp_path, "\N{BOM}a,b\r\n1,x\r\n\r\n2,y\r\n")
+    df = ingest_csv(spark, uri, multiline=multiline)
+    assert df.columns == ["a", "b"]
+    assert_rows(df, [(1, "x"), (2, "y")])
+
+
 def test_a_csv_file_with_another_header_is_an_error(spark, tmp_path):
     uri = write_files(tmp_path, "a,b\n1,2\n", "b,a\n2,1\n")
     with pytest.raises(TASK_FAILURE):

@@ -1,5 +1,6 @@
 """The streams end in the same state whatever the batches, the arrival order and the crashes."""
 
+import os
 import random
 from pathlib import Path
 
@@ -60,6 +61,14 @@ def test_a_stream_without_input_fails_at_once(spark, tmp_path, lake, job):
         job(spark, str(tmp_path), lake=lake)
 
 
+def test_a_file_with_an_old_modification_time_is_not_ignored(spark, tmp_path, lake):
+    folder = write_table(tmp_path, "sales_raw", [{"order_id": 1}], part="recent")
+    stream_sales_dedup(spark, folder, lake=lake)
+    write_table(tmp_path, "sales_raw", [{"order_id": 2}], part="restored")
+    os.utime(tmp_path / "sales_raw.parquet" / "restored.parquet", (10**9, 10**9))
+    assert_rows(stream_sales_dedup(spark, folder, lake=lake).select("order_id"), [(1,), (2,)])
+
+
 def test_an_order_that_moves_leaves_its_city_for_good(spark, tmp_path, lake):
     def deliver(name, city, received):
         order = {"id_orden": 1, "ciudad": city, "recibido_en": received}

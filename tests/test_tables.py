@@ -142,6 +142,20 @@ def test_only_the_listed_partitions_are_overwritten(spark, table):
     assert other_files() == before
 
 
+def test_overwriting_partitions_refuses_a_table_that_lacks_them(spark, table):
+    rows = spark.range(2).withColumn("part", F.lit(0))
+    create_or_replace_table(rows, table)
+    with pytest.raises(ValueError, match="partitioned by part"):
+        overwrite_table_partitions(rows, table, "part", [0])
+
+
+def test_the_built_in_catalog_may_be_named(spark, lake):
+    named = Lakehouse(spark, lake.root, "spark_catalog", lake.namespace_prefix)
+    named.publish_table(spark.range(1), "gold.table")
+    assert_rows(named.publish_table(spark.range(2).toDF("key"), "gold.table"), [(0,), (1,)])
+    assert [table.name for table in spark.catalog.listTables(named.qualify("gold"))] == ["table"]
+
+
 def test_a_namespace_with_tables_is_dropped_only_on_request(spark, lake, table):
     create_or_replace_table(spark.range(1), table)
     lake.ensure_namespace("gold")
