@@ -1,19 +1,28 @@
-"""Joins of large fact tables to their dimensions.
-
-Neither join forces a broadcast. Spark broadcasts a side only after checking its size
-against ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution
-splits the partitions of hot keys.
-"""
+"""Joins of large fact tables to their dimensions."""
 
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeprep.functions.names import column
 from lakeprep.operators.columns import find_field, require_field
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(dim: DataFrame) -> DataFrame:
+    """Measure a dimension in one pass, and mark it for broadcast if it is small enough.
+
+    Spark's own check sees only an estimate, which for a derived table can be far too high, and
+    would then shuffle all the facts. Beyond the limit the join does shuffle, and adaptive execution
+    splits the partitions of hot keys.
+    """
+    n_bytes = dim.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(dim) if n_bytes <= MAX_BROADCAST_BYTES else dim
+
 
 def enrich_join(
     fact: DataFrame,

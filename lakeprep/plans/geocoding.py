@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.labels import first_label
 from lakeprep.functions.names import fold_name
 from lakeprep.operators.columns import normalize_columns
-from lakeprep.operators.joins import enrich_join
+from lakeprep.operators.joins import broadcast_if_small, enrich_join
 from lakeprep.plans.municipalities import with_coordinates
 from lakeprep.sources.raw import read_installations_and_towns
 
@@ -20,8 +20,12 @@ _FOLDED_PLACE = ("_folded_department", "_folded_town")
 def match_towns(
     installations: DataFrame, towns: DataFrame, columns: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
-    """Join installations to the towns with exactly their department and city name."""
-    return enrich_join(installations, towns, PLACE, REGISTER_PLACE, columns, how)
+    """Join installations to the towns with exactly their department and city name.
+
+    The towns are broadcast once measured, so a city with much of the table causes no skew.
+    """
+    lookup = broadcast_if_small(towns.select(*REGISTER_PLACE, *columns))
+    return enrich_join(installations, lookup, PLACE, REGISTER_PLACE, columns, how)
 
 
 def with_place_counts(towns: DataFrame, counts: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def match_towns_loosely(installations: DataFrame, register: DataFrame) -> DataFr
     towns = with_coordinates(register)
     best = F.min(F.struct("cod_mpio", "latitud", "longitud"))
     by_name = towns.groupBy(*REGISTER_PLACE).agg(best.alias("exact"))
-    by_folded_name = (
+    by_folded_name = broadcast_if_small(
         towns.groupBy(*(fold_name(F.col(name)) for name in REGISTER_PLACE))
         .agg(best)
         .toDF(*_FOLDED_PLACE, "folded")

@@ -41,7 +41,7 @@ def load_landed_files(
 
 
 def _towns(pages: DataFrame) -> DataFrame:
-    """Stage the newest record of each town, so that the join sees how small the register is."""
+    """Stage the newest record of each town, so that the pages are parsed only once."""
     counts = Observation()
     parsed = parse_pages(pages).observe(counts, F.count("skip_reason").alias("n_skipped"))
     towns = stage(newest_records(parsed), "towns")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeprep.defaults import DEPARTMENT
 from lakeprep.functions.dates import parse_date
 from lakeprep.functions.labels import all_labels, first_label
+from lakeprep.functions.names import column
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.operators.columns import with_computed
 from lakeprep.operators.groups import latest_per_key, row_version
@@ -99,9 +100,15 @@ def _set_aside_unidentified(rows: DataFrame, lake: Lakehouse, name: str) -> None
 def order_changes(installations: DataFrame, department: str, since: date) -> DataFrame:
     """Return the orders of a department that were added, removed or changed from ``since`` on.
 
-    One aggregation finds both the old and the new state of each order, so there is no join.
+    One aggregation finds both the old and the new state of each order, so there is no join. A row
+    of another department only has to displace the department's own. The tie-breakers after
+    ``departamento`` cannot decide that, and are blanked to keep the shuffle small.
     """
-    rows = installations.where(F.col("id_orden").isNotNull())
+    tie_breakers = installations.drop(*ORDERS_UPSERT.keys, *ORDERS_UPSERT.order_by).columns
+    blanked = tie_breakers[tie_breakers.index("departamento") + 1 :]
+    rows = installations.where(F.col("id_orden").isNotNull()).withColumns(
+        {name: F.when(F.col("departamento") == department, column(name)) for name in blanked}
+    )
     version = row_version(rows, ORDERS_UPSERT.keys, ORDERS_UPSERT.order_by)
     states = rows.groupBy("id_orden").agg(
         F.max(F.when(received_before(since), version)).alias("old"), F.max(version).alias("new")

@@ -60,7 +60,9 @@ def load_valid_trips(trips: DataFrame, lake: Lakehouse, month: date) -> DataFram
 
 def reload_days(trips: DataFrame, lake: Lakehouse, days: Sequence[date]) -> None:
     """Replace some days of the daily table by their trips without repeats and reversals."""
-    corrected = with_pickup_date(trips).where(finite(F.col("total_amount")) >= 0).distinct()
+    # Unlike a list of days, a range reaches the Parquet scan as a filter on the timestamp.
+    nearby = with_pickup_date(trips).where(F.col("pickup_date").between(min(days), max(days)))
+    corrected = nearby.where(finite(F.col("total_amount")) >= 0).distinct()
     by_day = gather_partitions(corrected, ["pickup_date"])
     overwrite_table_partitions(by_day, lake.qualify(DAILY_TABLE), "pickup_date", days)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.labels import first_label
 from lakeprep.operators.fuzzy import nearest_text
+from lakeprep.operators.joins import enrich_join
 from lakeprep.plans.geocoding import PLACE, REGISTER_PLACE, match_towns
 from lakeprep.sources.raw import read_installations_and_towns
 
@@ -13,8 +14,8 @@ def reconcile(installations: DataFrame, register: DataFrame) -> DataFrame:
     """Count, per department, the rows that geocoding would drop, keep, multiply and publish."""
     places = installations.groupBy(*PLACE).agg(F.count("*").alias("n_rows"))
     names = register.groupBy(*REGISTER_PLACE).agg(F.count("*").alias("n_towns"))
-    matched = match_towns(places, names, ["n_towns"], "left").fillna({"n_towns": 0})
-    has_city, n_towns = F.col("ciudad").isNotNull(), F.col("n_towns")
+    matched = enrich_join(places, names, PLACE, REGISTER_PLACE, ["n_towns"], "left")
+    has_city, n_towns = F.col("ciudad").isNotNull(), F.coalesce("n_towns", F.lit(0))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))

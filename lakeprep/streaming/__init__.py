@@ -2,5 +2,6 @@
 
 Each job takes in the files that have landed since it last ran, and then returns. Its checkpoint
 and its output lie in the same lakehouse and belong together: running the job there again, also
-after a crash, resumes it without losing or doubling a row.
+after a crash, resumes it without losing or doubling a row. After a crash Spark delivers the last
+batch again, so every batch handler here is idempotent.
 """

@@ -9,7 +9,7 @@ from lakeprep.sinks.landing import land, loaded_rows
 from lakeprep.sources.downloads import parse_downloads
 from lakeprep.sources.responses import body_digest, spread, succeeded
 from lakeprep.streaming.batches import append_unseen, batch_uri, read_batches
-from lakeprep.streaming.runner import catch_up_by_batch, stream_raw
+from lakeprep.streaming.runner import catch_up, stream_raw
 
 RECORDS_PREFIX = "installation_records_stream"
 DIGESTS_PREFIX = "download_digests"
@@ -35,7 +35,7 @@ def load_new_downloads(downloads: DataFrame, lake: Lakehouse) -> None:
         parsed = parse_downloads(marked, EXPORT_SCHEMA, skip=repeated)
         land(parsed, batch_uri(lake.uri("bronze", RECORDS_PREFIX), batch_id))
 
-    catch_up_by_batch(downloads, lake, RECORDS_PREFIX, load)
+    catch_up(downloads.writeStream.foreachBatch(load), lake, RECORDS_PREFIX)
 
 
 def stream_csv_downloads(

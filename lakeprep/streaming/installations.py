@@ -13,7 +13,7 @@ from lakeprep.plans.orders import ORDERS_UPSERT, bucket_orders
 from lakeprep.sinks.files import gather_partitions, overwrite_partitions
 from lakeprep.sources.files import scan_parquet, scan_parquet_or_empty
 from lakeprep.sources.raw import read_raw
-from lakeprep.streaming.runner import catch_up, catch_up_by_batch, stream_raw
+from lakeprep.streaming.runner import catch_up, stream_raw
 
 GEOCODED_PREFIX = "clientes_inst_stream"
 ORDERS_PREFIX = "current_orders_stream"
@@ -58,7 +58,7 @@ def track_orders(installations: DataFrame, lake: Lakehouse) -> None:
             counts = _count_orders(orders.where(F.col(_BUCKET).isin(touched)))
             overwrite_partitions(gather_partitions(counts, [_BUCKET]), counts_uri, [_BUCKET])
 
-    catch_up_by_batch(installations, lake, ORDERS_PREFIX, merge)
+    catch_up(installations.writeStream.foreachBatch(merge), lake, ORDERS_PREFIX)
 
 
 def _count_orders(orders: DataFrame) -> DataFrame:

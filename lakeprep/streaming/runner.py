@@ -1,7 +1,5 @@
 """Reading raw tables as streams, and running a stream until it has caught up."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,6 +7,8 @@ from lakeprep.lakehouse import Lakehouse
 from lakeprep.sources.files import require_input
 from lakeprep.sources.raw import SCHEMAS, raw_uri
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def stream_raw(
     spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = None
@@ -27,18 +27,23 @@ def stream_raw(
     return reader.parquet(raw_uri(data_dir, f"{{{table}}}"))
 
 
-def catch_up(writer: DataStreamWriter, lake: Lakehouse, name: str) -> None:
-    """Run a stream from its checkpoint ``name`` until it has taken in everything available."""
+def catch_up(
+    writer: DataStreamWriter, lake: Lakehouse, name: str, state_partitions: int | None = None
+) -> None:
+    """Run a stream from its checkpoint ``name`` until it has taken in everything available.
+
+    ``state_partitions`` keeps a small state from being split as finely as the session's shuffles.
+    """
     writer = writer.option("checkpointLocation", lake.uri("checkpoints", name))
-    query = writer.trigger(availableNow=True).start()
+    settings = lake.spark.conf
+    shuffle_partitions = settings.get(_SHUFFLE_PARTITIONS)
+    # A stream copies the session's settings as it starts, so they can be restored at once.
+    settings.set(_SHUFFLE_PARTITIONS, state_partitions or shuffle_partitions)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, shuffle_partitions)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def catch_up_by_batch(
-    stream: DataFrame, lake: Lakehouse, name: str, handle: Callable[[DataFrame, int], None]
-) -> None:
-    """Pass each new batch and its id to ``handle``, which gets the last one again after a crash."""
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(handle), lake, name)

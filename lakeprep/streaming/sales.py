@@ -8,7 +8,7 @@ from lakeprep.lakehouse import Lakehouse
 from lakeprep.plans.sales import LINE_COLUMNS
 from lakeprep.sources.raw import SCHEMAS
 from lakeprep.streaming.batches import append_unseen, read_batches
-from lakeprep.streaming.runner import catch_up_by_batch, stream_raw
+from lakeprep.streaming.runner import catch_up, stream_raw
 
 LINES_PREFIX = "sales_lines_stream"
 
@@ -26,7 +26,7 @@ def append_first_copies(sales: DataFrame, lake: Lakehouse) -> None:
         uri = lake.uri("gold", LINES_PREFIX)
         append_unseen(lines, uri, batch_id, keys=batch.columns, partition_by=["order_month"])
 
-    catch_up_by_batch(sales, lake, LINES_PREFIX, append)
+    catch_up(sales.writeStream.foreachBatch(append), lake, LINES_PREFIX)
 
 
 def stream_sales_dedup(

@@ -9,10 +9,11 @@ from lakeprep.lakehouse import Lakehouse
 from lakeprep.plans.taxi import PICKUP
 from lakeprep.sinks.merge import Upsert
 from lakeprep.sources.files import scan_parquet_or_empty
-from lakeprep.streaming.runner import catch_up_by_batch, stream_raw
+from lakeprep.streaming.runner import catch_up, stream_raw
 
 TOTALS_PREFIX = "hourly_pickups_stream"
 
+_STATE_PARTITIONS = 8
 # A running total only grows, so the version with more trips is the newer one.
 _TOTALS_UPSERT = Upsert(["hour_start", "pulocationid"], order_by=["n_trips"], partition="month")
 
@@ -37,7 +38,8 @@ def maintain_hourly_pickups(trips: DataFrame, lake: Lakehouse) -> DataFrame:
         finally:
             changed.unpersist()
 
-    catch_up_by_batch(totals, lake, TOTALS_PREFIX, store)
+    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    catch_up(writer, lake, TOTALS_PREFIX, state_partitions=_STATE_PARTITIONS)
     return scan_parquet_or_empty(lake.spark, uri, totals.schema).drop("month")
 
 

@@ -53,8 +53,10 @@ def test_geocoding_filters_in_the_scans_and_does_not_shuffle(spark, data_dir, ex
     assert "hashpartitioning" not in plan
 
 
-def test_geocoding_works_without_a_broadcast(spark, awkward_dir, explain, configure):
+def test_only_a_small_register_is_broadcast(spark, awkward_dir, explain, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "SortMergeJoin" not in explain(geocode_folded_names(spark, awkward_dir))
+    monkeypatch.setattr("lakeprep.operators.joins.MAX_BROADCAST_BYTES", 100)
     rows = geocode_folded_names(spark, awkward_dir)
     assert "Broadcast" not in explain(rows)
     assert_matches_sql(rows, awkward_dir, LOOSELY_GEOCODED_SQL)
