@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.operators.columns import select_columns
-from lakeprep.sinks.tables import create_or_replace_table, ensure_namespace
+from lakeprep.sinks.tables import create_or_replace_table, ensure_namespace, split_into_tables
 from lakeprep.sources.files import scan_table
 from lakeprep.storage import absolute_uri, join_uri, scratch_uri
 
@@ -53,6 +53,14 @@ class Lakehouse:
         create_or_replace_table(df, self.qualify(table), partition_by)
         return select_columns(self.read_table(table), *df.columns)
 
+    def publish_with_quarantine(
+        self, df: DataFrame, reason: str, table: str, quarantine_table: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Publish the rows without a ``reason`` and those with one; return both as read back."""
+        self.ensure_namespace(table.rpartition(".")[0])
+        split_into_tables(df, reason, self.qualify(table), self.qualify(quarantine_table))
+        return self.read_table(table), self.read_table(quarantine_table)
+
     def read_table(self, table: str) -> DataFrame:
         """Read a table's current contents."""
         return scan_table(self.spark, self.qualify(table))

@@ -13,7 +13,7 @@ from lakeprep.functions.dates import seconds_between
 from lakeprep.functions.numbers import finite
 from lakeprep.models.segments import roll_up_segments, with_narrowest
 from lakeprep.operators.columns import with_computed
-from lakeprep.plans.taxi import DROPOFF, MONTH, PICKUP, trip_verdict
+from lakeprep.plans.taxi import DROPOFF, MONTH, PICKUP, broken_rule
 from lakeprep.sources.raw import read_raw
 from lakeprep.storage import stage
 
@@ -113,5 +113,5 @@ def taxi_unusual_trips(
     spark: SparkSession, data_dir: str, *, month: date = MONTH, min_score: float = 5.0
 ) -> DataFrame:
     """Flag the valid trips whose distance, time and charges are an odd combination, and say why."""
-    trips = read_raw(spark, data_dir, "taxi_trips").where(trip_verdict(month) == "accepted")
+    trips = read_raw(spark, data_dir, "taxi_trips").where(broken_rule(month).isNull())
     return score_trips(trips, learn_normal_trips(trips)).where(F.col("score") >= min_score)

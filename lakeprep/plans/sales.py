@@ -12,7 +12,7 @@ from lakeprep.sources.raw import read_raw
 
 RAW_TABLE = "sales.sales_data_raw"
 CLEAN_TABLE = "sales.sales_data_clean"
-QUARANTINE_TABLE = "quarantine.sales_data"
+QUARANTINE_TABLE = "sales.sales_data_quarantine"
 DECLARED_SCHEMA = """
     order_id int, customer_id int, product string, quantity int, price double, order_date string
 """

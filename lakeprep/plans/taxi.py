@@ -17,7 +17,7 @@ from lakeprep.sources.raw import raw_uri, read_raw
 GOLD_TABLE = "gold.yellowtrip"
 VALID_TABLE = "gold.yellowtrip_valid"
 DAILY_TABLE = "gold.yellowtrip_by_day"
-QUARANTINE_TABLE = "quarantine.yellowtrip"
+QUARANTINE_TABLE = "gold.yellowtrip_quarantine"
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 MONTH = date(2025, 1, 1)
@@ -29,8 +29,8 @@ def with_pickup_date(trips: DataFrame) -> DataFrame:
     return trips.withColumn("pickup_date", F.col(PICKUP).cast("date"))
 
 
-def trip_verdict(month: date) -> Column:
-    """Return the first rule that a trip of the given month breaks, or ``accepted``."""
+def broken_rule(month: date) -> Column:
+    """Return the first rule that a trip of the given month breaks, or null if it is plausible."""
     pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
     miles, total = F.col("trip_distance"), F.col("total_amount")
     required = [pickup, dropoff, "pulocationid", "dolocationid", finite(miles), finite(total)]
@@ -41,15 +41,14 @@ def trip_verdict(month: date) -> Column:
         "bad_distance": (miles <= 0) | (miles > MAX_MILES),
         "negative_total": total < 0,
     }
-    return first_label(rules, otherwise="accepted")
+    return first_label(rules)
 
 
 def load_valid_trips(trips: DataFrame, lake: Lakehouse, month: date) -> DataFrame:
     """Publish the plausible trips, quarantine the rest, and count both tables per vendor."""
-    judged = trips.withColumn("verdict", trip_verdict(month))
-    is_accepted = F.col("verdict") == "accepted"
-    accepted = lake.publish_table(judged.where(is_accepted).drop("verdict"), VALID_TABLE)
-    rejected = lake.publish_table(judged.where(~is_accepted), QUARANTINE_TABLE)
+    accepted, rejected = lake.publish_with_quarantine(
+        trips.withColumn("verdict", broken_rule(month)), "verdict", VALID_TABLE, QUARANTINE_TABLE
+    )
     published = accepted.withColumn("verdict", F.lit("accepted")).unionByName(rejected)
     n_trips = F.count("*")
     return published.groupBy("vendorid", "verdict").agg(

@@ -17,11 +17,11 @@ from lakeprep.plans.orders import service_periods
 from lakeprep.sources.raw import read_raw
 
 ACCEPTED_TABLE = "staging.installations_accepted"
-QUARANTINE_TABLE = "quarantine.installations"
+QUARANTINE_TABLE = "staging.installations_quarantine"
 
 
 def with_faults(installations: DataFrame) -> DataFrame:
-    """Append ``reasons``: what cleaning or geocoding would damage in the row, or empty text."""
+    """Append ``reasons``: what cleaning or geocoding would damage in the row, or null."""
     start_text, end_text = map(F.col, DATE_COLUMNS)
     dates = {
         "_start": parse_date(start_text, DATE_FORMATS),
@@ -38,7 +38,11 @@ def with_faults(installations: DataFrame) -> DataFrame:
             "bad_serial": serial.isNotNull() & parse_whole_part(serial).isNull(),
         }
     )
-    return with_computed(installations, dates).withColumn("reasons", reasons).drop(*dates)
+    return (
+        installations.withColumns(dates)
+        .withColumn("reasons", F.nullif(reasons, F.lit("")))
+        .drop(*dates)
+    )
 
 
 def quarantine(installations: DataFrame, lake: Lakehouse) -> DataFrame:
@@ -46,10 +50,9 @@ def quarantine(installations: DataFrame, lake: Lakehouse) -> DataFrame:
 
     Raises ``RuntimeError`` unless the two tables together have as many rows as the input.
     """
-    judged = with_faults(installations)
-    is_sound = F.col("reasons") == ""
-    accepted = lake.publish_table(judged.where(is_sound).drop("reasons"), ACCEPTED_TABLE)
-    faulty = lake.publish_table(judged.where(~is_sound), QUARANTINE_TABLE)
+    accepted, faulty = lake.publish_with_quarantine(
+        with_faults(installations), "reasons", ACCEPTED_TABLE, QUARANTINE_TABLE
+    )
     n_read, n_written = installations.count(), accepted.union(faulty.drop("reasons")).count()
     if n_read != n_written:
         raise RuntimeError(f"Read {n_read} installations, but the two tables hold {n_written}")

@@ -51,16 +51,40 @@ def create_or_replace_table(df: DataFrame, name: str, partition_by: Sequence[str
             writer = writer.partitionedBy(*map(column, partition_by))
         writer.createOrReplace()
         return
+    location = _new_version_uri(spark, name)
+    write_parquet(gather_partitions(df, partition_by), location, "errorifexists", partition_by)
+    _point_table_at(df, name, location, partition_by)
+
+
+def split_into_tables(df: DataFrame, reason: str, name: str, quarantine_name: str) -> None:
+    """Create or replace two tables of one namespace, dividing the rows by their ``reason``.
+
+    Rows with a reason go to ``quarantine_name``; the others go to ``name``, without that column. On
+    the built-in catalog one pass over ``df`` writes both.
+    """
+    if name.rpartition(".")[0] != quarantine_name.rpartition(".")[0]:
+        raise ValueError(f"{name} and {quarantine_name} are in different namespaces")
+    has_reason = column(reason).isNotNull()
+    accepted, quarantined = df.where(~has_reason).drop(reason), df.where(has_reason)
+    if _in_plugin_catalog(df.sparkSession, name):
+        create_or_replace_table(quarantined, quarantine_name)
+        create_or_replace_table(accepted, name)
+        return
+    location = _new_version_uri(df.sparkSession, name)
+    write_parquet(df.withColumn("set_aside", has_reason), location, "errorifexists", ["set_aside"])
+    _point_table_at(quarantined, quarantine_name, join_uri(location, "set_aside=true"), ())
+    _point_table_at(accepted, name, join_uri(location, "set_aside=false"), ())
+
+
+def _new_version_uri(spark: SparkSession, name: str) -> str:
     namespace, _, table = name.rpartition(".")
     home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
-    location = join_uri(unquote(home), f"{table}.versions", unique_name("version"))
-    write_parquet(gather_partitions(df, partition_by), location, "errorifexists", partition_by)
-    _point_table_at(df, name.removeprefix("spark_catalog."), location, partition_by)
+    return join_uri(unquote(home), f"{table}.versions", unique_name("version"))
 
 
 def _point_table_at(df: DataFrame, name: str, location: str, partition_by: Sequence[str]) -> None:
     """Make ``name`` mean the files of ``df`` at ``location``, without moving any data."""
-    spark = df.sparkSession
+    spark, name = df.sparkSession, name.removeprefix("spark_catalog.")
     layout = f"({df.schema.toNullable().toDDL()}) USING parquet"
     if partition_by:
         layout += f" PARTITIONED BY ({', '.join(map(quote, partition_by))})"

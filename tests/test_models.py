@@ -1,4 +1,4 @@
-"""The models, judged on rows that they were not trained on."""
+"""The models, scored on rows that they were not trained on."""
 
 import math
 import random

@@ -70,6 +70,17 @@ def test_a_location_may_have_spaces_accents_and_quotes(spark, lake, tmp_path):
     assert_rows(odd.read_table("gold.parts"), [(1, 1), (2, 0), (3, 1)])
 
 
+@pytest.mark.parametrize("reasons", [[None, "bad"], [None, None], ["bad", "worse"]])
+def test_rows_are_divided_between_a_table_and_its_quarantine(spark, lake, reasons):
+    rows = list(enumerate(reasons))
+    for load in ([(8, None), (9, "old")], rows):
+        accepted, quarantined = lake.publish_with_quarantine(
+            from_rows(spark, "id int, why string", load), "why", "gold.table", "gold.quarantine"
+        )
+    assert_rows(accepted, [(key,) for key, reason in rows if reason is None])
+    assert_rows(quarantined, [(key, reason) for key, reason in rows if reason])
+
+
 def test_a_relative_root_is_made_absolute(spark):
     assert Lakehouse(spark, "lake").uri("warehouse") == str(Path.cwd() / "lake" / "warehouse")
     assert Lakehouse(spark, "hdfs:///lake/").uri("bronze", "a") == "hdfs:///lake/bronze/a"
