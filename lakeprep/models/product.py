@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.numbers import parse_double
+from lakeprep.operators.joins import broadcast_if_small
 from lakeprep.plans.geocoding import PLACE
 from lakeprep.plans.orders import received_before
 from lakeprep.sources.raw import read_raw
@@ -41,9 +42,9 @@ def learn_product_rules(labelled: DataFrame) -> DataFrame:
 
 def predict_products(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Append ``predicted_product``, which is null only if there are no rules at all."""
-    voted = _with_contexts(rows)
+    voted, lookup = _with_contexts(rows), broadcast_if_small(rules)
     for context in _CONTEXTS:
-        voted = voted.join(rules.toDF(context, f"{context}_vote"), context, "left")
+        voted = voted.join(lookup.toDF(context, f"{context}_vote"), context, "left")
     fallback = rules.where(F.col("context") == _EVERYWHERE).agg(F.max("vote")).scalar()
     winner = F.greatest(*(f"{context}_vote" for context in _CONTEXTS), fallback)
     return voted.select(*rows.columns, winner["producto"].alias("predicted_product"))

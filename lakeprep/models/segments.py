@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.operators.joins import join_null_safe
+from lakeprep.operators.joins import broadcast_if_small, join_null_safe
 
 MIN_ROWS = 30
 
@@ -28,10 +28,10 @@ def with_narrowest(
     rows: DataFrame, segments: DataFrame, keys: Sequence[str], parameter: str
 ) -> DataFrame:
     """Append to each row the ``parameter`` of the narrowest segment that it lies in."""
-    candidates = []
+    lookup, candidates = broadcast_if_small(segments), []
     for n_keys in range(len(keys), 0, -1):
         candidates.append(f"_{parameter}_{n_keys}")
-        level = segments.where(F.col("n_keys") == n_keys).select(
+        level = lookup.where(F.col("n_keys") == n_keys).select(
             *keys[:n_keys], F.col(parameter).alias(candidates[-1])
         )
         rows = join_null_safe(rows, level, keys[:n_keys], "left")

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.operators.joins import broadcast_if_small
 from lakeprep.plans.orders import service_periods
 from lakeprep.sources.raw import read_raw
 from lakeprep.storage import stage
@@ -61,8 +62,8 @@ def learn_termination_risk(periods: DataFrame) -> TerminationModel:
     for feature, (_, prior_orders) in _FEATURES.items():
         observed = (n_early + prior_orders * expected) / (n_orders + prior_orders)
         effect = (_logit(observed) - _logit(expected)).alias("effect")
-        effects = model.with_risk(cells).groupBy(feature).agg(effect)
-        model = replace(model, effects=model.effects | {feature: stage(effects, "effects")})
+        effects = stage(model.with_risk(cells).groupBy(feature).agg(effect), "effects")
+        model = replace(model, effects=model.effects | {feature: broadcast_if_small(effects)})
     return model
 
 

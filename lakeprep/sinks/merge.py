@@ -1,4 +1,4 @@
-"""Upserts into partitioned Parquet, rewriting only the partitions that a delivery touches."""
+"""Upserts that rewrite only the partitions that a delivery touches."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,9 +10,9 @@ from lakeprep.functions.names import column
 from lakeprep.operators.columns import select_columns
 from lakeprep.operators.groups import latest_per_key
 from lakeprep.operators.joins import join_null_safe
-from lakeprep.sinks.files import gather_partitions, overwrite_partitions
+from lakeprep.sinks.files import gather_partitions
 from lakeprep.sinks.tables import overwrite_table_partitions
-from lakeprep.sources.files import scan_parquet_or_empty, scan_table
+from lakeprep.sources.files import scan_table
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class Upsert:
     """Keeps one row per key: the greatest by ``order_by`` that was ever delivered.
 
     Deliveries may come in any order and any number of times, so a merge is safe to retry.
-    ``partition`` names a non-null column with few values that follows from the key.
+    ``partition`` names a non-null integer column with few values that follows from the key.
 
     If a delivery has at most ``max_broadcast_rows``, its keys are broadcast and the stored rows it
     does not concern are copied without a shuffle. A larger one is aggregated with them.
@@ -31,30 +31,21 @@ class Upsert:
     partition: str
     max_broadcast_rows: int = 1_000_000
 
-    def into_table(self, delivery: DataFrame, name: str) -> list:
-        """Merge into an existing catalog table and return the partitions that were rewritten."""
-        sizes = partition_sizes(delivery, self.partition)
-        if sizes:
-            merged = self._merge(scan_table(delivery.sparkSession, name), delivery, sizes)
-            overwrite_table_partitions(merged, name, self.partition, sizes)
-        return list(sizes)
+    def into_table(self, delivery: DataFrame, name: str) -> None:
+        """Merge a delivery into an existing catalog table."""
+        rows, touched = self.merge(scan_table(delivery.sparkSession, name), delivery)
+        overwrite_table_partitions(rows, name, self.partition, touched)
 
-    def into_dataset(self, delivery: DataFrame, uri: str) -> list:
-        """Merge into a dataset, creating it if need be, and return the rewritten partitions."""
+    def merge(self, stored: DataFrame, delivery: DataFrame) -> tuple[DataFrame, list]:
+        """Return the new contents of the partitions that a delivery touches, and their values."""
         sizes = partition_sizes(delivery, self.partition)
-        if sizes:
-            stored = scan_parquet_or_empty(delivery.sparkSession, uri, delivery.schema)
-            overwrite_partitions(self._merge(stored, delivery, sizes), uri, [self.partition])
-        return list(sizes)
-
-    def _merge(self, stored: DataFrame, delivery: DataFrame, sizes: dict) -> DataFrame:
         stored = stored.where(column(self.partition).isin(*sizes))
         if sum(sizes.values()) > self.max_broadcast_rows:
-            return self._winners(stored, delivery)
+            return self._winners(stored, delivery), list(sizes)
         keys = F.broadcast(select_columns(delivery, *self.keys))
         contested = join_null_safe(stored, keys, self.keys, "semi")
         unconcerned = join_null_safe(stored, keys, self.keys, "anti")
-        return unconcerned.unionByName(self._winners(contested, delivery))
+        return unconcerned.unionByName(self._winners(contested, delivery)), list(sizes)
 
     def _winners(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
         latest = latest_per_key(stored.unionByName(delivery), self.keys, self.order_by)

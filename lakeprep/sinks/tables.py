@@ -8,19 +8,21 @@ therefore written to a folder of its own, and the name is pointed at it only onc
 import hashlib
 import json
 from collections.abc import Collection, Sequence
+from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import column, quote
 from lakeprep.operators.columns import find_field
-from lakeprep.sinks.files import gather_partitions, overwrite_partitions, write_parquet
-from lakeprep.sources.files import scan_table
+from lakeprep.sinks.files import gather_partitions, write_parquet
+from lakeprep.sources.files import list_files, scan_table
 from lakeprep.storage import join_uri, unique_name
 
 _LAYOUT_PROPERTY = "lakeprep.layout"
 _RUN_PROPERTY = "lakeprep.run"
+_VERSIONS_SUFFIX = ".versions"
 
 
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -78,8 +80,12 @@ def split_into_tables(df: DataFrame, reason: str, name: str, quarantine_name: st
 
 def _new_version_uri(spark: SparkSession, name: str) -> str:
     namespace, _, table = name.rpartition(".")
-    home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
-    return join_uri(unquote(home), f"{table}.versions", unique_name("version"))
+    home = _namespace_uri(spark, namespace or spark.catalog.currentDatabase())
+    return join_uri(home, table + _VERSIONS_SUFFIX, unique_name("version"))
+
+
+def _namespace_uri(spark: SparkSession, namespace: str) -> str:
+    return unquote(spark.catalog.getDatabase(namespace).locationUri)
 
 
 def _point_table_at(df: DataFrame, name: str, location: str, partition_by: Sequence[str]) -> None:
@@ -126,36 +132,46 @@ def overwrite_table(df: DataFrame, name: str) -> None:
 
 
 def overwrite_table_partitions(
-    df: DataFrame, name: str, partition: str, values: Collection[object]
+    df: DataFrame, name: str, partition: str, values: Collection[int | date]
 ) -> None:
     """Replace the partitions ``values`` of a table with the rows that ``df`` has for them.
 
-    A listed partition without rows becomes empty. The files of all others are not touched.
+    A listed partition without rows becomes empty, and the files of all others are not touched.
+    ``df`` may read the table. After a crash, each partition is either wholly old or wholly new.
     """
     spark = df.sparkSession
-    rows = _as_rows_of(df, name).where(column(partition).isin(*values))
-    written = Observation()
-    observed = rows.observe(written, F.collect_set(column(partition)).alias("filled"))
+    if not all(type(value) in (int, date) for value in values):
+        raise TypeError(f"Partition values must be integers or dates: {values}")
+    listed = column(partition).isin(*values)
+    rows = _as_rows_of(df, name).where(listed)
     if _in_plugin_catalog(spark, name):
-        observed.writeTo(name).overwritePartitions()
-    else:
-        table = _describe(spark, name)
-        if (table["provider"].lower(), table.get("partition_columns")) != ("parquet", [partition]):
-            raise ValueError(f"{name} is not a Parquet table partitioned by {partition}")
-        overwrite_partitions(observed, table["location"], [partition])
-        spark.catalog.recoverPartitions(name)
-    for value in set(values) - set(written.get["filled"]):
-        spark.sql(
-            f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({quote(partition)} = :value) "
-            "SELECT * FROM {nothing}",
-            args={"name": name, "value": value},
-            nothing=rows.drop(partition).limit(0),
-        )
+        rows.writeTo(name).overwrite(listed)
+        return
+    table = _describe(spark, name)
+    if not _is_parquet(table) or table.get("partition_columns") != [partition]:
+        raise ValueError(f"{name} is not a Parquet table partitioned by {partition}")
+    location = _new_version_uri(spark, name)
+    write_parquet(rows, location, "errorifexists", [partition])
+    spec = f"PARTITION ({quote(partition)} = :value)"
+    for value in values:
+        args = {"name": name, "value": value, "folder": join_uri(location, f"{partition}={value}")}
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {spec} LOCATION :folder", args)
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) {spec} SET LOCATION :folder", args)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Return the folder that a table of the built-in catalog currently points at."""
-    return _describe(spark, name)["location"]
+def superseded_files(spark: SparkSession, namespace: str) -> DataFrame:
+    """List the files of old table versions in a namespace of the built-in catalog.
+
+    No table uses them now. Those of a write in progress are listed too, so expire them by age.
+    """
+    versioned = F.col("file_path").contains(f"{_VERSIONS_SUFFIX}/")
+    files = list_files(spark, _namespace_uri(spark, namespace)).where(versioned).drop("content")
+    for table in spark.catalog.listTables(namespace):
+        name = f"{namespace}.{table.name}"
+        if not table.isTemporary and _is_parquet(_describe(spark, name)):
+            in_use = scan_table(spark, name).select("_metadata.file_path").distinct()
+            files = files.join(in_use, "file_path", "anti")
+    return files
 
 
 def mark_published_by(spark: SparkSession, name: str, run_id: str) -> None:
@@ -176,6 +192,10 @@ def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(described.first()[0])
 
 
+def _is_parquet(description: dict) -> bool:
+    return description.get("provider", "").lower() == "parquet"
+
+
 def _properties(spark: SparkSession, name: str) -> dict[str, str]:
     if not spark.catalog.tableExists(name):
         return {}

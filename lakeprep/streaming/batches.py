@@ -1,5 +1,10 @@
-"""Append-only datasets with a folder per batch, so that a retried batch replaces only itself."""
+"""Datasets with a folder per batch.
 
+A batch reads only the folders of earlier batches and writes only its own. Wherever it crashes, it
+cannot damage what was stored before, and running it again gives the same result.
+"""
+
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +15,7 @@ from lakeprep.functions.names import column
 from lakeprep.operators.columns import as_type
 from lakeprep.operators.joins import join_null_safe
 from lakeprep.sinks.files import gather_partitions, write_parquet
-from lakeprep.sinks.merge import partition_sizes
+from lakeprep.sinks.merge import Upsert, partition_sizes
 from lakeprep.sources.files import scan_parquet, scan_parquet_or_empty
 from lakeprep.storage import join_uri
 
@@ -26,6 +31,40 @@ def read_batches(spark: SparkSession, uri: str, schema: StructType | str) -> Dat
     return scan_parquet_or_empty(spark, uri, with_batch)
 
 
+def write_batch(rows: DataFrame, uri: str, batch_id: int, partition_by: Sequence[str]) -> DataFrame:
+    """Write the folder of one batch, replacing any earlier attempt at it, and read it back."""
+    write_parquet(rows, batch_uri(uri, batch_id), partition_by=partition_by)
+    return scan_parquet(rows.sparkSession, batch_uri(uri, batch_id), rows.schema)
+
+
+def read_current_partitions(
+    spark: SparkSession,
+    uri: str,
+    schema: StructType | str,
+    partition: str,
+    before_batch: int | None = None,
+) -> DataFrame:
+    """Read each value of an integer ``partition`` as the last batch to write it has left it."""
+    versions = read_batches(spark, uri, schema)
+    pattern = re.compile(rf"/batch=(\d+)/{re.escape(partition)}=(-?\d+)/[^/]+$")
+    folders = {tuple(map(int, pattern.search(path).groups())) for path in versions.inputFiles()}
+    current = {
+        value: f"{batch_id}/{value}"
+        for batch_id, value in sorted(folders)
+        if before_batch is None or batch_id < before_batch
+    }
+    folder = F.concat_ws("/", "batch", column(partition))
+    return versions.where(folder.isin(*current.values())).drop("batch")
+
+
+def upsert_batch(upsert: Upsert, delivery: DataFrame, uri: str, batch_id: int) -> DataFrame:
+    """Store and return new versions of the partitions that a batch's delivery touches."""
+    spark = delivery.sparkSession
+    stored = read_current_partitions(spark, uri, delivery.schema, upsert.partition, batch_id)
+    rows, _ = upsert.merge(stored, delivery)
+    return write_batch(rows, uri, batch_id, [upsert.partition])
+
+
 def append_unseen(
     rows: DataFrame, uri: str, batch_id: int, keys: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -41,6 +80,4 @@ def append_unseen(
         for name in partition_by:
             earlier = earlier.where(column(name).isin(*partition_sizes(rows, name)))
         unseen = join_null_safe(unseen, earlier.select(*keys), keys, "anti")
-    folder = batch_uri(uri, batch_id)
-    write_parquet(gather_partitions(unseen, partition_by), folder, partition_by=partition_by)
-    return scan_parquet(spark, folder, rows.schema)
+    return write_batch(gather_partitions(unseen, partition_by), uri, batch_id, partition_by)

@@ -10,9 +10,10 @@ from lakeprep.lakehouse import Lakehouse
 from lakeprep.plans.geocoding import PLACE
 from lakeprep.plans.installations import geocode_installations
 from lakeprep.plans.orders import ORDERS_UPSERT, bucket_orders
-from lakeprep.sinks.files import gather_partitions, overwrite_partitions
-from lakeprep.sources.files import scan_parquet, scan_parquet_or_empty
-from lakeprep.sources.raw import read_raw
+from lakeprep.sinks.files import gather_partitions
+from lakeprep.sources.files import scan_parquet_or_empty
+from lakeprep.sources.raw import SCHEMAS, read_raw
+from lakeprep.streaming.batches import read_current_partitions, upsert_batch, write_batch
 from lakeprep.streaming.runner import catch_up, stream_raw
 
 GEOCODED_PREFIX = "clientes_inst_stream"
@@ -20,8 +21,9 @@ ORDERS_PREFIX = "current_orders_stream"
 COUNTS_PREFIX = "order_counts_stream"
 
 _BUCKET = ORDERS_UPSERT.partition
-_COUNTS_SCHEMA = """
-    departamento string, ciudad string, n_orders bigint, n_open bigint, last_received timestamp_ntz
+_COUNTS_SCHEMA = f"""
+    departamento string, ciudad string, n_orders bigint, n_open bigint, last_received timestamp_ntz,
+    {_BUCKET} bigint
 """
 
 
@@ -50,13 +52,10 @@ def track_orders(installations: DataFrame, lake: Lakehouse) -> None:
     """
     orders_uri, counts_uri = lake.uri("gold", ORDERS_PREFIX), lake.uri("gold", COUNTS_PREFIX)
 
-    def merge(batch: DataFrame, _: int) -> None:
-        delivery = bucket_orders(batch)
-        touched = ORDERS_UPSERT.into_dataset(delivery, orders_uri)
-        if touched:
-            orders = scan_parquet(batch.sparkSession, orders_uri, delivery.schema)
-            counts = _count_orders(orders.where(F.col(_BUCKET).isin(touched)))
-            overwrite_partitions(gather_partitions(counts, [_BUCKET]), counts_uri, [_BUCKET])
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        orders = upsert_batch(ORDERS_UPSERT, bucket_orders(batch), orders_uri, batch_id)
+        counts = gather_partitions(_count_orders(orders), [_BUCKET])
+        write_batch(counts, counts_uri, batch_id, [_BUCKET])
 
     catch_up(installations.writeStream.foreachBatch(merge), lake, ORDERS_PREFIX)
 
@@ -69,9 +68,16 @@ def _count_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def tracked_orders(lake: Lakehouse) -> DataFrame:
+    """Return each order's current row, as :func:`track_orders` has stored it."""
+    uri, schema = lake.uri("gold", ORDERS_PREFIX), f"{SCHEMAS['installations']}, {_BUCKET} bigint"
+    return read_current_partitions(lake.spark, uri, schema, _BUCKET).drop(_BUCKET)
+
+
 def orders_per_city(lake: Lakehouse) -> DataFrame:
     """Return the live counts that :func:`track_orders` maintains."""
-    counts = scan_parquet_or_empty(lake.spark, lake.uri("gold", COUNTS_PREFIX), _COUNTS_SCHEMA)
+    uri = lake.uri("gold", COUNTS_PREFIX)
+    counts = read_current_partitions(lake.spark, uri, _COUNTS_SCHEMA, _BUCKET)
     return counts.groupBy(*PLACE).agg(
         F.sum("n_orders").alias("n_orders"),
         F.sum("n_open").alias("n_open"),

@@ -8,7 +8,7 @@ from lakeprep.functions.numbers import sum_positive
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.plans.taxi import PICKUP
 from lakeprep.sinks.merge import Upsert
-from lakeprep.sources.files import scan_parquet_or_empty
+from lakeprep.streaming.batches import read_current_partitions, upsert_batch
 from lakeprep.streaming.runner import catch_up, stream_raw
 
 TOTALS_PREFIX = "hourly_pickups_stream"
@@ -32,15 +32,15 @@ def maintain_hourly_pickups(trips: DataFrame, lake: Lakehouse) -> DataFrame:
         .withColumn("month", month_number(F.col("hour_start")))
     )
 
-    def store(changed: DataFrame, _: int) -> None:
+    def store(changed: DataFrame, batch_id: int) -> None:
         try:
-            _TOTALS_UPSERT.into_dataset(changed.persist(), uri)
+            upsert_batch(_TOTALS_UPSERT, changed.persist(), uri, batch_id)
         finally:
             changed.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
     catch_up(writer, lake, TOTALS_PREFIX, state_partitions=_STATE_PARTITIONS)
-    return scan_parquet_or_empty(lake.spark, uri, totals.schema).drop("month")
+    return read_current_partitions(lake.spark, uri, totals.schema, "month").drop("month")
 
 
 def stream_taxi_hourly_pickups(

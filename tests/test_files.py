@@ -1,5 +1,4 @@
 import logging
-import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,8 +10,6 @@ from lakeprep import publish_files, scan_parquet
 from lakeprep.sinks import compaction
 from lakeprep.sinks.compaction import CompactionError, compact_files
 from lakeprep.sinks.files import overwrite_partitions, summarize_manifest
-from lakeprep.sinks.merge import Upsert
-from lakeprep.sources.rows import from_rows
 from lakeprep.storage import checkpoint_root, scratch_uri, stage
 from tests.compare import assert_rows
 
@@ -87,24 +84,6 @@ def test_compaction_notices_a_changed_value(spark, fragmented, monkeypatch):
         compact_files(spark, str(fragmented), "part")
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000], ids=["aggregated", "broadcast"])
-def test_an_upsert_depends_on_neither_order_nor_replays(spark, tmp_path, max_broadcast_rows):
-    rng = random.Random(1)
-    keys = [rng.choice([None, *range(30)]) for _ in range(120)]
-    rows = [(key, rng.randrange(3), rng.randrange(3), (key or 0) % 3) for key in keys]
-    upsert = Upsert(["key"], ["version"], "part", max_broadcast_rows)
-    schema, uri = "key int, version int, value int, part int", str(tmp_path / "state")
-    for delivery in (rows[80:], rows[:40], [], rows[40:80], rows[80:]):
-        upsert.into_dataset(from_rows(spark, schema, delivery), uri)
-    latest = {row[0]: row for row in sorted(rows, key=lambda row: row[1:])}
-    assert_rows(scan_parquet(spark, uri), latest.values())
-
-    untouched = data_files(tmp_path / "state" / "part=1")
-    assert upsert.into_dataset(from_rows(spark, schema, [(3, 9, None, 0)]), uri) == [0]
-    assert_rows(scan_parquet(spark, uri), (latest | {3: (3, 9, None, 0)}).values())
-    assert data_files(tmp_path / "state" / "part=1") == untouched
-
-
 def test_intermediate_results_go_to_the_configured_folder(spark):
     root = checkpoint_root(spark).removeprefix("file:")
     assert scratch_uri(spark, "a") != scratch_uri(spark, "a")

@@ -8,7 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lakeprep import Lakehouse, MissingInputError, load_installations, scan_parquet
+from lakeprep import (
+    Lakehouse,
+    MissingInputError,
+    ingest_csv,
+    ingest_json_records,
+    load_installations,
+    scan_parquet,
+)
 from lakeprep.plans import installations, sales, taxi
 from lakeprep.plans.all_loads import run_all_loads
 from lakeprep.plans.landed import landed_files_to_gold, load_landed_files
@@ -22,7 +29,6 @@ from lakeprep.plans.orders import (
 from lakeprep.plans.promotion import promote_deliveries
 from lakeprep.plans.sql import CURRENT_ORDERS_SQL, GEOCODED_DEPARTMENT_SQL, LOAD_REPORT_SQL
 from lakeprep.quality.installations import ACCEPTED_TABLE, installations_quarantine
-from lakeprep.sinks.tables import table_location
 from lakeprep.sources.raw import read_raw
 from lakeprep.sources.responses import files_as_responses
 from lakeprep.sources.rows import from_rows
@@ -84,6 +90,22 @@ def test_the_whole_job_runs_on_plain_csv_and_json_files(spark, tmp_path, lake):
     )
 
 
+def test_the_load_takes_ingested_files_with_inferred_types(spark, tmp_path, lake):
+    town = {"nom_dpto": "D", "nom_mpio": "C", "latitud": "3.5", "longitud": "-76"}
+    (tmp_path / "towns.json").write_text(json.dumps([town]))
+    header = "Departamento,Ciudad,Producto,Serial,Fecha Instalacion,Fecha Terminacion ,No. Piso\n"
+    (tmp_path / "export.csv").write_text(header + "D,C,NA,12.7,5/3/2021,,4\nD,C,TV,,2021-3-5,,\n")
+    export = ingest_csv(spark, str(tmp_path / "export.csv"))
+    register = ingest_json_records(spark, str(tmp_path / "towns.json"))
+    assert_rows(
+        load_installations(export, register, lake, "D").drop("f_actual"),
+        [
+            ("D", "C", "NO_ESPECIFICA", 12, date(2021, 3, 5), None, 4, 3.5, -76.0),
+            ("D", "C", "TV", 0, date(2021, 3, 5), None, None, 3.5, -76.0),
+        ],
+    )
+
+
 @pytest.mark.parametrize("job", [run_all_loads, landed_files_to_gold])
 def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path, lake, job):
     for table in ("installations", "municipalities", "taxi_trips", "installation_files"):
@@ -94,18 +116,18 @@ def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path, lake, job):
 
 
 def test_a_restart_does_only_the_loads_left_undone(spark, awkward_dir, lake, monkeypatch):
-    def gold_location():
-        return table_location(spark, lake.qualify(installations.GOLD_TABLE))
+    def gold_files():
+        return set(lake.read_table(installations.GOLD_TABLE).inputFiles())
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         fail_to_publish(patch, taxi.GOLD_TABLE)
         run_all_loads(spark, awkward_dir, lake=lake)
-    finished = gold_location()
+    finished = gold_files()
     assert_matches_sql(run_all_loads(spark, awkward_dir, lake=lake), awkward_dir, LOAD_REPORT_SQL)
-    assert gold_location() == finished
+    assert gold_files() == finished
 
     run_all_loads(spark, awkward_dir, lake=lake, force=True)
-    assert gold_location() != finished
+    assert gold_files() != finished
 
     installations.installations_to_gold(spark, awkward_dir, lake=lake, department="NARIÑO")
     assert_matches_sql(run_all_loads(spark, awkward_dir, lake=lake), awkward_dir, LOAD_REPORT_SQL)

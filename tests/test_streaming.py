@@ -9,9 +9,16 @@ import pytest
 from lakeprep import MissingInputError
 from lakeprep.plans.sql import GEOCODED_DEPARTMENT_SQL
 from lakeprep.sinks.landing import skipped_rows
+from lakeprep.sinks.merge import Upsert
+from lakeprep.sources.rows import from_rows
 from lakeprep.streaming import sql
+from lakeprep.streaming.batches import read_current_partitions, upsert_batch, write_batch
 from lakeprep.streaming.downloads import RECORDS_PREFIX, stream_csv_downloads
-from lakeprep.streaming.installations import stream_current_orders, stream_installations_to_gold
+from lakeprep.streaming.installations import (
+    stream_current_orders,
+    stream_installations_to_gold,
+    tracked_orders,
+)
 from lakeprep.streaming.sales import stream_sales_dedup
 from lakeprep.streaming.taxi import stream_taxi_hourly_pickups
 from tests.compare import assert_matches_sql, assert_rows
@@ -61,6 +68,32 @@ def test_a_stream_without_input_fails_at_once(spark, tmp_path, lake, job):
         job(spark, str(tmp_path), lake=lake)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000], ids=["aggregated", "broadcast"])
+def test_an_upsert_depends_on_neither_order_nor_replays(spark, tmp_path, max_broadcast_rows):
+    rng = random.Random(1)
+    keys = [rng.choice([None, *range(30)]) for _ in range(120)]
+    rows = [(key, rng.randrange(3), rng.randrange(3), (key or 0) % 3 - 1) for key in keys]
+    upsert = Upsert(["key"], ["version"], "part", max_broadcast_rows)
+    schema, uri = "key int, version int, value int, part int", str(tmp_path / "state")
+    newest = (3, 9, None, -1)
+    deliveries = [rows[80:], rows[:40], [], rows[40:80], rows[80:], [newest]]
+    for batch_id, delivery in enumerate(deliveries, start=5):
+        upsert_batch(upsert, from_rows(spark, schema, delivery), uri, batch_id)
+    latest = {row[0]: row for row in sorted(rows, key=lambda row: row[1:])} | {3: newest}
+    assert_rows(read_current_partitions(spark, uri, schema, "part"), latest.values())
+    assert [folder.name for folder in Path(uri, "batch=10").glob("part=*")] == ["part=-1"]
+
+
+def test_a_retried_batch_does_not_build_on_its_half_written_attempt(spark, tmp_path):
+    upsert, uri = Upsert(["key"], ["version"], "part"), str(tmp_path / "state")
+    schema = "key int, version int, part int"
+    upsert_batch(upsert, from_rows(spark, schema, [(1, 0, 0), (2, 0, 0)]), uri, 0)
+    delivery = from_rows(spark, schema, [(2, 1, 0)])
+    write_batch(delivery, uri, 1, ["part"])
+    upsert_batch(upsert, delivery, uri, 1)
+    assert_rows(read_current_partitions(spark, uri, schema, "part"), [(1, 0, 0), (2, 1, 0)])
+
+
 def test_a_file_with_an_old_modification_time_is_not_ignored(spark, tmp_path, lake):
     folder = write_table(tmp_path, "sales_raw", [{"order_id": 1}], part="recent")
     stream_sales_dedup(spark, folder, lake=lake)
@@ -78,6 +111,7 @@ def test_an_order_that_moves_leaves_its_city_for_good(spark, tmp_path, lake):
     assert_rows(deliver("first", "CALI", ARRIVALS[1]), [(None, "CALI", 1, 1, ARRIVALS[1])])
     assert_rows(deliver("moved", "BUGA", ARRIVALS[2]), [(None, "BUGA", 1, 1, ARRIVALS[2])])
     assert_rows(deliver("late", "CALI", ARRIVALS[0]), [(None, "BUGA", 1, 1, ARRIVALS[2])])
+    assert_rows(tracked_orders(lake).select("id_orden", "ciudad"), [(1, "BUGA")])
 
 
 def test_failed_and_repeated_downloads_are_reported(spark, tmp_path, lake):

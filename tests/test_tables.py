@@ -14,7 +14,12 @@ from lakeprep import (
     overwrite_table,
     scan_table,
 )
-from lakeprep.sinks.tables import mark_published_by, overwrite_table_partitions, published_by
+from lakeprep.sinks.tables import (
+    mark_published_by,
+    overwrite_table_partitions,
+    published_by,
+    superseded_files,
+)
 from lakeprep.sources.rows import from_rows
 from tests.compare import assert_rows
 
@@ -160,6 +165,23 @@ def test_overwriting_partitions_refuses_a_table_that_lacks_them(spark, table):
         overwrite_table_partitions(rows, table, "part", [0])
 
 
+def test_tables_do_not_need_the_files_listed_as_superseded(spark, lake):
+    rows = from_rows(spark, "id int, why string, part int", [(1, None, 1), (2, "bad", 2)])
+    lake.publish_table(rows, "gold.parts", ["part"])
+    overwrite_table_partitions(rows, lake.qualify("gold.parts"), "part", [2])
+    for _ in range(2):
+        lake.publish_with_quarantine(rows, "why", "gold.accepted", "gold.rejected")
+    rows.write.partitionBy("part").saveAsTable(lake.qualify("gold.foreign"))
+    overwrite_table_partitions(rows, lake.qualify("gold.foreign"), "part", [1])
+    superseded = superseded_files(spark, lake.qualify("gold")).collect()
+    assert len(superseded) == 3
+    names = ("parts", "accepted", "rejected", "foreign")
+    tables = [lake.read_table(f"gold.{name}").select("_metadata.file_path") for name in names]
+    in_use = [row.file_path for table in tables for row in table.collect()]
+    assert len(in_use) == 6
+    assert not set(in_use) & {file.file_path for file in superseded}
+
+
 def test_the_built_in_catalog_may_be_named(spark, lake):
     named = Lakehouse(spark, lake.root, "spark_catalog", lake.namespace_prefix)
     named.publish_table(spark.range(1), "gold.table")
