@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeprep.defaults import DEPARTMENT, RUN_DATE
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.plans import installations, sales, taxi
+from lakeprep.plans.concurrency import run_together
 from lakeprep.sinks.tables import mark_published_by, published_by
 from lakeprep.sources.raw import read_raw
 
@@ -44,14 +46,16 @@ def run_all_loads(
         ("taxi_trips", taxi.taxi_bronze_to_gold, taxi.GOLD_TABLE),
         ("sales_raw", sales.sales_raw_load, sales.RAW_TABLE),
     ]
-    reports = []
-    for source, load, table in loads:
+
+    def finish(load: Callable[..., DataFrame], table: str) -> None:
         if force or published_by(spark, lake.qualify(table)) != run_id:
             load(spark, data_dir, lake=lake)
             mark_published_by(spark, lake.qualify(table), run_id)
         else:
             log.info("%s was already published by this run", table)
-        reports.append(_report(table, inputs[source], lake.read_table(table)))
+
+    run_together(spark, [partial(finish, load, table) for _, load, table in loads])
+    reports = [_report(table, inputs[source], lake.read_table(table)) for source, _, table in loads]
     return reduce(DataFrame.unionByName, reports).withColumn("run_date", F.lit(run_date))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeprep.defaults import RUN_DATE
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.operators.cleaning import LOAD_DATE
+from lakeprep.plans.concurrency import run_together
 from lakeprep.plans.orders import received_before
 from lakeprep.sinks.files import publish_files, summarize_manifest, write_parquet
 from lakeprep.sources.files import scan_parquet
@@ -65,6 +67,6 @@ def bronze_append_loads(
     """Add one extract per run date to the history in bronze, and report what each holds."""
     lake = lake or Lakehouse.scratch(spark)
     installations = read_raw(spark, data_dir, "installations")
-    for run_date in run_dates:
-        append_extract(installations, lake, run_date)
+    runs = [partial(append_extract, installations, lake, day) for day in sorted(set(run_dates))]
+    run_together(spark, runs)
     return summarize_extracts(lake)

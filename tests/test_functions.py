@@ -1,8 +1,11 @@
 import csv
 import io
+import random
 import re
 import unicodedata
+from contextlib import suppress
 from datetime import date, datetime
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,6 +76,46 @@ def test_whole_parts(spark, either_ansi_mode):
     check(spark, parse_whole_part, readable, ["x", "", "3000000000", "1e2", "-", "1.2.3"])
 
 
+def mistyped(*texts):
+    """Return many copies of the texts, each with up to three made-up typing errors."""
+    rng = random.Random(0)
+    copies = set()
+    for text in rng.choices(texts, k=5000):
+        for _ in range(rng.randrange(4)):
+            at, typed = rng.randrange(len(text) + 1), rng.choice([*"0123459 -+/:.Te\t", ""])
+            text = text[:at] + typed + text[at + rng.randrange(2) :]
+        copies.add(text)
+    return copies
+
+
+def test_mistyped_dates_are_read_as_the_calendar_allows(spark):
+    day, time = r"(?P<day>\d\d?)", r"([ T](?P<hour>\d\d):(?P<minute>\d\d):(?P<second>\d\d))?"
+    year, month = r"(?P<year>\d{4})", r"(?P<month>\d\d?)"
+
+    def read(text):
+        for shape in (f"{day}/{month}/{year}", f"{year}-{month}-{day}{time}"):
+            if match := re.fullmatch(shape, text.strip(" ")):
+                with suppress(ValueError):
+                    parts = {name: int(part) for name, part in match.groupdict("0").items()}
+                    return datetime(**parts).date()
+        return None
+
+    texts = mistyped("2024-02-29", "31/12/2021", "5/3/1900", "2021-3-5T23:59:59")
+    found = evaluate(spark, lambda text: parse_date(text, [DAY_FIRST]), texts)
+    assert found == {text: read(text) for text in texts}
+
+
+def test_mistyped_serials_are_truncated_exactly(spark):
+    def read(text):
+        if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+) *", text):
+            whole = int(Decimal(text))
+            return whole if -(2**31) <= whole < 2**31 else None
+        return None
+
+    texts = mistyped("2147483647.9", "-2147483648", "0012", "1.5")
+    assert evaluate(spark, parse_whole_part, texts) == {text: read(text) for text in texts}
+
+
 def test_time_arithmetic_ignores_daylight_saving(spark):
     skipped_hour = (datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 3, 30, 0, 500))
     trip = from_rows(spark, "start timestamp_ntz, end timestamp_ntz", [skipped_hour])

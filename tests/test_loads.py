@@ -18,6 +18,7 @@ from lakeprep import (
 )
 from lakeprep.plans import installations, sales, taxi
 from lakeprep.plans.all_loads import run_all_loads
+from lakeprep.plans.extracts import bronze_append_loads
 from lakeprep.plans.landed import landed_files_to_gold, load_landed_files
 from lakeprep.plans.municipalities import ATTRIBUTES, merge_records
 from lakeprep.plans.orders import (
@@ -123,6 +124,7 @@ def test_a_restart_does_only_the_loads_left_undone(spark, awkward_dir, lake, mon
         fail_to_publish(patch, taxi.GOLD_TABLE)
         run_all_loads(spark, awkward_dir, lake=lake)
     finished = gold_files()
+    assert spark.catalog.tableExists(lake.qualify(sales.RAW_TABLE))
     assert_matches_sql(run_all_loads(spark, awkward_dir, lake=lake), awkward_dir, LOAD_REPORT_SQL)
     assert gold_files() == finished
 
@@ -133,6 +135,16 @@ def test_a_restart_does_only_the_loads_left_undone(spark, awkward_dir, lake, mon
     assert_matches_sql(run_all_loads(spark, awkward_dir, lake=lake), awkward_dir, LOAD_REPORT_SQL)
 
 
+def test_repeating_an_extract_neither_doubles_it_nor_touches_others(spark, awkward_dir, lake):
+    def january_files():
+        return set(Path(lake.uri("bronze")).glob("*/f_actual=2025-01-01/*.parquet"))
+
+    report, earlier = bronze_append_loads(spark, awkward_dir, lake=lake).collect(), january_files()
+    again = bronze_append_loads(spark, awkward_dir, lake=lake, run_dates=[date(2025, 3, 1)])
+    assert_rows(again, report)
+    assert earlier and january_files() == earlier
+
+
 def test_the_raw_sales_load_keeps_all_rows_and_reports_misfits(spark, tmp_path, lake, caplog):
     rows = [{"order_id": 1, "quantity": 2**31}] * 2 + [{"order_id": 2, "order_date": "soon"}]
     with caplog.at_level(logging.WARNING):

@@ -1,3 +1,4 @@
+import csv
 import io
 import logging
 
@@ -8,8 +9,9 @@ from pyspark.errors import PySparkException
 
 from lakeprep import MissingInputError, ingest_csv, ingest_json_records, scan_parquet
 from lakeprep.functions.csv_text import MISSING_TOKENS
+from lakeprep.functions.names import normalize_name
 from lakeprep.sinks.landing import land, loaded_rows, skipped_rows
-from lakeprep.sources.downloads import parse_downloads
+from lakeprep.sources.downloads import parse_downloads, read_downloads
 from lakeprep.sources.files import list_files
 from lakeprep.sources.pages import parse_pages
 from lakeprep.sources.raw import SCHEMAS
@@ -120,6 +122,22 @@ def test_skipped_downloads_and_records_are_set_aside(spark, tmp_path, caplog, ei
     assert "Skipped 4 " in caplog.text
 
 
+def test_downloads_are_read_as_the_csv_module_reads_them(spark, any_dir):
+    names, expected = ["ID_ORDEN", "CIUDAD", "SERIAL", "OBSERVACIONES"], []
+    downloads = read_downloads(spark, any_dir)
+    for file_id, body in downloads.where("http_status = 200").select("file_id", "body").collect():
+        text = io.StringIO((body or "").removeprefix("\N{BOM}"), newline="")
+        records = filter(None, csv.reader(text))
+        header = [normalize_name(name) for name in next(records, [])]
+        for record in records:
+            if len(record) <= len(set(header)) == len(header):
+                fields = zip(header, record, strict=False)
+                present = {name: field for name, field in fields if field not in MISSING_TOKENS}
+                expected.append((file_id, *map(present.get, names)))
+    parsed = parse_downloads(downloads, ", ".join(f"{name} string" for name in names))
+    assert_rows(parsed.where("skip_reason IS NULL").select("file_id", *names), expected)
+
+
 def test_a_skipped_page_keeps_one_row_with_the_reason(spark):
     responses = [(503, "[{}]"), (200, ""), (200, "[{}"), (200, "[]"), (200, '[{},{"a":"1"}]')]
     pages = from_rows(
