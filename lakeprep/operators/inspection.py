@@ -1,7 +1,5 @@
 """Operators for a first look at a table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +25,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, n: int = 10, order_by: Sequence[Column | str] = ()) -> DataFrame:
+def preview(
+    df: DataFrame, n: int = 10, order_by: Column | str | list[Column | str] | None = None
+) -> DataFrame:
     """Return ``n`` rows: any, which stops the scan early, or the first by ``order_by``."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
+    return (df if order_by is None else df.orderBy(order_by)).limit(n)

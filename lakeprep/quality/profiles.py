@@ -27,7 +27,10 @@ def preview_taxi_trips(spark: SparkSession, data_dir: str, *, n: int = 10) -> Da
 def sample_installations_by_department(
     spark: SparkSession, data_dir: str, *, n: int = 100, seed: int = 0
 ) -> DataFrame:
-    """Draw a small, repeatable random sample of every department's installations."""
+    """Draw a small, repeatable random sample of every department's installations.
+
+    Rows are told apart by where they are stored, so the same files and seed give the same sample.
+    """
     stored_at = ["_metadata.file_name", "_metadata.file_size", "_metadata.row_index"]
     installations = read_raw(spark, data_dir, "installations")
     return sample_per_group(installations, ["departamento"], n, stored_at, seed)

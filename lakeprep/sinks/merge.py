@@ -13,6 +13,7 @@ from lakeprep.operators.joins import join_null_safe
 from lakeprep.sinks.files import gather_partitions
 from lakeprep.sinks.tables import overwrite_table_partitions
 from lakeprep.sources.files import scan_table
+from lakeprep.storage import stage
 
 
 @dataclass(frozen=True)
@@ -22,8 +23,9 @@ class Upsert:
     Deliveries may come in any order and any number of times, so a merge is safe to retry.
     ``partition`` names a non-null integer column with few values that follows from the key.
 
-    If a delivery has at most ``max_broadcast_rows``, its keys are broadcast and the stored rows it
-    does not concern are copied without a shuffle. A larger one is aggregated with them.
+    If a delivery has at most ``max_broadcast_rows``, its keys are broadcast: other stored rows are
+    not shuffled, and only the partitions that really change are rewritten. A larger delivery is
+    aggregated with the partitions that it touches.
     """
 
     keys: Sequence[str]
@@ -33,23 +35,35 @@ class Upsert:
 
     def into_table(self, delivery: DataFrame, name: str) -> None:
         """Merge a delivery into an existing catalog table."""
-        rows, touched = self.merge(scan_table(delivery.sparkSession, name), delivery)
-        overwrite_table_partitions(rows, name, self.partition, touched)
+        rows, rewritten = self.merge(scan_table(delivery.sparkSession, name), delivery)
+        if rewritten:
+            overwrite_table_partitions(rows, name, self.partition, rewritten)
 
     def merge(self, stored: DataFrame, delivery: DataFrame) -> tuple[DataFrame, list]:
-        """Return the new contents of the partitions that a delivery touches, and their values."""
+        """Return the new contents of the partitions to be rewritten, and their values."""
+        partition = column(self.partition)
         sizes = partition_sizes(delivery, self.partition)
-        stored = stored.where(column(self.partition).isin(*sizes))
+        touched = stored.where(partition.isin(*sizes))
         if sum(sizes.values()) > self.max_broadcast_rows:
-            return self._winners(stored, delivery), list(sizes)
-        keys = F.broadcast(select_columns(delivery, *self.keys))
-        contested = join_null_safe(stored, keys, self.keys, "semi")
-        unconcerned = join_null_safe(stored, keys, self.keys, "anti")
-        return unconcerned.unionByName(self._winners(contested, delivery)), list(sizes)
-
-    def _winners(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
-        latest = latest_per_key(stored.unionByName(delivery), self.keys, self.order_by)
-        return gather_partitions(latest, [self.partition])
+            return self.winners(touched.unionByName(delivery)), list(sizes)
+        changes = stage(self._changes(touched, delivery), "changes")
+        changed = list(partition_sizes(changes, self.partition))
+        kept = self._by_keys_of(stored.where(partition.isin(changed)), changes, "anti")
+        return kept.unionByName(changes), changed
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """Return each key's greatest row, ready to be written by partition."""
+        return gather_partitions(latest_per_key(rows, self.keys, self.order_by), [self.partition])
+
+    def _changes(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
+        """Return the delivered rows that win; of two equal rows, the stored one does."""
+        contested = self._by_keys_of(stored, delivery, "semi").withColumn("_stored", F.lit(True))
+        rivals = contested.unionByName(delivery.withColumn("_stored", F.lit(False)))
+        return self.winners(rivals).where(~F.col("_stored")).drop("_stored")
+
+    def _by_keys_of(self, stored: DataFrame, few_rows: DataFrame, how: str) -> DataFrame:
+        keys = F.broadcast(select_columns(few_rows, *self.keys))
+        return join_null_safe(stored, keys, self.keys, how)
 
 
 def partition_sizes(df: DataFrame, partition: str) -> dict:

@@ -58,10 +58,13 @@ def read_current_partitions(
 
 
 def upsert_batch(upsert: Upsert, delivery: DataFrame, uri: str, batch_id: int) -> DataFrame:
-    """Store and return new versions of the partitions that a batch's delivery touches."""
-    spark = delivery.sparkSession
-    stored = read_current_partitions(spark, uri, delivery.schema, upsert.partition, batch_id)
-    rows, _ = upsert.merge(stored, delivery)
+    """Store and return new versions of the partitions that a batch's delivery changes."""
+    if batch_id == 0:
+        rows = upsert.winners(delivery)
+    else:
+        spark = delivery.sparkSession
+        stored = read_current_partitions(spark, uri, delivery.schema, upsert.partition, batch_id)
+        rows, _ = upsert.merge(stored, delivery)
     return write_batch(rows, uri, batch_id, [upsert.partition])
 
 

@@ -147,3 +147,4 @@ def test_a_profile_counts_nan_as_missing(spark):
 def test_a_preview_is_ordered_only_on_request(spark):
     assert preview(spark.range(100)).count() == 10
     assert_rows(preview(spark.range(100), 2, [F.desc("id")]), [(99,), (98,)])
+    assert_rows(preview(spark.range(100), 1, "id"), [(0,)])

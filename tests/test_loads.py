@@ -180,8 +180,11 @@ def test_deliveries_merge_into_the_current_orders(spark, awkward_dir, lake):
     rows = read_raw(spark, awkward_dir, "installations")
     share = F.pmod(F.hash("serial"), F.lit(3))
     start_orders_table(rows.where(share == 0), lake)
-    for number in (2, 1, 2):
+    for number in (2, 1):
         merge_delivery(rows.where(share == number), lake, f"delivery_{number}")
+    before_replay = set(read_orders_table(lake).inputFiles())
+    merge_delivery(rows.where(share == 2), lake, "delivery_2")
+    assert set(read_orders_table(lake).inputFiles()) == before_replay
     assert_matches_sql(read_orders_table(lake), awkward_dir, CURRENT_ORDERS_SQL)
     set_aside = scan_parquet(spark, lake.uri("quarantine", "unidentified_orders")).drop("delivery")
     assert_rows(set_aside, rows.where("id_orden IS NULL").collect())
