@@ -43,7 +43,8 @@ def _accent_translation() -> tuple[str, str]:
     """Derive from Unicode the arguments of a ``translate`` that decomposes and drops marks.
 
     Spark has no function for canonical decomposition. Precomposed letters map to their base
-    letter; combining marks come last and map to nothing.
+    letter; combining marks come last and map to nothing. Hangul syllables, which decompose into
+    several letters, are left as they are.
     """
     characters = [chr(plane << 16 | code) for plane in _ACCENTED_PLANES for code in range(2**16)]
     marks = dict.fromkeys(c for c in characters if unicodedata.category(c).startswith("M"))

@@ -1,6 +1,7 @@
 import logging
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -90,6 +91,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(root in file for file in stage(spark.range(3), "a").inputFiles())
 
 
+def test_a_local_session_may_leave_the_folder_unset():
+    context = mock.Mock(master="local[2]", getCheckpointDir=lambda: None)
+    root = checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+    context.setCheckpointDir.assert_called_once_with(root)
+    assert Path(root).is_dir()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

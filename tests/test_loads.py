@@ -91,6 +91,18 @@ def test_the_whole_job_runs_on_plain_csv_and_json_files(spark, tmp_path, lake):
     )
 
 
+def test_the_whole_job_reports_the_pages_it_skips(spark, tmp_path, lake, caplog):
+    responses = [(200, '[{"cod_mpio": "1"}]'), (200, "{}"), (503, None)]
+    pages = [
+        {"page_id": number, "http_status": status, "body": body}
+        for number, (status, body) in enumerate(responses)
+    ]
+    write_table(tmp_path, "installation_files", [])
+    landed_files_to_gold(spark, write_table(tmp_path, "municipality_pages", pages), lake=lake)
+    assert "Skipped 2 pages" in caplog.text
+    assert "No rows" in caplog.text
+
+
 def test_the_load_takes_ingested_files_with_inferred_types(spark, tmp_path, lake):
     town = {"nom_dpto": "D", "nom_mpio": "C", "latitud": "3.5", "longitud": "-76"}
     (tmp_path / "towns.json").write_text(json.dumps([town]))
@@ -176,6 +188,17 @@ def test_accepted_and_quarantined_installations_are_the_input(spark, awkward_dir
     assert_rows(both, read_raw(spark, awkward_dir, "installations").collect())
 
 
+def test_the_quarantine_notices_lost_rows(spark, awkward_dir, lake, monkeypatch):
+    publish = Lakehouse.publish_with_quarantine
+
+    def lossy(lake, df, *names):
+        return publish(lake, df.distinct(), *names)
+
+    monkeypatch.setattr(Lakehouse, "publish_with_quarantine", lossy)
+    with pytest.raises(RuntimeError, match="the two tables hold"):
+        installations_quarantine(spark, awkward_dir, lake=lake)
+
+
 def test_deliveries_merge_into_the_current_orders(spark, awkward_dir, lake):
     rows = read_raw(spark, awkward_dir, "installations")
     share = F.pmod(F.hash("serial"), F.lit(3))

@@ -1,3 +1,5 @@
+"""The readers and parsers. The broken files and failed responses are made up for the tests."""
+
 import csv
 import io
 import logging
