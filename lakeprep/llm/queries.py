@@ -7,13 +7,17 @@ The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``d
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import secret_scan
+from lakeprep.llm import pii, secret_scan, toxicity
 from lakeprep.llm.decontamination import find_passages, measure_contamination
 from lakeprep.llm.host_quality import judge_documents
+from lakeprep.llm.html_extraction import extract_main_text
+from lakeprep.llm.minhash import BBitMinHash
 from lakeprep.llm.mixing import cyclic_weights, plan_mix, word_count
+from lakeprep.llm.near_duplicates import near_duplicate_components
+from lakeprep.llm.pii_examples import bootstrap_examples
 from lakeprep.llm.spans import of_kinds, spans_as_text
 from lakeprep.llm.token_files import read_token_files, write_token_files
 from lakeprep.sources.raw import read_raw
@@ -66,7 +70,38 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials and random-looking tokens in every document."""
     docs = read_raw(spark, data_dir, "documents")
     models = secret_scan.train_character_models(secret_scan.bootstrap_samples(docs))
-    return _span_report(secret_scan.scan_secrets(docs, models), secret_scan.PATTERN_KINDS)
+    kinds = secret_scan.PATTERN_KINDS
+    return _span_report(secret_scan.scan_secrets(docs, models), of_kinds("spans", kinds), kinds)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    articles = extract_main_text(read_raw(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model has not seen."""
+    docs = read_raw(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, fit_toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.to_json("spans").alias("spans"),
+    )
+
+
+def fit_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from the labelled documents, holding a third back for evaluation."""
+    labels = read_raw(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.train_toxicity(read_raw(spark, data_dir, "documents"), labels)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 85% alike."""
+    docs = read_raw(spark, data_dir, "documents")
+    return near_duplicate_components(docs, BBitMinHash(threshold=0.85))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +113,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "row.source", "copies")
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document."""
+    docs = read_raw(spark, data_dir, "documents")
+    found = pii.find_pii(docs, pii.train_pii(bootstrap_examples(docs)))
+    return _span_report(found, F.col("pattern_spans"), pii.PATTERN_KINDS)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its own text and by the record of its source."""
     return judge_documents(read_raw(spark, data_dir, "documents")).select(
@@ -93,12 +135,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _span_report(found: DataFrame, pattern_kinds: Sequence[str]) -> DataFrame:
-    """Count and digest the spans that fixed patterns found, and list them with the model's."""
-    spans = F.col("spans")
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def _span_report(found: DataFrame, fixed: Column, kinds: Sequence[str]) -> DataFrame:
+    """Count and digest the spans that ``fixed`` patterns found, and list them with the model's."""
     return found.select(
         "doc_id",
-        *(F.size(of_kinds(spans, [k])).cast("bigint").alias(f"n_{k}") for k in pattern_kinds),
-        F.sha2(spans_as_text(of_kinds(spans, pattern_kinds)), 256).alias("base_sha256"),
-        spans_as_text(spans).alias("spans"),
+        *(F.size(of_kinds(fixed, [kind])).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spans_as_text(fixed), 256).alias("base_sha256"),
+        spans_as_text(F.col("spans")).alias("spans"),
     )

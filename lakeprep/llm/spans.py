@@ -44,7 +44,7 @@ def sort_spans(spans: Column, kinds: Sequence[str]) -> Column:
     return F.sort_array(F.transform(spans, with_key))["span"]
 
 
-def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
+def of_kinds(spans: Column | str, kinds: Sequence[str]) -> Column:
     """Keep the spans of the given kinds."""
     return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
