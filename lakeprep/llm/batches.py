@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SLICE_BYTES = 2 * 2**20
-
 
 class Words(NamedTuple):
     """The words of some texts. Text ``i`` has ``codes[bounds[i]:bounds[i + 1]]``."""
@@ -30,10 +28,10 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def small_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about 2 MB, to bound the memory of array work."""
+def small_slices(texts: pa.Array, n_bytes: int = 2 * 2**20) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about ``n_bytes``, to bound the memory in use."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    run = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
+    run = np.cumsum(sizes, dtype=np.int64) // n_bytes
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 

@@ -28,9 +28,9 @@ END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
-def huffman_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def huffman_token_ids(spark: SparkSession, data_dir: str, *, uri: str | None = None) -> DataFrame:
     """Write all documents as Huffman-coded token ids, and list what the files hold."""
-    return export_and_list_tokens(read_raw(spark, data_dir, "documents"))
+    return export_and_list_tokens(read_raw(spark, data_dir, "documents"), uri)
 
 
 def export_and_list_tokens(

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from lakeprep.llm.batches import arrow_schema, bounds_of, iter_rows, small_slices
 from lakeprep.llm.expressions import text_or_empty
+from lakeprep.llm.fitting import bounded_sample
 from lakeprep.llm.huffman import CanonicalCode, code_lengths
-from lakeprep.llm.tokenizing import CorpusTokenizer
+from lakeprep.llm.tokenizing import VOCABULARY_BYTES, CorpusTokenizer
 from lakeprep.sources.files import scan_parquet
 from lakeprep.sources.rows import from_rows
-from lakeprep.storage import join_uri
+from lakeprep.storage import join_uri, scratch_uri
 
 _CODE = "id bigint, n_bits bigint"
 _SHARDS = "shard int, shard_start bigint"
@@ -33,6 +34,9 @@ _SEGMENTS = """
     shard int, start_in_shard bigint, n_ids bigint, doc_ids array<bigint>, n_tokens array<bigint>,
     block_ids int, checkpoints array<bigint>, payload binary
 """
+_DRAFTS = f"{_SEGMENTS}, used_ids array<bigint>, counts array<bigint>"
+# The words of so many documents are tokenized ahead, as a cache for the tasks.
+_LEXICON_DOCUMENTS = 40_000
 # Payloads are large and already compressed. Small row groups bound the memory of their readers.
 _SEGMENT_OPTIONS = {
     "compression": "none",
@@ -57,40 +61,22 @@ def write_token_files(
     share a ``doc_id`` are ordered by text, and a null ``doc_id`` comes first. Other columns are
     ignored, and an empty table gives a dataset without documents.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    tokenizer = CorpusTokenizer(tokenizer_file)
-    counts, frequent_words = tokenizer.survey(texts)
-    counts[end_id] = counts.get(end_id, 0) + texts.count()
-    used_ids, frequencies = np.array(sorted(counts.items())).T
-    lengths = code_lengths(frequencies, max_code_bits)
-    lexicon, schema = spark.sparkContext.broadcast(frequent_words), arrow_schema(_SEGMENTS)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, n_written = CanonicalCode(used_ids, lengths), 0
-        for run in (batch[rows] for batch in batches for rows in small_slices(batch["text"])):
-            ids, bounds = tokenizer.tokenize(run["text"], lexicon.value)
-            ids = np.insert(ids, bounds[1:], end_id)
-            payload, checkpoints = code.encode(ids, block_ids)
-            segment = {
-                "shard": run["shard"][0].as_py(),
-                "start_in_shard": n_written,
-                "n_ids": len(ids),
-                "doc_ids": run["doc_id"].to_pylist(),
-                "n_tokens": np.diff(bounds) + 1,
-                "block_ids": block_ids,
-                "checkpoints": checkpoints,
-                "payload": payload,
-            }
-            yield pa.RecordBatch.from_pylist([segment], schema)
-            n_written += len(ids)
+    spark, tokenizer = docs.sparkSession, CorpusTokenizer(tokenizer_file)
+    drafts = _draft_segments(docs, tokenizer, end_id, max_code_bits, block_ids)
+    totals = drafts.select(F.inline(F.arrays_zip("used_ids", "counts"))).groupBy("used_ids")
+    used_ids, counts = np.array(sorted(totals.sum("counts").collect()), np.int64).reshape(-1, 2).T
+    lengths, schema = code_lengths(counts, max_code_bits), arrow_schema(_SEGMENTS)
+
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = CanonicalCode(used_ids, lengths)
+        for segment in iter_rows(batches, "payload"):
+            ids = _decoded(segment, _own_code(segment, max_code_bits))
+            yield pa.RecordBatch.from_pylist([segment | _encoded(ids, code, block_ids)], schema)
 
     code_table = from_rows(spark, _CODE, zip(used_ids, lengths, strict=True))
     code_table.coalesce(1).write.parquet(join_uri(uri, "code"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    segments = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _SEGMENTS)
+    segments = drafts.mapInArrow(recode, _SEGMENTS)
     segments.write.options(**_SEGMENT_OPTIONS).parquet(join_uri(uri, "segments"))
-    lexicon.unpersist()
     _write_shard_starts(spark, uri)
 
 
@@ -105,8 +91,7 @@ def read_token_files(spark: SparkSession, uri: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = CanonicalCode(used_ids, lengths)
         for row in iter_rows(batches, "payload"):
-            ids = code.decode(row["payload"], row["checkpoints"], row["block_ids"], row["n_ids"])
-            bounds = bounds_of(row["n_tokens"])
+            ids, bounds = _decoded(row, code), bounds_of(row["n_tokens"])
             documents = {
                 "doc_id": pa.array(row["doc_ids"], pa.int64()),
                 "start": row["shard_start"] + row["start_in_shard"] + bounds[:-1],
@@ -120,6 +105,62 @@ def read_token_files(spark: SparkSession, uri: str) -> DataFrame:
     return segments.mapInArrow(decode, "doc_id bigint, start bigint, ids binary")
 
 
+def _draft_segments(
+    docs: DataFrame, tokenizer: CorpusTokenizer, end_id: int, max_code_bits: int, block_ids: int
+) -> DataFrame:
+    """Sort and tokenize the documents. Until all ids are counted, each segment has its own code."""
+    spark = docs.sparkSession
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    frequent_words = tokenizer.lexicon(bounded_sample(texts, "doc_id", _LEXICON_DOCUMENTS))
+    lexicon, schema = spark.sparkContext.broadcast(frequent_words), arrow_schema(_DRAFTS)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in small_slices(batch["text"], VOCABULARY_BYTES):
+                ids = tokenizer.tokenize(batch["text"][rows], lexicon.value)
+                tokenized = batch[rows].append_column("ids", ids)
+                yield from (tokenized[run] for run in small_slices(tokenized["text"]))
+
+    def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_written = 0
+        for run in runs(batches):
+            lengths = run["ids"].value_lengths().to_numpy()
+            ids = np.insert(run["ids"].flatten().to_numpy(), np.cumsum(lengths), end_id)
+            counts = np.bincount(ids)
+            segment = {
+                "shard": run["shard"][0].as_py(),
+                "start_in_shard": n_written,
+                "doc_ids": run["doc_id"].to_pylist(),
+                "n_tokens": lengths.astype(np.int64) + 1,
+                "used_ids": np.flatnonzero(counts),
+                "counts": counts[counts > 0],
+            }
+            segment |= _encoded(ids, _own_code(segment, max_code_bits), block_ids)
+            yield pa.RecordBatch.from_pylist([segment], schema)
+            n_written += len(ids)
+
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    drafts = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(draft, _DRAFTS)
+    uri = scratch_uri(spark, "token_drafts")
+    drafts.write.options(**_SEGMENT_OPTIONS).parquet(uri)
+    lexicon.unpersist()
+    return scan_parquet(spark, uri, _DRAFTS)
+
+
+def _own_code(draft: dict, max_bits: int) -> CanonicalCode:
+    lengths = code_lengths(np.array(draft["counts"]), max_bits)
+    return CanonicalCode(np.array(draft["used_ids"]), lengths)
+
+
+def _encoded(ids: np.ndarray, code: CanonicalCode, block_ids: int) -> dict:
+    payload, offsets = code.encode(ids, block_ids)
+    return {"n_ids": len(ids), "block_ids": block_ids, "checkpoints": offsets, "payload": payload}
+
+
+def _decoded(segment: dict, code: CanonicalCode) -> np.ndarray:
+    return code.decode(*(segment[key] for key in ("payload", "checkpoints", "block_ids", "n_ids")))
+
+
 def _write_shard_starts(spark: SparkSession, uri: str) -> None:
     segments = scan_parquet(spark, join_uri(uri, "segments"), _SEGMENTS)
     sizes = dict(sorted(segments.groupBy("shard").sum("n_ids").collect()))

@@ -1,24 +1,28 @@
 """Token ids of a corpus, with the tokenizer called once per distinct word where that is exact."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeprep.llm.batches import Words, bounds_of, small_slices, split_words
+from lakeprep.operators.joins import MAX_BROADCAST_BYTES
 from lakeprep.storage import stage
 
-# The broadcast lexicon is bounded by these two. Tasks tokenize all other words as they meet them.
-_LEXICON_WORDS = 400_000
-_LEXICON_WORD_BYTES = 32
+# So much text shares one vocabulary.
+VOCABULARY_BYTES = 12 * 2**20
+
+_CALL_BYTES = 4096
 _SPACING_PROBE = " It's  two\tof 12 ,\r\nthe end\x0b.\x0c Né "
 
 
 class CorpusTokenizer:
-    """Counts the ids of a corpus, and then tokenizes its texts inside tasks.
+    """Tokenizes the texts of a corpus inside tasks.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; only the submitting machine
     needs it. A tokenizer that drops white space is applied word by word, and any other to whole
@@ -29,60 +33,56 @@ class CorpusTokenizer:
         self._tokenizer = Tokenizer.from_file(str(tokenizer_file))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == [token for word in words for token in word]
+        whole, words = pa.array([_SPACING_PROBE]), pa.array(_SPACING_PROBE.split())
+        self._by_word = self._encode(whole).flatten() == self._encode(words).flatten()
+
+    def lexicon(self, texts: DataFrame) -> pa.Table:
+        """Tokenize the most frequent words of ``text``, as many as may be broadcast.
 
-    def survey(self, texts: DataFrame) -> tuple[dict[int, int], dict[str, bytes]]:
-        """Return how often each id occurs in all of ``text``, and a lexicon of frequent words."""
+        The lexicon only spares tasks from tokenizing these words again; no id depends on it.
+        """
         counted = texts.select("text").mapInArrow(self._count_words, "word string, n bigint")
-        distinct = counted.groupBy("word").agg(F.sum("n").alias("n"))
-        schema = "word string, n bigint, ids array<int>"
+        distinct = counted.groupBy("word").agg(F.ceil(F.log2(F.sum("n"))).alias("level"))
+        schema = "word string, level bigint, ids array<int>"
         words = stage(distinct.mapInArrow(self._append_ids, schema), "tokenized_words")
-        id_counts = words.select(F.explode("ids").alias("id"), "n").groupBy("id").sum("n")
-        frequent = words.where(F.octet_length("word") <= _LEXICON_WORD_BYTES)
-        lexicon = frequent.orderBy(F.desc("n")).limit(_LEXICON_WORDS).toArrow()
-        return dict(id_counts.collect()), {
-            word: _pack(ids)
-            for batch in lexicon.to_batches(10_000)
-            for word, ids in zip(batch["word"].to_pylist(), batch["ids"].to_pylist(), strict=True)
-        }
-
-    def tokenize(self, texts: pa.Array, lexicon: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids of non-null texts end to end, and the bounds of each text in them."""
+        n_bytes = F.sum(F.octet_length("word") + 4 * F.size("ids") + 8)
+        sizes = dict(sorted(words.groupBy("level").agg(n_bytes).collect(), reverse=True))
+        totals = zip(sizes, accumulate(sizes.values()), strict=True)
+        fitting = [level for level, total in totals if total <= MAX_BROADCAST_BYTES]
+        return words.where(F.col("level").isin(fitting)).select("word", "ids").toArrow()
+
+    def tokenize(self, texts: pa.Array, lexicon: pa.Table) -> pa.ListArray:
+        """Return the ids of each non-null text, tokenizing the words that the lexicon lacks."""
         words = self._split(texts)
-        spellings = words.spellings()
-        packed = list(map(lexicon.get, spellings))
-        rare = [i for i, ids in enumerate(packed) if ids is None]
-        for i, ids in zip(rare, self._encode(spellings[rare].tolist()), strict=True):
-            packed[i] = _pack(ids)
-        entries = bounds_of(np.fromiter(map(len, packed), np.int64) // 4)
-        lengths = np.diff(entries)[words.codes]
-        placed = bounds_of(lengths)
-        sources = np.repeat(entries[words.codes] - placed[:-1], lengths) + np.arange(placed[-1])
-        return np.frombuffer(b"".join(packed), "<u4").take(sources), placed[words.bounds]
+        listed = pc.index_in(lexicon["word"], words.vocabulary)
+        known = listed.drop_null().to_numpy()
+        rare = np.flatnonzero(np.bincount(known, minlength=len(words.vocabulary)) == 0)
+        looked_up = lexicon["ids"].filter(listed.is_valid()).cast(pa.list_(pa.int32()))
+        entries = pa.concat_arrays([*looked_up.chunks, self._encode(words.vocabulary.take(rare))])
+        per_word = entries.take(np.argsort(np.concatenate([known, rare]))[words.codes])
+        return pa.ListArray.from_arrays(per_word.offsets.take(words.bounds), per_word.values)
 
     def _split(self, texts: pa.Array) -> Words:
         if self._by_word:
             return split_words(texts)
         return Words(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
 
-    def _encode(self, texts: Sequence[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        """Tokenize each string on its own, a few at a time, as encodings take much memory."""
+        ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for rows in small_slices(words, _CALL_BYTES):
+            few = words[rows].to_pylist()
+            encoding = self._tokenizer.encode(few, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.int32))
+            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(few)))
+        return pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
 
     def _count_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in small_slices(batch["text"]):
+            for rows in small_slices(batch["text"], VOCABULARY_BYTES):
                 words = self._split(batch["text"][rows])
                 counts = np.bincount(words.codes, minlength=len(words.vocabulary))
                 yield pa.record_batch({"word": words.vocabulary, "n": counts})
 
     def _append_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in small_slices(batch["word"]):
-                ids = self._encode(batch["word"][rows].to_pylist())
-                yield batch[rows].append_column("ids", pa.array(ids, pa.list_(pa.int32())))
-
-
-def _pack(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+        return (batch.append_column("ids", self._encode(batch["word"])) for batch in batches)
