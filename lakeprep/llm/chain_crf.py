@@ -77,19 +77,19 @@ def forward_backward(
     the log of the partition function.
     """
     scores, coupling = _bounded(scores, coupling)
-    odds, links = np.exp(scores), np.where(_follows(bounds), np.exp(coupling), 1.0)[1:]
+    joined = _follows(bounds)[1:]
+    odds, links = np.exp(scores), np.where(joined, np.exp(coupling), 1.0)
     forward = odds * _messages(odds, links)
     from_right = _messages(odds[::-1].copy(), links[::-1].copy())[::-1]
     posterior_odds = forward * from_right
     marginals = posterior_odds / (1 + posterior_odds)
-    pull = forward[:-1] * links
+    pull = forward[:-1] * links * joined
     return marginals, (marginals[1:] * pull / (1 + pull)).sum(), np.log1p(forward).sum()
 
 
 def _bounded(scores: np.ndarray, coupling: float) -> tuple[np.ndarray, float]:
-    return scores.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS), np.clip(
-        coupling, -_MAX_COUPLING, _MAX_COUPLING
-    )
+    coupling = min(max(coupling, -_MAX_COUPLING), _MAX_COUPLING)
+    return scores.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS), coupling
 
 
 def _follows(bounds: np.ndarray) -> np.ndarray:
