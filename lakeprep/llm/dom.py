@@ -123,7 +123,7 @@ class _TreeBuilder:
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             box, block = self._stack[-1].box, self._stack[-1].block
-            counts = len(text), self._link_chars, hash(block.label)
+            counts = len(text), self._link_chars, hash((block.label, block.tag == "h1"))
             box.children.append(Node(block.tag, block.label, block.furniture, text, *counts))
         self._pieces, self._link_chars = [], 0
 

@@ -139,14 +139,15 @@ class Wrapper:
         own = sum(max(b.n_chars - b.link_chars, 0) for b in blocks if self._varies(box, b))
         return own + sum(map(self._own_prose, lists))
 
-    def _peak(self, box: Node) -> int:
-        return max(self._prose[self._slots[inner]] for inner in box.boxes())
+    def _peak(self, box: Node) -> tuple[int, int]:
+        """Rate a box by the richest slot in it, and among boxes of one slot by its own prose."""
+        return max((self._prose[self._slots[own]], self._own_prose(own)) for own in box.boxes())
 
     def _dominant_box(self, region: Node) -> Node | None:
         """Return the child that holds the article, unless that is spread over the region."""
         boxes = [child for child in region.children if child.children and not child.furniture]
         best = max(boxes, key=self._peak, default=None)
-        if best is None or self._peak(best) <= 4 * self._prose[self._slots[region]]:
+        if best is None or self._peak(best)[0] <= 4 * self._prose[self._slots[region]]:
             return None
         is_section = best.label not in ("div", "table", "td", "tr")
         return None if is_section and sum(box.label == best.label for box in boxes) > 1 else best
