@@ -1,6 +1,7 @@
 """Connected components of a graph given as edges between ``src`` and ``dst``."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 from lakeprep.storage import stage
 
+# A task takes its edges this many Arrow batches at a time: by default two million edges.
+_BATCHES_AT_ONCE = 200
+_MIN_EDGES_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node``, a non-null 64-bit id, with one member of its ``component``.
@@ -18,14 +23,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chosen member, so even a long chain takes only logarithmically many passes. A node with very
     many edges is split between tasks, and each pass is stored on shared storage.
     """
-    levels = []
+    levels, gathered = [], _gather(edges)
     while True:
-        pieces = stage(_find_pieces(edges, seed=len(levels)), "graph_pieces")
+        pieces = stage(_find_pieces(gathered, seed=len(levels)), "graph_pieces")
         levels.append(pieces.where("is_first").select("node", "component"))
         links = pieces.where(F.col("piece") != F.col("component"))
-        if links.isEmpty():
+        if not (n_links := links.count()):
             break
         edges = links.select("piece", "component").distinct().toDF("src", "dst")
+        gathered = _gather(edges).coalesce(1 + n_links // _MIN_EDGES_PER_TASK)
     labels = levels.pop()
     for level in reversed(levels):
         merged = level.join(labels.toDF("component", "merged_into"), "component", "left")
@@ -33,13 +39,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stage(labels, "components") if levels else labels
 
 
-def _find_pieces(edges: DataFrame, seed: int) -> DataFrame:
-    """Return a row per node and task that saw it, with the node's lowest piece as ``component``."""
+def _gather(edges: DataFrame) -> DataFrame:
+    """Bring the edges of each node together, in both directions."""
     reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    both_ways = edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
-    pieces = both_ways.hint("rebalance", "src").mapInPandas(
-        _piece_finder(seed), "node bigint, piece bigint"
-    )
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse))).hint("rebalance", "src")
+
+
+def _find_pieces(gathered: DataFrame, seed: int) -> DataFrame:
+    """Return a row per node and task that saw it, with the node's lowest piece as ``component``."""
+    ordered = gathered.sortWithinPartitions("src")
+    pieces = ordered.mapInPandas(_piece_finder(seed), "node bigint, piece bigint")
     by_node = Window.partitionBy("node").orderBy("piece")
     return pieces.withColumns(
         {"component": F.first("piece").over(by_node), "is_first": F.row_number().over(by_node) == 1}
@@ -49,8 +58,8 @@ def _find_pieces(edges: DataFrame, seed: int) -> DataFrame:
 def _piece_finder(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Build the per-task union-find. As a closure it reaches executors that lack this package."""
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = np.concatenate([np.empty(0, np.int64), *(b.to_numpy().ravel() for b in batches)])
+    def find(batches: Iterable[pd.DataFrame]) -> pd.DataFrame:
+        ends = np.concatenate([batch.to_numpy().ravel() for batch in batches])
         priorities = pd.util.hash_array(pd.util.hash_array(ends) + np.uint64(seed))
         _, first_seen, ranks = np.unique(priorities, return_index=True, return_inverse=True)
         nodes, links = ends[first_seen], ranks.reshape(-1, 2)
@@ -60,6 +69,6 @@ def _piece_finder(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
             while not np.array_equal(parent, grandparent := parent[parent]):
                 parent = grandparent
             links = parent[links]
-        yield pd.DataFrame({"node": nodes, "piece": nodes[parent]})
+        return pd.DataFrame({"node": nodes, "piece": nodes[parent]})
 
-    return find
+    return lambda batches: map(find, batched(batches, _BATCHES_AT_ONCE))
