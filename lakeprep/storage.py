@@ -1,7 +1,6 @@
 """Locations on the storage that all executors share."""
 
 import os
-import tempfile
 import uuid
 from urllib.parse import urlparse
 
@@ -18,6 +17,12 @@ def absolute_uri(uri: str) -> str:
     return str(uri) if urlparse(str(uri)).scheme else os.path.abspath(uri)
 
 
+def resolve_uri(base: str, location: str) -> str:
+    """Take a relative location to lie in ``base``, and any other as it is."""
+    is_absolute = urlparse(location).scheme or location.startswith("/")
+    return location if is_absolute else join_uri(base, location)
+
+
 def unique_name(label: str) -> str:
     """Return a name, usable for folders and in SQL, that no other run will pick."""
     return f"{label}_{uuid.uuid4().hex[:16]}"
@@ -26,15 +31,15 @@ def unique_name(label: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for intermediate results, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset: on a cluster, a temporary folder of one machine is
-    invisible to the others and is lost with it.
+    A local session that leaves it unset gets a folder in its warehouse. A cluster must set it, as
+    its default warehouse is a folder of one machine.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="lakeprep-")
+        root = join_uri(spark.conf.get("spark.sql.warehouse.dir"), "lakeprep_scratch")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
