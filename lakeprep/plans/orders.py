@@ -14,7 +14,7 @@ from lakeprep.operators.columns import with_computed
 from lakeprep.operators.groups import latest_per_key, row_version
 from lakeprep.plans.installations import DATE_FORMATS
 from lakeprep.sinks.files import write_parquet
-from lakeprep.sinks.merge import Upsert
+from lakeprep.sinks.merge import StagedRows, Upsert, stage_rows
 from lakeprep.sources.raw import read_raw
 
 ORDERS_TABLE = "gold.current_orders"
@@ -58,17 +58,20 @@ def service_periods(installations: DataFrame) -> DataFrame:
 
 
 def bucket_orders(installations: DataFrame) -> DataFrame:
-    """Keep the rows that have an order id, and add the partition in which each is stored.
+    """Keep the rows that have an order id, and add the partition in which each is stored."""
+    return installations.dropna(subset="id_orden").withColumn(ORDERS_UPSERT.partition, _bucket())
+
+
+def _bucket() -> Column:
+    """Name the range of ids that an order lies in by its first, so new orders touch only the last.
 
-    A bucket is a range of ids, named after its first, so new orders touch only the last buckets.
     A range holds a million ids, or a 64th of those with as many bits if that is more. Buckets thus
     grow with the table, and there are never more than a few thousand.
     """
     order = F.col("id_orden")
     top_bit = F.coalesce(F.log2(order).cast("int"), F.lit(63))
     low_bits = F.greatest(top_bit - _LEADING_BITS, F.lit(_MIN_BUCKET_BITS))
-    first_id = order.bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("bigint"), low_bits))
-    return installations.where(order.isNotNull()).withColumn(ORDERS_UPSERT.partition, first_id)
+    return order.bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("bigint"), low_bits))
 
 
 def start_orders_table(installations: DataFrame, lake: Lakehouse, name: str = "initial") -> None:
@@ -81,10 +84,13 @@ def start_orders_table(installations: DataFrame, lake: Lakehouse, name: str = "i
 def merge_delivery(delivery: DataFrame, lake: Lakehouse, name: str) -> None:
     """Merge a delivery into the table of current orders; late and replayed ones do no harm.
 
-    Rows without an order id go to the quarantine zone, under the delivery's ``name``.
+    Its source is read once. Rows without an order id go to the quarantine zone, under ``name``.
     """
-    _set_aside_unidentified(delivery, lake, name)
-    ORDERS_UPSERT.into_table(bucket_orders(delivery), lake.qualify(ORDERS_TABLE))
+    bucket = ORDERS_UPSERT.partition
+    rows, buckets = stage_rows(delivery.withColumn(bucket, _bucket()), bucket)
+    _set_aside_unidentified(rows.drop(bucket), lake, name)
+    identified = StagedRows(rows.dropna(subset="id_orden"), buckets)
+    ORDERS_UPSERT.into_table(identified, lake.qualify(ORDERS_TABLE))
 
 
 def read_orders_table(lake: Lakehouse) -> DataFrame:

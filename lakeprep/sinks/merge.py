@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import column
@@ -16,6 +17,20 @@ from lakeprep.sources.files import scan_table
 from lakeprep.storage import stage
 
 
+class StagedRows(NamedTuple):
+    """Rows on shared storage, and the partitions that they belong to."""
+
+    rows: DataFrame
+    partitions: list
+
+
+def stage_rows(df: DataFrame, partition: str) -> StagedRows:
+    """Read ``df`` once, noting the values of ``partition`` so that scans can skip all others."""
+    seen = Observation()
+    rows = stage(df.observe(seen, F.collect_set(column(partition)).alias("values")), "rows")
+    return StagedRows(rows, sorted(seen.get["values"]))
+
+
 @dataclass(frozen=True)
 class Upsert:
     """Keeps one row per key: the greatest by ``order_by`` that was ever delivered.
@@ -23,49 +38,38 @@ class Upsert:
     Deliveries may come in any order and any number of times, so a merge is safe to retry.
     ``partition`` names a non-null integer column with few values that follows from the key.
 
-    If a delivery has at most ``max_broadcast_rows``, its keys are broadcast: other stored rows are
-    not shuffled, and only the partitions that really change are rewritten. A larger delivery is
-    aggregated with the partitions that it touches.
+    Only stored rows whose keys were delivered are compared, and only partitions that really change
+    are rewritten, whatever the size of a delivery. As that size is known once it is staged, Spark
+    chooses the joins.
     """
 
     keys: Sequence[str]
     order_by: Sequence[str]
     partition: str
-    max_broadcast_rows: int = 1_000_000
 
-    def into_table(self, delivery: DataFrame, name: str) -> None:
+    def into_table(self, delivery: StagedRows, name: str) -> None:
         """Merge a delivery into an existing catalog table."""
-        rows, rewritten = self.merge(scan_table(delivery.sparkSession, name), delivery)
+        rows, rewritten = self.merge(scan_table(delivery.rows.sparkSession, name), delivery)
         if rewritten:
             overwrite_table_partitions(rows, name, self.partition, rewritten)
 
-    def merge(self, stored: DataFrame, delivery: DataFrame) -> tuple[DataFrame, list]:
+    def merge(self, stored: DataFrame, delivery: StagedRows) -> tuple[DataFrame, list]:
         """Return the new contents of the partitions to be rewritten, and their values."""
-        partition = column(self.partition)
-        sizes = partition_sizes(delivery, self.partition)
-        touched = stored.where(partition.isin(*sizes))
-        if sum(sizes.values()) > self.max_broadcast_rows:
-            return self.winners(touched.unionByName(delivery)), list(sizes)
-        changes = stage(self._changes(touched, delivery), "changes")
-        changed = list(partition_sizes(changes, self.partition))
-        kept = self._by_keys_of(stored.where(partition.isin(changed)), changes, "anti")
-        return kept.unionByName(changes), changed
+        contested = self._by_keys_of(stored, delivery, "semi").withColumn("_stored", F.lit(True))
+        # As the last tie-breaker, the flag lets a stored row win against its own replay.
+        rivals = contested.unionByName(delivery.rows.withColumn("_stored", F.lit(False)))
+        newer = latest_per_key(rivals, self.keys, self.order_by).where(~F.col("_stored"))
+        changes = stage_rows(self._by_partition(newer.drop("_stored")), self.partition)
+        kept = self._by_keys_of(stored, changes, "anti")
+        return kept.unionByName(changes.rows), changes.partitions
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """Return each key's greatest row, ready to be written by partition."""
-        return gather_partitions(latest_per_key(rows, self.keys, self.order_by), [self.partition])
-
-    def _changes(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
-        """Return the delivered rows that win; of two equal rows, the stored one does."""
-        contested = self._by_keys_of(stored, delivery, "semi").withColumn("_stored", F.lit(True))
-        rivals = contested.unionByName(delivery.withColumn("_stored", F.lit(False)))
-        return self.winners(rivals).where(~F.col("_stored")).drop("_stored")
-
-    def _by_keys_of(self, stored: DataFrame, few_rows: DataFrame, how: str) -> DataFrame:
-        keys = F.broadcast(select_columns(few_rows, *self.keys))
-        return join_null_safe(stored, keys, self.keys, how)
+        return self._by_partition(latest_per_key(rows, self.keys, self.order_by))
 
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        return gather_partitions(rows, [self.partition])
 
-def partition_sizes(df: DataFrame, partition: str) -> dict:
-    """Count the rows that ``df`` has for each partition, so that a scan can skip all others."""
-    return dict(df.groupBy(column(partition)).count().collect())
+    def _by_keys_of(self, stored: DataFrame, other: StagedRows, how: str) -> DataFrame:
+        touched = stored.where(column(self.partition).isin(other.partitions))
+        return join_null_safe(touched, select_columns(other.rows, *self.keys), self.keys, how)

@@ -1,10 +1,5 @@
-"""Datasets with a folder per batch.
+"""Storing the batches of a stream, such that a batch that crashed can simply be run again."""
 
-A batch reads only the folders of earlier batches and writes only its own. Wherever it crashes, it
-cannot damage what was stored before, and running it again gives the same result.
-"""
-
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeprep.functions.names import column
-from lakeprep.operators.columns import as_type
+from lakeprep.operators.columns import as_type, select_columns
 from lakeprep.operators.joins import join_null_safe
-from lakeprep.sinks.files import gather_partitions, write_parquet
-from lakeprep.sinks.merge import Upsert, partition_sizes
+from lakeprep.sinks.files import gather_partitions, overwrite_partitions, write_parquet
+from lakeprep.sinks.merge import Upsert, stage_rows
 from lakeprep.sources.files import scan_parquet, scan_parquet_or_empty
-from lakeprep.storage import join_uri
+from lakeprep.storage import join_uri, stage
 
 
 def batch_uri(uri: str, batch_id: int) -> str:
@@ -37,50 +32,49 @@ def write_batch(rows: DataFrame, uri: str, batch_id: int, partition_by: Sequence
     return scan_parquet(rows.sparkSession, batch_uri(uri, batch_id), rows.schema)
 
 
-def read_current_partitions(
-    spark: SparkSession,
-    uri: str,
-    schema: StructType | str,
-    partition: str,
-    before_batch: int | None = None,
+def upsert_batch(
+    upsert: Upsert, delivery: DataFrame, uri: str, drafts_uri: str, batch_id: int
 ) -> DataFrame:
-    """Read each value of an integer ``partition`` as the last batch to write it has left it."""
-    versions = read_batches(spark, uri, schema)
-    pattern = re.compile(rf"/batch=(\d+)/{re.escape(partition)}=(-?\d+)/[^/]+$")
-    folders = {tuple(map(int, pattern.search(path).groups())) for path in versions.inputFiles()}
-    current = {
-        value: f"{batch_id}/{value}"
-        for batch_id, value in sorted(folders)
-        if before_batch is None or batch_id < before_batch
-    }
-    folder = F.concat_ws("/", "batch", column(partition))
-    return versions.where(folder.isin(*current.values())).drop("batch")
-
+    """Merge a batch into the plain Parquet dataset at ``uri``; return the partitions it changed.
 
-def upsert_batch(upsert: Upsert, delivery: DataFrame, uri: str, batch_id: int) -> DataFrame:
-    """Store and return new versions of the partitions that a batch's delivery changes."""
+    Spark does not swap partitions atomically, so their new contents are first completed under
+    ``drafts_uri``, and a batch that is run again after that repeats only the swap.
+    """
+    spark, partition_by = delivery.sparkSession, [upsert.partition]
     if batch_id == 0:
-        rows = upsert.winners(delivery)
-    else:
-        spark = delivery.sparkSession
-        stored = read_current_partitions(spark, uri, delivery.schema, upsert.partition, batch_id)
-        rows, _ = upsert.merge(stored, delivery)
-    return write_batch(rows, uri, batch_id, [upsert.partition])
+        write_parquet(upsert.winners(delivery), uri, partition_by=partition_by)
+        return scan_parquet(spark, uri, delivery.schema)
+    # Read even if the draft is complete: a stateful stream saves its state as the batch is read.
+    staged = stage_rows(delivery, upsert.partition)
+    draft, mark = (join_uri(batch_uri(drafts_uri, batch_id), name) for name in ("rows", "complete"))
+    if scan_parquet_or_empty(spark, mark, "id bigint").isEmpty():
+        rows, _ = upsert.merge(scan_parquet_or_empty(spark, uri, delivery.schema), staged)
+        write_parquet(rows, draft, partition_by=partition_by)
+        write_parquet(spark.range(1, numPartitions=1), mark)
+    changed = scan_parquet(spark, draft, delivery.schema)
+    overwrite_partitions(changed, uri, partition_by)
+    return changed
 
 
 def append_unseen(
-    rows: DataFrame, uri: str, batch_id: int, keys: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame, uri: str, batch_id: int, keys: Sequence[str], partition: str | None = None
 ) -> DataFrame:
     """Store and return the distinct ``rows`` whose ``keys`` no earlier batch has stored.
 
     The dataset itself is the memory of what was seen. Unlike the state of ``dropDuplicates``, it
-    can remember forever without living on the executors. ``partition_by`` columns must follow from
-    the keys and never be null; only the partitions that the batch has rows for are searched.
+    can remember forever without living on the executors. It is narrowed to the batch's keys as it
+    is scanned. A ``partition`` column must follow from the keys and never be null; only the
+    partitions that the batch has rows for are then searched.
     """
-    spark, unseen = rows.sparkSession, rows.distinct()
+    unseen, partition_by = rows.distinct(), [partition] if partition else []
     if batch_id > 0:
-        earlier = read_batches(spark, uri, rows.schema).where(F.col("batch") < batch_id)
-        for name in partition_by:
-            earlier = earlier.where(column(name).isin(*partition_sizes(rows, name)))
-        unseen = join_null_safe(unseen, earlier.select(*keys), keys, "anti")
+        earlier = read_batches(rows.sparkSession, uri, rows.schema).where(F.col("batch") < batch_id)
+        if partition:
+            unseen, touched = stage_rows(unseen, partition)
+            earlier = earlier.where(column(partition).isin(touched))
+        else:
+            unseen = stage(unseen, "batch")
+        stored_keys, offered_keys = (select_columns(side, *keys) for side in (earlier, unseen))
+        repeats = join_null_safe(stored_keys, offered_keys, keys, "semi")
+        unseen = join_null_safe(unseen, repeats, keys, "anti")
     return write_batch(gather_partitions(unseen, partition_by), uri, batch_id, partition_by)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.lakehouse import Lakehouse
+from lakeprep.operators.joins import broadcast_if_small
 from lakeprep.plans.landed import EXPORT_SCHEMA
 from lakeprep.sinks.landing import land, loaded_rows
 from lakeprep.sources.downloads import parse_downloads
@@ -18,8 +19,8 @@ DIGESTS_PREFIX = "download_digests"
 def load_new_downloads(downloads: DataFrame, lake: Lakehouse) -> None:
     """Append the records of a stream of downloads to bronze, loading each distinct body once.
 
-    A ledger of digests names the first copy of every body, so bodies are never shuffled by their
-    content. Later copies are set aside as ``repeated_download``, next to the failed downloads.
+    A ledger of digests names the first copy of every body, so bodies meet only the few ids of the
+    later copies. Those are set aside as ``repeated_download``, next to the failed downloads.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -30,9 +31,10 @@ def load_new_downloads(downloads: DataFrame, lake: Lakehouse) -> None:
             batch_id,
             keys=["digest"],
         )
-        marked = spread(batch, "file_id").join(first_copies, "file_id", "left")
-        repeated = F.when(F.col("digest").isNull(), "repeated_download")
-        parsed = parse_downloads(marked, EXPORT_SCHEMA, skip=repeated)
+        repeats = batch.where(succeeded()).join(first_copies, "file_id", "anti")
+        reasons = repeats.select("file_id", F.lit("repeated_download").alias("repeated"))
+        marked = spread(batch, "file_id").join(broadcast_if_small(reasons), "file_id", "left")
+        parsed = parse_downloads(marked, EXPORT_SCHEMA, skip=F.col("repeated"))
         land(parsed, batch_uri(lake.uri("bronze", RECORDS_PREFIX), batch_id))
 
     catch_up(downloads.writeStream.foreachBatch(load), lake, RECORDS_PREFIX)

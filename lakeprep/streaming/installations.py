@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.defaults import DEPARTMENT, RUN_DATE
+from lakeprep.defaults import DEPARTMENT
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.plans.geocoding import PLACE
 from lakeprep.plans.installations import geocode_installations
 from lakeprep.plans.orders import ORDERS_UPSERT, bucket_orders
-from lakeprep.sinks.files import gather_partitions
+from lakeprep.sinks.files import gather_partitions, overwrite_partitions
 from lakeprep.sources.files import scan_parquet_or_empty
 from lakeprep.sources.raw import SCHEMAS, read_raw
-from lakeprep.streaming.batches import read_current_partitions, upsert_batch, write_batch
+from lakeprep.streaming.batches import upsert_batch
 from lakeprep.streaming.runner import catch_up, stream_raw
 
 GEOCODED_PREFIX = "clientes_inst_stream"
@@ -51,11 +51,12 @@ def track_orders(installations: DataFrame, lake: Lakehouse) -> None:
     also retracts an order from the city that it left.
     """
     orders_uri, counts_uri = lake.uri("gold", ORDERS_PREFIX), lake.uri("gold", COUNTS_PREFIX)
+    drafts_uri = lake.uri("staging", ORDERS_PREFIX)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        orders = upsert_batch(ORDERS_UPSERT, bucket_orders(batch), orders_uri, batch_id)
+        orders = upsert_batch(ORDERS_UPSERT, bucket_orders(batch), orders_uri, drafts_uri, batch_id)
         counts = gather_partitions(_count_orders(orders), [_BUCKET])
-        write_batch(counts, counts_uri, batch_id, [_BUCKET])
+        overwrite_partitions(counts, counts_uri, [_BUCKET])
 
     catch_up(installations.writeStream.foreachBatch(merge), lake, ORDERS_PREFIX)
 
@@ -71,13 +72,13 @@ def _count_orders(orders: DataFrame) -> DataFrame:
 def tracked_orders(lake: Lakehouse) -> DataFrame:
     """Return each order's current row, as :func:`track_orders` has stored it."""
     uri, schema = lake.uri("gold", ORDERS_PREFIX), f"{SCHEMAS['installations']}, {_BUCKET} bigint"
-    return read_current_partitions(lake.spark, uri, schema, _BUCKET).drop(_BUCKET)
+    return scan_parquet_or_empty(lake.spark, uri, schema).drop(_BUCKET)
 
 
 def orders_per_city(lake: Lakehouse) -> DataFrame:
     """Return the live counts that :func:`track_orders` maintains."""
     uri = lake.uri("gold", COUNTS_PREFIX)
-    counts = read_current_partitions(lake.spark, uri, _COUNTS_SCHEMA, _BUCKET)
+    counts = scan_parquet_or_empty(lake.spark, uri, _COUNTS_SCHEMA)
     return counts.groupBy(*PLACE).agg(
         F.sum("n_orders").alias("n_orders"),
         F.sum("n_open").alias("n_open"),
@@ -91,7 +92,7 @@ def stream_installations_to_gold(
     *,
     lake: Lakehouse | None = None,
     department: str = DEPARTMENT,
-    run_date: date = RUN_DATE,
+    run_date: date | None = None,
     batch_bytes: int | None = None,
 ) -> DataFrame:
     """Clean, geocode and stamp installations as they arrive, adding each to gold exactly once."""

@@ -7,8 +7,6 @@ from lakeprep.lakehouse import Lakehouse
 from lakeprep.sources.files import require_input
 from lakeprep.sources.raw import SCHEMAS, raw_uri
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def stream_raw(
     spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = None
@@ -27,22 +25,20 @@ def stream_raw(
     return reader.parquet(raw_uri(data_dir, f"{{{table}}}"))
 
 
-def catch_up(
-    writer: DataStreamWriter, lake: Lakehouse, name: str, state_partitions: int | None = None
-) -> None:
-    """Run a stream from its checkpoint ``name`` until it has taken in everything available.
+def stateful_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """Copy a session for a stream whose state is split otherwise than the session's shuffles."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
 
-    ``state_partitions`` keeps a small state from being split as finely as the session's shuffles.
-    """
+
+def catch_up(writer: DataStreamWriter, lake: Lakehouse, name: str) -> None:
+    """Run a stream from its checkpoint ``name`` until it has taken in everything available."""
     writer = writer.option("checkpointLocation", lake.uri("checkpoints", name))
-    settings = lake.spark.conf
-    shuffle_partitions = settings.get(_SHUFFLE_PARTITIONS)
-    # A stream copies the session's settings as it starts, so they can be restored at once.
-    settings.set(_SHUFFLE_PARTITIONS, state_partitions or shuffle_partitions)
-    try:
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, shuffle_partitions)
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -24,7 +24,7 @@ def append_first_copies(sales: DataFrame, lake: Lakehouse) -> None:
     def append(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("order_month", month)
         uri = lake.uri("gold", LINES_PREFIX)
-        append_unseen(lines, uri, batch_id, keys=batch.columns, partition_by=["order_month"])
+        append_unseen(lines, uri, batch_id, keys=batch.columns, partition="order_month")
 
     catch_up(sales.writeStream.foreachBatch(append), lake, LINES_PREFIX)
 

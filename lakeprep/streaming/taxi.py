@@ -8,12 +8,12 @@ from lakeprep.functions.numbers import sum_positive
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.plans.taxi import PICKUP
 from lakeprep.sinks.merge import Upsert
-from lakeprep.streaming.batches import read_current_partitions, upsert_batch
-from lakeprep.streaming.runner import catch_up, stream_raw
+from lakeprep.sources.files import scan_parquet_or_empty
+from lakeprep.streaming.batches import upsert_batch
+from lakeprep.streaming.runner import catch_up, stateful_session, stream_raw
 
 TOTALS_PREFIX = "hourly_pickups_stream"
 
-_STATE_PARTITIONS = 8
 # A running total only grows, so the version with more trips is the newer one.
 _TOTALS_UPSERT = Upsert(["hour_start", "pulocationid"], order_by=["n_trips"], partition="month")
 
@@ -33,14 +33,11 @@ def maintain_hourly_pickups(trips: DataFrame, lake: Lakehouse) -> DataFrame:
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        try:
-            upsert_batch(_TOTALS_UPSERT, changed.persist(), uri, batch_id)
-        finally:
-            changed.unpersist()
+        upsert_batch(_TOTALS_UPSERT, changed, uri, lake.uri("staging", TOTALS_PREFIX), batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
-    catch_up(writer, lake, TOTALS_PREFIX, state_partitions=_STATE_PARTITIONS)
-    return read_current_partitions(lake.spark, uri, totals.schema, "month").drop("month")
+    catch_up(writer, lake, TOTALS_PREFIX)
+    return scan_parquet_or_empty(lake.spark, uri, totals.schema).drop("month")
 
 
 def stream_taxi_hourly_pickups(
@@ -49,7 +46,12 @@ def stream_taxi_hourly_pickups(
     *,
     lake: Lakehouse | None = None,
     batch_bytes: int | None = None,
+    state_partitions: int = 8,
 ) -> DataFrame:
-    """Maintain hourly pickups and fares per zone while trips arrive, late ones included."""
-    trips = stream_raw(spark, data_dir, "taxi_trips", batch_bytes)
+    """Maintain hourly pickups and fares per zone while trips arrive, late ones included.
+
+    The first run fixes ``state_partitions`` for the life of the checkpoint.
+    """
+    session = stateful_session(spark, state_partitions)
+    trips = stream_raw(session, data_dir, "taxi_trips", batch_bytes)
     return maintain_hourly_pickups(trips, lake or Lakehouse.scratch(spark))
