@@ -1,56 +1,44 @@
 """Weighted PageRank of a graph given as edges from ``src`` to ``dst`` with a ``weight``."""
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.storage import stage
+from lakeprep.operators.joins import join_null_safe
+from lakeprep.storage import checkpoint, stage
+
+_STEPS_PER_CHECKPOINT = 7
+
+
+class ConvergenceError(RuntimeError):
+    """An iteration did not settle within the steps that it was allowed."""
 
 
 def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    edges_per_block: int = 2_000_000,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, max_steps: int = 500
 ) -> DataFrame:
-    """Return each ``node``, a 64-bit id, with its ``weight_out``, ``weight_in`` and ``score``.
+    """Return each non-null ``node`` with its ``weight_out``, ``weight_in`` and ``score``.
 
     The walker follows an edge with probability ``damping``, in proportion to its positive weight.
     Otherwise, and always at a dead end, it jumps to any node. Scores sum to 1.
 
-    They are proportional to the solution of ``visits = 1 + moves(visits)``, found by block Jacobi
-    iteration. Nodes are hashed into as many blocks as the counted edges call for. In each pass a
-    join sums what flows between blocks, and a task per block settles the flow inside it. A graph
-    that fits one block so takes one pass, not one Spark job per step.
+    Each step of the power iteration is a join and a sum, and every few steps are checkpointed.
+    Raises :class:`ConvergenceError` if the scores still move by ``tolerance`` after ``max_steps``.
     """
     edges = stage(edges, "edges")
-    n_blocks = max(1, math.ceil(edges.count() / edges_per_block))
-    max_steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(n_blocks))
-
-    nodes = _node_weights(edges)
-    moves = edges.join(nodes.withColumnRenamed("node", "src"), "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
-    )
-    if n_blocks > 1:
-        nodes, moves = stage(nodes, "nodes"), stage(moves, "moves")
-    inside = block("src") == block("dst")
-    inflow = jumps = previous = nodes.select("node", F.lit(1.0).alias("visits"))
-    for _ in range(max_steps):
-        blocks = inflow.groupBy(block("node")).cogroup(moves.where(inside).groupBy(block("dst")))
-        settled = blocks.applyInPandas(_block_solver(max_steps), "node bigint, visits double")
-        visits = stage(settled, "visits")
-        if n_blocks == 1 or _relative_change(previous, visits) < tolerance:
-            break
-        inflow, previous = _inflow(jumps, moves.where(~inside), visits), visits
-    score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
-    return nodes.join(visits, "node").withColumn("score", score).drop("visits")
+    nodes = stage(_node_weights(edges), "nodes")
+    n_nodes = max(nodes.count(), 1)
+    moves = stage(_moves(edges, nodes, n_nodes, damping), "moves")
+    shares = nodes.select("node", F.lit(1 / n_nodes).alias("share"))
+    for _ in range(max_steps // _STEPS_PER_CHECKPOINT):
+        previous = shares
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            shares = _step(shares, moves)
+        shares = checkpoint(shares)
+        if _distance(previous, shares) < tolerance:
+            scored = nodes.join(shares, "node")
+            score = F.col("share") / scored.agg(F.sum("share")).scalar()
+            return scored.withColumn("score", score).drop("share")
+    raise ConvergenceError(f"PageRank did not converge to {tolerance} in {max_steps} steps")
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:
@@ -61,29 +49,30 @@ def _node_weights(edges: DataFrame) -> DataFrame:
     )
 
 
-def _inflow(jumps: DataFrame, crossings: DataFrame, visits: DataFrame) -> DataFrame:
-    """Return the visits that each node receives by jumps and from other blocks."""
-    arrivals = crossings.join(visits.withColumnRenamed("node", "src"), "src").select(
-        F.col("dst").alias("node"), (F.col("visits") * F.col("chance")).alias("visits")
-    )
-    return jumps.unionByName(arrivals).groupBy("node").agg(F.sum("visits").alias("visits"))
-
+def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """List the ``chance`` of each move from a ``node`` to ``dst``.
 
-def _relative_change(previous: DataFrame, visits: DataFrame) -> float:
-    pairs = visits.join(previous.withColumnRenamed("visits", "before"), "node")
-    return pairs.agg(F.sum(F.abs(F.col("visits") - F.col("before"))) / F.sum("visits")).first()[0]
+    Jumps pass through an extra node, null, which takes two moves per node instead of one per pair.
+    The walker lingers there as often as it jumps elsewhere, so the walk cannot oscillate.
+    """
+    node, hub = F.col("node"), F.lit(None)
+    follow = edges.withColumnRenamed("src", "node").join(nodes, "node")
+    portion = F.col("weight") / F.col("weight_out")
+    jump = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
+    return (
+        follow.select(node, "dst", (damping * portion).alias("chance"))
+        .union(nodes.select(node, hub, jump))
+        .union(nodes.select(hub, node, F.lit(damping / n_nodes)))
+        .union(edges.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(1 - damping)))
+    )
 
 
-def _block_solver(steps: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Build the per-block iteration. As a closure it reaches executors that lack this package."""
+def _step(shares: DataFrame, moves: DataFrame) -> DataFrame:
+    arrivals = join_null_safe(shares, moves, ["node"]).groupBy(F.col("dst").alias("node"))
+    return arrivals.agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
 
-    def solve(inflow: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(inflow["node"])
-        src, dst = index.get_indexer(moves["src"]), index.get_indexer(moves["dst"])
-        chance = moves["chance"].to_numpy()
-        visits = received = inflow["visits"].to_numpy()
-        for _ in range(steps):
-            visits = received + np.bincount(dst, visits[src] * chance, minlength=len(index))
-        return inflow.assign(visits=visits)
 
-    return solve
+def _distance(previous: DataFrame, shares: DataFrame) -> float:
+    signed = shares.union(previous.withColumn("share", -F.col("share")))
+    changes = signed.groupBy("node").agg(F.abs(F.sum("share")).alias("change"))
+    return changes.agg(F.sum("change")).first()[0] or 0.0

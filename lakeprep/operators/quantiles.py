@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 from lakeprep.operators.joins import join_null_safe
 
 
-def exact_medians(df: DataFrame, keys: Sequence[str], value: Column, bin_width: float) -> DataFrame:
-    """Return ``keys`` and the ``median`` of each group's non-null values.
+def exact_medians(counts: DataFrame, keys: Sequence[str], bin_width: float) -> DataFrame:
+    """Return ``keys`` and each group's ``median``, given how often (``n``) it has each ``value``.
 
-    Spark's ``median`` holds all of a group's distinct values in one task's memory. Here a
-    histogram with bins of ``bin_width`` locates the one or two middle ranks, and only the values
-    in their bins are ever sorted together.
+    Nulls are ignored. Spark's ``median`` holds all of a group's distinct values in one task's
+    memory. Here a histogram with bins of ``bin_width`` locates the one or two middle ranks, and
+    only the values in their bins are ever sorted together.
     """
-    counts = (
-        df.groupBy(*keys, value.alias("value"))
-        .agg(F.count("*").alias("n"))
-        .where(F.col("value").isNotNull())
-        .withColumn("bin", F.floor(F.col("value") / bin_width))
-    )
+    counts = counts.dropna(subset="value").withColumn("bin", F.floor(F.col("value") / bin_width))
     group = Window.partitionBy(*keys)
     in_bin = F.sum("n")
     bins = counts.groupBy(*keys, "bin").agg(

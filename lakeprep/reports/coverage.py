@@ -52,7 +52,8 @@ def catchment_areas(installations: DataFrame, register: DataFrame, radius_km: fl
     """Count the towns, distinct orders and distinct customers within reach of every located town.
 
     Orders and customers are first counted by their footprint, the set of places they appear in,
-    which the register bounds. Only those counts fan out to the surrounding towns, never the rows.
+    which the register bounds. Only those counts fan out to the surrounding towns, never the rows,
+    and a digest of fixed width stands in for the footprint.
     """
     towns = _located_towns(register)
     places = towns.groupBy(*REGISTER_PLACE).agg(F.min("cod_mpio").alias("place"))
@@ -62,10 +63,12 @@ def catchment_areas(installations: DataFrame, register: DataFrame, radius_km: fl
     neighbours = neighbours_within(towns, "cod_mpio", radius_km)
     areas = stage(neighbours.join(place_of, "neighbour"), "areas")
     footprints = _count_footprints(match_towns(installations, places, ["place"]))
+    counted = ["digest", "n_orders", "n_customers"]
     reached = (
-        footprints.withColumn("place", F.explode("footprint"))
+        footprints.withColumn("digest", F.unhex(F.md5(F.to_json("footprint"))))
+        .select(*counted, F.explode("footprint").alias("place"))
         .join(areas, "place")
-        .select("cod_mpio", *footprints.columns)
+        .select("cod_mpio", *counted)
         .distinct()
         .groupBy("cod_mpio")
         .agg(F.sum("n_orders").alias("n_orders"), F.sum("n_customers").alias("n_customers"))

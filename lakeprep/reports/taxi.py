@@ -11,23 +11,30 @@ from lakeprep.operators.pagerank import pagerank
 from lakeprep.operators.quantiles import exact_medians
 from lakeprep.plans.taxi import DROPOFF, PICKUP, with_pickup_date
 from lakeprep.sources.raw import read_raw
+from lakeprep.storage import stage
 
 ROUTE = ("pulocationid", "dolocationid")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def daily_summary(trips: DataFrame) -> DataFrame:
-    """Return trips, takings, refunds, tips and the median trip time per day and payment type."""
-    keys = ["pickup_date", "payment_type"]
-    dated = with_pickup_date(trips)
-    totals = dated.groupBy(*keys).agg(
-        F.count("*").alias("n_trips"),
+    """Return trips, takings, refunds, tips and the median trip time per day and payment type.
+
+    The trips are read once, into totals per duration; those give both the sums and the medians.
+    """
+    keys, amounts = ["pickup_date", "payment_type"], ["charged", "refunded", "tips"]
+    pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
+    duration = F.when(dropoff > pickup, seconds_between(pickup, dropoff))
+    by_duration = with_pickup_date(trips).groupBy(*keys, duration.alias("value"))
+    cells = by_duration.agg(
+        F.count("*").alias("n"),
         sum_positive(F.col("total_amount")).alias("charged"),
         sum_positive(-F.col("total_amount")).alias("refunded"),
         sum_positive(F.col("tip_amount")).alias("tips"),
     )
-    timed = dated.where(F.col(DROPOFF) > F.col(PICKUP))
-    seconds = exact_medians(timed, keys, seconds_between(F.col(PICKUP), F.col(DROPOFF)), 1.0)
+    cells = stage(cells, "trip_durations")
+    totals = cells.groupBy(*keys).sum("n", *amounts).toDF(*keys, "n_trips", *amounts)
+    seconds = exact_medians(cells.drop(*amounts), keys, bin_width=60)
     medians = seconds.select(*keys, (F.col("median") / 60).alias("median_minutes"))
     return join_null_safe(totals, medians, keys, "left")
 

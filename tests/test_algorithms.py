@@ -13,7 +13,7 @@ from lakeprep.operators import components
 from lakeprep.operators.compare import checksum, diff_rows
 from lakeprep.operators.fuzzy import nearest_text
 from lakeprep.operators.groups import latest_per_key, sample_per_group, with_group_leader
-from lakeprep.operators.pagerank import pagerank
+from lakeprep.operators.pagerank import ConvergenceError, pagerank
 from lakeprep.operators.quantiles import exact_medians
 from lakeprep.operators.sketches import frequent_values
 from lakeprep.operators.spatial import neighbours_within, weighted_kmeans
@@ -74,7 +74,7 @@ def test_exact_medians(spark, bin_width):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     df = from_rows(spark, "key int, x double", [*rows, (-1, None)])
     assert_rows(
-        exact_medians(df, ["key"], F.col("x"), bin_width),
+        exact_medians(df.groupBy("key", "x").count().toDF("key", "value", "n"), ["key"], bin_width),
         [(key, statistics.median(values)) for key, values in groups.items()],
     )
 
@@ -141,6 +141,8 @@ def test_weighted_kmeans(spark, n_points, iterations):
 
 def test_components_of_a_chain_a_star_and_scattered_edges(spark, configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 2)
     monkeypatch.setattr(components, "stage", stored_passes := mock.Mock(wraps=stage))
     rng = random.Random(5)
     edges = [(node, node + 1) for node in range(5000)]
@@ -154,14 +156,12 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, configure, monk
     assert 2 < stored_passes.call_count <= 15
 
 
-@pytest.mark.parametrize(("edges_per_block", "damping"), [(1000, 0.85), (20, 0.1)])
-def test_pagerank_with_dead_ends_and_cycles(spark, edges_per_block, damping):
+def test_pagerank_with_dead_ends_and_cycles(spark):
     rng = random.Random(6)
     weights = Counter((rng.randrange(12), rng.randrange(15)) for _ in range(60))
     weights |= {(100, 101): 1, (101, 100): 1, (102, 100): 5}
     edges = [(*pair, weight) for pair, weight in weights.items()]
     df = from_rows(spark, "src bigint, dst bigint, weight bigint", edges)
-    assert_rows(
-        pagerank(df, damping, tolerance=1e-10, edges_per_block=edges_per_block),
-        brute_force.pagerank(edges, damping),
-    )
+    assert_rows(pagerank(df), brute_force.pagerank(edges, 0.85))
+    with pytest.raises(ConvergenceError):
+        pagerank(df, max_steps=7)
