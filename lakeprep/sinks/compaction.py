@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 from lakeprep.functions.names import column
 from lakeprep.operators.compare import checksum
 from lakeprep.operators.joins import join_null_safe
-from lakeprep.sinks.files import overwrite_partitions
+from lakeprep.sinks.files import overwrite_partitions, write_parquet
 from lakeprep.sources.files import scan_parquet
-from lakeprep.storage import stage
+from lakeprep.storage import scratch_uri, stage
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -30,22 +30,35 @@ def compact_files(
 ) -> DataFrame:
     """Rewrite each partition into files of about ``target_bytes``, without changing any row.
 
-    A partition that already has the right number of files is left alone, and old files are retired
-    only once all new ones are complete. Nothing else may write to the dataset meanwhile. Returns
-    ``n_rows``, ``files_before`` and ``files_after`` per partition, and raises
-    :class:`CompactionError` if a partition's row count or checksum has changed.
+    A partition whose files all have about that size, or that is one smaller file, is left alone.
+    Nothing else may write to the dataset meanwhile. Returns ``n_rows``, ``files_before`` and
+    ``files_after`` per partition.
+
+    The rows to rewrite are first drafted on shared storage, and old files are retired only if the
+    draft has their row count and checksum. The final files are checked again. Either mismatch
+    raises :class:`CompactionError`, which says where the intact rows are.
     """
     rows = scan_parquet(spark, uri, schema)
     before = after = stage(_describe_files(rows, partition), "files_before")
     targets, n_tasks = _assign_tasks(before, partition, target_bytes)
     if n_tasks:
-        regrouped = _one_task_per_file(rows, _place_files(before, targets, partition), n_tasks)
+        draft_uri = scratch_uri(spark, "compaction")
+        assigned = _with_tasks(rows, _place_files(before, targets, partition))
+        write_parquet(assigned, draft_uri)
+        draft = scan_parquet(spark, draft_uri, assigned.schema)
+        rewritten = join_null_safe(before, targets, [partition], "semi")
+        _verify(rewritten, _describe_files(draft.drop("_task"), partition), partition, uri)
+        regrouped = draft.repartitionById(n_tasks, "_task").drop("_task")
         overwrite_partitions(regrouped, uri, [partition])
-        after = _describe_files(scan_parquet(spark, uri, rows.schema), partition)
-    report = stage(_compare(before, after, partition), "compaction_report")
-    if not report.where(~F.col("same_rows")).isEmpty():
-        raise CompactionError(f"The rows under {uri} changed during compaction")
-    return report.drop("same_rows")
+        compacted = scan_parquet(spark, uri, rows.schema)
+        after = stage(_describe_files(compacted, partition), "files_after")
+        _verify(before, after, partition, draft_uri)
+    return _compare(before, after, partition).drop("same_rows")
+
+
+def _verify(before: DataFrame, after: DataFrame, partition: str, intact_uri: str) -> None:
+    if not _compare(before, after, partition).where(~F.col("same_rows")).isEmpty():
+        raise CompactionError(f"Rows changed during compaction; they are intact in {intact_uri}")
 
 
 def _describe_files(rows: DataFrame, partition: str) -> DataFrame:
@@ -58,10 +71,12 @@ def _describe_files(rows: DataFrame, partition: str) -> DataFrame:
 def _assign_tasks(files: DataFrame, partition: str, target_bytes: int) -> tuple[DataFrame, int]:
     """Give each partition that needs rewriting one task per new file, and count the tasks."""
     wanted = F.greatest(F.round(F.sum("file_size") / target_bytes).cast("bigint"), F.lit(1))
+    has_small_file = (F.min("file_size") < target_bytes / 2) & (F.count("*") > 1)
+    uneven = has_small_file | (F.max("file_size") > 1.5 * target_bytes)
     sized = files.groupBy(column(partition)).agg(
-        wanted.alias("_n_files"), F.sum("n_rows").alias("_n_rows"), F.count("*").alias("_present")
+        wanted.alias("_n_files"), F.sum("n_rows").alias("_n_rows"), uneven.alias("_uneven")
     )
-    targets = sized.where(F.col("_present") != F.col("_n_files")).toArrow()
+    targets = sized.where("_uneven").toArrow()
     *first_tasks, n_tasks = accumulate(targets["_n_files"].to_pylist(), initial=0)
     targets = targets.append_column("_first_task", pa.array(first_tasks, pa.int64()))
     return files.sparkSession.createDataFrame(targets), n_tasks
@@ -79,15 +94,14 @@ def _place_files(files: DataFrame, targets: DataFrame, partition: str) -> DataFr
     )
 
 
-def _one_task_per_file(rows: DataFrame, placed: DataFrame, n_tasks: int) -> DataFrame:
+def _with_tasks(rows: DataFrame, placed: DataFrame) -> DataFrame:
     """Cut each partition into equal runs of neighbouring rows, each for a different task."""
     located = rows.withColumns(
         {"_path": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     )
     run = F.floor((F.col("_first_row") + F.col("_row")) / F.col("_n_rows") * F.col("_n_files"))
     task = (F.col("_first_task") + run).cast("int").alias("_task")
-    regrouped = located.join(placed, "_path").select(*map(column, rows.columns), task)
-    return regrouped.repartitionById(n_tasks, "_task").drop("_task")
+    return located.join(placed, "_path").select(*map(column, rows.columns), task)
 
 
 def _compare(before: DataFrame, after: DataFrame, partition: str) -> DataFrame:

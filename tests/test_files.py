@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeprep import publish_files, scan_parquet
 from lakeprep.sinks import compaction
 from lakeprep.sinks.compaction import CompactionError, compact_files
-from lakeprep.sinks.files import overwrite_partitions, summarize_manifest
+from lakeprep.sinks.files import overwrite_partitions, summarize_manifest, write_parquet
 from lakeprep.storage import checkpoint_root, scratch_uri, stage
 from tests.compare import assert_rows
 
@@ -76,6 +76,24 @@ def test_compaction_reaches_the_target_size_and_keeps_the_rows(spark, fragmented
     assert data_files(fragmented) == compacted
 
 
+def test_compaction_evens_out_the_right_number_of_uneven_files(spark, tmp_path):
+    rows = spark.range(20_000, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("x"))
+    for part in (rows, *[rows.limit(1)] * 3):
+        part.write.mode("append").parquet(str(tmp_path / "part=1"))
+    target = sum(file.stat().st_size for file in data_files(tmp_path)) // 4
+    assert_rows(compact_files(spark, str(tmp_path), "part", target), [(1, 20_003, 4, 4)])
+    for file in data_files(tmp_path):
+        assert file.stat().st_size == pytest.approx(target, rel=0.1)
+
+
+def test_a_faulty_draft_leaves_the_old_files(spark, fragmented, monkeypatch):
+    old_files = data_files(fragmented)
+    monkeypatch.setattr(compaction, "write_parquet", lambda df, to: write_parquet(df.limit(9), to))
+    with pytest.raises(CompactionError, match=str(fragmented)):
+        compact_files(spark, str(fragmented), "part")
+    assert data_files(fragmented) == old_files
+
+
 def test_compaction_notices_a_changed_value(spark, fragmented, monkeypatch):
     def damaging_write(df, uri, partition_by):
         overwrite_partitions(df.withColumn("text", F.upper("text")), uri, partition_by)
@@ -93,9 +111,10 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 
 def test_a_local_session_may_leave_the_folder_unset():
     context = mock.Mock(master="local[2]", getCheckpointDir=lambda: None)
-    root = checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+    settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    root = checkpoint_root(SimpleNamespace(sparkContext=context, conf=settings))
     context.setCheckpointDir.assert_called_once_with(root)
-    assert Path(root).is_dir()
+    assert root.startswith("hdfs:///warehouse/")
 
 
 def test_a_cluster_must_name_a_shared_folder():
