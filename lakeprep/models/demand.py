@@ -19,8 +19,8 @@ from lakeprep.storage import stage
 _WEEKS_PER_YEAR = 365.25 / 7
 _TREND_HALF_LIFE_WEEKS = 52
 _SHARE_HALF_LIFE_WEEKS = 26
-_MIN_WEEKS_FOR_TREND = 13
-_MIN_WEEKS_FOR_SEASON = 78
+# The weeks of history in which the level, the trend and the two parts of the wave begin to show.
+_WEEKS_TO_SHOW = np.array([0, 20, 78, 78])
 
 
 def weekly_orders(installations: DataFrame, since: date, origin: date) -> DataFrame:
@@ -69,21 +69,19 @@ def _poisson_median(mean: Column) -> Column:
 def extrapolate(totals: dict[int, int], n_weeks: int) -> list[float]:
     """Continue weekly ``totals``, keyed by negative week numbers, from week 0 on.
 
-    A line plus a yearly wave is fitted with more weight on recent weeks, as far as the history is
-    long enough to tell them. The fit is on square roots, where counts have an even spread.
+    A line plus a yearly wave is fitted with more weight on recent weeks. Each term is shrunk by a
+    penalty that fades as the history grows long enough to tell it. The fit is on square roots,
+    where counts have an even spread.
     """
     past = np.arange(min(totals, default=-1), 0)
     weeks = np.concatenate([past, np.arange(n_weeks)])
     angle = 2 * np.pi * weeks / _WEEKS_PER_YEAR
-    terms = [np.ones(len(weeks))]
-    if len(past) >= _MIN_WEEKS_FOR_TREND:
-        terms.append(weeks)
-    if len(past) >= _MIN_WEEKS_FOR_SEASON:
-        terms += [np.sin(angle), np.cos(angle)]
+    terms = [np.ones(len(weeks)), weeks, np.sin(angle), np.cos(angle)]
     known, ahead = np.split(np.column_stack(terms), [len(past)])
     roots = np.sqrt([totals.get(week, 0) for week in past])
     weight = np.sqrt(2.0 ** (past / _TREND_HALF_LIFE_WEEKS))
-    coefficients = np.linalg.lstsq(known * weight[:, None], roots * weight, rcond=None)[0]
+    equations = np.vstack([known * weight[:, None], np.diag((_WEEKS_TO_SHOW / len(past)) ** 6)])
+    coefficients = np.linalg.lstsq(equations, np.pad(roots * weight, (0, len(terms))))[0]
     return (np.maximum(ahead @ coefficients, 0) ** 2).tolist()
 
 

@@ -2,7 +2,7 @@
 
 A fare is a flag fall plus a rate per mile. Both depend on the tariff and, through traffic, on the
 hour; a flat fare is the special case of a zero rate. So the model is one line per tariff and hour,
-falling back to the tariff's line and then to the overall one where trips are few.
+shrunk towards the tariff's line and that towards the overall one where trips are few.
 """
 
 from datetime import date
@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.models.segments import roll_up_segments, with_narrowest
+from lakeprep.models.segments import roll_up_segments, with_shrunk
 from lakeprep.plans.taxi import MAX_MILES, PICKUP
 from lakeprep.sources.raw import read_raw
 from lakeprep.storage import stage
@@ -41,14 +41,15 @@ def learn_fare_lines(trips: DataFrame) -> DataFrame:
     x, y, xx, xy = (F.sum(name) / F.sum("weight") for name in terms)
     variance = xx - x * x
     rate = F.when(variance > 1e-9, F.try_divide(xy - x * y, variance)).otherwise(0.0)
-    line = F.struct((y - rate * x).alias("flag_fall"), rate.alias("rate"))
+    line = F.array(y - rate * x, rate)
     return stage(roll_up_segments(sums, _SEGMENT, line.alias("line")), "fare_lines")
 
 
 def predict_fares(trips: DataFrame, lines: DataFrame) -> DataFrame:
     """Append ``predicted_fare``, which is never negative and is null only without any line."""
-    fare = F.col("line.flag_fall") + F.col("line.rate") * F.col("trip_distance")
-    return with_narrowest(_with_hour(trips), lines, _SEGMENT, "line").select(
+    flag_fall, rate = F.col("line")[0], F.col("line")[1]
+    fare = flag_fall + rate * F.col("trip_distance")
+    return with_shrunk(_with_hour(trips), lines, _SEGMENT, "line").select(
         *trips.columns, F.when(fare < 0, 0.0).otherwise(fare).alias("predicted_fare")
     )
 

@@ -17,35 +17,38 @@ from lakeprep.plans.orders import received_before
 from lakeprep.sources.raw import read_raw
 from lakeprep.storage import stage
 
-MIN_SUPPORT = 5
-
 _SIGNIFICANT_DIGITS = (2, 3, 4)
 _CONTEXTS = (*(f"_range_{digits}" for digits in _SIGNIFICANT_DIGITS), "_city", "_department")
-_EVERYWHERE = 0
 _HEXADECIMAL_SERIAL = r"\A *SN-(\p{XDigit}{1,15}) *\z"
 _Z = 2.0
 
 
 def learn_product_rules(labelled: DataFrame) -> DataFrame:
-    """Return the ``vote`` of every ``context`` that at least ``MIN_SUPPORT`` rows lie in."""
-    contexts = F.explode(F.array(*_CONTEXTS, F.lit(_EVERYWHERE))).alias("context")
-    counts = _with_contexts(labelled).select("producto", contexts).groupBy("context", "producto")
-    tallies = counts.count().groupBy("context")
+    """Return the ``vote`` of every ``context``, with the number of its ``kind``.
+
+    A context with few rows has a low confidence bound, so it needs no cut-off.
+    """
+    contexts = F.posexplode(F.array(*_CONTEXTS, F.lit(0))).alias("kind", "context")
+    counts = _with_contexts(labelled).select("producto", contexts)
+    tallies = counts.groupBy(*counts.columns).count().groupBy("kind", "context")
     leaders = tallies.agg(
         F.sum("count").alias("support"), F.max(F.struct("count", "producto")).alias("leader")
     )
     confidence = _wilson_lower_bound(F.col("leader.count"), F.col("support"))
-    supported = (F.col("support") >= MIN_SUPPORT) | (F.col("context") == _EVERYWHERE)
     vote = F.struct(confidence.alias("confidence"), "leader.producto")
-    return stage(leaders.where(supported).select("context", vote.alias("vote")), "product_rules")
+    return stage(leaders.select("kind", "context", vote.alias("vote")), "product_rules")
 
 
 def predict_products(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Append ``predicted_product``, which is null only if there are no rules at all."""
-    voted, lookup = _with_contexts(rows), broadcast_if_small(rules)
-    for context in _CONTEXTS:
-        voted = voted.join(lookup.toDF(context, f"{context}_vote"), context, "left")
-    fallback = rules.where(F.col("context") == _EVERYWHERE).agg(F.max("vote")).scalar()
+    """Append ``predicted_product``, which is null only if there are no rules at all.
+
+    Each kind of rule is measured alone, so many of one kind do not make the others shuffle.
+    """
+    voted = _with_contexts(rows)
+    for kind, context in enumerate(_CONTEXTS):
+        votes = rules.where(F.col("kind") == kind).drop("kind").toDF(context, f"{context}_vote")
+        voted = voted.join(broadcast_if_small(votes), context, "left")
+    fallback = rules.where(F.col("kind") == len(_CONTEXTS)).agg(F.max("vote")).scalar()
     winner = F.greatest(*(f"{context}_vote" for context in _CONTEXTS), fallback)
     return voted.select(*rows.columns, winner["producto"].alias("predicted_product"))
 

@@ -1,4 +1,4 @@
-"""Parameters learned per segment, with a fallback to wider segments where rows are few."""
+"""Parameters learned per segment, and shrunk towards wider segments where rows are few."""
 
 from collections.abc import Sequence
 
@@ -7,33 +7,45 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators.joins import broadcast_if_small, join_null_safe
 
-MIN_ROWS = 30
+# A segment of this many rows counts as much as the one around it.
+BALANCE_ROWS = 20
 
 
 def roll_up_segments(cells: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate ``cells`` that count ``n_rows`` by all ``keys``, by all but the last, and so on.
 
-    ``n_keys`` says how many keys define a segment. Those with fewer than ``MIN_ROWS`` rows are left
-    out, except for the one that holds everything.
+    ``n_keys`` says how many keys define a segment.
     """
-    segments = cells.rollup(*keys).agg(
+    return cells.rollup(*keys).agg(
         sum(1 - F.grouping(key) for key in keys).alias("n_keys"),
         F.sum("n_rows").alias("n_rows"),
         *aggregates,
     )
-    return segments.where((F.col("n_rows") >= MIN_ROWS) | (F.col("n_keys") == 0))
 
 
-def with_narrowest(
-    rows: DataFrame, segments: DataFrame, keys: Sequence[str], parameter: str
+def with_shrunk(
+    rows: DataFrame, segments: DataFrame, keys: Sequence[str], parameters: str
 ) -> DataFrame:
-    """Append to each row the ``parameter`` of the narrowest segment that it lies in."""
-    lookup, candidates = broadcast_if_small(segments), []
-    for n_keys in range(len(keys), 0, -1):
-        candidates.append(f"_{parameter}_{n_keys}")
-        level = lookup.where(F.col("n_keys") == n_keys).select(
-            *keys[:n_keys], F.col(parameter).alias(candidates[-1])
-        )
-        rows = join_null_safe(rows, level, keys[:n_keys], "left")
-    overall = segments.where(F.col("n_keys") == 0).agg(F.max(parameter)).scalar()
-    return rows.withColumn(parameter, F.coalesce(*candidates, overall)).drop(*candidates)
+    """Append to each row the array ``parameters``, blended over the segments that it lies in.
+
+    A segment's odds against the wider ones grow with the square of its rows, so that a wild fit to
+    two or three of them hardly counts. Blending is done per segment; rows only look the result up.
+    """
+    trust = 1 / (1 + F.pow(BALANCE_ROWS / F.col("n_rows"), 2))
+
+    def blend(own: Column, wider: Column) -> Column:
+        return F.coalesce(trust * own + (1 - trust) * wider, wider, own)
+
+    def with_narrowest(df: DataFrame, name: str) -> DataFrame:
+        for n_keys, level in enumerate(levels, 1):
+            df = join_null_safe(df, level, keys[:n_keys], "left")
+        found = [level.columns[-1] for level in reversed(levels)]
+        return df.withColumn(name, F.coalesce(*found, overall)).drop(*found)
+
+    widest = segments.where(F.col("n_keys") == 0).agg(F.max(parameters)).first()[0]
+    overall, levels = F.lit(widest).cast("array<double>"), []
+    for n_keys in range(1, len(keys) + 1):
+        level = with_narrowest(segments.where(F.col("n_keys") == n_keys), "_wider")
+        blended = F.zip_with(parameters, "_wider", blend).alias(f"_level_{n_keys}")
+        levels.append(broadcast_if_small(level.select(*keys[:n_keys], blended)))
+    return with_narrowest(rows, parameters)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.dates import seconds_between
 from lakeprep.functions.numbers import finite
-from lakeprep.models.segments import roll_up_segments, with_narrowest
+from lakeprep.models.segments import roll_up_segments, with_shrunk
 from lakeprep.operators.columns import with_computed
 from lakeprep.plans.taxi import DROPOFF, MONTH, PICKUP, broken_rule
 from lakeprep.sources.raw import read_raw
@@ -55,11 +55,11 @@ def learn_normal_trips(trips: DataFrame) -> DataFrame:
             F.when(F.col("ratio") == index, F.col("bin") / _BINS_PER_LOG_UNIT),
             _QUANTILES,
             F.col("count"),
-        ).alias(name)
-        for index, name in enumerate(names)
+        )
+        for index in range(len(names))
     ]
-    normal = roll_up_segments(histograms, _PEERS, F.struct(*quantiles).alias("normal"))
-    return stage(normal, "normal_trips")
+    normal = F.array(*(own[index] for own in quantiles for index in range(len(_QUANTILES))))
+    return stage(roll_up_segments(histograms, _PEERS, normal.alias("normal")), "normal_trips")
 
 
 def score_trips(trips: DataFrame, normal: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def score_trips(trips: DataFrame, normal: DataFrame) -> DataFrame:
         )
         for name, ratio in ratios.items()
     ]
-    compared = with_narrowest(_with_band(trips), normal, _PEERS, "normal")
+    compared = with_shrunk(_with_band(trips), normal, _PEERS, "normal")
     return (
         with_computed(_with_logarithms(compared), scores)
         .withColumns({"score": F.greatest(*scores), "worst": F.greatest(*findings)})
@@ -94,7 +94,8 @@ def _score(name: str) -> Column:
 
 
 def _quantiles(name: str) -> list[Column]:
-    return [F.col("normal")[name][index] for index in range(len(_QUANTILES))]
+    first = list(_ratios()).index(name) * len(_QUANTILES)
+    return [F.col("normal")[first + index] for index in range(len(_QUANTILES))]
 
 
 def _with_band(trips: DataFrame) -> DataFrame:

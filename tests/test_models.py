@@ -11,9 +11,11 @@ from lakeprep.functions.sql import date_sql
 from lakeprep.models.demand import extrapolate, forecast_department_installations
 from lakeprep.models.fare import predict_taxi_fare
 from lakeprep.models.product import predict_missing_product
+from lakeprep.models.segments import BALANCE_ROWS, with_shrunk
 from lakeprep.models.termination import predict_early_termination
 from lakeprep.models.unusual_trips import taxi_unusual_trips
 from lakeprep.plans.sql import SERVICE_PERIODS_SQL
+from lakeprep.sources.rows import from_rows
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
 from tests.raw_tables import write_table
 
@@ -131,6 +133,24 @@ def test_extrapolation_continues_trend_and_season():
     assert extrapolate({}, 2) == [0, 0]
 
 
+def test_one_more_week_of_history_never_makes_the_forecast_jump():
+    def forecast(n_weeks):
+        return extrapolate({week: (30 + 0.2 * week) ** 2 for week in range(-n_weeks, 0)}, 1)[0]
+
+    assert np.abs(np.diff([forecast(n_weeks) for n_weeks in range(1, 120)])).max() < 25
+
+
+def test_a_segment_gains_weight_smoothly_with_its_rows(spark):
+    sizes = [1, 19, BALANCE_ROWS, 21, 29, 30, 2000]
+    fitted = [(None, 0, 9999, [0.0]), *((n, 1, n, [1.0]) for n in sizes)]
+    segments = from_rows(spark, "key int, n_keys int, n_rows long, line array<double>", fitted)
+    rows = from_rows(spark, "key int", [(key,) for key in [0, *sizes]])
+    assert_rows(
+        with_shrunk(rows, segments, ["key"], "line").selectExpr("key", "line[0]"),
+        [(n, n**2 / (n**2 + BALANCE_ROWS**2)) for n in [0, *sizes]],
+    )
+
+
 def test_planted_oddities_are_flagged_and_explained(spark, tmp_path):
     rng = random.Random(7)
 
