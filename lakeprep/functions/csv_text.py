@@ -36,6 +36,12 @@ MISSING_TOKENS = (
 # ordinary character. Every quantifier is possessive, so long fields need no stack or backtracking.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\ufeff)?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
+_CLOSED_FIELD = r'(?:"[^"]*+")*+(?!")[^,\n]*+'
+
+
+def is_one_record(text: Column) -> Column:
+    """Test that a text closes every quoted field, and has no line break outside them."""
+    return text.rlike(rf"\A\ufeff?+{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 
 def first_record(body: Column) -> Column:

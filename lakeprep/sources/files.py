@@ -3,19 +3,25 @@
 Every reader raises :class:`MissingInputError` at once if its location does not exist.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeprep.functions.csv_text import MISSING_TOKENS, null_if_missing
+from lakeprep.functions.csv_text import MISSING_TOKENS, is_one_record, null_if_missing, split_fields
 from lakeprep.functions.labels import first_label
-from lakeprep.functions.names import column
+from lakeprep.functions.names import column, normalize_name
 from lakeprep.functions.numbers import is_number, parse_integer
 from lakeprep.operators.cleaning import cast_columns
-from lakeprep.operators.columns import apply_schema
+from lakeprep.operators.columns import apply_schema, as_type
+from lakeprep.sources.csv_records import parse_lines, surplus_error
+
+log = logging.getLogger(__name__)
+
+_RAGGED = "_ragged_record"
 
 
 class MissingInputError(FileNotFoundError):
@@ -67,28 +73,47 @@ def ingest_csv(
     uri: str,
     schema: StructType | str | None = None,
     na_values: Sequence[str] = MISSING_TOKENS,
-    multiline: bool = True,
 ) -> DataFrame:
-    """Read UTF-8 CSV files that share one header; a file with another header is an error.
+    """Read UTF-8 CSV files of any size that share one header, each split between tasks.
 
-    Fields equal to one of ``na_values`` are null. Columns bind to ``schema`` by name; without one,
-    an extra pass infers each column's type from all its values. Pass ``multiline=False`` if no
-    field holds a line break, so that Spark can split large files between tasks. For files whose
-    headers vary, see :mod:`lakeprep.sources.downloads`.
+    Another header or a record with surplus fields is an error. Absent fields, and those equal to
+    one of ``na_values``, are null. Columns bind to ``schema`` by normalized name, and declared ones
+    that the files lack are logged. Without a schema, an extra pass infers each column's type from
+    all its values. For files whose headers vary, see :mod:`lakeprep.sources.downloads`.
     """
-    reader = spark.read.format("csv").options(
-        header=True, enforceSchema=False, escape='"', multiLine=multiline
-    )
-    fields = _load(reader, uri)
+    fields = _csv_fields(spark, uri)
     text = fields.select(
         *(null_if_missing(column(name), na_values).alias(name) for name in fields.columns)
     )
     if schema is not None:
-        return apply_schema(text, schema)
+        declared = {normalize_name(name): name for name in as_type(schema).names}
+        names = [declared.get(normalize_name(name), name) for name in text.columns]
+        if absent := [name for name in declared.values() if name not in names]:
+            log.warning("%s lacks the declared columns %s, which are left null", uri, absent)
+        return apply_schema(text.toDF(*names), schema)
     types = text.agg(*(inferred_type(column(name)).alias(name) for name in text.columns)).first()
     return cast_columns(text, types.asDict())
 
 
+def _csv_fields(spark: SparkSession, uri: str) -> DataFrame:
+    """Read all fields as text. Spark's reader splits files only if no field has a line break."""
+    reader = spark.read.format("csv").options(
+        header=True,
+        enforceSchema=False,
+        escape='"',
+        columnPruning=False,
+        columnNameOfCorruptRecord=_RAGGED,
+    )
+    header = _load(reader, uri).schema
+    lines, line = _load(spark.read.format("text").option("lineSep", "\n"), uri), F.col("value")
+    if not lines.where(line.contains('"') & ~is_one_record(line)).isEmpty():
+        return parse_lines(lines, header.names)
+    rows = _load(reader, uri, StructType([*header, StructField(_RAGGED, StringType())]))
+    surplus = F.array_size(split_fields(F.col(_RAGGED))) > len(header)
+    known_fields = F.concat_ws(",", *map(column, header.names))
+    return rows.where(F.when(surplus, surplus_error(known_fields)).otherwise(True)).drop(_RAGGED)
+
+
 def type_evidence(text: Column) -> dict[str, Column]:
     """Return aggregates that count a text column's values, integers and numbers."""
     return {
@@ -110,7 +135,6 @@ def ingest_json_records(
     uri: str,
     schema: StructType | str | None = None,
     multiline: bool = True,
-    limit: int | None = None,
 ) -> DataFrame:
     """Read JSON records into one table; a malformed file is an error.
 
@@ -119,8 +143,7 @@ def ingest_json_records(
     keys are null. To skip malformed pages instead, see :mod:`lakeprep.sources.pages`.
     """
     reader = spark.read.format("json").options(multiLine=multiline, mode="FAILFAST")
-    records = _load(reader, uri, schema)
-    return records if limit is None else records.limit(limit)
+    return _load(reader, uri, schema)
 
 
 def _load(reader: DataFrameReader, uri: str, schema: StructType | str | None = None) -> DataFrame:

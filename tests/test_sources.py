@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lakeprep import MissingInputError, ingest_csv, ingest_json_records, scan_parquet
 from lakeprep.functions.csv_text import MISSING_TOKENS
@@ -64,30 +65,63 @@ def test_the_missing_value_tokens_are_those_of_pandas(spark, tmp_path):
 
 def test_csv_columns_bind_to_a_declared_schema_by_name(spark, tmp_path):
     uri = write_files(tmp_path, "b,a\nNA,1\n?,x\n")
-    df = ingest_csv(spark, uri, "a int, b string", na_values=["?"], multiline=False)
+    df = ingest_csv(spark, uri, "a int, b string", na_values=["?"])
     assert_rows(df, [(1, "NA"), (None, None)])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_byte_order_mark_and_crlf_are_not_part_of_any_field(spark, tmp_path, multiline):
-    uri = write_files(tmp_path, "\N{BOM}a,b\r\n1,x\r\n\r\n2,y\r\n")
-    df = ingest_csv(spark, uri, multiline=multiline)
+with_and_without_line_breaks = pytest.mark.parametrize("note", ["x", "x\r\n\ny"])
+
+
+@with_and_without_line_breaks
+def test_a_byte_order_mark_and_crlf_are_not_part_of_any_field(spark, tmp_path, note):
+    df = ingest_csv(spark, write_files(tmp_path, f'\N{BOM}a,b\r\n1,"{note}"\r\n\r\n2,y\r\n3\r\n'))
     assert df.columns == ["a", "b"]
-    assert_rows(df, [(1, "x"), (2, "y")])
+    assert_rows(df, [(1, note), (2, "y"), (3, None)])
 
 
-def test_a_csv_file_with_another_header_is_an_error(spark, tmp_path):
-    uri = write_files(tmp_path, "a,b\n1,2\n", "b,a\n2,1\n")
+@with_and_without_line_breaks
+def test_a_csv_file_with_another_header_is_an_error(spark, tmp_path, note):
+    uri = write_files(tmp_path, f'a,b\n1,"{note}"\n', "b,a\n2,1\n")
     with pytest.raises(TASK_FAILURE):
         ingest_csv(spark, uri, "a int, b int").collect()
 
 
+@with_and_without_line_breaks
+def test_a_surplus_field_is_an_error_whichever_columns_are_used(spark, tmp_path, note):
+    df = ingest_csv(spark, write_files(tmp_path, f'a,b\n1,"{note}"\n2,y,SURPLUS\n'), "a int")
+    for action in (df.collect, df.count):
+        with pytest.raises(TASK_FAILURE, match="Surplus fields.* 2,y"):
+            action()
+
+
+def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
+    with pytest.raises(TASK_FAILURE, match="Unbalanced quotes"):
+        ingest_csv(spark, write_files(tmp_path, 'a,b\n1,"x\n2,y\n'))
+
+
+def test_padded_headers_bind_and_absent_columns_are_reported(spark, tmp_path, caplog):
+    uri = write_files(tmp_path, " id orden ,Id Cliente\n1,2\n")
+    assert_rows(ingest_csv(spark, uri, "`id orden` int, id_cliente int, piso int"), [(1, 2, None)])
+    assert "lacks the declared columns ['piso']" in caplog.text
+
+
+@with_and_without_line_breaks
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path, configure, note):
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(f'{note}"{n}', f"\\,{note * (n % 7)}" * (900 if n == 50 else 1)) for n in range(600)]
+    csv.writer(body := io.StringIO()).writerows([("a", "b"), *rows])
+    df = ingest_csv(spark, write_files(tmp_path, body.getvalue()), "a string, b string")
+    assert_rows(df, rows)
+    assert df.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_json_columns_are_the_union_of_keys(spark, tmp_path):
     uri = write_files(tmp_path, '[{"b": "1"},\n {"b": "2", "a": "x"}]', '[{"c": "y"}]')
     records = ingest_json_records(spark, uri)
     assert records.columns == ["a", "b", "c"]
     assert_rows(records, [(None, "1", None), ("x", "2", None), (None, None, "y")])
-    assert ingest_json_records(spark, uri, "c string, b string", limit=2).count() == 2
+    assert ingest_json_records(spark, uri, "c string, b string").columns == ["c", "b"]
 
 
 def test_a_cut_off_json_file_is_an_error(spark, tmp_path):
