@@ -13,6 +13,9 @@ _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _YEAR_FIRST_TEXT = rf"\A *{_YEAR}-\d\d?-\d\d?(?:[ T]{_TIME})? *\z"
 _DAY_FIRST_TEXT = rf"\A *(\d\d?)/(\d\d?)/({_YEAR}) *\z"
 _ISO_DAY_TEXT = rf"\A{_YEAR}-\d\d-\d\d\z"
+_ANY_TIME = r"\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?)?"
+_TIMESTAMP_TEXT = rf"\A *{_YEAR}(?:-\d\d?(?:-\d\d?(?:[ T]{_ANY_TIME})?)?)? *\z"
+_ZONE_OFFSET = r"([+-]\d\d:\d\d) *\z"
 
 
 def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
@@ -33,6 +36,18 @@ def _parse_pattern(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(_DAY_FIRST_TEXT), reordered.try_cast("date"))
 
 
+def parse_timestamp_day(text: Column) -> Column:
+    """Read the day of space-trimmed year-first text that may end after any of its parts.
+
+    Seconds may carry a fraction and a zone, ``Z`` or an offset. Text with a zone gives its day in
+    UTC, and other text is not shifted. A bare year or month gives its first day.
+    """
+    offset = F.nullif(F.regexp_extract(text, _ZONE_OFFSET, 1), F.lit(""))
+    shift = F.coalesce(offset, F.lit("00:00")).try_cast("interval hour to minute")
+    day = (text.try_cast("timestamp_ntz") - shift).cast("date")
+    return F.when(text.rlike(_TIMESTAMP_TEXT), day)
+
+
 def parse_iso_day(text: Column) -> Column:
     """Read a real day written exactly ``yyyy-MM-dd``, without padding; otherwise null."""
     return F.when(text.rlike(_ISO_DAY_TEXT), text.try_cast("date"))

@@ -1,9 +1,13 @@
 """Parsing JSON text that is held in a column."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ENVELOPE = "content array<array<map<string,string>>>, closed boolean, corrupt string"
+# No body can know this name, so none can close the envelope itself or open another.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_ENVELOPE = f"{_SEAL} array<array<map<string,string>>>, corrupt string"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -15,9 +19,9 @@ def parse_document(body: Column) -> Column:
     """Parse ``body`` for :func:`object_array`; keep the result in a column, as it is costly.
 
     On its own, ``from_json`` takes a lone object for an array and ignores trailing text. Inside
-    an envelope both become errors.
+    an envelope, where a sealed element must follow the body, both become errors.
     """
-    enveloped = F.concat(F.lit('{"content":['), body, F.lit('],"closed":true}'))
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',[{{"{_SEAL}":""}}]]}}'))
     return F.from_json(enveloped, _ENVELOPE, _STRICT)
 
 
@@ -26,11 +30,11 @@ def object_array(document: Column) -> Column:
 
     Each object is a map from key to text. JSON null is null, and nested values stay JSON text.
     """
-    objects = F.get(document["content"], 0)
+    objects, seal = F.get(document[_SEAL], 0), F.get(document[_SEAL], 1)
     well_formed = (
-        document["closed"]
+        F.map_contains_key(F.get(seal, 0), _SEAL)
         & document["corrupt"].isNull()
-        & (F.size(document["content"]) == 1)
+        & (F.size(document[_SEAL]) == 2)
         & F.forall(objects, lambda item: item.isNotNull())
     )
     return F.when(well_formed, objects)

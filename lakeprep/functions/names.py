@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 _OUTER_WHITE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 # The Unicode planes that have combining marks or characters with a decomposition.
 _ACCENTED_PLANES = (0, 1, 2, 14)
+# Unicode numbers the Hangul syllables by their initial, their vowel and their final, if any.
+_SYLLABLE = r"[\uAC00-\uD7A3]"
+_FIRST_SYLLABLE, _FIRST_INITIAL, _FIRST_VOWEL, _NO_FINAL = 0xAC00, 0x1100, 0x1161, 0x11A7
+_N_VOWELS, _N_FINALS = 21, 28
 
 
 def quote(name: str) -> str:
@@ -34,17 +38,30 @@ def normalized_name(name: Column) -> Column:
 
 def fold_name(name: Column) -> Column:
     """Reduce a name to a key that ignores case, accents, Unicode form and spacing."""
-    unaccented = F.translate(name, *_accent_translation())
+    spelled = F.concat_ws("", F.transform(F.split(name, ""), _spell_syllable))
+    letters = F.when(name.rlike(_SYLLABLE), spelled).otherwise(name)
+    unaccented = F.translate(letters, *_accent_translation())
     return F.trim(F.regexp_replace(F.upper(unaccented), " {2,}", " "))
 
 
+def _spell_syllable(character: Column) -> Column:
+    """Decompose a Hangul syllable into its letters, and leave any other character as it is."""
+    number = F.conv(F.hex(F.encode(character, "UTF-16BE")), 16, 10).cast("long") - _FIRST_SYLLABLE
+    letters = [
+        _FIRST_INITIAL + F.floor(number / (_N_VOWELS * _N_FINALS)),
+        _FIRST_VOWEL + F.floor(number / _N_FINALS) % _N_VOWELS,
+        F.when(number % _N_FINALS > 0, _NO_FINAL + number % _N_FINALS),
+    ]
+    spelled = F.decode(F.unhex(F.concat_ws("", *map(F.hex, letters))), "UTF-16BE")
+    return F.when(character.rlike(_SYLLABLE), spelled).otherwise(character)
+
+
 @cache
 def _accent_translation() -> tuple[str, str]:
     """Derive from Unicode the arguments of a ``translate`` that decomposes and drops marks.
 
     Spark has no function for canonical decomposition. Precomposed letters map to their base
-    letter; combining marks come last and map to nothing. Hangul syllables, which decompose into
-    several letters, are left as they are.
+    letter; combining marks come last and map to nothing.
     """
     characters = [chr(plane << 16 | code) for plane in _ACCENTED_PLANES for code in range(2**16)]
     marks = dict.fromkeys(c for c in characters if unicodedata.category(c).startswith("M"))

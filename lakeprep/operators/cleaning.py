@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from lakeprep.functions.dates import parse_date
+from lakeprep.functions.dates import parse_date, parse_timestamp_day
 from lakeprep.functions.names import column
 from lakeprep.functions.numbers import convert, parse_whole_part
 from lakeprep.operators.columns import as_type, require_field
@@ -28,16 +28,21 @@ def cast_columns(df: DataFrame, types: Mapping[str, DataType | str]) -> DataFram
     return _rewrite(df, types, lambda name, value, kind: convert(value, kind, as_type(types[name])))
 
 
-def normalize_dates(df: DataFrame, names: Iterable[str], formats: Sequence[str] = ()) -> DataFrame:
+def normalize_dates(
+    df: DataFrame, names: Iterable[str], formats: Sequence[str] = (), any_timestamp: bool = False
+) -> DataFrame:
     """Convert text, date or timestamp columns to dates, discarding any time of day.
 
-    Text must be year-first or match one of ``formats``; anything else becomes null.
+    Text must be year-first or match one of ``formats``; anything else becomes null. With
+    ``any_timestamp``, it may also be cut short, or have a fraction of a second or a zone.
     """
 
     def to_date(_: str, value: Column, kind: DataType) -> Column:
         if isinstance(kind, DateType | TimestampType | TimestampNTZType):
             return value.cast("date")
-        return parse_date(value.cast("string"), formats)
+        text = value.cast("string")
+        day = parse_date(text, formats)
+        return F.coalesce(day, parse_timestamp_day(text)) if any_timestamp else day
 
     return _rewrite(df, names, to_date)
 

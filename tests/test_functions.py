@@ -17,6 +17,7 @@ from lakeprep.functions.dates import (
     hour_start,
     parse_date,
     parse_iso_day,
+    parse_timestamp_day,
     seconds_between,
 )
 from lakeprep.functions.json_text import object_array, parse_document
@@ -183,4 +184,27 @@ def test_only_well_formed_arrays_of_objects_are_accepted(spark, either_ansi_mode
     # Deliberately broken JSON, made up for the test.
     unreadable = ['{"a":"1"}', '[{"a":"1"},', '[{"a":"1"}] x', "[{'a':'1'}]", "[null]", "[{},1]"]
     unreadable += ["[{}],[{}]", "[{}]]}", '[{"a":NaN}]', "[[{}]]", "null", ""]
+    unreadable += ['[{"cod_mpio":"1"}]],"x":[1', '[{"cod_mpio":"2"}]],"closed":true} junk']
+    unreadable += ["[{}],[{}]]} junk", '[{}],[{}]],"x":[1']
     check(spark, lambda body: object_array(parse_document(body)), readable, unreadable)
+
+
+def test_composed_and_decomposed_hangul_fold_alike(spark, either_ansi_mode):
+    letters = "\u1112\u1161\u11ab\u1100\u1161 \u1112\u1175\u11c2"
+    expected = {f"{name} é📡": f"{letters} E📡" for name in ("한가 힣", letters)}
+    assert evaluate(spark, fold_name, expected) == expected
+
+
+def test_any_timestamp_text_gives_its_day(spark, either_ansi_mode):
+    same_day = ["2021-03-05T00:00:00.000", "2021-03-05 10:00", "2021-03-05T10:00:00Z", "2021-3-5 7"]
+    readable = dict.fromkeys(same_day, date(2021, 3, 5)) | {
+        " 2021-03-05T22:07:11.1234567-05:00 ": date(2021, 3, 6),
+        "2021-03-05 23:40:0-00:30": date(2021, 3, 6),
+        "2021-03-05T00:10:00+05:30": date(2021, 3, 4),
+        "2024-03-10 2:30": date(2024, 3, 10),
+        "2021-3": date(2021, 3, 1),
+        "2021": date(2021, 1, 1),
+    }
+    unreadable = ["", "5/3/2021", "44260", "pendiente", "2021-03-05 pendiente", "2021-02-30"]
+    unreadable += ["2021-03-05 24:00", "2021-03-05 10:61", "2021-03-05T10:00:00+99:99"]
+    check(spark, parse_timestamp_day, readable, unreadable)
