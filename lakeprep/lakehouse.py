@@ -7,8 +7,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.operators.columns import select_columns
+from lakeprep.sinks.files import write_parquet
 from lakeprep.sinks.tables import create_or_replace_table, ensure_namespace, split_into_tables
-from lakeprep.sources.files import scan_table
+from lakeprep.sources.files import scan_parquet, scan_table
 from lakeprep.storage import absolute_uri, join_uri, scratch_uri
 
 
@@ -17,7 +18,7 @@ class Lakehouse:
     """The destination of the loads.
 
     ``root`` is a Hadoop-compatible URI. It holds a folder per zone, such as ``bronze``, and the
-    data of any namespace that a load has to create. Loads name their tables ``namespace.table``;
+    data of the tables, wherever their namespace lies. Loads name their tables ``namespace.table``;
     ``catalog`` and ``namespace_prefix`` say what such a name means in this deployment.
     """
 
@@ -49,18 +50,29 @@ class Lakehouse:
         self, df: DataFrame, table: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Create or replace a table, and its namespace if need be; return it as read back."""
-        self.ensure_namespace(table.rpartition(".")[0])
-        create_or_replace_table(df, self.qualify(table), partition_by)
+        create_or_replace_table(df, self.qualify(table), partition_by, self._prepare_home(table))
         return select_columns(self.read_table(table), *df.columns)
 
     def publish_with_quarantine(
         self, df: DataFrame, reason: str, table: str, quarantine_table: str
     ) -> tuple[DataFrame, DataFrame]:
         """Publish the rows without a ``reason`` and those with one; return both as read back."""
-        self.ensure_namespace(table.rpartition(".")[0])
-        split_into_tables(df, reason, self.qualify(table), self.qualify(quarantine_table))
+        home = self._prepare_home(table)
+        split_into_tables(df, reason, self.qualify(table), self.qualify(quarantine_table), home)
         return self.read_table(table), self.read_table(quarantine_table)
 
     def read_table(self, table: str) -> DataFrame:
         """Read a table's current contents."""
         return scan_table(self.spark, self.qualify(table))
+
+    def store_manifest(self, manifest: DataFrame, zone: str, prefix: str) -> DataFrame:
+        """Keep the manifest of a published prefix in the zone ``manifests``, and read it back."""
+        uri = self.uri("manifests", zone, prefix)
+        write_parquet(manifest, uri)
+        return scan_parquet(self.spark, uri, manifest.schema)
+
+    def _prepare_home(self, table: str) -> str:
+        """Create a table's namespace if need be, and return this lakehouse's folder for it."""
+        namespace = table.rpartition(".")[0]
+        self.ensure_namespace(namespace)
+        return self.uri("warehouse", self.qualify(namespace))

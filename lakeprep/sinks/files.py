@@ -48,12 +48,13 @@ def publish_files(df: DataFrame, zone_uri: str, prefix: str, mode: str = "overwr
     uri = join_uri(zone_uri, prefix)
     written = Observation()
     write_parquet(df.observe(written, F.count("*").alias("n_rows")), uri, mode)
+    manifest = file_manifest(df.sparkSession, uri)
     if written.get["n_rows"] == 0:
         log.warning("No rows, and so no data files, to publish under %s", uri)
-    else:
-        for path in sorted(scan_parquet(df.sparkSession, uri, df.schema).inputFiles()):
+    elif log.isEnabledFor(logging.INFO):
+        for (path,) in manifest.select("file_path").toLocalIterator():
             log.info("Published %s", path)
-    return file_manifest(df.sparkSession, uri)
+    return manifest
 
 
 def file_manifest(spark: SparkSession, uri: str) -> DataFrame:

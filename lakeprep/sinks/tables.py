@@ -40,11 +40,15 @@ def drop_namespace(spark: SparkSession, name: str, cascade: bool = False) -> Non
     spark.sql(f"DROP NAMESPACE IF EXISTS IDENTIFIER(:name) {scope}", args={"name": name})
 
 
-def create_or_replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+def create_or_replace_table(
+    df: DataFrame, name: str, partition_by: Sequence[str] = (), home: str | None = None
+) -> None:
     """Create a table, or replace both its schema and its rows.
 
     The old table stays readable until the new rows are complete, a failed write leaves it as it
     was, and ``df`` may read it. Its files are not deleted, as queries may still be using them.
+    On the built-in catalog the new files go under the folder ``home``; by default they go next to
+    the old ones, or into the namespace's folder.
     """
     spark = df.sparkSession
     if _in_plugin_catalog(spark, name):
@@ -53,12 +57,14 @@ def create_or_replace_table(df: DataFrame, name: str, partition_by: Sequence[str
             writer = writer.partitionedBy(*map(column, partition_by))
         writer.createOrReplace()
         return
-    location = _new_version_uri(spark, name)
+    location = _new_version_uri(spark, name, home)
     write_parquet(gather_partitions(df, partition_by), location, "errorifexists", partition_by)
     _point_table_at(df, name, location, partition_by)
 
 
-def split_into_tables(df: DataFrame, reason: str, name: str, quarantine_name: str) -> None:
+def split_into_tables(
+    df: DataFrame, reason: str, name: str, quarantine_name: str, home: str | None = None
+) -> None:
     """Create or replace two tables of one namespace, dividing the rows by their ``reason``.
 
     Rows with a reason go to ``quarantine_name``; the others go to ``name``, without that column. On
@@ -72,15 +78,24 @@ def split_into_tables(df: DataFrame, reason: str, name: str, quarantine_name: st
         create_or_replace_table(quarantined, quarantine_name)
         create_or_replace_table(accepted, name)
         return
-    location = _new_version_uri(df.sparkSession, name)
+    location = _new_version_uri(df.sparkSession, name, home)
     write_parquet(df.withColumn("set_aside", has_reason), location, "errorifexists", ["set_aside"])
     _point_table_at(quarantined, quarantine_name, join_uri(location, "set_aside=true"), ())
     _point_table_at(accepted, name, join_uri(location, "set_aside=false"), ())
 
 
-def _new_version_uri(spark: SparkSession, name: str) -> str:
+def versions_uri(spark: SparkSession, name: str) -> str | None:
+    """Return the folder of a table's current and retired versions, if this module manages them."""
+    if _in_plugin_catalog(spark, name) or _LAYOUT_PROPERTY not in _properties(spark, name):
+        return None
+    return _describe(spark, name)["location"].rpartition(_VERSIONS_SUFFIX)[0] + _VERSIONS_SUFFIX
+
+
+def _new_version_uri(spark: SparkSession, name: str, home: str | None = None) -> str:
+    if home is None and (folder := versions_uri(spark, name)):
+        return join_uri(folder, unique_name("version"))
     namespace, _, table = name.rpartition(".")
-    home = _namespace_uri(spark, namespace or spark.catalog.currentDatabase())
+    home = home or _namespace_uri(spark, namespace or spark.catalog.currentDatabase())
     return join_uri(home, table + _VERSIONS_SUFFIX, unique_name("version"))
 
 
@@ -159,13 +174,15 @@ def overwrite_table_partitions(
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) {spec} SET LOCATION :folder", args)
 
 
-def superseded_files(spark: SparkSession, namespace: str) -> DataFrame:
+def superseded_files(spark: SparkSession, namespace: str, home: str | None = None) -> DataFrame:
     """List the files of old table versions in a namespace of the built-in catalog.
 
     No table uses them now. Those of a write in progress are listed too, so expire them by age.
+    ``home`` is the folder to search, by default the namespace's.
     """
     versioned = F.col("file_path").contains(f"{_VERSIONS_SUFFIX}/")
-    files = list_files(spark, _namespace_uri(spark, namespace)).where(versioned).drop("content")
+    stored = list_files(spark, home or _namespace_uri(spark, namespace))
+    files = stored.where(versioned).drop("content")
     for table in spark.catalog.listTables(namespace):
         name = f"{namespace}.{table.name}"
         if not table.isTemporary and _is_parquet(_describe(spark, name)):

@@ -18,6 +18,7 @@ from lakeprep.sinks.tables import (
     mark_published_by,
     overwrite_table_partitions,
     published_by,
+    split_into_tables,
     superseded_files,
 )
 from lakeprep.sources.rows import from_rows
@@ -91,12 +92,58 @@ def test_a_relative_root_is_made_absolute(spark):
     assert Lakehouse(spark, "hdfs:///lake/").uri("bronze", "a") == "hdfs:///lake/bronze/a"
 
 
-def test_a_plugin_catalog_replaces_the_table_itself(spark, configure):
+@pytest.fixture
+def plugin_writes(spark, configure, monkeypatch):
+    """Stand in for a catalog plug-in: record the rows and the writer of each table written."""
+    writes = {}
+
+    def write_to(df, name):
+        writes[name] = df, mock.Mock()
+        return writes[name][1]
+
     configure("spark.sql.catalog.plugin", "org.example.TransactionalCatalog")
-    df = mock.Mock(sparkSession=spark)
-    create_or_replace_table(df, "plugin.gold.table")
-    df.writeTo.assert_called_once_with("plugin.gold.table")
-    df.writeTo().tableProperty().createOrReplace.assert_called_once()
+    monkeypatch.setattr(type(spark.range(0)), "writeTo", write_to)
+    monkeypatch.setattr("lakeprep.sinks.tables._as_rows_of", lambda df, name: df)
+    return writes
+
+
+def test_a_plugin_catalog_replaces_the_table_itself(spark, plugin_writes):
+    create_or_replace_table(spark.range(1), "plugin.gold.table")
+    _, writer = plugin_writes["plugin.gold.table"]
+    writer.tableProperty().createOrReplace.assert_called_once()
+
+
+def test_a_plugin_catalog_gets_a_table_and_its_quarantine(spark, plugin_writes):
+    rows = from_rows(spark, "id int, why string", [(1, None), (2, "bad")])
+    split_into_tables(rows, "why", "plugin.gold.table", "plugin.gold.rest")
+    assert_rows(plugin_writes["plugin.gold.table"][0], [(1,)])
+    assert_rows(plugin_writes["plugin.gold.rest"][0], [(2, "bad")])
+
+
+def test_a_plugin_catalog_overwrites_all_rows(spark, plugin_writes):
+    overwrite_table(spark.range(2), "plugin.gold.table")
+    rows, writer = plugin_writes["plugin.gold.table"]
+    assert_rows(rows, [(0,), (1,)])
+    assert spark.range(5).where(*writer.overwrite.call_args.args).count() == 5
+
+
+def test_a_plugin_catalog_overwrites_only_the_listed_partitions(spark, plugin_writes):
+    overwrite_table_partitions(spark.range(3), "plugin.gold.table", "id", [1, 4])
+    rows, writer = plugin_writes["plugin.gold.table"]
+    assert_rows(rows, [(1,)])
+    assert_rows(spark.range(9).where(*writer.overwrite.call_args.args), [(1,), (4,)])
+
+
+def test_lakehouses_that_share_a_namespace_each_write_under_their_own_root(spark, tmp_path):
+    rows = spark.range(2).withColumns({"part": F.lit(0), "why": F.lit("bad")})
+    for root in (tmp_path / "scratch", tmp_path / "real"):
+        lake = Lakehouse(spark, str(root))
+        lake.publish_table(rows, "gold.shared", ["part"])
+        overwrite_table(rows, "gold.shared")
+        overwrite_table_partitions(rows, "gold.shared", "part", [0])
+        lake.publish_with_quarantine(rows, "why", "gold.shared_good", "gold.shared_bad")
+        for name in ("gold.shared", "gold.shared_bad"):
+            assert str(root) in lake.read_table(name).select("_metadata.file_path").first()[0]
 
 
 def test_replacing_a_table_clears_the_mark_of_its_run(spark, table):
