@@ -4,6 +4,5 @@ from datetime import date
 
 DEPARTMENT = "VALLE DEL CAUCA"
 
-# Jobs called from Python are pinned to this business date, so that the same input always gives
-# the same output. The command line and the DataFrame-level loads default to today instead.
+# The business date of the jobs in lakeprep.pinned and of their SQL. All others default to today.
 RUN_DATE = date(2025, 3, 1)

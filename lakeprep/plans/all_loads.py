@@ -9,12 +9,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.defaults import DEPARTMENT, RUN_DATE
+from lakeprep.defaults import DEPARTMENT
 from lakeprep.lakehouse import Lakehouse
+from lakeprep.operators.compare import checksum
 from lakeprep.plans import installations, sales, taxi
 from lakeprep.plans.concurrency import run_together
 from lakeprep.sinks.tables import mark_published_by, published_by
-from lakeprep.sources.raw import read_raw
+from lakeprep.sources.files import list_files
+from lakeprep.sources.raw import raw_uri, read_raw
 
 log = logging.getLogger(__name__)
 
@@ -27,38 +29,45 @@ def run_all_loads(
     *,
     lake: Lakehouse | None = None,
     department: str = DEPARTMENT,
-    run_date: date = RUN_DATE,
+    run_date: date | None = None,
     force: bool = False,
 ) -> DataFrame:
     """Run the installations, taxi and sales loads, and report the rows each read and published.
 
     Nothing is written unless every input exists. A finished load marks its table with the run's
-    parameters, so a restart does only the loads left undone; ``force`` repeats them all, as is
-    needed after an input was corrected.
+    parameters and the state of its input files. Running again therefore does only the loads that
+    were left undone or whose input has changed; ``force`` repeats them all.
     """
-    lake = lake or Lakehouse.scratch(spark)
+    lake, run_date = lake or Lakehouse.scratch(spark), run_date or date.today()
     inputs = {name: read_raw(spark, data_dir, name) for name in INPUTS}
-    parameters = "\n".join(map(str, (data_dir, lake.root, department, run_date)))
-    run_id = hashlib.sha256(parameters.encode()).hexdigest()
     geocode = partial(installations.installations_to_gold, department=department, run_date=run_date)
     loads = [
-        ("installations", geocode, installations.GOLD_TABLE),
-        ("taxi_trips", taxi.taxi_bronze_to_gold, taxi.GOLD_TABLE),
-        ("sales_raw", sales.sales_raw_load, sales.RAW_TABLE),
+        (installations.GOLD_TABLE, geocode, ["installations", "municipalities"]),
+        (taxi.GOLD_TABLE, taxi.taxi_bronze_to_gold, ["taxi_trips"]),
+        (sales.RAW_TABLE, sales.sales_raw_load, ["sales_raw"]),
     ]
 
-    def finish(load: Callable[..., DataFrame], table: str) -> None:
+    def finish(table: str, load: Callable[..., DataFrame], sources: list[str]) -> DataFrame:
+        states = [_file_state(spark, raw_uri(data_dir, source)) for source in sources]
+        parameters = "\n".join(map(str, (data_dir, lake.root, department, run_date, *states)))
+        run_id = hashlib.sha256(parameters.encode()).hexdigest()
         if force or published_by(spark, lake.qualify(table)) != run_id:
             load(spark, data_dir, lake=lake)
             mark_published_by(spark, lake.qualify(table), run_id)
         else:
             log.info("%s was already published by this run", table)
+        return _report(table, inputs[sources[0]], lake.read_table(table))
 
-    run_together(spark, [partial(finish, load, table) for _, load, table in loads])
-    reports = [_report(table, inputs[source], lake.read_table(table)) for source, _, table in loads]
+    reports = run_together(spark, [partial(finish, *load) for load in loads])
     return reduce(DataFrame.unionByName, reports).withColumn("run_date", F.lit(run_date))
 
 
+def _file_state(spark: SparkSession, uri: str) -> tuple:
+    """Summarize an input's files such that adding, removing or rewriting any changes the result."""
+    described = checksum(["file_path", "file_size", "modified_at"])
+    return tuple(list_files(spark, uri).agg(F.count("*"), described).first())
+
+
 def _report(table: str, source: DataFrame, published: DataFrame) -> DataFrame:
     return published.agg(F.count("*").alias("n_rows")).select(
         F.lit(table).alias("table_name"),

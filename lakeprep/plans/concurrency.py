@@ -9,12 +9,11 @@ from pyspark.sql import SparkSession
 _THREADS = 4
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent actions at once, so that one fills the cores that another leaves idle.
 
-    A failure does not stop the others; it is raised when all have ended.
+    Returns their results. A failure does not stop the others; it is raised when all have ended.
     """
     with ThreadPoolExecutor(_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

@@ -7,12 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.defaults import RUN_DATE
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.operators.cleaning import LOAD_DATE
 from lakeprep.plans.concurrency import run_together
 from lakeprep.plans.orders import received_before
-from lakeprep.sinks.files import publish_files, summarize_manifest, write_parquet
+from lakeprep.sinks.files import publish_files, summarize_manifest
 from lakeprep.sources.files import scan_parquet
 from lakeprep.sources.raw import read_raw
 
@@ -22,9 +21,7 @@ HISTORY_PREFIX = "installation_extracts"
 def publish_with_manifest(df: DataFrame, lake: Lakehouse, zone: str, prefix: str) -> DataFrame:
     """Replace a prefix, store its manifest under ``manifests`` and return a one-row summary."""
     manifest = publish_files(df, lake.uri(zone), prefix)
-    manifest_uri = lake.uri("manifests", zone, prefix)
-    write_parquet(manifest, manifest_uri)
-    summary = summarize_manifest(scan_parquet(lake.spark, manifest_uri, manifest.schema))
+    summary = summarize_manifest(lake.store_manifest(manifest, zone, prefix))
     return summary.select(F.lit(zone).alias("zone_name"), F.lit(prefix).alias("prefix"), "*")
 
 
@@ -62,11 +59,11 @@ def bronze_append_loads(
     data_dir: str,
     *,
     lake: Lakehouse | None = None,
-    run_dates: Sequence[date] = (date(2025, 1, 1), date(2025, 2, 1), RUN_DATE),
+    run_dates: Sequence[date] = (),
 ) -> DataFrame:
     """Add one extract per run date to the history in bronze, and report what each holds."""
     lake = lake or Lakehouse.scratch(spark)
     installations = read_raw(spark, data_dir, "installations")
-    runs = [partial(append_extract, installations, lake, day) for day in sorted(set(run_dates))]
-    run_together(spark, runs)
+    days = sorted(set(run_dates)) or [date.today()]
+    run_together(spark, [partial(append_extract, installations, lake, day) for day in days])
     return summarize_extracts(lake)

@@ -1,12 +1,14 @@
 """The installations load: clean, geocode, stamp, and publish to bronze files and a gold table."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.defaults import DEPARTMENT, RUN_DATE
+from lakeprep.defaults import DEPARTMENT
 from lakeprep.functions.dates import DAY_FIRST
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.operators.cleaning import (
@@ -16,18 +18,22 @@ from lakeprep.operators.cleaning import (
     to_int_with_default,
 )
 from lakeprep.operators.columns import filter_equals, normalize_columns
+from lakeprep.plans.concurrency import run_together
 from lakeprep.plans.geocoding import match_towns
 from lakeprep.plans.municipalities import prepare_municipalities
 from lakeprep.plans.promotion import promote_to_table
 from lakeprep.sinks.files import publish_files
 from lakeprep.sources.raw import read_installations_and_towns
 
+log = logging.getLogger(__name__)
+
 BRONZE_PREFIX = "clientes_inst"
 GOLD_TABLE = "gold.clientes_inst"
 NATIONAL_TABLE = "gold.clientes_inst_nacional"
 UNSPECIFIED_PRODUCT = "NO_ESPECIFICA"
 DATE_COLUMNS = ("fecha_instalacion", "fecha_terminacion")
 DATE_FORMATS = (DAY_FIRST,)
+DEPARTMENT_FOLDER = "DEPARTAMENTO_FOLDER"
 
 
 def clean_installations(
@@ -75,8 +81,11 @@ def load_installations(
     date, today's by default. Both are replaced whole: a load that stopped is simply run again.
     """
     rows = geocode_installations(installations, register, department, run_date)
-    publish_files(rows, lake.uri("bronze"), BRONZE_PREFIX)
-    return promote_to_table(lake, lake.uri("bronze", BRONZE_PREFIX), GOLD_TABLE)
+    manifest = publish_files(rows, lake.uri("bronze"), BRONZE_PREFIX)
+    report = partial(lake.store_manifest, manifest, "bronze", BRONZE_PREFIX)
+    promote = partial(promote_to_table, lake, lake.uri("bronze", BRONZE_PREFIX), GOLD_TABLE)
+    _, gold = run_together(lake.spark, [report, promote])
+    return gold
 
 
 def installations_to_gold(
@@ -85,7 +94,7 @@ def installations_to_gold(
     *,
     lake: Lakehouse | None = None,
     department: str = DEPARTMENT,
-    run_date: date = RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Clean and geocode one department's installations, and publish them to bronze and gold."""
     lake = lake or Lakehouse.scratch(spark)
@@ -94,12 +103,29 @@ def installations_to_gold(
 
 
 def geocode_all_departments(
-    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake: Lakehouse | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
-    """Publish the whole country's geocoded installations as one table, divided by department."""
+    """Publish the whole country's geocoded installations as one table, divided by department.
+
+    If the register has a department that no folder can be named after, such as the empty one, the
+    files keep the names, and the table is divided by the extra column ``DEPARTAMENTO_FOLDER``.
+    """
     lake = lake or Lakehouse.scratch(spark)
     installations, register = read_installations_and_towns(spark, data_dir)
     rows = geocode_installations(installations, register, department=None, run_date=run_date)
-    table = lake.publish_table(rows, NATIONAL_TABLE, partition_by=["DEPARTAMENTO"])
-    # Folder names store empty text as null, and a null department never gets through the join.
-    return table.withColumn("DEPARTAMENTO", F.coalesce("DEPARTAMENTO", F.lit("")))
+    if register.where(_folder_name(F.col("nom_dpto")) != F.col("nom_dpto")).isEmpty():
+        return lake.publish_table(rows, NATIONAL_TABLE, ["DEPARTAMENTO"])
+    log.warning("A department cannot name a folder; partitioning by %s", DEPARTMENT_FOLDER)
+    rows = rows.withColumn(DEPARTMENT_FOLDER, _folder_name(F.col("DEPARTAMENTO")))
+    return lake.publish_table(rows, NATIONAL_TABLE, [DEPARTMENT_FOLDER]).drop(DEPARTMENT_FOLDER)
+
+
+def _folder_name(value: Column) -> Column:
+    """Keep a text that Spark reads back from a folder's name, and replace any other by a digest."""
+    reads_as_null = value.isin("", "__HIVE_DEFAULT_PARTITION__")
+    unwritable = (F.length(F.url_encode(value)) > 200) | value.contains("\0")
+    return F.when(reads_as_null | unwritable, F.sha2(value, 256)).otherwise(value)

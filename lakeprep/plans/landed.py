@@ -2,12 +2,14 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.defaults import DEPARTMENT, RUN_DATE
+from lakeprep.defaults import DEPARTMENT
 from lakeprep.lakehouse import Lakehouse
+from lakeprep.plans.concurrency import run_together
 from lakeprep.plans.installations import load_installations
 from lakeprep.plans.municipalities import newest_records
 from lakeprep.sinks.landing import land, loaded_rows
@@ -36,8 +38,10 @@ def load_landed_files(
     """
     parsed = parse_downloads(downloads, EXPORT_SCHEMA)
     wanted = parsed.where((F.col("DEPARTAMENTO") == department) | F.col("skip_reason").isNotNull())
-    records = loaded_rows(land(wanted, lake.uri("staging", "installation_records")))
-    return load_installations(records.drop("file_id"), _towns(pages), lake, department, run_date)
+    land_records = partial(land, wanted, lake.uri("staging", "installation_records"))
+    landed, towns = run_together(lake.spark, [land_records, partial(_towns, pages)])
+    records = loaded_rows(landed).drop("file_id")
+    return load_installations(records, towns, lake, department, run_date)
 
 
 def _towns(pages: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def landed_files_to_gold(
     *,
     lake: Lakehouse | None = None,
     department: str = DEPARTMENT,
-    run_date: date = RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Run the whole installations job, from landed CSV and JSON to bronze files and gold."""
     return load_landed_files(

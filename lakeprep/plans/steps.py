@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeprep.defaults import DEPARTMENT, RUN_DATE
+from lakeprep.defaults import DEPARTMENT
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.operators.cleaning import (
     cast_columns,
@@ -94,7 +94,7 @@ def installations_with_products(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stamped_installations(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Append the run date to the raw installations."""
     return stamp_load_date(read_raw(spark, data_dir, "installations"), as_of=run_date)

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.defaults import RUN_DATE
 from lakeprep.functions.dates import parse_iso_day
 from lakeprep.functions.numbers import finite, fits_int
 from lakeprep.operators.cleaning import fill_missing
@@ -83,7 +82,8 @@ def sales_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_customer_summary(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Give each customer's recency, order count, spend and favourite product."""
-    return customer_summary(priced_lines(read_raw(spark, data_dir, "sales_raw")), run_date)
+    lines = priced_lines(read_raw(spark, data_dir, "sales_raw"))
+    return customer_summary(lines, run_date or date.today())

@@ -5,20 +5,19 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakeprep import MissingInputError
+from lakeprep import MissingInputError, scan_parquet, write_parquet
+from lakeprep.pinned import stream_installations_to_gold
 from lakeprep.plans.sql import GEOCODED_DEPARTMENT_SQL
 from lakeprep.sinks.landing import skipped_rows
 from lakeprep.sinks.merge import Upsert
 from lakeprep.sources.rows import from_rows
-from lakeprep.streaming import sql
-from lakeprep.streaming.batches import read_current_partitions, upsert_batch, write_batch
+from lakeprep.streaming import batches, sql
+from lakeprep.streaming.batches import append_unseen, upsert_batch
 from lakeprep.streaming.downloads import RECORDS_PREFIX, stream_csv_downloads
-from lakeprep.streaming.installations import (
-    stream_current_orders,
-    stream_installations_to_gold,
-    tracked_orders,
-)
+from lakeprep.streaming.installations import stream_current_orders, tracked_orders
+from lakeprep.streaming.runner import stateful_session
 from lakeprep.streaming.sales import stream_sales_dedup
 from lakeprep.streaming.taxi import stream_taxi_hourly_pickups
 from tests.compare import assert_matches_sql, assert_rows
@@ -68,30 +67,73 @@ def test_a_stream_without_input_fails_at_once(spark, tmp_path, lake, job):
         job(spark, str(tmp_path), lake=lake)
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000], ids=["aggregated", "broadcast"])
-def test_an_upsert_depends_on_neither_order_nor_replays(spark, tmp_path, max_broadcast_rows):
+@pytest.mark.parametrize("threshold", [-1, 2**20], ids=["shuffled", "broadcast"])
+def test_an_upsert_depends_on_neither_order_nor_replays(spark, tmp_path, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     rng = random.Random(1)
     keys = [rng.choice([None, *range(30)]) for _ in range(120)]
     rows = [(key, rng.randrange(3), rng.randrange(3), (key or 0) % 3 - 1) for key in keys]
-    upsert = Upsert(["key"], ["version"], "part", max_broadcast_rows)
+    upsert, drafts = Upsert(["key"], ["version"], "part"), tmp_path / "drafts"
     schema, uri = "key int, version int, value int, part int", str(tmp_path / "state")
     newest = (3, 9, None, -1)
     deliveries = [rows[80:], rows[:40], [], rows[40:80], rows[80:], [newest]]
     for batch_id, delivery in enumerate(deliveries, start=5):
-        upsert_batch(upsert, from_rows(spark, schema, delivery), uri, batch_id)
+        upsert_batch(upsert, from_rows(spark, schema, delivery), uri, str(drafts), batch_id)
     latest = {row[0]: row for row in sorted(rows, key=lambda row: row[1:])} | {3: newest}
-    assert_rows(read_current_partitions(spark, uri, schema, "part"), latest.values())
-    assert [folder.name for folder in Path(uri, "batch=10").glob("part=*")] == ["part=-1"]
+    assert_rows(scan_parquet(spark, uri), latest.values())
+    assert not list(drafts.glob("batch=9/rows/part=*"))
+    assert [folder.name for folder in drafts.glob("batch=10/rows/part=*")] == ["part=-1"]
 
 
-def test_a_retried_batch_does_not_build_on_its_half_written_attempt(spark, tmp_path):
+@pytest.mark.parametrize("step", ["write_parquet", "overwrite_partitions"], ids=["draft", "swap"])
+def test_a_retried_batch_ignores_its_half_written_attempt(spark, tmp_path, monkeypatch, step):
+    def write_half(df, uri, partition_by):
+        write_parquet(df.where("key = 2"), uri, partition_by=partition_by)
+        raise ConnectionError("stopped")
+
+    def store(rows, batch_id):
+        delivery = from_rows(spark, "key int, version int, part int", rows)
+        upsert_batch(upsert, delivery, uri, str(tmp_path / "drafts"), batch_id)
+
     upsert, uri = Upsert(["key"], ["version"], "part"), str(tmp_path / "state")
-    schema = "key int, version int, part int"
-    upsert_batch(upsert, from_rows(spark, schema, [(1, 0, 0), (2, 0, 0)]), uri, 0)
-    delivery = from_rows(spark, schema, [(2, 1, 0)])
-    write_batch(delivery, uri, 1, ["part"])
-    upsert_batch(upsert, delivery, uri, 1)
-    assert_rows(read_current_partitions(spark, uri, schema, "part"), [(1, 0, 0), (2, 1, 0)])
+    store([(1, 0, 0), (2, 0, 0)], 0)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(batches, step, write_half)
+        store([(2, 1, 0)], 1)
+    store([(2, 1, 0)], 1)
+    assert_rows(scan_parquet(spark, uri), [(1, 0, 0), (2, 1, 0)])
+
+
+def shuffled_rows(spark) -> int:
+    """Count the rows that the jobs of the current job group have written to shuffles."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_later_batches_do_not_shuffle_the_stored_rows(spark, tmp_path):
+    def store(keys, batch_id):
+        rows = keys.withColumns({"version": F.lit(batch_id), "part": F.col("id") % 2})
+        upsert_batch(Upsert(["id"], ["version"], "part"), rows, state, drafts, batch_id)
+        append_unseen(rows, log, batch_id, ["id"], "part")
+
+    state, drafts, log = (str(tmp_path / name) for name in ("state", "drafts", "log"))
+    store(spark.range(50_000), 0)
+    spark.sparkContext.setJobGroup(str(tmp_path), "later batches")
+    for batch_id in range(1, 5):
+        store(spark.range(49_990, 50_000 + batch_id), batch_id)
+    assert 0 < shuffled_rows(spark) < 1000
+    assert scan_parquet(spark, state).count() == scan_parquet(spark, log).count() == 50_004
+
+
+def test_a_stateful_stream_leaves_the_callers_settings_alone(spark):
+    session = stateful_session(spark, 3)
+    partitions = [own.conf.get("spark.sql.shuffle.partitions") for own in (spark, session)]
+    assert partitions == ["8", "3"]
+    assert session.conf.get("spark.sql.session.timeZone") == "America/New_York"
 
 
 def test_a_file_with_an_old_modification_time_is_not_ignored(spark, tmp_path, lake):
