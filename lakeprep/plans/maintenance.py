@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.operators.compare import diff_rows
-from lakeprep.plans import orders, taxi
+from lakeprep.plans import installations, orders, taxi
 from lakeprep.plans.promotion import promote_deliveries
 from lakeprep.sinks.compaction import TARGET_FILE_BYTES, compact_files
+from lakeprep.sinks.erasure import Erasure
+from lakeprep.sources.files import require_input, scan_parquet
 from lakeprep.sources.raw import SCHEMAS, read_raw
 from lakeprep.storage import join_uri
 
@@ -42,6 +44,27 @@ def verify_taxi_gold(spark: SparkSession, data_dir: str, *, lake: Lakehouse) ->
     return lake.publish_table(diff_rows(bronze, gold, "n_bronze", "n_gold"), DIFFERENCES_TABLE)
 
 
+def erase_customers(requests: DataFrame, lake: Lakehouse, prefix: str, table: str) -> DataFrame:
+    """Erase each listed ``id_cliente`` from a bronze prefix and a table; read the table back."""
+    require_input(lake.spark, lake.uri("bronze", prefix))
+    erasure = Erasure(requests, "id_cliente")
+    erasure.from_table(lake.qualify(table))
+    erasure.from_files(lake.uri("bronze", prefix))
+    return lake.read_table(table)
+
+
+def erase_listed_customers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake: Lakehouse,
+    prefix: str = installations.BRONZE_PREFIX,
+    table: str = installations.GOLD_TABLE,
+) -> DataFrame:
+    """Erase the customers in the input, a Parquet list of ``id_cliente``, from bronze and gold."""
+    return erase_customers(scan_parquet(spark, data_dir), lake, prefix, table)
+
+
 def compact_dataset(
     spark: SparkSession, data_dir: str, *, partition: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 """What the loads leave behind, and how they behave when run again or after a failure."""
 
+import inspect
 import json
 import logging
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from lakeprep import (
     ingest_csv,
     ingest_json_records,
     load_installations,
+    pinned,
     scan_parquet,
 )
-from lakeprep.plans import installations, sales, taxi
-from lakeprep.plans.all_loads import run_all_loads
-from lakeprep.plans.extracts import bronze_append_loads
+from lakeprep.jobs import JOBS
+from lakeprep.pinned import run_all_loads
+from lakeprep.plans import all_loads, extracts, installations, sales, taxi
 from lakeprep.plans.landed import landed_files_to_gold, load_landed_files
+from lakeprep.plans.maintenance import erase_customers
 from lakeprep.plans.municipalities import ATTRIBUTES, merge_records
 from lakeprep.plans.orders import (
     bucket_orders,
@@ -50,7 +54,7 @@ def fail_to_publish(monkeypatch, doomed_table):
 
 def test_bronze_and_gold_hold_the_same_rows_after_two_runs(spark, awkward_dir, lake):
     for _ in range(2):
-        installations.installations_to_gold(spark, awkward_dir, lake=lake)
+        pinned.installations_to_gold(spark, awkward_dir, lake=lake)
     bronze = scan_parquet(spark, lake.uri("bronze", "clientes_inst"))
     for target in (bronze, lake.read_table("gold.clientes_inst")):
         assert_matches_sql(target, awkward_dir, GEOCODED_DEPARTMENT_SQL)
@@ -69,9 +73,9 @@ def test_a_stopped_load_leaves_gold_and_is_simply_run_again(spark, awkward_dir,
     ).collect()
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         fail_to_publish(patch, installations.GOLD_TABLE)
-        installations.installations_to_gold(spark, awkward_dir, lake=lake)
+        pinned.installations_to_gold(spark, awkward_dir, lake=lake)
     assert_rows(lake.read_table(installations.GOLD_TABLE), first)
-    gold = installations.installations_to_gold(spark, awkward_dir, lake=lake)
+    gold = pinned.installations_to_gold(spark, awkward_dir, lake=lake)
     assert_matches_sql(gold, awkward_dir, GEOCODED_DEPARTMENT_SQL)
 
 
@@ -151,8 +155,9 @@ def test_repeating_an_extract_neither_doubles_it_nor_touches_others(spark, awkwa
     def january_files():
         return set(Path(lake.uri("bronze")).glob("*/f_actual=2025-01-01/*.parquet"))
 
-    report, earlier = bronze_append_loads(spark, awkward_dir, lake=lake).collect(), january_files()
-    again = bronze_append_loads(spark, awkward_dir, lake=lake, run_dates=[date(2025, 3, 1)])
+    report = pinned.bronze_append_loads(spark, awkward_dir, lake=lake).collect()
+    earlier, march = january_files(), date(2025, 3, 1)
+    again = extracts.bronze_append_loads(spark, awkward_dir, lake=lake, run_dates=[march])
     assert_rows(again, report)
     assert earlier and january_files() == earlier
 
@@ -238,3 +243,90 @@ def test_deliveries_with_drifted_schemas_load_into_one_table(spark, lake):
     from_rows(spark, "riders int, fee double, toll double", [(3, 2.5, 0.75)]).write.parquet(new)
     table = promote_deliveries(lake, [old, new], "riders bigint, fee double, toll double", "gold.t")
     assert_rows(table, [(2, 1.5, None), (3, 2.5, 0.75)])
+
+
+def test_a_rerun_publishes_new_input_and_skips_the_other_loads(spark, tmp_path, lake):
+    for table in ("installations", "municipalities", "taxi_trips"):
+        write_table(tmp_path, table, [{}])
+    folder = write_table(tmp_path, "sales_raw", [{"order_id": 1}], part="first")
+    run_all_loads(spark, folder, lake=lake)
+    taxi_files = lake.read_table(taxi.GOLD_TABLE).inputFiles()
+    write_table(tmp_path, "sales_raw", [{"order_id": 2}], part="second")
+    report = run_all_loads(spark, folder, lake=lake).drop("run_date")
+    assert (sales.RAW_TABLE, 2, 2) in report.collect()
+    assert lake.read_table(taxi.GOLD_TABLE).inputFiles() == taxi_files
+
+
+def test_jobs_run_as_of_today_by_default(spark, awkward_dir, lake):
+    options = (inspect.signature(job).parameters.get("run_date") for job in JOBS)
+    assert {option.default for option in options if option} == {None}
+    report = all_loads.run_all_loads(spark, awkward_dir, lake=lake).first()
+    assert abs((report.run_date - date.today()).days) <= 1
+    assert lake.read_table(installations.GOLD_TABLE).first().f_actual == report.run_date
+
+
+@pytest.mark.parametrize(
+    ("departments", "partition"),
+    [
+        (["a/b=%", "007"], "DEPARTAMENTO"),
+        (["", "__HIVE_DEFAULT_PARTITION__", "Ñ" * 300, "D"], installations.DEPARTMENT_FOLDER),
+    ],
+)
+def test_every_reader_gets_any_department_back(spark, tmp_path, lake, departments, partition):
+    orders = [{"departamento": department, "ciudad": "C"} for department in departments]
+    write_table(tmp_path, "installations", orders)
+    towns = [{"nom_dpto": department, "nom_mpio": "C"} for department in departments]
+    folder = write_table(tmp_path, "municipalities", towns)
+    returned = installations.geocode_all_departments(spark, folder, lake=lake)
+    for table in (returned, lake.read_table(installations.NATIONAL_TABLE)):
+        assert_rows(table.select("DEPARTAMENTO"), [(department,) for department in departments])
+    columns = spark.catalog.listColumns(lake.qualify(installations.NATIONAL_TABLE))
+    assert [column.name for column in columns if column.isPartition] == [partition]
+
+
+def test_a_delivery_is_read_once_and_rewrites_only_what_it_changes(spark, lake, configure):
+    def files():
+        return dict(read_orders_table(lake).select("id_orden", F.input_file_name()).collect())
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    reads, schema = spark.sparkContext.accumulator(0), "id_orden long, recibido_en timestamp_ntz"
+    stored = [(bucket * 2**20, datetime(2025, 1, 1)) for bucket in range(4)]
+    start_orders_table(from_rows(spark, schema, stored), lake)
+    before = files()
+    merge_delivery(from_rows(spark, schema, stored), lake, "replay")
+    assert files() == before
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    delivery = from_rows(spark, schema, [*stored, (0, datetime(2025, 2, 1))])
+    merge_delivery(delivery.mapInArrow(counted, schema), lake, "update")
+    assert [order for order, file in files().items() if file != before[order]] == [0]
+    assert reads.value == 5
+
+
+def test_no_current_or_retired_file_keeps_an_erased_customer(spark, lake):
+    def erase(*customers):
+        requests = from_rows(spark, "id_cliente long", [(customer,) for customer in customers])
+        return erase_customers(requests, lake, "orders", "gold.orders")
+
+    def files():
+        return set(Path(lake.root).rglob("*.parquet"))
+
+    rows = [(1, 7, "a b"), (1, 7, "a b"), (1, 8, "a b"), (2, None, "c"), (3, 9, "d"), (4, 8, "d")]
+    stored = from_rows(spark, "id_orden long, ID_CLIENTE long, zone string", rows)
+    stored.write.partitionBy("zone").parquet(lake.uri("bronze", "orders"))
+    for version in (stored.select("zone"), stored.drop("zone"), stored):
+        lake.publish_table(version, "gold.orders")
+    erase(7, 7, None, 99)
+    remaining = [row for row in rows if row[1] not in (7, 9)]
+    assert_rows(erase(9), remaining)
+    assert_rows(scan_parquet(spark, lake.uri("bronze", "orders")), remaining)
+    in_files = [row for file in files() for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {row.get("ID_CLIENTE") for row in in_files} == {8, None}
+
+    erased = files()
+    assert_rows(erase(7, 9), remaining)
+    assert files() == erased
