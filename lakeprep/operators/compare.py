@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import column
+from lakeprep.operators.joins import broadcast_if_small, join_null_safe
+from lakeprep.storage import stage
+
+_COPIES_PER_RUN = 10_000
 
 
 def diff_rows(
@@ -25,6 +29,29 @@ def diff_rows(
     return counts.where(column(left_count) != column(right_count))
 
 
+def subtract_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """Drop one copy from ``rows`` for each equal row of ``removed``, as ``exceptAll`` does.
+
+    That shuffles all rows, and rebuilds all copies of one in a single task. Here only the rows that
+    lose a copy are counted, and what is left of them is rebuilt in runs spread over the tasks.
+    """
+    names = rows.columns
+    losses = removed.groupBy(*map(column, names)).agg(F.count("*").alias("_n_lost"))
+    losses = broadcast_if_small(stage(losses, "removed_rows"))
+    n_left = F.count("*") - F.max("_n_lost")
+    remaining = (
+        join_null_safe(rows, losses, names)
+        .groupBy(*map(column, names))
+        .agg(F.min(F.struct(*map(column, names))).alias("_row"), n_left.alias("_n"))
+        .where(F.col("_n") > 0)
+    )
+    countdown = F.sequence("_n", F.lit(1), F.lit(-_COPIES_PER_RUN))
+    runs = remaining.select("_row", F.explode(countdown).alias("_n"))
+    spread = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    copies = F.array_repeat("_row", F.least("_n", F.lit(_COPIES_PER_RUN)).cast("int"))
+    return join_null_safe(rows, losses, names, "anti").union(spread.select(F.inline(copies)))
+
+
 def checksum(names: Sequence[str]) -> Column:
     """Aggregate: a fingerprint of a multiset of rows that does not depend on their order."""
     values = [column(name) for name in names]

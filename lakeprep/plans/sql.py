@@ -10,6 +10,8 @@ from lakeprep.functions.sql import (
     present_sql,
     whole_part_sql,
 )
+from lakeprep.plans.taxi import CHARGES
+from lakeprep.sources.raw import SCHEMAS
 from lakeprep.sources.sql import CSV_RECORDS_SQL, JSON_OBJECTS_SQL
 
 SAME_PLACE = "departamento = nom_dpto AND ciudad = nom_mpio"
@@ -178,6 +180,19 @@ FROM o JOIN n USING (id_orden) WHERE differing <> ''
 
 TAXI_TRIPS_SQL = "SELECT * FROM taxi_trips"
 
+_AMOUNTS = (*CHARGES, "total_amount")
+
+NET_TRIPS_SQL = f"""
+WITH marked AS (
+    SELECT *, list_min(numbers) < 0 AND list_max(numbers) <= 0 AS is_reversal
+    FROM (SELECT *, [x FOR x IN [0, {", ".join(_AMOUNTS)}] IF NOT isnan(x)] AS numbers
+          FROM taxi_trips))
+SELECT * EXCLUDE (numbers, is_reversal) FROM marked WHERE NOT is_reversal
+EXCEPT ALL
+SELECT * EXCLUDE (numbers, is_reversal) REPLACE ({", ".join(f"-{a} AS {a}" for a in _AMOUNTS)})
+FROM marked WHERE is_reversal
+"""
+
 VENDOR_VERDICTS_SQL = """
 SELECT vendorid,
        CASE WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL
@@ -225,6 +240,13 @@ WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
 
 # All loads
 
+STAGED_TABLES_SQL = " UNION ALL ".join(
+    f"""SELECT 'staging.{table}' AS table_name,
+               '{":".join(schema.split()).replace(",:", ",")}' AS table_schema, count(*) AS n_rows
+        FROM {table}"""
+    for table, schema in SCHEMAS.items()
+)
+
 LOAD_REPORT_SQL = f"""
 SELECT *, DATE '{RUN_DATE}' AS run_date FROM (
     SELECT 'gold.clientes_inst' AS table_name, count(*) AS n_source_rows,

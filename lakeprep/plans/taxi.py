@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.labels import first_label
 from lakeprep.functions.numbers import finite
 from lakeprep.lakehouse import Lakehouse
+from lakeprep.operators.compare import subtract_rows
 from lakeprep.plans.promotion import promote_to_table
 from lakeprep.sinks.files import gather_partitions
 from lakeprep.sinks.tables import overwrite_table_partitions
@@ -16,12 +17,24 @@ from lakeprep.sources.raw import raw_uri, read_raw
 
 GOLD_TABLE = "gold.yellowtrip"
 VALID_TABLE = "gold.yellowtrip_valid"
+NET_TABLE = "gold.yellowtrip_net"
 DAILY_TABLE = "gold.yellowtrip_by_day"
 QUARANTINE_TABLE = "gold.yellowtrip_quarantine"
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 MONTH = date(2025, 1, 1)
 MAX_MILES = 500
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+    "cbd_congestion_fee",
+)
 
 
 def with_pickup_date(trips: DataFrame) -> DataFrame:
@@ -57,6 +70,18 @@ def load_valid_trips(trips: DataFrame, lake: Lakehouse, month: date) -> DataFram
     )
 
 
+def net_trips(trips: DataFrame) -> DataFrame:
+    """Remove the reversals, and for each one copy of the trip that it repeats with negated amounts.
+
+    A reversal has an amount below 0 and none above; null and NaN are neither.
+    """
+    amounts = (*CHARGES, "total_amount")
+    numbers = [F.nanvl(F.zeroifnull(name), F.lit(0.0)) for name in amounts]
+    is_reversal = (F.least(*numbers) < 0) & (F.greatest(*numbers) <= 0)
+    cancelled = trips.where(is_reversal).withColumns({name: -F.col(name) for name in amounts})
+    return subtract_rows(trips.where(~is_reversal), cancelled)
+
+
 def reload_days(trips: DataFrame, lake: Lakehouse, days: Sequence[date]) -> None:
     """Replace some days of the daily table by their trips without repeats and reversals."""
     # Unlike a list of days, a range reaches the Parquet scan as a filter on the timestamp.
@@ -82,6 +107,14 @@ def taxi_validated_load(
     return load_valid_trips(read_raw(spark, data_dir, "taxi_trips"), lake, month)
 
 
+def taxi_net_load(
+    spark: SparkSession, data_dir: str, *, lake: Lakehouse | None = None
+) -> DataFrame:
+    """Publish the trips without reversals and without the trips that they cancel."""
+    lake = lake or Lakehouse.scratch(spark)
+    return lake.publish_table(net_trips(read_raw(spark, data_dir, "taxi_trips")), NET_TABLE)
+
+
 def taxi_reload_days(
     spark: SparkSession,
     data_dir: str,

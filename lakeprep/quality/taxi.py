@@ -5,20 +5,9 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.names import column
 from lakeprep.functions.numbers import finite, is_finite
-from lakeprep.plans.taxi import with_pickup_date
+from lakeprep.plans.taxi import CHARGES, with_pickup_date
 from lakeprep.sources.raw import read_raw
 
-CHARGES = (
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "improvement_surcharge",
-    "congestion_surcharge",
-    "airport_fee",
-    "cbd_congestion_fee",
-)
 HALF_A_CENT = 0.005
 
 

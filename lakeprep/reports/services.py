@@ -6,12 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeprep.defaults import RUN_DATE
 from lakeprep.operators.cleaning import fill_missing
 from lakeprep.plans.installations import UNSPECIFIED_PRODUCT
 from lakeprep.plans.orders import service_periods
 from lakeprep.sources.raw import read_raw
 
+# The day number of an end that never comes.
+_FOREVER = 2**31 - 1
+
 
 def monthly_activity(periods: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Count the services started, ended and running at month's end, for every department and month.
@@ -73,16 +75,50 @@ def retention(periods: DataFrame, horizons: Sequence[int], last_day: date) -> Da
     )
 
 
+def unbroken_service(periods: DataFrame) -> DataFrame:
+    """Join each customer's overlapping or touching services into numbered periods, with the gaps.
+
+    Services are first combined per customer and start day, so the largest account costs one row per
+    calendar day. A period begins where a start is later than every earlier end.
+    """
+    days = (
+        periods.dropna(subset="id_cliente")
+        .groupBy("id_cliente", "start")
+        .agg(F.max(F.coalesce(F.unix_date("end"), F.lit(_FOREVER))), F.count("*"))
+        .toDF("id_cliente", "start", "last_day", "n_orders")
+    )
+    in_order = Window.partitionBy("id_cliente").orderBy("start")
+    served_until = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    start, last_day = F.unix_date("start"), F.max("last_day")
+    return (
+        days.withColumn("served_until", served_until)
+        .withColumn("gap", F.when(start > F.col("served_until"), start - F.col("served_until")))
+        .withColumn("period_no", (F.count("gap").over(in_order) + 1).cast("int"))
+        .groupBy("id_cliente", "period_no")
+        .agg(
+            F.min("start").alias("period_start"),
+            F.when(last_day < _FOREVER, F.date_from_unix_date(last_day)).alias("period_end"),
+            F.sum("n_orders").alias("n_orders"),
+            F.max("gap").alias("gap_days"),
+        )
+    )
+
+
+def customer_service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each customer's periods of unbroken service: when they left, and when they came back."""
+    return unbroken_service(service_periods(read_raw(spark, data_dir, "installations")))
+
+
 def monthly_active_installations(
     spark: SparkSession,
     data_dir: str,
     *,
     since: date = date(2021, 1, 1),
-    run_date: date = RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Track services started, ended and still running per department and month."""
     periods = service_periods(read_raw(spark, data_dir, "installations"))
-    return monthly_activity(periods, since, run_date - timedelta(days=1))
+    return monthly_activity(periods, since, (run_date or date.today()) - timedelta(days=1))
 
 
 def cohort_retention(
@@ -90,8 +126,8 @@ def cohort_retention(
     data_dir: str,
     *,
     horizons: Sequence[int] = (90, 365, 730),
-    run_date: date = RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Measure how many services of each product and year still run after given numbers of days."""
     periods = service_periods(read_raw(spark, data_dir, "installations"))
-    return retention(periods, horizons, run_date - timedelta(days=1))
+    return retention(periods, horizons, (run_date or date.today()) - timedelta(days=1))

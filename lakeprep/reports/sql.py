@@ -19,6 +19,23 @@ FROM (SELECT *, last_day(month_start) AS month_end
 GROUP BY ALL
 """
 
+UNBROKEN_SERVICE_SQL = f"""
+WITH orders AS (FROM ({SERVICE_PERIODS_SQL}) WHERE id_cliente IS NOT NULL),
+starts AS (
+    SELECT DISTINCT id_cliente, began AS period_start FROM orders own
+    WHERE NOT EXISTS (FROM orders other
+                      WHERE other.id_cliente = own.id_cliente AND other.began < own.began
+                        AND (other.ended IS NULL OR other.ended >= own.began))),
+periods AS (
+    SELECT orders.id_cliente, period_start, count(*) AS n_orders,
+           CASE WHEN count(ended) = count(*) THEN max(ended) END AS period_end
+    FROM orders ASOF JOIN starts ON orders.id_cliente = starts.id_cliente AND began >= period_start
+    GROUP BY 1, 2)
+SELECT id_cliente, (row_number() OVER own)::INTEGER AS period_no, period_start, period_end,
+       n_orders, (period_start - lag(period_end) OVER own)::INTEGER AS gap_days
+FROM periods WINDOW own AS (PARTITION BY id_cliente ORDER BY period_start)
+"""
+
 RETENTION_SQL = f"""
 SELECT coalesce(producto, 'NO_ESPECIFICA') AS producto, year(began)::INTEGER AS start_year,
        horizon_days, count(*) AS n_observed,

@@ -1,12 +1,15 @@
 """Worked examples of the rules at whose boundaries a report or an audit could go wrong."""
 
+import math
 from datetime import date, datetime
 
+from lakeprep.pinned import cohort_retention
 from lakeprep.plans.municipalities import municipality_history
+from lakeprep.plans.taxi import taxi_net_load
 from lakeprep.quality.installations import serial_overlaps
 from lakeprep.quality.taxi import taxi_reversal_matching
 from lakeprep.reports.coverage import installations_within_radius
-from lakeprep.reports.services import cohort_retention, monthly_active_installations
+from lakeprep.reports.services import customer_service_periods, monthly_active_installations
 from tests.compare import assert_rows
 from tests.raw_tables import write_table
 
@@ -91,3 +94,35 @@ def test_a_reversal_cancels_exactly_one_copy_of_its_trip(spark, tmp_path):
     trips = [{"fare_amount": fare, "extra": 0.0, "total_amount": total} for fare, total in amounts]
     folder = write_table(tmp_path, "taxi_trips", trips)
     assert_rows(taxi_reversal_matching(spark, folder), [(None, 2, 1, 1, 10.0)])
+
+
+def test_touching_services_form_one_period_and_a_free_day_ends_it(spark, tmp_path):
+    spans = [(1, 20), (2, 3), (20, 22), (23, 24), (27, None), (29, 30)]
+    rows = [
+        {
+            "id_orden": number,
+            "id_cliente": 7,
+            "fecha_instalacion": f"2024-1-{start}",
+            "fecha_terminacion": end and f"2024-1-{end}",
+        }
+        for number, (start, end) in enumerate(spans)
+    ]
+    assert_rows(
+        customer_service_periods(spark, write_table(tmp_path, "installations", rows)),
+        [
+            (7, 1, date(2024, 1, 1), date(2024, 1, 22), 3, None),
+            (7, 2, date(2024, 1, 23), date(2024, 1, 24), 1, 1),
+            (7, 3, date(2024, 1, 27), None, 2, 3),
+        ],
+    )
+
+
+def test_each_reversal_cancels_one_copy_of_its_trip(spark, tmp_path, lake):
+    def rows(vendor, n_trips, n_reversals):
+        shared = {"vendorid": vendor, "extra": 0.0, "tip_amount": math.nan}
+        return [shared | {"fare_amount": fare} for fare in [5.0] * n_trips + [-5.0] * n_reversals]
+
+    mixed_signs = {"vendorid": 5, "fare_amount": -5.0, "extra": 1.0}
+    trips = [*rows(1, 25_003, 2), *rows(2, 1, 2), *rows(3, 0, 1), *rows(4, 2, 0), mixed_signs]
+    net = taxi_net_load(spark, write_table(tmp_path, "taxi_trips", trips), lake=lake)
+    assert_rows(net.groupBy("vendorid").count(), [(1, 25_001), (4, 2), (5, 1)])
