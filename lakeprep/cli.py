@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
-        command.add_argument("--input", required=True, help="folder of the raw Parquet tables")
+        command.add_argument("--input", required=True, help="folder of the input tables or files")
         command.add_argument("--output", required=True, help="root URI of the lakehouse")
         command.add_argument("--catalog", help="catalog of the tables; default: the session's")
         command.add_argument("--namespace-prefix", default="", help="put before every namespace")

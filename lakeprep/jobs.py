@@ -17,6 +17,7 @@ from lakeprep.plans import (
     landed,
     maintenance,
     municipalities,
+    named_inputs,
     orders,
     sales,
     steps,
@@ -42,6 +43,8 @@ JOBS: tuple[Job, ...] = (
     # Loads
     all_loads.run_all_loads,
     landed.landed_files_to_gold,
+    named_inputs.load_plain_files,
+    named_inputs.promote_named_datasets,
     landed.ingest_installation_csv,
     municipalities.ingest_municipality_json,
     municipalities.municipality_register_upsert,
@@ -54,6 +57,7 @@ JOBS: tuple[Job, ...] = (
     extracts.bronze_append_loads,
     taxi.taxi_bronze_to_gold,
     taxi.taxi_validated_load,
+    taxi.taxi_net_load,
     taxi.taxi_reload_days,
     sales.sales_raw_load,
     sales.sales_clean_load,
@@ -61,6 +65,7 @@ JOBS: tuple[Job, ...] = (
     maintenance.merge_installation_delivery,
     maintenance.load_taxi_deliveries,
     maintenance.verify_taxi_gold,
+    maintenance.erase_listed_customers,
     maintenance.compact_dataset,
     # Streams
     installation_streams.stream_installations_to_gold,
@@ -93,6 +98,7 @@ JOBS: tuple[Job, ...] = (
     # Reports
     services.monthly_active_installations,
     services.cohort_retention,
+    services.customer_service_periods,
     coverage.installations_city_map,
     coverage.top_products_per_city,
     coverage.installations_within_radius,

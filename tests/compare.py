@@ -7,19 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from lakeprep.sources.raw import SCHEMAS
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """Open DuckDB with a view for each raw table that lies in ``data_dir``."""
+    """Open DuckDB with a view for each table that lies in ``data_dir``."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from lakeprep import MissingInputError
 from lakeprep.cli import build_parser, main
 from lakeprep.jobs import JOBS
 from tests.compare import assert_rows
@@ -52,6 +53,35 @@ def test_a_dataset_is_compacted_in_place(spark, lake):
     assert_rows(lake.read_table("reports.compact_dataset"), [(2024, 6, 3, 1)])
 
 
+def test_plain_files_are_loaded_and_a_customer_is_erased(spark, tmp_path, lake):
+    (tmp_path / "towns.json").write_text('[{"nom_dpto": "D", "nom_mpio": "C", "latitud": "3.5"}]')
+    header = "Id Cliente,Departamento,Ciudad,Observaciones\n"
+    (tmp_path / "export.csv").write_text(header + '1,D,C," a\n""b"""\n2,D,C,NA\n3,D,X,\n')
+    options = ["--register", str(tmp_path / "towns.json"), "--department", "D", "--export"]
+    with pytest.raises(MissingInputError):
+        run("load_plain_files", str(tmp_path), lake, *options, "absent.csv")
+    run("load_plain_files", str(tmp_path), lake, *options, "export.csv")
+    gold = lake.read_table("gold.clientes_inst").select("ID_CLIENTE", "OBSERVACIONES", "LATITUD")
+    assert_rows(gold, [(1, ' a\n"b"', 3.5), (2, None, 3.5)])
+
+    spark.range(1, 2).toDF("id_cliente").write.parquet(str(tmp_path / "requests"))
+    run("erase_listed_customers", str(tmp_path / "requests"), lake)
+    assert_rows(lake.read_table("gold.clientes_inst").select("ID_CLIENTE"), [(2,)])
+
+
+def test_any_parquet_location_is_promoted_to_a_named_table(spark, tmp_path, lake):
+    spark.range(3).write.parquet(str(tmp_path / "day=1"))
+    pairs = ["day=1=north.numbers", f"file://{tmp_path}/day=1=south.numbers"]
+    with pytest.raises(MissingInputError):
+        run("promote_named_datasets", str(tmp_path), lake, "--datasets", *pairs, "absent=a.b")
+    with pytest.raises(ValueError, match="once per table"):
+        run("promote_named_datasets", str(tmp_path), lake, "--datasets", *pairs, pairs[0])
+    assert not Path(lake.root).exists()
+    run("promote_named_datasets", str(tmp_path), lake, "--datasets", *pairs)
+    for table in ("north.numbers", "south.numbers"):
+        assert_rows(lake.read_table(table), [(0,), (1,), (2,)])
+
+
 def test_options_are_typed_and_the_run_date_is_today():
     def parse(*words):
         return build_parser().parse_args([*words, "--input", "in", "--output", "out"])

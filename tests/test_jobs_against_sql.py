@@ -2,13 +2,12 @@
 
 import pytest
 
+from lakeprep import pinned
 from lakeprep.plans import (
-    all_loads,
-    extracts,
     geocoding,
-    installations,
     landed,
     municipalities,
+    named_inputs,
     orders,
     sales,
     steps,
@@ -35,22 +34,24 @@ from tests.compare import assert_matches_sql, sql_rows
 
 EXPECTED = {
     # Loads
-    landed.landed_files_to_gold: load_sql.GEOCODED_DOWNLOADS_SQL,
+    pinned.landed_files_to_gold: load_sql.GEOCODED_DOWNLOADS_SQL,
     landed.ingest_installation_csv: load_sql.EXPORT_RECORDS_SQL,
-    installations.installations_to_gold: load_sql.GEOCODED_DEPARTMENT_SQL,
-    installations.geocode_all_departments: load_sql.GEOCODED_COUNTRY_SQL,
+    pinned.installations_to_gold: load_sql.GEOCODED_DEPARTMENT_SQL,
+    pinned.geocode_all_departments: load_sql.GEOCODED_COUNTRY_SQL,
     geocoding.geocode_folded_names: load_sql.LOOSELY_GEOCODED_SQL,
     municipalities.ingest_municipality_json: load_sql.REGISTER_RECORDS_SQL,
     municipalities.municipality_register_upsert: load_sql.MERGED_REGISTER_SQL,
     municipalities.municipality_history: load_sql.TOWN_VERSIONS_SQL,
-    extracts.bronze_append_loads: load_sql.EXTRACT_HISTORY_SQL,
+    pinned.bronze_append_loads: load_sql.EXTRACT_HISTORY_SQL,
     orders.installations_load_diff: load_sql.ORDER_CHANGES_SQL,
     taxi.taxi_bronze_to_gold: load_sql.TAXI_TRIPS_SQL,
     taxi.taxi_validated_load: load_sql.VENDOR_VERDICTS_SQL,
+    taxi.taxi_net_load: load_sql.NET_TRIPS_SQL,
     taxi.taxi_reload_days: load_sql.RELOADED_DAYS_SQL,
     sales.sales_raw_load: load_sql.TYPED_SALES_SQL,
     sales.sales_clean_load: load_sql.CLEAN_SALES_SQL,
-    all_loads.run_all_loads: load_sql.LOAD_REPORT_SQL,
+    pinned.run_all_loads: load_sql.LOAD_REPORT_SQL,
+    named_inputs.promote_named_datasets: load_sql.STAGED_TABLES_SQL,
     # Single steps
     steps.raw_taxi_trips: load_sql.TAXI_TRIPS_SQL,
     steps.typed_sales: load_sql.TYPED_SALES_SQL,
@@ -62,7 +63,7 @@ EXPECTED = {
     steps.installations_with_int_serials: load_sql.INT_SERIALS_SQL,
     steps.installations_with_dates: load_sql.DATED_INSTALLATIONS_SQL,
     steps.installations_with_products: load_sql.FILLED_PRODUCTS_SQL,
-    steps.stamped_installations: load_sql.STAMPED_INSTALLATIONS_SQL,
+    pinned.stamped_installations: load_sql.STAMPED_INSTALLATIONS_SQL,
     steps.installations_with_towns: load_sql.INSTALLATIONS_WITH_TOWNS_SQL,
     steps.cleaned_installations: load_sql.CLEANED_INSTALLATIONS_SQL,
     steps.prepared_municipalities: load_sql.PREPARED_MUNICIPALITIES_SQL,
@@ -90,17 +91,18 @@ EXPECTED = {
     taxi_audits.taxi_charge_reconciliation: audit_sql.CHARGE_GAPS_SQL,
     profiles.profile_source_columns: audit_sql.SOURCE_PROFILES_SQL,
     # Reports
-    services.monthly_active_installations: report_sql.MONTHLY_ACTIVITY_SQL,
-    services.cohort_retention: report_sql.RETENTION_SQL,
+    pinned.monthly_active_installations: report_sql.MONTHLY_ACTIVITY_SQL,
+    pinned.cohort_retention: report_sql.RETENTION_SQL,
+    services.customer_service_periods: report_sql.UNBROKEN_SERVICE_SQL,
     coverage.installations_city_map: report_sql.CITY_MAP_SQL,
     coverage.top_products_per_city: report_sql.TOP_PRODUCTS_SQL,
     coverage.installations_within_radius: report_sql.CATCHMENT_AREAS_SQL,
     taxi_reports.taxi_daily_summary: report_sql.DAILY_SUMMARY_SQL,
     taxi_reports.taxi_top_routes: report_sql.TOP_ROUTES_SQL,
     sales_reports.sales_revenue_rollup: report_sql.REVENUE_ROLLUP_SQL,
-    sales_reports.sales_customer_summary: report_sql.CUSTOMER_SUMMARY_SQL,
+    pinned.sales_customer_summary: report_sql.CUSTOMER_SUMMARY_SQL,
     # Streams
-    installation_streams.stream_installations_to_gold: load_sql.GEOCODED_DEPARTMENT_SQL,
+    pinned.stream_installations_to_gold: load_sql.GEOCODED_DEPARTMENT_SQL,
     installation_streams.stream_current_orders: stream_sql.ORDERS_PER_CITY_SQL,
     download_stream.stream_csv_downloads: stream_sql.FIRST_COPY_RECORDS_SQL,
     taxi_stream.stream_taxi_hourly_pickups: stream_sql.HOURLY_PICKUPS_SQL,
