@@ -34,18 +34,18 @@ _SMOOTHING = 0.03
 _CODE_WORDS = """
     abstract access account action adapter address allow application argument array async attribute
     authorization backup base begin block boolean bounds browser buffer builder button by cache
-    callback change check child class click client column command component config connection content
-    context controller copy count create current customer data debug default delete development
-    directory display document download dynamic element empty enable error event exception execute
-    export factory field file filter find first format frame from function get global graph group
-    handler header height helper http id image implementation index input instance interface item
-    java job json key label language layout length library link list local lookup manager map max
-    message method min model module name network next null number object of offset on option output
-    package page parser path pointer policy private process project property provider proxy public
-    query queue read remove request resource response result retry row schema search security server
-    service session set size source start state stream string support switch system table task test
-    text thread timeout to type update url user util valid value version view width window with
-    worker write zone
+    callback change check child class click client column command component config connection
+    content context controller copy count create current customer data debug default delete
+    development directory display document download dynamic element empty enable error event
+    exception execute export factory field file filter find first format frame from function get
+    global graph group handler header height helper http id image implementation index input
+    instance interface item java job json key label language layout length library link list local
+    lookup manager map max message method min model module name network next null number object of
+    offset on option output package page parser path pointer policy private process project property
+    provider proxy public query queue read remove request resource response result retry row schema
+    search security server service session set size source start state stream string support switch
+    system table task test text thread timeout to type update url user util valid value version view
+    width window with worker write zone
 """.split()
 
 
@@ -57,8 +57,7 @@ class CharacterModels:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """Return the evidence, in nats, that a token is random rather than ordinary."""
-        written = ",".join(f"{ratio:.2f}" for ratio in self.log_ratios)
-        table = F.split(F.lit(written), ",").cast("array<double>")
+        table = F.expr(f"array({','.join(f'{ratio:.3f}D' for ratio in self.log_ratios)})")
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, i: total + table[i])
 
 
@@ -81,11 +80,11 @@ def train_character_models(samples: DataFrame) -> CharacterModels:
     return CharacterModels(tuple(map(math.log, ratios)))
 
 
-def bootstrap_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
+def bootstrap_samples(docs: DataFrame, max_documents: int = 200) -> DataFrame:
     """Derive labelled samples for a corpus that has none, from at most ``max_documents`` texts.
 
-    Ordinary are the corpus's words, numbers, and identifiers built from its words and from those of
-    programs. Random are digests, written in the alphabets that keys are issued in.
+    Ordinary are the corpus's words, numbers, runs of one character, and identifiers built from its
+    words and those of programs. Random are digests, in the alphabets that keys are issued in.
     """
     words = find_all(text_or_empty(), r"\b[A-Za-z][a-z]+\b")
     sampled = bounded_sample(docs, "doc_id", max_documents)
@@ -95,7 +94,9 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
         programs.select(_code_word("head"), "seed")
     )
     number = F.pmod(F.xxhash64("seed"), F.lit(10**4)).cast("string")
-    labelled = [(F.col("word"), False), (number, False), (_identifier(), False), (_key(), True)]
+    rule = F.repeat(_choice(F.split(F.lit(_ALPHABET), ""), "rule"), 4)
+    ordinary = [F.col("word"), number, rule, _identifier()]
+    labelled = [*((token, False) for token in ordinary), (_key(), True)]
     rows = (F.struct(token.alias("token"), F.lit(y).alias("is_random")) for token, y in labelled)
     return seeds.select(F.inline(F.array(*rows)))
 
@@ -143,7 +144,7 @@ def _transitions(token: Column) -> Column:
     def place(character: Column) -> Column:
         return F.nullifzero(F.position(character, F.lit(_ALPHABET))) - 1
 
-    return F.array_compact(let(F.transform(find_all(token, "(?s)."), place), pairs))
+    return F.array_compact(let(F.transform(F.split(token, ""), place), pairs))
 
 
 def _choice(options: Column, draw: str) -> Column:
