@@ -19,7 +19,7 @@ _BOXES = LISTS | set(
     """article aside center details dialog div fieldset figure footer form header hgroup main menu
     nav section table td th tr""".split()
 )
-_EMPTY = set("area base body br col embed head hr html img input link meta source track wbr".split())
+_VOID = set("area base body br col embed head hr html img input link meta source track wbr".split())
 _RAW = set("iframe noembed noframes noscript script style textarea title".split())
 _FURNITURE = set("aside button dialog footer form header menu nav select svg template".split())
 # Words in a class, id or role by which sites name what surrounds an article.
@@ -128,7 +128,7 @@ class _TreeBuilder:
         self._pieces, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in _EMPTY:
+        if tag in _VOID:
             self.add_text(" " if tag == "br" else "")
             if tag == "hr":
                 self.end_block()

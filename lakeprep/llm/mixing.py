@@ -20,6 +20,7 @@ _SLICES = 1024
 # So much of a budget is left to the knapsack. The bulk is taken evenly from all sizes.
 _KNAPSACK_BUDGET = 2**16
 _SLICE = ["source_key", "size", "slice"]
+_QUOTAS = "source_key string, size long, source_size long, target double, epochs int, n_extra long"
 
 
 def word_count() -> Column:
@@ -131,9 +132,7 @@ def _fit_sources(budgeted: DataFrame, seed: int) -> DataFrame:
         extra = fit_budget(histogram["size"].to_numpy(), histogram["n_docs"].to_numpy(), rest, seed)
         return histogram.drop(columns="n_docs").assign(epochs=epochs, n_extra=extra)
 
-    return budgeted.groupBy("source_key").applyInPandas(
-        fit, "source_key string, size long, source_size long, target double, epochs int, n_extra long"
-    )
+    return budgeted.groupBy("source_key").applyInPandas(fit, _QUOTAS)
 
 
 def _take_evenly(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:

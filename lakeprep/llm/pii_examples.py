@@ -18,7 +18,7 @@ from lakeprep.llm.pii_patterns import digits_of, is_card_number
 from lakeprep.llm.pii_segments import GIVEN_NAMES, NAME_CUES, STREET_WORDS, TITLES
 from lakeprep.llm.spans import SPANS
 
-# How each kind is written. Angle brackets enclose the entity, # is a digit, and braces name a filler.
+# How each kind is written. Angle brackets enclose the entity, # is a digit, braces name a filler.
 _TEMPLATES = {
     "email": [
         "<{word}@{word}.com>",

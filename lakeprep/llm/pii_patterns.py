@@ -10,6 +10,7 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)?"
 _IP = re.compile(r"[0-9][0-9]*(?:(?:\.[0-9]++){3})?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_OCTETS = re.compile(r"\.".join(["0*([1-9][0-9]{0,2}|0)"] * 4))
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
 
@@ -23,7 +24,7 @@ def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
     }
     for kind, (sign, pattern, check) in checks.items():
         if sign in text:
-            yield from ((kind, *match.span()) for match in pattern.finditer(text) if check(match[0]))
+            yield from ((kind, *hit.span()) for hit in pattern.finditer(text) if check(hit[0]))
 
 
 def digits_of(text: str) -> str:
@@ -33,8 +34,8 @@ def digits_of(text: str) -> str:
 
 def is_ip_address(text: str) -> bool:
     """Tell whether a text is four numbers of at most 255, joined by dots."""
-    parts = [part.lstrip("0") for part in text.split(".") if part.isascii() and part.isdigit()]
-    return text.count(".") == 3 and len(parts) == 4 and all((len(p), p) <= (3, "255") for p in parts)
+    octets = _OCTETS.fullmatch(text)
+    return bool(octets) and max(map(int, octets.groups())) <= 255
 
 
 def is_card_number(digits: str) -> bool:

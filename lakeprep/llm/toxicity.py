@@ -74,7 +74,7 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole ``text`` by its words alone, without a shuffle.
 
-    Returns ``doc_id``, ``score`` from 0 to 1, the expected number of ``toxic_words``, and ``spans``:
+    Returns ``doc_id``, ``score`` from 0 to 1, the expected number of ``toxic_words`` and ``spans``:
     the code point offsets of the runs of words that are more likely toxic than not. Every row gives
     one row, whatever its ``doc_id``. A null or empty text scores as one without toxic words. Other
     columns are ignored.

@@ -32,7 +32,8 @@ def with_clashing_columns(df: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Build documents from ``(doc_id, text)`` or ``(doc_id, text, source)``, with extra columns."""
     padded = [(*row, None)[:3] for row in rows]
-    return with_clashing_columns(from_rows(spark, "doc_id long, text string, source string", padded))
+    schema = "doc_id long, text string, source string"
+    return with_clashing_columns(from_rows(spark, schema, padded))
 
 
 def write_tables(folder: Path, **tables: DataFrame) -> str:

@@ -31,7 +31,10 @@ def test_every_layout_gives_the_same_turns(spark):
         ({"messages": MESSAGES, "system": "be kind"}, [("system", "be kind"), *EXCHANGE]),
         ({"conversations": SPEAKERS}, EXCHANGE),
         ({"instruction": "hi", "input": "", "output": "yes"}, EXCHANGE),
-        ({"instruction": "a", "input": "b", "output": 1.5}, [("user", "a\n\nb"), ("assistant", "1.5")]),
+        (
+            {"instruction": "a", "input": "b", "output": 1.5},
+            [("user", "a\n\nb"), ("assistant", "1.5")],
+        ),
         ({"prompt": "hi", "completion": "yes", "meta": {"tags": [1]}}, EXCHANGE),
         ({"question": "hi", "answer": "yes"}, EXCHANGE),
         ({"author": {"role": "user"}, "content": {"parts": ["hi"]}}, EXCHANGE[:1]),
@@ -48,7 +51,8 @@ def test_every_layout_gives_the_same_turns(spark):
 def test_the_fingerprint_follows_the_paths_and_selects_a_declared_layout(spark):
     records = [{"a": [{"q": "x"}], "b": 1}, {"b": None, "a": [{"q": "y"}] * 2}, {"a": {"q": "x"}}]
     layout = Layout("own", ["a.*.q"], [TurnRule(["q"], "user", each="a.*")])
-    first, second, third = turns(spark, [(1, 0, own) for own in records], layouts=[layout]).collect()
+    converted = turns(spark, [(1, 0, own) for own in records], layouts=[layout])
+    first, second, third = converted.collect()
     assert first.fingerprint == second.fingerprint != third.fingerprint
     assert (second.layout, second.turns, third.layout) == ("own", [("user", "y")] * 2, None)
 

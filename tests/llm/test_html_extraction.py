@@ -18,10 +18,12 @@ from tests.compare import assert_rows
 from tests.llm.corpus import prose, read_rows, with_clashing_columns
 
 NOTICE = "We store small files on your device. By going on you agree to all of our terms of use."
+SOUP = "<p> </p> <div> </div> <a> <li> <td> <nav> < x y".split()
 SITES = {
-    "semantic": """<header><h1>Site</h1></header><nav>{links}</nav><main><article><header><h1>{title}
-        </h1></header>{body}<aside>{ad}</aside><footer>{ad}</footer></article><section id=comments>
-        <article>{comments}</article></section></main><form>{notice}<button>OK</button></form>""",
+    "semantic": """<header><h1>Site</h1></header><nav>{links}</nav><main><article><header>
+        <h1>{title}</h1></header>{body}<aside>{ad}</aside><footer>{ad}</footer></article>
+        <section id=comments><article>{comments}</article></section></main>
+        <form>{notice}<button>OK</button></form>""",
     "named": """<form><div class="page has-sidebar"><div id=menu>{links}</div><div class=post><h1>
         {title}</h1><div class=entry>{body}<div class=ad-slot>{ad}</div></div></div>
         <div class=comments>{comments}</div><p class=cookie-bar>{notice}</div></form>""",
@@ -92,7 +94,7 @@ def test_tree_matching_keeps_order_and_ancestry():
         ("<p>a &amp;lt; b&#233;&#x1F4E1; &copy\n\t c<b>d</b>e<br>f", "a &lt; bé📡 © cde f"),
         ('<title>t</title><script>"</p><p>x"</SCRIPT ><p title="a>b">1 < 2<!-- <p>y -->', "1 < 2"),
         ("<p>a<span hidden>b</span><svg/> c<p style='display: none'>d<p>e <a href=x", "a c\ne"),
-        ("<article>a<ul><li>b<li><a>c</a> and more</ul>d<table><td>e<td>f", "a\nb\nc and more\nd\ne\nf"),
+        ("<article>a<ul><li>b<li><a>c</a> too</ul>d<table><td>e<td>f", "a\nb\nc too\nd\ne\nf"),
         ("<nav><a>menu</a><article><h1>a</h1>b", "a\nb"),
         ("<article><p><a href=x>only a link</a></article>", "only a link"),
         ("&#" + "9" * 5000 + ";", "�"),
@@ -105,7 +107,7 @@ def test_markup_is_read_as_a_browser_shows_it(markup, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <td> <nav> < x y".split()))))
+@given(st.lists(st.lists(st.sampled_from(SOUP))))
 def test_any_tag_soup_can_be_aligned(soups):
     assert len(extract(*map("".join, soups))) == len(soups)
 
@@ -113,12 +115,13 @@ def test_any_tag_soup_can_be_aligned(soups):
 def test_odd_rows(spark):
     [(first, one), (second, other)] = site("opaque", 2)
     lines = [[f"{page} {n}" for n in range(8000)] for page in "ab"]
-    long = ["".join(f"<div class={'xy'[n % 2]}>{t}</div>" for n, t in enumerate(own)) for own in lines]
-    rows = [(None, "HTTP://me@A.example:80/1", first, one), *[(1, "//a.example", second, other)] * 2]
+    long = [("<div class=x>{}</div><div class=y>{}</div>" * 4000).format(*own) for own in lines]
+    rows = [(None, "HTTP://me@A.example:80/1", first, one)]
+    rows += [(1, "//a.example", second, other)] * 2
     rows += [(2, "https://a.example", None, ""), (3, None, "", ""), (4, None, "<p>x", "x")]
     rows += [(5 + n, "http://long", f"<article>{long[n]}", "\n".join(lines[n])) for n in (0, 1)]
-    extracted = extract_main_text(pages(spark, [row[:3] for row in rows]).withColumn("text", F.lit(1)))
-    assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in rows])
+    given = pages(spark, [row[:3] for row in rows]).withColumn("text", F.lit(1))
+    assert_rows(extract_main_text(given), [(page_id, url, text) for page_id, url, _, text in rows])
     assert_rows(extract_main_text(pages(spark, [])), [])
 
 

@@ -31,7 +31,8 @@ def model(spark):
         rows.append((doc_id, " ".join(words)))
     known = [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(300)]
     known += [(0, 1), (1, None), (None, 1), (-1, 1), *((doc_id, 0) for doc_id in range(300, 310))]
-    return train_toxicity(documents(spark, [*rows, *enumerate(ODD_TEXTS, 300)]), labels(spark, known))
+    rows += enumerate(ODD_TEXTS, 300)
+    return train_toxicity(documents(spark, rows), labels(spark, known))
 
 
 @pytest.mark.parametrize("coupling", [-3.0, 0.0, 6.0])
