@@ -9,11 +9,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.concurrency import run_together
 from lakeprep.defaults import DEPARTMENT
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.operators.compare import checksum
 from lakeprep.plans import installations, sales, taxi
-from lakeprep.plans.concurrency import run_together
 from lakeprep.sinks.tables import mark_published_by, published_by
 from lakeprep.sources.files import list_files
 from lakeprep.sources.raw import raw_uri, read_raw

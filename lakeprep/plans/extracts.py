@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.concurrency import run_together
 from lakeprep.lakehouse import Lakehouse
 from lakeprep.operators.cleaning import LOAD_DATE
-from lakeprep.plans.concurrency import run_together
 from lakeprep.plans.orders import received_before
 from lakeprep.sinks.files import publish_files, summarize_manifest
 from lakeprep.sources.files import scan_parquet

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.concurrency import run_together
 from lakeprep.defaults import DEPARTMENT
 from lakeprep.functions.dates import DAY_FIRST
 from lakeprep.lakehouse import Lakehouse
@@ -18,7 +19,6 @@ from lakeprep.operators.cleaning import (
     to_int_with_default,
 )
 from lakeprep.operators.columns import filter_equals, normalize_columns
-from lakeprep.plans.concurrency import run_together
 from lakeprep.plans.geocoding import match_towns
 from lakeprep.plans.municipalities import prepare_municipalities
 from lakeprep.plans.promotion import promote_to_table

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.concurrency import run_together
 from lakeprep.defaults import DEPARTMENT
 from lakeprep.lakehouse import Lakehouse
-from lakeprep.plans.concurrency import run_together
 from lakeprep.plans.installations import load_installations
 from lakeprep.plans.municipalities import newest_records
 from lakeprep.sinks.landing import land, loaded_rows

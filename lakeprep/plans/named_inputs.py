@@ -7,9 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.concurrency import run_together
 from lakeprep.defaults import DEPARTMENT
 from lakeprep.lakehouse import Lakehouse
-from lakeprep.plans.concurrency import run_together
 from lakeprep.plans.installations import load_installations
 from lakeprep.sources.files import ingest_csv, ingest_json_records, scan_parquet
 from lakeprep.sources.raw import SCHEMAS

@@ -12,7 +12,7 @@ from lakeprep.operators.compare import checksum
 from lakeprep.operators.joins import join_null_safe
 from lakeprep.sinks.files import overwrite_partitions, write_parquet
 from lakeprep.sources.files import scan_parquet
-from lakeprep.storage import scratch_uri, stage
+from lakeprep.storage import draft_folder, stage
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -39,10 +39,11 @@ def compact_files(
     raises :class:`CompactionError`, which says where the intact rows are.
     """
     rows = scan_parquet(spark, uri, schema)
-    before = after = stage(_describe_files(rows, partition), "files_before")
+    before = stage(_describe_files(rows, partition), "files_before")
     targets, n_tasks = _assign_tasks(before, partition, target_bytes)
-    if n_tasks:
-        draft_uri = scratch_uri(spark, "compaction")
+    if not n_tasks:
+        return _compare(before, before, partition).drop("same_rows")
+    with draft_folder(spark, "compaction") as draft_uri:
         assigned = _with_tasks(rows, _place_files(before, targets, partition))
         write_parquet(assigned, draft_uri)
         draft = scan_parquet(spark, draft_uri, assigned.schema)

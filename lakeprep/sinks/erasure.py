@@ -7,13 +7,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep.concurrency import run_together
 from lakeprep.operators.columns import select_columns
 from lakeprep.operators.joins import broadcast_if_small
-from lakeprep.plans.concurrency import run_together
 from lakeprep.sinks.files import write_parquet
 from lakeprep.sinks.tables import overwrite_table, versions_uri
 from lakeprep.sources.files import list_files, scan_parquet, scan_table
-from lakeprep.storage import scratch_uri, stage
+from lakeprep.storage import draft_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +50,10 @@ class Erasure:
     def _rewrite(self, folder: str) -> None:
         rows = scan_parquet(self._spark, folder)
         if self._key.lower() in map(str.lower, rows.columns) and self._holds_listed(rows):
-            draft = scratch_uri(self._spark, "remaining_rows")
-            write_parquet(self._without_listed(rows), draft)
-            log.warning("Rewriting %s; should this stop, restore it from %s", folder, draft)
-            write_parquet(scan_parquet(self._spark, draft, rows.schema), folder)
+            with draft_folder(self._spark, "remaining_rows") as draft:
+                write_parquet(self._without_listed(rows), draft)
+                log.warning("Rewriting %s; should this stop, restore it from %s", folder, draft)
+                write_parquet(scan_parquet(self._spark, draft, rows.schema), folder)
 
     def _holds_listed(self, rows: DataFrame) -> bool:
         return not rows.join(self._listed, self._key, "semi").isEmpty()

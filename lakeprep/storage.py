@@ -2,6 +2,8 @@
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,15 @@ def scratch_uri(spark: SparkSession, label: str) -> str:
     return join_uri(checkpoint_root(spark), unique_name(label))
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Lend a new scratch folder. It is removed after success, and kept for recovery otherwise."""
+    uri = scratch_uri(spark, label)
+    yield uri
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into Parquet on shared storage and continue from those files.
 
