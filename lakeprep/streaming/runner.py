@@ -1,5 +1,8 @@
 """Reading raw tables as streams, and running a stream until it has caught up."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -30,7 +33,9 @@ def stateful_session(spark: SparkSession, state_partitions: int) -> SparkSession
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if session.conf.get(key, None) != value:
-            session.conf.set(key, value)
+            # Spark refuses the settings of the whole application, which both sessions share anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", state_partitions)
     return session
 
