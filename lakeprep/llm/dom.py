@@ -129,8 +129,7 @@ class _TreeBuilder:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID:
-            self.add_text(" " if tag == "br" else "")
-            if tag == "hr":
+            if tag in ("br", "hr"):
                 self.end_block()
             return
         name, furniture = _describe(tag, attributes, in_article=self._n_open["article"] > 0)

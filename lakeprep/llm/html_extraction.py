@@ -32,7 +32,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     """Return ``page_id``, ``url`` and the article in each ``html`` as ``text``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by line breaks. A cohort has about ``cohort_pages`` pages, and fewer if they are large.
+    joined by line breaks; ``<br>`` ends a block. A cohort has about ``cohort_pages`` pages, and
+    fewer if they are large.
 
     Every row gives one row, whatever its ``page_id``. Null or empty HTML gives the empty text.
     Copies of a page count once, so they do not turn their article into template. A page without a

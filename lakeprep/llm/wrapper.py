@@ -13,6 +13,10 @@ from lakeprep.llm.dom import HEADINGS, LISTS, Node
 _TEMPLATE_SHARE, _MIN_PAGES, _MIN_PAGES_IN_ARTICLE = 0.8, 2, 4
 # Very long lists of children are aligned in stretches of this many, which keeps the work linear.
 _STRETCH = 64
+# Prose counts this many times in a box that has the page's own title.
+_TITLE_BONUS = 4
+# A box holds the article alone if it has this many times the prose that lies loose beside it.
+_DOMINANCE = 4
 
 
 @dataclass(eq=False)
@@ -85,10 +89,7 @@ class Wrapper:
 
     def extract(self, page: Node) -> str:
         """Return the article of one of the pages, a line per block."""
-        region, lead = page, []
-        for tag in ("main", "article"):
-            declared = (box for box in region.boxes() if box.tag == tag)
-            region = max(declared, key=self._peak, default=region)
+        region, lead = self._declared_region(page), []
         while region.tag != "article" and (inner := self._dominant_box(region)):
             lead += self._lead(region, inner)
             region = inner
@@ -139,18 +140,45 @@ class Wrapper:
         own = sum(max(b.n_chars - b.link_chars, 0) for b in blocks if self._varies(box, b))
         return own + sum(map(self._own_prose, lists))
 
-    def _peak(self, box: Node) -> tuple[int, int]:
-        """Rate a box by the richest slot in it, and among boxes of one slot by its own prose."""
-        return max((self._prose[self._slots[own]], self._own_prose(own)) for own in box.boxes())
+    def _has_title(self, box: Node) -> bool:
+        return any(child.tag == "h1" and self._varies(box, child) for child in box.children)
+
+    def _peak(self, box: Node) -> int:
+        return max(self._prose[self._slots[inner]] for inner in box.boxes())
+
+    def _richest(self, boxes: list[Node]) -> Node:
+        """Choose by the richest slot in each box, and among boxes of one slot by their own text."""
+
+        def rating(box: Node) -> tuple[int, int]:
+            bonus = _TITLE_BONUS if any(map(self._has_title, box.boxes())) else 1
+            return bonus * self._peak(box), sum(map(self._own_prose, box.boxes()))
+
+        return max(boxes, key=rating) if len(boxes) > 1 else boxes[0]
+
+    def _declared_region(self, page: Node) -> Node:
+        """Follow the main and article elements, unless richer prose has the page's title."""
+        region = page
+        for tag in ("main", "article"):
+            if declared := [box for box in region.boxes() if box.tag == tag]:
+                best = self._richest(declared)
+                titled = (self._slots[box] for box in region.boxes() if self._has_title(box))
+                if self._peak(best) >= max((self._prose[slot] for slot in titled), default=0):
+                    region = best
+        return region
 
     def _dominant_box(self, region: Node) -> Node | None:
         """Return the child that holds the article, unless that is spread over the region."""
         boxes = [child for child in region.children if child.children and not child.furniture]
-        best = max(boxes, key=self._peak, default=None)
-        if best is None or self._peak(best)[0] <= 4 * self._prose[self._slots[region]]:
+        if not (boxes := [box for box in boxes if any(self._content(box))]):
             return None
-        is_section = best.label not in ("div", "table", "td", "tr")
-        return None if is_section and sum(box.label == best.label for box in boxes) > 1 else best
+        best = self._richest(boxes)
+        is_named = best.label not in ("div", "table", "td", "tr")
+        n_sections = sum(
+            box.label == best.label if is_named else self._slots[box] is self._slots[best]
+            for box in boxes
+        )
+        dominates = self._peak(best) > _DOMINANCE * self._prose[self._slots[region]]
+        return best if dominates and n_sections == 1 else None
 
     def _lead(self, region: Node, body: Node) -> list[Node]:
         """Return a title that stands before the article's body, and the blocks between the two."""

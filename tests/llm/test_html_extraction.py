@@ -32,6 +32,9 @@ SITES = {
         {comments}</div></div><div class=e>{notice} {notice}</div>""",
     "bare": """<div>{links}</div><div><p>{notice}</div><div><h1>{title}</h1>{body}</div><div>
         <h3>Replies</h3>{comments}</div><div>All rights reserved.</div>""",
+    "boxes": """<div class=a>{links}</div><div class=b>{ad}</div><div class=c><h1>{title}</h1>
+        {boxes}</div><div class=d><p>{ad}<p>{ad}<p>{ad}</div><div class=e>{notice}</div>""",
+    "teasers": """<div class=c><h1>{title}</h1>{body}</div><div><article>{ad}</article></div>""",
     "table": """<table><tr><td colspan=2>{notice}<tr><td>{links}<td><h1>{title}</h1>{body}<td>{ad}
         <tr><td>All rights reserved.</table>""",
 }
@@ -46,6 +49,7 @@ def site(layout, n_pages):
         markup = SITES[layout].format(
             title=title,
             body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+            boxes="".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
             links=" | ".join(f"<a href=/{word}>{word} news</a>" for word in prose(rng, 6)),
             comments="".join(f"<div><b>reader</b><p>{text}</p></div>" for text in comments),
             ad=" ".join(prose(rng, 20)),
@@ -70,7 +74,7 @@ def test_the_template_is_learned_from_the_pages(layout, n_pages):
     assert extract(*markups) == list(articles)
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named", "bare", "table"])
+@pytest.mark.parametrize("layout", ["semantic", "named", "bare", "boxes", "teasers", "table"])
 def test_a_lone_page_and_its_copies_keep_their_article(layout):
     [(markup, article)] = site(layout, 1)
     assert extract(markup) == [article]
@@ -91,7 +95,7 @@ def test_tree_matching_keeps_order_and_ancestry():
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
-        ("<p>a &amp;lt; b&#233;&#x1F4E1; &copy\n\t c<b>d</b>e<br>f", "a &lt; bé📡 © cde f"),
+        ("<p>a &amp;lt; b&#233;&#x1F4E1; &copy\n\t c<b>d</b>e<br>f", "a &lt; bé📡 © cde\nf"),
         ('<title>t</title><script>"</p><p>x"</SCRIPT ><p title="a>b">1 < 2<!-- <p>y -->', "1 < 2"),
         ("<p>a<span hidden>b</span><svg/> c<p style='display: none'>d<p>e <a href=x", "a c\ne"),
         ("<article>a<ul><li>b<li><a>c</a> too</ul>d<table><td>e<td>f", "a\nb\nc too\nd\ne\nf"),
