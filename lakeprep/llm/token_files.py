@@ -26,7 +26,7 @@ from lakeprep.llm.huffman import CanonicalCode, code_lengths
 from lakeprep.llm.tokenizing import VOCABULARY_BYTES, CorpusTokenizer
 from lakeprep.sources.files import scan_parquet
 from lakeprep.sources.rows import from_rows
-from lakeprep.storage import join_uri, scratch_uri
+from lakeprep.storage import draft_folder, join_uri
 
 _CODE = "id bigint, n_bits bigint"
 _SHARDS = "shard int, shard_start bigint"
@@ -62,21 +62,10 @@ def write_token_files(
     ignored, and an empty table gives a dataset without documents.
     """
     spark, tokenizer = docs.sparkSession, CorpusTokenizer(tokenizer_file)
-    drafts = _draft_segments(docs, tokenizer, end_id, max_code_bits, block_ids)
-    totals = drafts.select(F.inline(F.arrays_zip("used_ids", "counts"))).groupBy("used_ids")
-    used_ids, counts = np.array(sorted(totals.sum("counts").collect()), np.int64).reshape(-1, 2).T
-    lengths, schema = code_lengths(counts, max_code_bits), arrow_schema(_SEGMENTS)
-
-    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = CanonicalCode(used_ids, lengths)
-        for segment in iter_rows(batches, "payload"):
-            ids = _decoded(segment, _own_code(segment, max_code_bits))
-            yield pa.RecordBatch.from_pylist([segment | _encoded(ids, code, block_ids)], schema)
-
-    code_table = from_rows(spark, _CODE, zip(used_ids, lengths, strict=True))
-    code_table.coalesce(1).write.parquet(join_uri(uri, "code"))
-    segments = drafts.mapInArrow(recode, _SEGMENTS)
-    segments.write.options(**_SEGMENT_OPTIONS).parquet(join_uri(uri, "segments"))
+    with draft_folder(spark, "token_drafts") as drafts_uri:
+        drafts = _draft_segments(docs, tokenizer, end_id, max_code_bits, block_ids)
+        drafts.write.options(**_SEGMENT_OPTIONS).parquet(drafts_uri)
+        _write_under_one_code(scan_parquet(spark, drafts_uri, _DRAFTS), uri, max_code_bits)
     _write_shard_starts(spark, uri)
 
 
@@ -140,11 +129,26 @@ def _draft_segments(
             n_written += len(ids)
 
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    drafts = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(draft, _DRAFTS)
-    uri = scratch_uri(spark, "token_drafts")
-    drafts.write.options(**_SEGMENT_OPTIONS).parquet(uri)
-    lexicon.unpersist()
-    return scan_parquet(spark, uri, _DRAFTS)
+    return ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(draft, _DRAFTS)
+
+
+def _write_under_one_code(drafts: DataFrame, uri: str, max_code_bits: int) -> None:
+    """Build the code from the counts of all drafts, one row per id of the vocabulary at most."""
+    totals = drafts.select(F.inline(F.arrays_zip("used_ids", "counts"))).groupBy("used_ids")
+    used_ids, counts = np.array(sorted(totals.sum("counts").collect()), np.int64).reshape(-1, 2).T
+    lengths, schema = code_lengths(counts, max_code_bits), arrow_schema(_SEGMENTS)
+
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = CanonicalCode(used_ids, lengths)
+        for segment in iter_rows(batches, "payload"):
+            ids = _decoded(segment, _own_code(segment, max_code_bits))
+            segment |= _encoded(ids, code, segment["block_ids"])
+            yield pa.RecordBatch.from_pylist([segment], schema)
+
+    code_table = from_rows(drafts.sparkSession, _CODE, zip(used_ids, lengths, strict=True))
+    code_table.coalesce(1).write.parquet(join_uri(uri, "code"))
+    segments = drafts.mapInArrow(recode, _SEGMENTS)
+    segments.write.options(**_SEGMENT_OPTIONS).parquet(join_uri(uri, "segments"))
 
 
 def _own_code(draft: dict, max_bits: int) -> CanonicalCode:
