@@ -42,7 +42,7 @@ class CorpusTokenizer:
         The lexicon only spares tasks from tokenizing these words again; no id depends on it.
         """
         counted = texts.select("text").mapInArrow(self._count_words, "word string, n bigint")
-        distinct = counted.groupBy("word").agg(F.ceil(F.log2(F.sum("n"))).alias("level"))
+        distinct = counted.groupBy("word").agg(F.floor(F.log2(F.sum("n") + 1)).alias("level"))
         schema = "word string, level bigint, ids array<int>"
         words = stage(distinct.mapInArrow(self._append_ids, schema), "tokenized_words")
         n_bytes = F.sum(F.octet_length("word") + 4 * F.size("ids") + 8)
