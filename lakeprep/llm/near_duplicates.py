@@ -16,7 +16,6 @@ from lakeprep.llm.linking import link_within_groups
 from lakeprep.llm.minhash import SKETCH, BBitMinHash
 from lakeprep.operators.columns import select_columns
 from lakeprep.operators.components import connected_components
-from lakeprep.operators.groups import with_group_leader
 from lakeprep.operators.joins import broadcast_if_small
 from lakeprep.storage import stage
 
@@ -101,5 +100,6 @@ def _confirm(members: DataFrame, texts: DataFrame, minhash: BBitMinHash) -> Data
     wanted = texts.join(broadcast_if_small(members.select("id")), "id", "semi")
     payloads = wanted.where(F.col("text").rlike(WORD)).toDF("id", "payload").distinct()
     links = link_within_groups(members, stage(payloads, "family_texts"), minhash.match_texts)
-    labelled = with_group_leader(connected_components(links), "component", "node")
-    return stage(labelled.select(F.col("node").alias("id"), "leader"), "confirmed_components")
+    labels = connected_components(links).toDF("id", "component")
+    leaders = stage(labels.groupBy("component").agg(F.min("id").alias("leader")), "component_ids")
+    return labels.join(leaders, "component").drop("component")
