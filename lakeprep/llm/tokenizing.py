@@ -15,7 +15,7 @@ from lakeprep.operators.joins import MAX_BROADCAST_BYTES
 from lakeprep.storage import stage
 
 # So much text shares one vocabulary.
-VOCABULARY_BYTES = 12 * 2**20
+VOCABULARY_BYTES = 6 * 2**20
 
 _CALL_BYTES = 4096
 _SPACING_PROBE = " It's  two\tof 12 ,\r\nthe end\x0b.\x0c Né "
