@@ -29,6 +29,7 @@ _FURNITURE_WORDS = set(
     navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
     social sponsor sponsored subscribe toolbar widget""".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 # An element whose end tag may be left out, and the start tags that imply it.
 _ENDED_BY = {
@@ -40,6 +41,8 @@ _ENDED_BY = {
 }
 # Deeper boxes are merged into their parent, as in browsers. Their text stays.
 _MAX_DEPTH = 100
+# A box with a title and more text than this is not a site's banner, whatever its name.
+_MAX_BANNER_CHARS = 200
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"""
@@ -176,6 +179,7 @@ def _decode(raw: str) -> str:
 
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     """Return the part of an element's name that is stable across pages, and if it is furniture."""
+    is_comment = in_article and tag == "article"
     signs, name = {tag} & _FURNITURE, ""
     if attributes:
         values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
@@ -183,11 +187,13 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
         keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
         names = " ".join(values.get(key, "") for key in keys).split()
         telling = " ".join(own for own in names if not own.startswith(_STATE_PREFIXES))
-        signs |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", telling))
+        words = set(re.findall("[a-z]+", telling))
+        signs |= words & _FURNITURE_WORDS
+        in_article = in_article or bool(words & _ARTICLE_WORDS)
         if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
             signs.add("hidden")
         name = "." + re.sub("[0-9]+", "", names[0]) if names else ""
-    return name, bool(signs - {"header"} if in_article else signs)
+    return name, is_comment or bool(signs - {"header"} if in_article else signs)
 
 
 def _summarize(box: Node) -> Node:
@@ -208,7 +214,9 @@ def _summarize(box: Node) -> Node:
 def _wraps_article(box: Node) -> bool:
     """Tell whether supposed furniture, such as a form around the whole page, holds the article."""
     titled = {inner for inner in box.boxes() if any(c.tag == "h1" for c in inner.children)}
-    return (box.tag == "form" and bool(titled)) or any(
+    if titled and (box.tag == "form" or box.n_chars > _MAX_BANNER_CHARS):
+        return True
+    return any(
         inner.tag == "main" or inner.tag == "article" and not titled.isdisjoint(inner.boxes())
         for inner in box.boxes()
     )

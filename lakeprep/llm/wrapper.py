@@ -121,8 +121,8 @@ class Wrapper:
 
     def _varies(self, box: Node, block: Node, in_article: bool = False) -> bool:
         slot = self._slots[box]
-        is_prose = in_article and not block.label and box.tag in ("article", box.label)
-        min_pages = _MIN_PAGES_IN_ARTICLE if is_prose else _MIN_PAGES
+        unstyled = not block.label and (box.tag == "article" or box.label == box.tag)
+        min_pages = _MIN_PAGES_IN_ARTICLE if in_article and unstyled else _MIN_PAGES
         needed = max(min_pages, _TEMPLATE_SHARE * self._n_pages[slot])
         return not block.furniture and self._support[slot, block.text] < needed
 
@@ -182,6 +182,8 @@ class Wrapper:
 
     def _lead(self, region: Node, body: Node) -> list[Node]:
         """Return a title that stands before the article's body, and the blocks between the two."""
+        if any(map(self._has_title, body.boxes())):
+            return []
         lead = []
         for child in region.children[: region.children.index(body)]:
             if child.children and not child.furniture:

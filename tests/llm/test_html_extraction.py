@@ -35,6 +35,10 @@ SITES = {
     "boxes": """<div class=a>{links}</div><div class=b>{ad}</div><div class=c><h1>{title}</h1>
         {boxes}</div><div class=d><p>{ad}<p>{ad}<p>{ad}</div><div class=e>{notice}</div>""",
     "teasers": """<div class=c><h1>{title}</h1>{body}</div><div><article>{ad}</article></div>""",
+    "nested": """<article><h1>{title}</h1>{body}<div><article>{ad}</article></div></article>""",
+    "wrapped": """<div class=top><h1>Site</h1></div><div class=content-sidebar-wrap><div>
+        <div class=post-header><h1>{title}</h1></div><div class=text>{body}</div></div>
+        <div class=sidebar>{ad}</div></div>""",
     "table": """<table><tr><td colspan=2>{notice}<tr><td>{links}<td><h1>{title}</h1>{body}<td>{ad}
         <tr><td>All rights reserved.</table>""",
 }
@@ -74,7 +78,7 @@ def test_the_template_is_learned_from_the_pages(layout, n_pages):
     assert extract(*markups) == list(articles)
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named", "bare", "boxes", "teasers", "table"])
+@pytest.mark.parametrize("layout", [name for name in SITES if name != "opaque"])
 def test_a_lone_page_and_its_copies_keep_their_article(layout):
     [(markup, article)] = site(layout, 1)
     assert extract(markup) == [article]
