@@ -14,13 +14,13 @@ from lakeprep.jobs import JOBS, Job
 from lakeprep.lakehouse import Lakehouse
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> None:
     """Run one job and show the first rows of its result.
 
     A job that writes nothing itself has its result published as the table ``reports.<job>``.
     Cluster, catalog and storage settings come from the Spark configuration.
     """
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, data_dir = options.pop("job"), options.pop("input")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakeprep").setLevel(logging.INFO)
@@ -33,11 +33,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
     """Offer each job as a command, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(prog="lakeprep", description="Run a lakehouse job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder of the input tables or files")

@@ -61,7 +61,10 @@ def bronze_append_loads(
     lake: Lakehouse | None = None,
     run_dates: Sequence[date] = (),
 ) -> DataFrame:
-    """Add one extract per run date to the history in bronze, and report what each holds."""
+    """Add one extract per run date to the history in bronze, and report what each holds.
+
+    Without ``run_dates``, today's extract is added.
+    """
     lake = lake or Lakehouse.scratch(spark)
     installations = read_raw(spark, data_dir, "installations")
     days = sorted(set(run_dates)) or [date.today()]
