@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 def bounded_sample(df: DataFrame, key: str, n: int) -> DataFrame:
     """Keep the rows of at most ``n`` values of ``key``: those with the lowest hashes.
 
-    The choice does not depend on partitioning, and only hashes are sorted, never whole rows.
+    The choice does not depend on partitioning. Hashes are spread evenly, so a count tells below
+    which value about ``2 * n`` of them lie, and only those are sorted.
     """
-    ticket = F.xxhash64(key)
-    lowest = df.select(ticket.alias("ticket")).orderBy("ticket").limit(n)
+    ticket, share = F.xxhash64(key), (2 * n + 50) / max(df.count(), 1)
+    low = df.where(ticket <= (share - 0.5) * 2.0**64).select(ticket.alias("ticket"))
+    lowest = low.orderBy("ticket").limit(n)
     return df.where(ticket <= F.lit(lowest.agg(F.max("ticket")).first()[0]))
 
 

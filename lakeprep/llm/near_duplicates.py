@@ -31,7 +31,8 @@ def near_duplicate_components(
     ``block_documents`` sizes the tasks and does not change the result.
 
     Every row gives one row. A null, empty or blank text is linked with nothing. So is a row without
-    a ``doc_id``: it is kept, in a null component. Rows that share a ``doc_id`` share their links.
+    a ``doc_id``: it is kept, in a null component. A repeated row gets the same label again, while
+    different texts under one ``doc_id`` pool the links that they have as representatives.
     Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_or_empty().alias("text"))
@@ -62,11 +63,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: BBitMinHash = BBitMinHash())
 
     Of rows that share a kept ``doc_id``, one stays per text. Rows without an id all stay.
     """
-    verdicts = near_duplicate_components(docs, minhash).groupBy("doc_id")
-    exceptions = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows")).where(
-        ~F.col("kept") | (F.col("n_rows") > 1)
-    )
-    exceptions = stage(exceptions.select("doc_id", "kept"), "duplicate_ids")
+    by_id = near_duplicate_components(docs, minhash).groupBy("doc_id")
+    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    exceptions = stage(verdicts.where(~F.col("kept") | (F.col("n_rows") > 1)), "duplicate_ids")
     kept = docs.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "anti")
     repeated_ids = exceptions.where("kept").select("doc_id")
     if not repeated_ids.isEmpty():

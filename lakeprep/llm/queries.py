@@ -135,6 +135,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    page_articles,
+    document_quality,
+    document_toxicity,
+    document_secrets,
+    document_personal_data,
+    near_duplicate_documents,
+    benchmark_contamination,
+    source_mix,
+    huffman_token_ids,
+)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
