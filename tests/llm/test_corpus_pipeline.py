@@ -24,7 +24,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(0)
     texts = [" ".join(prose(rng, 80) + ["zorkish"] * 3 * (n < 30)) for n in range(200)]
     texts += [texts[50], texts[51] + " more", *ODD_TEXTS, " ".join(prose(rng, 20_000))]
-    rows = [(n, text, ["a", "b", None][n % 3]) for n, text in enumerate(texts)]
+    rows = [(n, text, ["b", "a", None][n % 3]) for n, text in enumerate(texts)]
     rows += [rows[70], (None, "no id", "a")]
     item = " ".join(texts[60].split()[20:32])
     labels = [(n, int(n < 30)) for n in range(200)]
