@@ -15,7 +15,9 @@ from lakeprep.plans.municipalities import municipality_history
 from lakeprep.plans.sql import LOOSELY_GEOCODED_SQL
 from lakeprep.quality.downloads import infer_csv_column_types
 from lakeprep.quality.profiles import sample_installations_by_department
+from lakeprep.reports.coverage import installations_within_radius
 from lakeprep.reports.services import cohort_retention
+from lakeprep.reports.taxi import taxi_daily_summary
 from lakeprep.sinks.files import gather_partitions
 from lakeprep.sources.raw import read_installations_and_towns
 from tests.compare import assert_matches_sql
@@ -77,6 +79,16 @@ def test_filters_do_not_repeat_the_parsing_of_bodies(spark, data_dir, explain):
     assert explain(infer_csv_column_types(spark, data_dir)).count("regexp_extract_all(body") == 1
 
 
+def test_footprints_do_not_pass_through_the_join_with_the_areas(spark, awkward_dir, explain):
+    plan = explain(installations_within_radius(spark, awkward_dir))
+    joined = [line for line in plan.splitlines() if "cod_mpio" in line and "digest" in line]
+    assert joined and not any("footprint" in line for line in joined)
+
+
+def test_the_daily_summary_does_not_go_back_to_the_trips(spark, awkward_dir, explain):
+    assert "taxi_trips" not in explain(taxi_daily_summary(spark, awkward_dir))
+
+
 def test_a_hot_group_is_spread_over_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
