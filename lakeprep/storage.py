@@ -57,8 +57,19 @@ def draft_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Lend a new scratch folder. It is removed after success, and kept for recovery otherwise."""
     uri = scratch_uri(spark, label)
     yield uri
+    file_system, path = _locate(spark, uri)
+    file_system.delete(path, True)
+
+
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Tell whether there is a file or folder at a Hadoop-compatible URI."""
+    file_system, path = _locate(spark, uri)
+    return file_system.exists(path)
+
+
+def _locate(spark: SparkSession, uri: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:

@@ -12,7 +12,7 @@ from lakeprep.operators.joins import join_null_safe
 from lakeprep.sinks.files import gather_partitions, overwrite_partitions, write_parquet
 from lakeprep.sinks.merge import Upsert, stage_rows
 from lakeprep.sources.files import scan_parquet, scan_parquet_or_empty
-from lakeprep.storage import join_uri, stage
+from lakeprep.storage import exists, join_uri, stage
 
 
 def batch_uri(uri: str, batch_id: int) -> str:
@@ -47,7 +47,7 @@ def upsert_batch(
     # Read even if the draft is complete: a stateful stream saves its state as the batch is read.
     staged = stage_rows(delivery, upsert.partition)
     draft, mark = (join_uri(batch_uri(drafts_uri, batch_id), name) for name in ("rows", "complete"))
-    if scan_parquet_or_empty(spark, mark, "id bigint").isEmpty():
+    if not exists(spark, mark):
         rows, _ = upsert.merge(scan_parquet_or_empty(spark, uri, delivery.schema), staged)
         write_parquet(rows, draft, partition_by=partition_by)
         write_parquet(spark.range(1, numPartitions=1), mark)
