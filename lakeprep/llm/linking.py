@@ -1,12 +1,17 @@
 """Connecting the similar members of groups that may be of any size, without listing pairs.
 
-A group is split into blocks of bounded size, each with a copy of the group's leader. A task matches
-one block and reports a spanning forest. Members that reach the leader are thereby connected across
-all blocks, so a group of near copies costs linear work. The others, the strays, then meet every
-block of their group, so that no link is lost.
+A group is split into blocks of bounded size, each with a copy of one member, the pivot. A task
+matches one block and reports a spanning forest. Members that reach the pivot are thereby connected
+across all blocks, so a group of near copies costs linear work. The others, the strays, then meet
+every block of their group, so that no link is lost.
+
+A pivot that is an outsider would make strays of all. So a group whose strays fill more than a block
+is first matched again with several pivots, and follows the one that most members reach.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -15,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.batches import iter_rows
+from lakeprep.llm.batches import arrow_schema, iter_rows
 from lakeprep.operators.joins import broadcast_if_small
 from lakeprep.storage import stage
 
@@ -23,6 +28,9 @@ from lakeprep.storage import stage
 Matcher = Callable[[list], Callable[[int], np.ndarray]]
 
 _TILE = ["group", "block", "stray_block"]
+_FOREST = "group bigint, id bigint, root bigint, pivots array<bigint>"
+# About so many pivots are drawn for a second try; fewer if they would fill more of a block.
+_PIVOTS, _PIVOT_LOAD = 8, 0.25
 
 
 def link_within_groups(memberships: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
@@ -32,25 +40,33 @@ def link_within_groups(memberships: DataFrame, payloads: DataFrame, matcher: Mat
     ``payloads`` has ``id`` and the text or binary ``payload`` that ``matcher`` compares.
     """
     sizes = memberships.groupBy("group").agg(
-        F.min("id").alias("leader"), _n_blocks().alias("n_blocks"), F.count("*").alias("n_members")
+        F.min("id").alias("lowest"), _n_blocks().alias("n_blocks"), F.count("*").alias("n_members")
     )
-    groups = stage(sizes.where(F.col("n_members") > 1).drop("n_members"), "shared_groups")
-    placed = memberships.join(broadcast_if_small(groups), "group")
-    members = stage(placed.withColumn("block", _dealt("n_blocks")), "group_members")
-
-    is_leader = F.col("id") == F.col("leader")
-    own_blocks = F.when(is_leader, _all_of("n_blocks")).otherwise(F.array("block"))
-    at_home = members.withColumn("block", F.explode(own_blocks)).withColumns(
-        {"stray_block": F.lit(0), "probes": F.lit(True)}
+    groups = stage(sizes.where(F.col("n_members") > 1), "shared_groups")
+    placed = memberships.join(broadcast_if_small(groups), "group").withColumns(
+        {"block": _dealt("n_blocks"), "is_pivot": _is_divided() & (F.col("id") == F.col("lowest"))}
     )
-    forest = _spanning_forest(at_home, payloads, matcher)
+    members = stage(placed.drop("lowest"), "group_members")
+    match = partial(_spanning_forest, payloads=payloads, matcher=matcher)
 
-    divided = members.where((F.col("n_blocks") > 1) & ~is_leader)
+    forest, divided = match(_home_tiles(members)), members.where(_is_divided())
     if not divided.isEmpty():
-        forest = forest.union(_spanning_forest(_stray_tiles(divided, forest), payloads, matcher))
+        strays = _strays(divided, forest)
+        misled = _stray_blocks(strays).where(F.col("n_stray_blocks") > 1)
+        if not misled.isEmpty():
+            redrawn = _draw_pivots(divided.join(misled, "group", "semi"))
+            regrown = match(_home_tiles(redrawn))
+            strays = strays.join(misled, "group", "anti").unionByName(_strays(redrawn, regrown))
+            forest = forest.union(regrown)
+        if not strays.isEmpty():
+            forest = forest.union(match(_stray_tiles(divided, strays)))
     return forest.select(F.col("id").alias("src"), F.col("root").alias("dst")).distinct()
 
 
+def _is_divided() -> Column:
+    return F.col("n_blocks") > 1
+
+
 def _n_blocks() -> Column:
     return F.ceil(F.sum(F.least("load", F.lit(0.5))))
 
@@ -63,12 +79,39 @@ def _all_of(n_blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(n_blocks) - 1)
 
 
-def _stray_tiles(members: DataFrame, forest: DataFrame) -> DataFrame:
-    """Put each block of a group's strays together with each block of its members."""
-    settled = forest.withColumnRenamed("root", "leader")
-    strays = stage(members.join(settled, ["group", "id", "leader"], "anti"), "group_strays")
+def _draw_pivots(members: DataFrame) -> DataFrame:
+    n_pivots = F.least(F.lit(_PIVOTS), F.ceil(_PIVOT_LOAD / F.col("load")))
+    drawn = F.pmod(F.xxhash64("group", "id"), F.col("n_members")) < n_pivots
+    return members.withColumn("is_pivot", F.col("is_pivot") | drawn)
+
+
+def _home_tiles(members: DataFrame) -> DataFrame:
+    """Put each member into its own block, and the pivots into all blocks of their group."""
+    blocks = F.when(F.col("is_pivot"), _all_of("n_blocks")).otherwise(F.array("block"))
+    return members.withColumn("block", F.explode(blocks)).withColumns(
+        {"stray_block": F.lit(0), "probes": F.lit(True)}
+    )
+
+
+def _strays(members: DataFrame, forest: DataFrame) -> DataFrame:
+    """Keep the members that have neither met every block nor reached their group's best pivot."""
+    votes = forest.select("group", F.explode("pivots").alias("pivot")).groupBy("group", "pivot")
+    most_reached = F.max_by("pivot", F.struct("count", "pivot")).alias("leader")
+    leaders = stage(votes.count().groupBy("group").agg(most_reached), "group_leaders")
+    led = forest.join(broadcast_if_small(leaders), "group")
+    followers = led.where(F.array_contains("pivots", F.col("leader")))
+    others = members.where(~F.col("is_pivot")).join(followers, ["group", "id"], "anti")
+    return stage(others, "group_strays")
+
+
+def _stray_blocks(strays: DataFrame) -> DataFrame:
     counts = strays.groupBy("group").agg(_n_blocks().alias("n_stray_blocks"))
-    counts = broadcast_if_small(stage(counts, "stray_blocks"))
+    return broadcast_if_small(stage(counts, "stray_blocks"))
+
+
+def _stray_tiles(members: DataFrame, strays: DataFrame) -> DataFrame:
+    """Put each block of a group's strays together with each block of its members."""
+    counts = _stray_blocks(strays)
     visitors = (
         strays.join(counts, "group")
         .withColumn("block", F.explode(_all_of("n_blocks")))
@@ -83,21 +126,28 @@ def _stray_tiles(members: DataFrame, forest: DataFrame) -> DataFrame:
 
 
 def _spanning_forest(tiles: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
-    """Per tile, give each member that reaches a lower id the lowest such id as ``root``."""
+    """Per tile, link each member to the first one that it reaches, and list its tree's pivots.
+
+    The pivots come first, so every other member of their trees gets a row.
+    """
+    schema = arrow_schema(_FOREST)
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for (group, *_), rows in groupby(iter_rows(batches, "payload"), itemgetter(*_TILE)):
-            tile = list(rows)
+            tile, trees = list(rows), defaultdict(list)
             for member, root in zip(tile, _roots(tile, matcher), strict=True):
-                if member["id"] != tile[root]["id"]:
-                    yield {"group": group, "id": member["id"], "root": tile[root]["id"]}
+                trees[tile[root]["id"]].append(member)
+            for root, tree in trees.items():
+                pivots = [member["id"] for member in tree if member["is_pivot"]]
+                for other in {member["id"] for member in tree} - {root}:
+                    yield {"group": group, "id": other, "root": root, "pivots": pivots}
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(pa.RecordBatch.from_pylist, batched(edges(batches), 10_000))
+        return (pa.RecordBatch.from_pylist(run, schema) for run in batched(edges(batches), 10_000))
 
-    loaded = tiles.select(*_TILE, "id", "probes").join(payloads, "id")
-    ordered = loaded.repartition(*_TILE).sortWithinPartitions(*_TILE, "id")
-    return stage(ordered.mapInArrow(match, "group bigint, id bigint, root bigint"), "group_forest")
+    loaded = tiles.select(*_TILE, "id", "is_pivot", "probes").join(payloads, "id")
+    ordered = loaded.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("is_pivot"), "id")
+    return stage(ordered.mapInArrow(match, _FOREST), "group_forest")
 
 
 def _roots(tile: list[dict], matcher: Matcher) -> list[int]:
