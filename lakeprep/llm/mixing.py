@@ -3,6 +3,9 @@
 A source is first taken in full as often as fits. For the rest of its budget, its documents are
 counted by exact size, a bounded knapsack decides how many of each size to take once more, and a
 seeded hash decides which. Only the counts by size ever meet in one task.
+
+The hash deals the documents of a size into slices, which are taken whole until the count runs out.
+Only the slice in which that happens is shuffled and ranked; the others are decided when read.
 """
 
 from collections.abc import Sequence
@@ -13,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.llm.expressions import WORD, count_matches, text_or_empty
+from lakeprep.operators.joins import broadcast_if_small
 from lakeprep.storage import stage
 
-# Documents of one source and size are ranked in this many slices, as they may be very many.
+# Documents of one source and size are dealt into this many slices, as they may be very many.
 _SLICES = 1024
 # So much of a budget is left to the knapsack. The bulk is taken evenly from all sizes.
 _KNAPSACK_BUDGET = 2**16
@@ -67,13 +71,16 @@ def plan_mix(
     slices = stage(rows.groupBy(*_SLICE).agg(F.count("*").alias("n_docs")), "size_counts")
     histogram = slices.groupBy("source_key", "size").agg(F.sum("n_docs").alias("n_docs"))
     budgeted = histogram.join(_targets(histogram, weights, share, max_repeats), "source_key")
-    quotas = slices.join(_fit_sources(budgeted, seed), ["source_key", "size"])
-    up_to_slice = F.sum("n_docs").over(Window.partitionBy("source_key", "size").orderBy("slice"))
-    quotas = quotas.withColumn("quota", F.col("n_extra") - up_to_slice + F.col("n_docs"))
+    cuts = stage(_cuts(slices, _fit_sources(budgeted, seed)), "size_cuts")
+    placed = rows.join(broadcast_if_small(cuts), ["source_key", "size"])
+
+    contested = (F.col("slice") == F.col("cut")) & (F.col("quota") > 0)
     tie_break = [F.xxhash64("row.text")] if "text" in docs.columns else []
     rank = F.row_number().over(Window.partitionBy(*_SLICE).orderBy("ticket", *tie_break))
-    copies = F.col("epochs") + (rank <= F.col("quota")).cast("int")
-    return rows.join(quotas, _SLICE, "left").select(
+    ranked = placed.where(contested).withColumn("is_extra", rank <= F.col("quota"))
+    settled = placed.where(~contested).withColumn("is_extra", F.col("slice") < F.col("cut"))
+    copies = F.col("epochs") + F.col("is_extra").cast("int")
+    return settled.union(ranked).select(
         "doc_id", "size", "source_size", "target", copies.alias("copies"), "row"
     )
 
@@ -135,6 +142,20 @@ def _fit_sources(budgeted: DataFrame, seed: int) -> DataFrame:
     return budgeted.groupBy("source_key").applyInPandas(fit, _QUOTAS)
 
 
+def _cuts(slices: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Per source and size: the first slice not taken whole, and the ``quota`` left for it."""
+    up_to_slice = F.sum("n_docs").over(Window.partitionBy("source_key", "size").orderBy("slice"))
+    filled = slices.join(quotas, ["source_key", "size"]).withColumn(
+        "n_left", F.col("n_extra") - up_to_slice
+    )
+    first_short = F.min(F.when(F.col("n_left") < 0, F.col("slice")))
+    last_rest = F.min(F.when(F.col("n_left") >= 0, F.col("n_left")))
+    return filled.groupBy(*quotas.columns).agg(
+        F.coalesce(first_short, F.lit(_SLICES)).alias("cut"),
+        F.coalesce(last_rest, "n_extra").alias("quota"),
+    )
+
+
 def _take_evenly(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """Take the same share of every size, within ``budget``; shorter ones make up for rounding."""
     taken, owed, share = np.zeros_like(counts), 0.0, budget / max(int(sizes @ counts), 1)

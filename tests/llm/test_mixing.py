@@ -87,6 +87,12 @@ def test_equal_documents_are_drawn_by_the_seed_alone(spark):
     assert first == chosen(7, seed=0) != chosen(1, seed=1)
 
 
+def test_a_quota_can_split_the_copies_of_one_row(spark):
+    docs = documents(spark, [(1, "a b", "s")] * 1000)
+    mixed = apply_mix(plan_mix(docs, cyclic_weights(docs, [1]), share=1.3))
+    assert mixed.count() == 1300
+
+
 def test_an_empty_table(spark):
     empty = documents(spark, [])
     assert_rows(plan_mix(empty, cyclic_weights(empty, [1])), [])
