@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from lakeprep.functions.names import column
 from lakeprep.operators.compare import checksum
 from lakeprep.operators.joins import join_null_safe
+from lakeprep.sessions import copy_session
 from lakeprep.sinks.files import overwrite_partitions, write_parquet
 from lakeprep.sources.files import scan_parquet
 from lakeprep.storage import draft_folder, stage
@@ -49,7 +50,8 @@ def compact_files(
         draft = scan_parquet(spark, draft_uri, assigned.schema)
         rewritten = join_null_safe(before, targets, [partition], "semi")
         _verify(rewritten, _describe_files(draft.drop("_task"), partition), partition, uri)
-        regrouped = draft.repartitionById(n_tasks, "_task").drop("_task")
+        verified = scan_parquet(_session_without_write_sort(spark), draft_uri, assigned.schema)
+        regrouped = verified.repartitionById(n_tasks, "_task").drop("_task")
         overwrite_partitions(regrouped, uri, [partition])
         compacted = scan_parquet(spark, uri, rows.schema)
         after = stage(_describe_files(compacted, partition), "files_after")
@@ -57,6 +59,15 @@ def compact_files(
     return _compare(before, after, partition).drop("same_rows")
 
 
+def _session_without_write_sort(spark: SparkSession) -> SparkSession:
+    """Copy a session, so that a task whose rows share one partition streams them to its file.
+
+    By default a task first sorts its rows by partition, and so holds a whole file uncompressed.
+    """
+    # Spark goes back to sorting as soon as this many files are open, so one would be too few.
+    return copy_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": 2})
+
+
 def _verify(before: DataFrame, after: DataFrame, partition: str, intact_uri: str) -> None:
     if not _compare(before, after, partition).where(~F.col("same_rows")).isEmpty():
         raise CompactionError(f"Rows changed during compaction; they are intact in {intact_uri}")

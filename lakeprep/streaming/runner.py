@@ -1,12 +1,10 @@
 """Reading raw tables as streams, and running a stream until it has caught up."""
 
-from contextlib import suppress
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeprep.lakehouse import Lakehouse
+from lakeprep.sessions import copy_session
 from lakeprep.sources.files import require_input
 from lakeprep.sources.raw import SCHEMAS, raw_uri
 
@@ -30,14 +28,7 @@ def stream_raw(
 
 def stateful_session(spark: SparkSession, state_partitions: int) -> SparkSession:
     """Copy a session for a stream whose state is split otherwise than the session's shuffles."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.get(key, None) != value:
-            # Spark refuses the settings of the whole application, which both sessions share anyway.
-            with suppress(AnalysisException):
-                session.conf.set(key, value)
-    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
-    return session
+    return copy_session(spark, {"spark.sql.shuffle.partitions": state_partitions})
 
 
 def catch_up(writer: DataStreamWriter, lake: Lakehouse, name: str) -> None:

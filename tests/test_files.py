@@ -11,7 +11,7 @@ from lakeprep import publish_files, scan_parquet
 from lakeprep.sinks import compaction
 from lakeprep.sinks.compaction import CompactionError, compact_files
 from lakeprep.sinks.files import overwrite_partitions, summarize_manifest, write_parquet
-from lakeprep.storage import checkpoint_root, scratch_uri, stage
+from lakeprep.storage import checkpoint_root, scratch_uri, stage, unique_name
 from tests.compare import assert_rows
 
 
@@ -86,6 +86,31 @@ def test_compaction_evens_out_the_right_number_of_uneven_files(spark, tmp_path):
         assert file.stat().st_size == pytest.approx(target, rel=0.1)
 
 
+def test_compaction_streams_the_rows_into_the_new_files(spark, fragmented, monkeypatch):
+    table, plans = unique_name("compacted"), []
+    spark.sql(f"CREATE TABLE {table} (text string) USING parquet PARTITIONED BY (part int)")
+
+    def explained_write(df, uri, partition_by):
+        insert = f"EXPLAIN INSERT INTO {table} SELECT * FROM {{rows}}"
+        plans.append(df.sparkSession.sql(insert, rows=df).first().plan)
+        overwrite_partitions(df, uri, partition_by)
+
+    monkeypatch.setattr(compaction, "overwrite_partitions", explained_write)
+    compact_files(spark, str(fragmented), "part")
+    spark.sql(f"DROP TABLE {table}")
+    [plan] = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_compaction_follows_the_callers_settings_and_keeps_them(spark, fragmented, configure):
+    configure("spark.sql.parquet.compression.codec", "gzip")
+    settings = spark.conf.getAll
+    compact_files(spark, str(fragmented), "part")
+    [file] = data_files(fragmented / "part=1")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "GZIP"
+    assert spark.conf.getAll == settings
+
+
 def test_a_faulty_draft_leaves_the_old_files(spark, fragmented, monkeypatch):
     old_files = data_files(fragmented)
     monkeypatch.setattr(compaction, "write_parquet", lambda df, to: write_parquet(df.limit(9), to))
