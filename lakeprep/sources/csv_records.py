@@ -5,7 +5,7 @@ inside quotes. Here lines are read in parallel. A record that spans lines starts
 line that has an odd number of quotes, so a running count of those tells which lines to rejoin.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,15 +53,16 @@ def _records(text: DataFrame) -> DataFrame:
         value,
         (n_quotes % 2).alias("odd"),
         F.monotonically_increasing_id().alias("line"),
+        F.spark_partition_id().alias("task"),
     )
     up_to_split = F.sum(F.sum("odd")).over(Window.partitionBy(_SPLIT[0]).orderBy(_SPLIT[1]))
     splits = lines.groupBy(*_SPLIT).agg((up_to_split - F.sum("odd")).alias("odd_before"))
-    so_far = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     filled = ~value.isin("", "\r")
-    counted = lines.join(broadcast_if_small(stage(splits, "csv_splits")), _SPLIT).withColumns(
+    totals = {"odd_in_split": F.sum("odd"), "n_filled": F.count_if(filled)}
+    counted = _with_running_totals(lines, splits, totals).withColumns(
         {
-            "n_odd": F.col("odd_before") + F.sum("odd").over(so_far),
-            "is_header": (F.col("file_block_start") == 0) & (F.count_if(filled).over(so_far) == 1),
+            "n_odd": F.col("odd_before") + F.col("odd_in_split"),
+            "is_header": (F.col("file_block_start") == 0) & (F.col("n_filled") == 1),
         }
     )
     continued = (F.col("odd") == 1) | (F.col("n_odd") % 2 == 1)
@@ -76,3 +77,25 @@ def _records(text: DataFrame) -> DataFrame:
         "file_path", value, "is_header", F.lit(False).alias("unbalanced")
     )
     return whole.union(rejoined).withColumn("record", F.rtrim(value, F.lit("\r")))
+
+
+def _with_running_totals(
+    lines: DataFrame, splits: DataFrame, totals: Mapping[str, Column]
+) -> DataFrame:
+    """Give each line the columns of its split, and ``totals`` over that split's lines so far.
+
+    A task sorts just the lines that one task of the scan read, however large the input; hashing
+    would pile several splits on one task. A number stands for the split meanwhile, as its path can
+    be longer than a line.
+    """
+    numbered = splits.withColumn("split", F.monotonically_increasing_id())
+    numbered = broadcast_if_small(stage(numbered, "csv_splits"))
+    in_split = Window.partitionBy("task", "split").orderBy("line")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        lines.join(numbered, _SPLIT)
+        .drop(*splits.columns)
+        .repartitionById(max(lines.rdd.getNumPartitions(), 1), "task")
+        .withColumns({name: total.over(so_far) for name, total in totals.items()})
+        .join(numbered, "split")
+    )

@@ -3,6 +3,7 @@
 import csv
 import io
 import logging
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -116,6 +117,18 @@ def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path, configure,
     assert df.select(F.spark_partition_id()).distinct().count() > 4
 
 
+@pytest.mark.parametrize("n_rows", [300, 1500])
+def test_a_task_gets_no_more_csv_lines_as_the_file_grows(spark, tmp_path, configure, n_rows):
+    line_bytes, lines_per_split = 20, 100
+    configure("spark.sql.files.maxPartitionBytes", line_bytes * lines_per_split)
+    rows = [(f"{n:09}", "x" * 9) for n in range(n_rows)]
+    body = 'a,b\n0,"two\nlines"\n' + "".join(f"{a},{b}\n" for a, b in rows)
+    df = ingest_csv(spark, write_files(tmp_path, body), "a string, b string")
+    located = df.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in located) == [("0", "two\nlines"), *rows]
+    assert max(Counter(row.task for row in located).values()) <= lines_per_split
+
+
 def test_json_columns_are_the_union_of_keys(spark, tmp_path):
     uri = write_files(tmp_path, '[{"b": "1"},\n {"b": "2", "a": "x"}]', '[{"c": "y"}]')
     records = ingest_json_records(spark, uri)
