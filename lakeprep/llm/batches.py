@@ -1,15 +1,21 @@
 """Work on the Arrow batches that a task hands to Python."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
 
 class Words(NamedTuple):
     """The words of some texts. Text ``i`` has ``codes[bounds[i]:bounds[i + 1]]``."""
@@ -28,6 +34,39 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send long texts to Python a few megabytes at a time, unless it has a limit.
+
+    Spark's default allows 10,000 rows or 64 MB, which each task copies several times outside the
+    heap. The setting stays, as Spark reads it only when a plan runs. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def releases_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a function over the batches of a task hand its freed memory back when it ends.
+
+    Spark keeps a Python worker for later tasks, and the allocators of Arrow and NumPy keep what was
+    freed. A worker would otherwise hold its peak through later stages, even those without Python.
+    During the task both use the system's allocator, so that each can reuse what the other freed.
+    """
+
+    @wraps(task)
+    def run(*args) -> Iterator:
+        pool = pa.default_memory_pool()
+        pa.set_memory_pool(pa.system_memory_pool())
+        try:
+            yield from task(*args)
+        finally:
+            pa.set_memory_pool(pool)
+        pool.release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(ctypes.c_size_t(0))
+
+    return run
+
+
 def small_slices(texts: pa.Array, n_bytes: int = 2 * 2**20) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``n_bytes``, to bound the memory in use."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

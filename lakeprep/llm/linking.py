@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.batches import arrow_schema, iter_rows
+from lakeprep.llm.batches import arrow_schema, iter_rows, limit_batch_bytes, releases_memory
 from lakeprep.operators.joins import broadcast_if_small
 from lakeprep.storage import stage
 
@@ -130,6 +130,7 @@ def _spanning_forest(tiles: DataFrame, payloads: DataFrame, matcher: Matcher) ->
 
     The pivots come first, so every other member of their trees gets a row.
     """
+    limit_batch_bytes(tiles.sparkSession)
     schema = arrow_schema(_FOREST)
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -142,6 +143,7 @@ def _spanning_forest(tiles: DataFrame, payloads: DataFrame, matcher: Matcher) ->
                 for other in {member["id"] for member in tree} - {root}:
                     yield {"group": group, "id": other, "root": root, "pivots": pivots}
 
+    @releases_memory
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pylist(run, schema) for run in batched(edges(batches), 10_000))
 

@@ -6,11 +6,13 @@
 3. Within each family the full sets decide. Only the texts of family members are shuffled.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.batches import arrow_schema
+from lakeprep.llm.batches import arrow_schema, limit_batch_bytes, releases_memory
 from lakeprep.llm.expressions import WORD, text_or_empty
 from lakeprep.llm.linking import link_within_groups
 from lakeprep.llm.minhash import SKETCH, BBitMinHash
@@ -75,11 +77,14 @@ def drop_near_duplicates(docs: DataFrame, minhash: BBitMinHash = BBitMinHash())
 
 
 def _sketch(texts: DataFrame, minhash: BBitMinHash) -> DataFrame:
+    limit_batch_bytes(texts.sparkSession)
     sketch_type = pa.struct(arrow_schema(SKETCH))
 
     @F.arrow_udf(SKETCH)
-    def sketch(batch: pa.Array) -> pa.Array:
-        return pa.array(map(minhash.sketch, minhash.shingle_sets(batch)), sketch_type)
+    @releases_memory
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array(map(minhash.sketch, minhash.shingle_sets(batch)), sketch_type)
 
     return texts.select("id", sketch("text").alias("sketch")).select("id", "sketch.*")
 

@@ -19,7 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm.batches import arrow_schema, bounds_of, iter_rows, small_slices
+from lakeprep.llm.batches import (
+    arrow_schema,
+    bounds_of,
+    iter_rows,
+    limit_batch_bytes,
+    releases_memory,
+    small_slices,
+)
 from lakeprep.llm.expressions import text_or_empty
 from lakeprep.llm.fitting import bounded_sample
 from lakeprep.llm.huffman import CanonicalCode, code_lengths
@@ -62,6 +69,7 @@ def write_token_files(
     ignored, and an empty table gives a dataset without documents.
     """
     spark, tokenizer = docs.sparkSession, CorpusTokenizer(tokenizer_file)
+    limit_batch_bytes(spark)
     with draft_folder(spark, "token_drafts") as drafts_uri:
         drafts = _draft_segments(docs, tokenizer, end_id, max_code_bits, block_ids)
         drafts.write.options(**_SEGMENT_OPTIONS).parquet(drafts_uri)
@@ -74,9 +82,11 @@ def read_token_files(spark: SparkSession, uri: str) -> DataFrame:
 
     The ids come as little-endian unsigned 32-bit integers, which a trainer can use as they are.
     """
+    limit_batch_bytes(spark)
     code_table = scan_parquet(spark, join_uri(uri, "code"), _CODE).toArrow()
     used_ids, lengths = (values.to_numpy() for values in code_table.columns)
 
+    @releases_memory
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = CanonicalCode(used_ids, lengths)
         for row in iter_rows(batches, "payload"):
@@ -110,6 +120,7 @@ def _draft_segments(
                 tokenized = batch[rows].append_column("ids", ids)
                 yield from (tokenized[run] for run in small_slices(tokenized["text"]))
 
+    @releases_memory
     def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_written = 0
         for run in runs(batches):
@@ -138,6 +149,7 @@ def _write_under_one_code(drafts: DataFrame, uri: str, max_code_bits: int) -> No
     used_ids, counts = np.array(sorted(totals.sum("counts").collect()), np.int64).reshape(-1, 2).T
     lengths, schema = code_lengths(counts, max_code_bits), arrow_schema(_SEGMENTS)
 
+    @releases_memory
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = CanonicalCode(used_ids, lengths)
         for segment in iter_rows(batches, "payload"):

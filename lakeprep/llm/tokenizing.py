@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeprep.llm.batches import Words, bounds_of, small_slices, split_words
+from lakeprep.llm.batches import Words, bounds_of, releases_memory, small_slices, split_words
 from lakeprep.operators.joins import MAX_BROADCAST_BYTES
 from lakeprep.storage import stage
 
@@ -77,6 +77,7 @@ class CorpusTokenizer:
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(few)))
         return pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
 
+    @releases_memory
     def _count_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in small_slices(batch["text"], VOCABULARY_BYTES):
@@ -84,5 +85,6 @@ class CorpusTokenizer:
                 counts = np.bincount(words.codes, minlength=len(words.vocabulary))
                 yield pa.record_batch({"word": words.vocabulary, "n": counts})
 
+    @releases_memory
     def _append_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.append_column("ids", self._encode(batch["word"])) for batch in batches)

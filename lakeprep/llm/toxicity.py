@@ -16,7 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm.batches import arrow_schema, run_sums, small_slices, split_words
+from lakeprep.llm.batches import (
+    arrow_schema,
+    limit_batch_bytes,
+    releases_memory,
+    run_sums,
+    small_slices,
+    split_words,
+)
 from lakeprep.llm.chain_crf import PREFIX_LENGTHS, ChainCrf, fit_chain_crf, forward_backward
 from lakeprep.llm.expressions import find_all, text_or_empty
 from lakeprep.llm.fitting import bounded_sample, minimize
@@ -36,6 +43,9 @@ _MIN_CUE_SHARE, _MIN_CUE_EVIDENCE = 0.6, 9.0
 _MAX_CUE_TERMS = 5000
 # Added to a text's length when taking densities, so that one word does not decide a short text.
 _PRIOR_WORDS = 100
+# A task tags so much text at once, and remembers the scores of so many words. Inference takes about
+# 25 times the text's size, and a word some hundred bytes. No score depends on either.
+_TAGGED_BYTES, _REMEMBERED_WORDS = 2**19, 2**17
 
 
 @dataclass(frozen=True)
@@ -179,6 +189,7 @@ def _calibrate(tagged: DataFrame) -> tuple[float, ...]:
 
 def _tagger(spark: SparkSession, field: ChainCrf) -> Callable[[Column | str], Column]:
     """Build the function that tags texts. The field's size is bounded by its training snippets."""
+    limit_batch_bytes(spark)
     weights, coupling = spark.sparkContext.broadcast(field.weights), field.coupling
     fields = list(arrow_schema(_TAGS))
 
@@ -194,10 +205,12 @@ def _tagger(spark: SparkSession, field: ChainCrf) -> Callable[[Column | str], Co
         return pa.StructArray.from_arrays(list(arrays), fields=fields)
 
     @F.arrow_udf(_TAGS)
+    @releases_memory
     def tags(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        word_score = lru_cache(2**18)(ChainCrf(weights.value, coupling).word_score)
+        word_score = lru_cache(_REMEMBERED_WORDS)(ChainCrf(weights.value, coupling).word_score)
         for batch in batches:
-            yield pa.concat_arrays([tag(batch[rows], word_score) for rows in small_slices(batch)])
+            slices = small_slices(batch, _TAGGED_BYTES)
+            yield pa.concat_arrays([tag(batch[rows], word_score) for rows in slices])
 
     return tags
 
