@@ -1,9 +1,10 @@
 """Work on the Arrow batches that a task hands to Python."""
 
 import ctypes
+import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from functools import wraps
+from functools import cache, wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -67,6 +68,16 @@ def releases_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
     return run
 
 
+@cache
+def freeze_loaded_modules() -> None:
+    """Hide what a worker has loaded so far from the garbage collector, once per worker.
+
+    Spark collects garbage after every task, and walking through Arrow and pandas can cost as much
+    as a short task. Call this at the start of a task that captures nothing large.
+    """
+    gc.freeze()
+
+
 def small_slices(texts: pa.Array, n_bytes: int = 2 * 2**20) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``n_bytes``, to bound the memory in use."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -3,6 +3,8 @@
 import numpy as np
 
 _MAX_TABLE_BITS = 24
+# The intermediate arrays for so many ids fit into the processor's cache.
+_STEP_IDS = 2**14
 
 
 def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
@@ -49,17 +51,24 @@ class CanonicalCode:
 
     def encode(self, ids: np.ndarray, block_ids: int) -> tuple[bytes, np.ndarray]:
         """Return the payload and the checkpoints of one or more ids."""
-        lengths = self._lengths.take(ids, mode="clip")
-        if not lengths.all():
-            raise ValueError("An id has no code; did the input change after it was counted?")
-        offsets = np.cumsum(lengths, dtype=np.int64) - lengths
-        shifts = offsets.astype(np.uint8) & 31
-        opens_word = np.flatnonzero(np.concatenate([[True], shifts[1:] < shifts[:-1]]))
-        pairs = np.bitwise_or.reduceat(self._left_aligned.take(ids) >> shifts, opens_word)
-        words = np.zeros(len(pairs) + 1, np.uint64)
-        words[:-1] = pairs >> 32
-        words[1:] |= pairs & 0xFFFFFFFF
-        return words.astype(">u4").tobytes(), offsets[::block_ids].copy()
+        words, checkpoints, n_bits = np.zeros(len(ids) + 1, np.uint32), [], 0
+        for start in range(0, len(ids), _STEP_IDS):
+            some = ids[start : start + _STEP_IDS].astype(np.int64)
+            lengths = self._lengths.take(some, mode="clip")
+            if not lengths.all():
+                raise ValueError("An id has no code; did the input change after it was counted?")
+            offsets = np.concatenate([[n_bits], lengths[:-1]]).cumsum()
+            shifts = offsets.astype(np.uint8) & 31
+            closes_word = np.flatnonzero(np.concatenate([shifts[1:] < shifts[:-1], [True]]))
+            # Codes that start in one word share no bit, so their sum lays them end to end.
+            sums = (self._left_aligned.take(some) >> shifts).cumsum().take(closes_word)
+            pairs = np.diff(sums, prepend=np.uint64(0))
+            first, last = offsets[0] >> 5, offsets[-1] >> 5
+            words[first : last + 1] |= (pairs >> 32).astype(np.uint32)
+            words[first + 1 : last + 2] |= pairs.astype(np.uint32)
+            checkpoints.append(offsets[-start % block_ids :: block_ids].copy())
+            n_bits = offsets[-1] + lengths[-1]
+        return words[: last + 2].astype(">u4").tobytes(), np.concatenate(checkpoints)
 
     def decode(
         self, payload: bytes, checkpoints: np.ndarray, block_ids: int, n_ids: int
@@ -68,13 +77,18 @@ class CanonicalCode:
 
         The blocks advance side by side, each by one table lookup per id.
         """
-        words = np.frombuffer(payload + bytes(4 * block_ids), ">u4").astype(np.uint64)
-        pairs = words[:-1] << 32 | words[1:]
-        offsets = np.array(checkpoints, np.int64)
+        padded = payload + bytes(4 * block_ids + 8)
+        windows = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
+        # A window opens at a whole byte, so up to seven of its bits are already used.
+        ids_per_window = (64 - 7) // self._table_bits
+        offsets = np.array(checkpoints, np.uint64)
         ids = np.empty((block_ids, len(offsets)), "<u4")
-        for step in ids[:n_ids]:
-            ahead = pairs.take(offsets >> 5) << (offsets & 31).view(np.uint64)
+        for i, step in enumerate(ids[:n_ids]):
+            if i % ids_per_window == 0:
+                ahead = windows[(offsets >> 3).view(np.int64)] << (offsets & 7)
             entries = (ahead >> (64 - self._table_bits)).view(np.int64)
-            step[:] = self._table_ids.take(entries)
-            offsets += self._table_lengths.take(entries)
+            self._table_ids.take(entries, out=step, mode="wrap")
+            lengths = self._table_lengths.take(entries, mode="wrap").astype(np.uint64)
+            ahead <<= lengths
+            offsets += lengths
         return ids.T.ravel()[:n_ids]

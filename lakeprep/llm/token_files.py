@@ -12,7 +12,8 @@ A dataset is a folder of three Parquet tables, so Spark commits it on any storag
 """
 
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from contextlib import contextmanager
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from lakeprep.llm.batches import (
     arrow_schema,
     bounds_of,
+    freeze_loaded_modules,
     iter_rows,
     limit_batch_bytes,
     releases_memory,
@@ -30,6 +32,7 @@ from lakeprep.llm.batches import (
 from lakeprep.llm.expressions import text_or_empty
 from lakeprep.llm.fitting import bounded_sample
 from lakeprep.llm.huffman import CanonicalCode, code_lengths
+from lakeprep.llm.lexicon import binary_runs, bytes_and_bounds
 from lakeprep.llm.tokenizing import VOCABULARY_BYTES, CorpusTokenizer
 from lakeprep.sources.files import scan_parquet
 from lakeprep.sources.rows import from_rows
@@ -41,7 +44,10 @@ _SEGMENTS = """
     shard int, start_in_shard bigint, n_ids bigint, doc_ids array<bigint>, n_tokens array<bigint>,
     block_ids int, checkpoints array<bigint>, payload binary
 """
-_DRAFTS = f"{_SEGMENTS}, used_ids array<bigint>, counts array<bigint>"
+_DRAFTS = """
+    shard int, start_in_shard bigint, n_ids bigint, doc_ids array<bigint>, n_tokens array<bigint>,
+    id_bytes int, payload binary, used_ids array<bigint>, counts array<bigint>
+"""
 # The words of so many documents are tokenized ahead, as a cache for the tasks.
 _LEXICON_DOCUMENTS = 40_000
 # Payloads are large and already compressed. Small row groups bound the memory of their readers.
@@ -51,6 +57,7 @@ _SEGMENT_OPTIONS = {
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size.row.check.min": "1",
 }
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def write_token_files(
@@ -71,9 +78,11 @@ def write_token_files(
     spark, tokenizer = docs.sparkSession, CorpusTokenizer(tokenizer_file)
     limit_batch_bytes(spark)
     with draft_folder(spark, "token_drafts") as drafts_uri:
-        drafts = _draft_segments(docs, tokenizer, end_id, max_code_bits, block_ids)
-        drafts.write.options(**_SEGMENT_OPTIONS).parquet(drafts_uri)
-        _write_under_one_code(scan_parquet(spark, drafts_uri, _DRAFTS), uri, max_code_bits)
+        drafts = _draft_segments(docs, tokenizer, end_id)
+        with _shuffles_released(spark):
+            drafts.write.options(**_SEGMENT_OPTIONS).parquet(drafts_uri)
+        stored = scan_parquet(spark, drafts_uri, _DRAFTS)
+        _write_under_one_code(stored, uri, max_code_bits, block_ids)
     _write_shard_starts(spark, uri)
 
 
@@ -88,13 +97,14 @@ def read_token_files(spark: SparkSession, uri: str) -> DataFrame:
 
     @releases_memory
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_loaded_modules()
         code = CanonicalCode(used_ids, lengths)
         for row in iter_rows(batches, "payload"):
             ids, bounds = _decoded(row, code), bounds_of(row["n_tokens"])
             documents = {
                 "doc_id": pa.array(row["doc_ids"], pa.int64()),
                 "start": row["shard_start"] + row["start_in_shard"] + bounds[:-1],
-                "ids": pa.array([ids[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary()),
+                "ids": binary_runs(ids, bounds),
             }
             yield pa.record_batch(documents)
 
@@ -104,19 +114,37 @@ def read_token_files(spark: SparkSession, uri: str) -> DataFrame:
     return segments.mapInArrow(decode, "doc_id bigint, start bigint, ids binary")
 
 
-def _draft_segments(
-    docs: DataFrame, tokenizer: CorpusTokenizer, end_id: int, max_code_bits: int, block_ids: int
-) -> DataFrame:
-    """Sort and tokenize the documents. Until all ids are counted, each segment has its own code."""
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle space as soon as it ends, unless the session decides that.
+
+    The sorted texts would otherwise lie on disk beside the drafts and the final files.
+    """
+    if spark.conf.get(_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_CLEANUP_SETTING)
+
+
+def _draft_segments(docs: DataFrame, tokenizer: CorpusTokenizer, end_id: int) -> DataFrame:
+    """Sort and tokenize the documents. Until all ids are counted, Zstandard keeps them small."""
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     frequent_words = tokenizer.lexicon(bounded_sample(texts, "doc_id", _LEXICON_DOCUMENTS))
-    lexicon, schema = spark.sparkContext.broadcast(frequent_words), arrow_schema(_DRAFTS)
+    # A worker loads a broadcast once, whereas it would rebuild a captured tokenizer for each task.
+    shared = spark.sparkContext.broadcast((tokenizer, frequent_words))
+    id_type, schema = tokenizer.id_type, arrow_schema(_DRAFTS)
+    stored_type = np.promote_types(id_type, np.min_scalar_type(end_id))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded, lexicon = shared.value
         for batch in batches:
             for rows in small_slices(batch["text"], VOCABULARY_BYTES):
-                ids = tokenizer.tokenize(batch["text"][rows], lexicon.value)
+                ids = loaded.tokenize(batch["text"][rows], lexicon)
                 tokenized = batch[rows].append_column("ids", ids)
                 yield from (tokenized[run] for run in small_slices(tokenized["text"]))
 
@@ -124,18 +152,21 @@ def _draft_segments(
     def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_written = 0
         for run in runs(batches):
-            lengths = run["ids"].value_lengths().to_numpy()
-            ids = np.insert(run["ids"].flatten().to_numpy(), np.cumsum(lengths), end_id)
+            data, bounds = bytes_and_bounds(run["ids"])
+            lengths = np.diff(bounds) // id_type.itemsize
+            ids = np.insert(data.view(id_type).astype(stored_type), np.cumsum(lengths), end_id)
             counts = np.bincount(ids)
             segment = {
                 "shard": run["shard"][0].as_py(),
                 "start_in_shard": n_written,
+                "n_ids": len(ids),
                 "doc_ids": run["doc_id"].to_pylist(),
                 "n_tokens": lengths.astype(np.int64) + 1,
+                "id_bytes": ids.itemsize,
+                "payload": pa.compress(ids, "zstd", asbytes=True),
                 "used_ids": np.flatnonzero(counts),
                 "counts": counts[counts > 0],
             }
-            segment |= _encoded(ids, _own_code(segment, max_code_bits), block_ids)
             yield pa.RecordBatch.from_pylist([segment], schema)
             n_written += len(ids)
 
@@ -143,7 +174,7 @@ def _draft_segments(
     return ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(draft, _DRAFTS)
 
 
-def _write_under_one_code(drafts: DataFrame, uri: str, max_code_bits: int) -> None:
+def _write_under_one_code(drafts: DataFrame, uri: str, max_code_bits: int, block_ids: int) -> None:
     """Build the code from the counts of all drafts, one row per id of the vocabulary at most."""
     totals = drafts.select(F.inline(F.arrays_zip("used_ids", "counts"))).groupBy("used_ids")
     used_ids, counts = np.array(sorted(totals.sum("counts").collect()), np.int64).reshape(-1, 2).T
@@ -151,26 +182,26 @@ def _write_under_one_code(drafts: DataFrame, uri: str, max_code_bits: int) -> No
 
     @releases_memory
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_loaded_modules()
         code = CanonicalCode(used_ids, lengths)
         for segment in iter_rows(batches, "payload"):
-            ids = _decoded(segment, _own_code(segment, max_code_bits))
-            segment |= _encoded(ids, code, segment["block_ids"])
+            segment |= _encoded(_drafted_ids(segment), code, block_ids)
             yield pa.RecordBatch.from_pylist([segment], schema)
 
     code_table = from_rows(drafts.sparkSession, _CODE, zip(used_ids, lengths, strict=True))
     code_table.coalesce(1).write.parquet(join_uri(uri, "code"))
-    segments = drafts.mapInArrow(recode, _SEGMENTS)
+    segments = drafts.drop("used_ids", "counts").mapInArrow(recode, _SEGMENTS)
     segments.write.options(**_SEGMENT_OPTIONS).parquet(join_uri(uri, "segments"))
 
 
-def _own_code(draft: dict, max_bits: int) -> CanonicalCode:
-    lengths = code_lengths(np.array(draft["counts"]), max_bits)
-    return CanonicalCode(np.array(draft["used_ids"]), lengths)
+def _drafted_ids(draft: dict) -> np.ndarray:
+    data = pa.decompress(draft["payload"], draft["n_ids"] * draft["id_bytes"], "zstd")
+    return np.frombuffer(data, f"u{draft['id_bytes']}")
 
 
 def _encoded(ids: np.ndarray, code: CanonicalCode, block_ids: int) -> dict:
     payload, offsets = code.encode(ids, block_ids)
-    return {"n_ids": len(ids), "block_ids": block_ids, "checkpoints": offsets, "payload": payload}
+    return {"block_ids": block_ids, "checkpoints": offsets, "payload": payload}
 
 
 def _decoded(segment: dict, code: CanonicalCode) -> np.ndarray:
