@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.defaults import DEPARTMENT
@@ -86,11 +86,12 @@ def merge_delivery(delivery: DataFrame, lake: Lakehouse, name: str) -> None:
 
     Its source is read once. Rows without an order id go to the quarantine zone, under ``name``.
     """
-    bucket = ORDERS_UPSERT.partition
-    rows, buckets = stage_rows(delivery.withColumn(bucket, _bucket()), bucket)
+    bucket, seen = ORDERS_UPSERT.partition, Observation()
+    observed = delivery.observe(seen, ORDERS_UPSERT.oldest_version().alias("oldest"))
+    rows, buckets = stage_rows(observed.withColumn(bucket, _bucket()), bucket)
     _set_aside_unidentified(rows.drop(bucket), lake, name)
     identified = StagedRows(rows.dropna(subset="id_orden"), buckets)
-    ORDERS_UPSERT.into_table(identified, lake.qualify(ORDERS_TABLE))
+    ORDERS_UPSERT.into_table(identified, lake.qualify(ORDERS_TABLE), seen.get["oldest"])
 
 
 def read_orders_table(lake: Lakehouse) -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import column
-from lakeprep.operators.columns import select_columns
+from lakeprep.operators.columns import require_field, select_columns
 from lakeprep.operators.groups import latest_per_key
 from lakeprep.operators.joins import join_null_safe
 from lakeprep.sinks.files import gather_partitions
@@ -47,15 +47,22 @@ class Upsert:
     order_by: Sequence[str]
     partition: str
 
-    def into_table(self, delivery: StagedRows, name: str) -> None:
-        """Merge a delivery into an existing catalog table."""
-        rows, rewritten = self.merge(scan_table(delivery.rows.sparkSession, name), delivery)
+    def into_table(self, delivery: StagedRows, name: str, oldest: str | None = None) -> None:
+        """Merge a delivery into an existing catalog table; for ``oldest`` see :meth:`merge`."""
+        rows, rewritten = self.merge(scan_table(delivery.rows.sparkSession, name), delivery, oldest)
         if rewritten:
             overwrite_table_partitions(rows, name, self.partition, rewritten)
 
-    def merge(self, stored: DataFrame, delivery: StagedRows) -> tuple[DataFrame, list]:
-        """Return the new contents of the partitions to be rewritten, and their values."""
-        contested = self._by_keys_of(stored, delivery, "semi").withColumn("_stored", F.lit(True))
+    def merge(
+        self, stored: DataFrame, delivery: StagedRows, oldest: str | None = None
+    ) -> tuple[DataFrame, list]:
+        """Return the new contents of the partitions to be rewritten, and their values.
+
+        ``oldest`` is the delivery's :meth:`oldest_version`, if known. Stored rows from before it
+        lose to any delivered row, so they need not be joined or shuffled to find the winners.
+        """
+        recent = self._not_older(stored, delivery, oldest)
+        contested = self._by_keys_of(recent, delivery, "semi").withColumn("_stored", F.lit(True))
         # As the last tie-breaker, the flag lets a stored row win against its own replay.
         rivals = contested.unionByName(delivery.rows.withColumn("_stored", F.lit(False)))
         newer = latest_per_key(rivals, self.keys, self.order_by).where(~F.col("_stored"))
@@ -67,6 +74,22 @@ class Upsert:
         """Return each key's greatest row, ready to be written by partition."""
         return self._by_partition(latest_per_key(rows, self.keys, self.order_by))
 
+    def oldest_version(self) -> Column:
+        """Aggregate: the lowest value of the first ``order_by`` column, or null if a row has none.
+
+        It is given as text, because Python would shift a timestamp to its own time zone.
+        """
+        version = F.struct(column(self.order_by[0]).alias("value"))
+        return F.min(version)["value"].cast("string")
+
+    def _not_older(self, stored: DataFrame, delivery: StagedRows, oldest: str | None) -> DataFrame:
+        version = self.order_by[0]
+        kind = require_field(stored, version).dataType
+        # Values delivered as another type, such as text, may not sort as the stored ones do.
+        if oldest is None or require_field(delivery.rows, version).dataType != kind:
+            return stored
+        return stored.where(column(version) >= F.lit(oldest).cast(kind))
+
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         return gather_partitions(rows, [self.partition])
 

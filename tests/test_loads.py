@@ -39,6 +39,7 @@ from lakeprep.sources.responses import files_as_responses
 from lakeprep.sources.rows import from_rows
 from tests.compare import assert_matches_sql, assert_rows
 from tests.raw_tables import write_table
+from tests.workload import counted_work
 
 
 def fail_to_publish(monkeypatch, doomed_table):
@@ -307,6 +308,50 @@ def test_a_delivery_is_read_once_and_rewrites_only_what_it_changes(spark, lake,
     assert reads.value == 5
 
 
+def test_orders_older_than_a_delivery_are_not_shuffled_to_compare_it(spark, lake, configure):
+    def orders(count, day):
+        received = F.lit(day).cast("timestamp_ntz").alias("recibido_en")
+        return spark.range(count).select(F.col("id").alias("id_orden"), received)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    start_orders_table(orders(5000, "2025-01-01"), lake)
+    merge_delivery(orders(10, "2025-02-01"), lake, "update")
+    with counted_work(spark) as work:
+        merge_delivery(orders(10, "2025-02-01"), lake, "replay")
+    assert 0 < work["shuffled"] < 100
+    assert_rows(
+        read_orders_table(lake).groupBy("recibido_en").count(),
+        [(datetime(2025, 1, 1), 4990), (datetime(2025, 2, 1), 10)],
+    )
+
+
+def test_ties_and_missing_times_in_a_delivery_follow_the_usual_rule(spark, lake):
+    schema = "id_orden long, serial string, recibido_en timestamp_ntz"
+    # The session's time zone skips this hour.
+    early, tie, late = (datetime(2025, 3, 9, 2, 30, 0, micros) for micros in range(3))
+    stored = [(1, "b", tie), (2, "b", tie), (3, "b", early), (4, "b", late), (5, "b", None)]
+    unbeaten = [(6, "b", early), (7, "b", None)]
+    deliveries = {
+        "timed": [(1, "a", tie), (2, "c", tie), (3, None, tie), (4, "c", tie), (5, "a", late)] * 2,
+        "untimed": [(6, "c", None), (7, "a", None), (8, "a", late), (9, None, None)],
+        "unidentified": [(None, "a", late)],
+        "empty": [],
+    }
+    start_orders_table(from_rows(spark, schema, stored + unbeaten), lake)
+    for name, rows in deliveries.items():
+        merge_delivery(from_rows(spark, schema, rows), lake, name)
+    merged = [(1, "b", tie), (2, "c", tie), (3, None, tie), (4, "b", late), (5, "a", late)]
+    assert_rows(read_orders_table(lake), [*merged, *unbeaten, (8, "a", late), (9, None, None)])
+
+
+def test_times_delivered_as_text_are_compared_as_times(spark, lake):
+    stored = [(1, datetime(2025, 9, 15))]
+    start_orders_table(from_rows(spark, "id_orden long, recibido_en timestamp_ntz", stored), lake)
+    texts = [(1, "2025-9-1"), (2, "2025-10-1")]
+    merge_delivery(from_rows(spark, "id_orden long, recibido_en string", texts), lake, "texts")
+    assert_rows(read_orders_table(lake), [*stored, (2, datetime(2025, 10, 1))])
+
+
 def test_no_current_or_retired_file_keeps_an_erased_customer(spark, lake):
     def erase(*customers):
         requests = from_rows(spark, "id_cliente long", [(customer,) for customer in customers])
