@@ -55,8 +55,7 @@ def compact_files(
         overwrite_partitions(regrouped, uri, [partition])
         compacted = scan_parquet(spark, uri, rows.schema)
         after = stage(_describe_files(compacted, partition), "files_after")
-        _verify(before, after, partition, draft_uri)
-    return _compare(before, after, partition).drop("same_rows")
+        return _verify(before, after, partition, draft_uri)
 
 
 def _session_without_write_sort(spark: SparkSession) -> SparkSession:
@@ -68,9 +67,13 @@ def _session_without_write_sort(spark: SparkSession) -> SparkSession:
     return copy_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": 2})
 
 
-def _verify(before: DataFrame, after: DataFrame, partition: str, intact_uri: str) -> None:
-    if not _compare(before, after, partition).where(~F.col("same_rows")).isEmpty():
+def _verify(before: DataFrame, after: DataFrame, partition: str, intact_uri: str) -> DataFrame:
+    """Raise unless the rows are the same; return the counts compared, one row per partition."""
+    compared = _compare(before, after, partition)
+    counts = compared.toArrow()
+    if not all(counts["same_rows"].to_pylist()):
         raise CompactionError(f"Rows changed during compaction; they are intact in {intact_uri}")
+    return before.sparkSession.createDataFrame(counts, compared.schema).drop("same_rows")
 
 
 def _describe_files(rows: DataFrame, partition: str) -> DataFrame:

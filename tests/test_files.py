@@ -13,6 +13,7 @@ from lakeprep.sinks.compaction import CompactionError, compact_files
 from lakeprep.sinks.files import overwrite_partitions, summarize_manifest, write_parquet
 from lakeprep.storage import checkpoint_root, scratch_uri, stage, unique_name
 from tests.compare import assert_rows
+from tests.workload import counted_work
 
 
 def data_files(folder: Path) -> list[Path]:
@@ -111,6 +112,24 @@ def test_compaction_follows_the_callers_settings_and_keeps_them(spark, fragmente
     assert spark.conf.getAll == settings
 
 
+def test_the_compaction_report_is_not_computed_again(spark, fragmented):
+    report = compact_files(spark, str(fragmented), "part")
+    with counted_work(spark) as work:
+        assert sum(row.n_rows for row in report.collect()) == 30_000
+    assert work["scanned"] == 0
+
+
+@pytest.mark.parametrize("kind", ["string", "date", "timestamp", "timestamp_ntz"])
+def test_compaction_reports_null_partitions_and_repeated_rows(spark, tmp_path, kind):
+    part = F.when(F.col("id") % 2 == 0, F.lit("2025-03-01 02:30:00").cast(kind)).alias("part")
+    rows = spark.range(8, numPartitions=2).select(F.lit(None).cast("string").alias("text"), part)
+    write_parquet(rows, str(tmp_path), partition_by=["part"])
+    report = compact_files(spark, str(tmp_path), "part", schema=rows.schema)
+    assert report.dtypes[0] == ("part", kind)
+    assert_rows(report, [(row.part, 4, 2, 1) for row in rows.distinct().collect()])
+    assert_rows(scan_parquet(spark, str(tmp_path), rows.schema), rows.collect())
+
+
 def test_a_faulty_draft_leaves_the_old_files(spark, fragmented, monkeypatch):
     old_files = data_files(fragmented)
     monkeypatch.setattr(compaction, "write_parquet", lambda df, to: write_parquet(df.limit(9), to))
