@@ -44,8 +44,10 @@ def compact_files(
     targets, n_tasks = _assign_tasks(before, partition, target_bytes)
     if not n_tasks:
         return _compare(before, before, partition).drop("same_rows")
+    # Unless Spark knows how short this list is, it shuffles every row by file to join them.
+    placed = stage(_place_files(before, targets, partition), "files_placed")
     with draft_folder(spark, "compaction") as draft_uri:
-        assigned = _with_tasks(rows, _place_files(before, targets, partition))
+        assigned = _with_tasks(rows, placed)
         write_parquet(assigned, draft_uri)
         draft = scan_parquet(spark, draft_uri, assigned.schema)
         rewritten = join_null_safe(before, targets, [partition], "semi")

@@ -112,6 +112,13 @@ def test_compaction_follows_the_callers_settings_and_keeps_them(spark, fragmente
     assert spark.conf.getAll == settings
 
 
+def test_compaction_shuffles_the_rows_once(spark, fragmented, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "64k")
+    with counted_work(spark) as work:
+        compact_files(spark, str(fragmented), "part")
+    assert 30_000 <= work["shuffled"] < 31_000
+
+
 def test_the_compaction_report_is_not_computed_again(spark, fragmented):
     report = compact_files(spark, str(fragmented), "part")
     with counted_work(spark) as work:
