Scan CSV with quoted line breaks once in plain_files_to_gold

Symptom: ingest_csv read files with quoted line breaks twice, once to count each split's quotes and once to parse them.
Evidence: For 1.8 million installations, two scans each read the same 1,929,675 lines (240 MB), and the first produced only 16 counts.
Fix: Take the counts from the shuffle that the lines go through anyway, and number the files from their listing so that the sorted rows stay as narrow.
Effect: at 1 GB of input CPU 658 -> 584 s, shuffle 1.39 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 3.35 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2491 -> 2613 s, shuffle 8.32 -> 8.40 GB, spill 0.00 -> 0.00 GB, read 36.11 -> 20.41 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 550 -> 681 s, shuffle 1.38 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 3.30 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -15,15 +15,16 @@ from lakeprep.operators.columns import with_computed
 from lakeprep.operators.joins import broadcast_if_small
 from lakeprep.storage import stage
 
-_SPLIT = ["file_path", "file_block_start"]
+_SPLIT = ["task", "file", "file_block_start"]
 
 
-def parse_lines(text: DataFrame, names: Sequence[str]) -> DataFrame:
+def parse_lines(text: DataFrame, names: Sequence[str], files: DataFrame) -> DataFrame:
     """Turn a text scan, cut at line feeds only, into the fields of the records after each header.
 
-    Another header than ``names``, a surplus field and unbalanced quotes are errors.
+    ``files`` lists the ``file_path`` of every file in the scan. Another header than ``names``, a
+    surplus field and unbalanced quotes are errors.
     """
-    records = with_computed(_records(text), {"fields": split_fields(F.col("record"))})
+    records = with_computed(_records(text, files), {"fields": split_fields(F.col("record"))})
     fields = [unquote(F.get("fields", index)) for index in range(len(names))]
     in_file = F.concat(F.lit(" in "), "file_path")
     other_header = F.col("is_header") & ~F.array(*fields).eqNullSafe(F.lit(list(names)))
@@ -45,24 +46,22 @@ def _error(fault: str, detail: Column) -> Column:
     return F.raise_error(F.concat_ws("", F.lit(fault), detail))
 
 
-def _records(text: DataFrame) -> DataFrame:
-    value = F.col("value")
-    n_quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))
-    lines = text.select(
-        *(f"_metadata.{name}" for name in _SPLIT),
-        value,
-        (n_quotes % 2).alias("odd"),
-        F.monotonically_increasing_id().alias("line"),
-        F.spark_partition_id().alias("task"),
-    )
-    up_to_split = F.sum(F.sum("odd")).over(Window.partitionBy(_SPLIT[0]).orderBy(_SPLIT[1]))
-    splits = lines.groupBy(*_SPLIT).agg((up_to_split - F.sum("odd")).alias("odd_before"))
+def _records(text: DataFrame, files: DataFrame) -> DataFrame:
+    # A number stands for the file while lines are sorted, as its path can be longer than a line.
+    number = F.monotonically_increasing_id().alias("file")
+    listed = stage(files.select("file_path", number), "csv_files")
+    numbered = broadcast_if_small(listed)
+    lines, value = _shuffled_lines(text, numbered), F.col("value")
     filled = ~value.isin("", "\r")
-    totals = {"odd_in_split": F.sum("odd"), "n_filled": F.count_if(filled)}
-    counted = _with_running_totals(lines, splits, totals).withColumns(
+    # An inner join would add a null filter below the shuffle, which could then not be shared.
+    splits = _describe_splits(lines, filled).join(numbered, "file", "left").drop(*_SPLIT)
+    # There is about one split per file or task, so they are broadcast only if the files are.
+    if numbered is not listed:
+        splits = F.broadcast(splits)
+    counted = _with_running_totals(lines, splits, {"odd_in_split": F.sum("odd")}).withColumns(
         {
             "n_odd": F.col("odd_before") + F.col("odd_in_split"),
-            "is_header": (F.col("file_block_start") == 0) & (F.col("n_filled") == 1),
+            "is_header": F.col("line").eqNullSafe(F.col("header_line")),
         }
     )
     continued = (F.col("odd") == 1) | (F.col("n_odd") % 2 == 1)
@@ -79,23 +78,45 @@ def _records(text: DataFrame) -> DataFrame:
     return whole.union(rejoined).withColumn("record", F.rtrim(value, F.lit("\r")))
 
 
-def _with_running_totals(
-    lines: DataFrame, splits: DataFrame, totals: Mapping[str, Column]
-) -> DataFrame:
-    """Give each line the columns of its split, and ``totals`` over that split's lines so far.
+def _shuffled_lines(text: DataFrame, numbered_files: DataFrame) -> DataFrame:
+    """Number the lines and shuffle them; steps that use all their columns then share one scan.
 
-    A task sorts just the lines that one task of the scan read, however large the input; hashing
-    would pile several splits on one task. A number stands for the split meanwhile, as its path can
-    be longer than a line.
+    A task gets just the lines that one task of the scan read, however large the input; hashing
+    would pile several splits on one task.
     """
-    numbered = splits.withColumn("split", F.monotonically_increasing_id())
-    numbered = broadcast_if_small(stage(numbered, "csv_splits"))
-    in_split = Window.partitionBy("task", "split").orderBy("line")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
+    value = F.col("value")
+    n_quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))
+    lines = text.select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        value,
+        (n_quotes % 2).alias("odd"),
+        F.monotonically_increasing_id().alias("line"),
+        F.spark_partition_id().alias("task"),
+    )
     return (
-        lines.join(numbered, _SPLIT)
-        .drop(*splits.columns)
+        lines.join(numbered_files, "file_path")
+        .drop("file_path")
         .repartitionById(max(lines.rdd.getNumPartitions(), 1), "task")
-        .withColumns({name: total.over(so_far) for name, total in totals.items()})
-        .join(numbered, "split")
     )
+
+
+def _describe_splits(lines: DataFrame, filled: Column) -> DataFrame:
+    """Name each split by its first line, count the odd lines before it, and find its header."""
+    up_to_split = F.sum(F.sum("odd")).over(Window.partitionBy("file").orderBy("file_block_start"))
+    may_be_header = filled & (F.col("file_block_start") == 0)
+    return lines.groupBy(*_SPLIT).agg(
+        F.min("line").alias("split"),
+        (up_to_split - F.sum("odd")).alias("odd_before"),
+        F.min(F.when(may_be_header, F.col("line"))).alias("header_line"),
+    )
+
+
+def _with_running_totals(
+    lines: DataFrame, splits: DataFrame, totals: Mapping[str, Column]
+) -> DataFrame:
+    """Give each line the columns of its split, and ``totals`` over that split's lines so far."""
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    running = {"split": F.min("line"), **totals}
+    counted = lines.withColumns({name: total.over(so_far) for name, total in running.items()})
+    return counted.join(splits, "split")

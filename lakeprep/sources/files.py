@@ -107,7 +107,7 @@ def _csv_fields(spark: SparkSession, uri: str) -> DataFrame:
     header = _load(reader, uri).schema
     lines, line = _load(spark.read.format("text").option("lineSep", "\n"), uri), F.col("value")
     if not lines.where(line.contains('"') & ~is_one_record(line)).isEmpty():
-        return parse_lines(lines, header.names)
+        return parse_lines(lines, header.names, list_files(spark, uri))
     rows = _load(reader, uri, StructType([*header, StructField(_RAGGED, StringType())]))
     surplus = F.array_size(split_fields(F.col(_RAGGED))) > len(header)
     known_fields = F.concat_ws(",", *map(column, header.names))

@@ -1,6 +1,7 @@
 """The readers and parsers. The broken files and failed responses are made up for the tests."""
 
 import csv
+import gzip
 import io
 import logging
 from collections import Counter
@@ -22,6 +23,7 @@ from lakeprep.sources.raw import SCHEMAS
 from lakeprep.sources.responses import files_as_responses, spread
 from lakeprep.sources.rows import from_rows
 from tests.compare import assert_rows
+from tests.workload import counted_work
 
 TASK_FAILURE = (Py4JJavaError, PySparkException)
 
@@ -129,6 +131,35 @@ def test_a_task_gets_no_more_csv_lines_as_the_file_grows(spark, tmp_path, config
     assert max(Counter(row.task for row in located).values()) <= lines_per_split
 
 
+def test_csv_with_quoted_line_breaks_is_scanned_once(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "8k")
+    body = "a,b\n" + "".join(f'{n},"two\nlines"\n' for n in range(2000))
+    with counted_work(spark) as work:
+        df = ingest_csv(spark, write_files(tmp_path, body), "a int, b string")
+        assert_rows(df, [(n, "two\nlines") for n in range(2000)])
+    assert work["scanned"] == pytest.approx(body.count("\n"), rel=0.05)
+
+
+@pytest.mark.parametrize("max_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_odd_csv_files_keep_every_record(spark, tmp_path, configure, monkeypatch, max_bytes):
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    configure("spark.sql.files.maxPartitionNum", 2)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("lakeprep.operators.joins.MAX_BROADCAST_BYTES", max_bytes)
+    note = "x\n" + "a,b\n\n" * 100
+    body = "\n\r\na,b\n" + f'1,"{note}"\n,\n\n1,NA\n' * 2
+    (tmp_path / "with space and 100%.csv").write_bytes(body.encode())
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(body.encode()))
+    df = ingest_csv(spark, write_files(tmp_path, body, "a,b\n", ""), "a int, b string")
+    assert_rows(df, [(1, note), (None, None), (1, None)] * 6)
+
+
+def test_an_error_in_a_csv_file_with_line_breaks_names_the_file(spark, tmp_path):
+    uri = write_files(tmp_path, 'a,b\n1,"x\ny"\n', 'a,b\n2,"x\n')
+    with pytest.raises(TASK_FAILURE, match="Unbalanced quotes in .*file1"):
+        ingest_csv(spark, uri, "a int, b string").collect()
+
+
 def test_json_columns_are_the_union_of_keys(spark, tmp_path):
     uri = write_files(tmp_path, '[{"b": "1"},\n {"b": "2", "a": "x"}]', '[{"c": "y"}]')
     records = ingest_json_records(spark, uri)
